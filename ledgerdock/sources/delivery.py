@@ -1,0 +1,57 @@
+"""Turning recorded feeds and archived files back into the files that the loads take in."""
+
+import uuid
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgerdock.schemas import Entity
+from ledgerdock.sources import storage
+from ledgerdock.sources.csv_files import write_ordered_csv
+
+
+def deliver_feed(feed: DataFrame, entity: Entity, folder: str, by_day: bool = False) -> None:
+    """Write a recorded feed as header CSV files whose name order is the feed's order.
+
+    With ``by_day``, each batch goes to its own subfolder ``batch_date=yyyy-MM-dd``.
+    """
+    by = ["batch_date"] if by_day else []
+    write_ordered_csv(feed, folder, ["batch_date", "record_no"], entity.source_columns, by)
+
+
+def unpack_files(archive: DataFrame, entity: Entity, folder: str) -> None:
+    """Write each archived file of an entity into ``folder``, byte for byte, from the executors.
+
+    Names sort by ``landed_at``, then ``file_id``. A repeated task writes the same files again.
+    """
+    spark = archive.sparkSession
+    storage.make_folder(spark, folder)
+    uri = storage.uri_of(spark, folder).replace("s3a://", "s3://", 1)
+
+    # Spark's own writers end every file with a line break, which would change sizes and fill empty files.
+    def write(batches):
+        fs, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            for name, content in zip(batch["name"], batch["content"]):
+                draft = f"{root}/_{uuid.uuid4().hex}"
+                with fs.open_output_stream(draft) as out:
+                    out.write(content.as_buffer())
+                fs.move(draft, f"{root}/{name}")
+            yield pa.record_batch({"files": [batch.num_rows]})
+
+    files = archive.where(F.col("entity") == entity.name).select(_file_name().alias("name"), "content")
+    files.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
+
+
+def file_id_of(path: str) -> Column:
+    """The ``file_id`` in the named column of paths made by ``unpack_files``."""
+    return F.substring_index(F.substring_index(path, "_", -1), ".", 1).cast("bigint")
+
+
+def _file_name() -> Column:
+    arrival = F.rpad(F.translate(F.col("landed_at").cast("string"), "-:. ", ""), 20, "0")
+    # With the sign bit flipped, hexadecimal text sorts the way the numbers do.
+    tiebreak = F.lpad(F.hex(F.col("file_id").bitwiseXOR(-(2**63))), 16, "0")
+    return F.format_string("%s_%s_%d.csv", arrival, tiebreak, "file_id")

@@ -1,0 +1,36 @@
+"""Landed files: very many small CSV files from branches, each with a header of its own."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerdock.functions.csv_text import split_fields, split_records
+from ledgerdock.schemas import Entity
+
+
+def read_landed_files(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
+    """The raw records of every file below ``folder``, matched to the entity's columns by header name.
+
+    Each file is one row until it is split, so any mix of layouts takes one scan and no shuffle, but a
+    file has to fit a task's memory. ``record_no`` is a data record's place in its ``source_file``, from
+    1. Short records are filled with nulls; long ones are marked ``too_many_fields``. A column that the
+    header lacks takes its declared default.
+    """
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("source_file"), split_records(F.col("value")).alias("records")
+    )
+    places = F.transform(F.lit(entity.source_columns), lambda name: F.array_position("header", name).cast("int"))
+    records = (
+        files.withColumn("header", split_fields(F.get("records", 0)))
+        .select("source_file", "records", F.size("header").alias("width"), places.alias("places"))
+        .select("source_file", "width", "places", F.posexplode_outer("records").alias("record_no", "record"))
+        .where("record_no > 0")
+        .withColumn("fields", split_fields(F.col("record")))
+    )
+    values = [
+        F.when(F.expr(f"places[{index}] > 0"), F.expr(f"try_element_at(fields, places[{index}])"))
+        .otherwise(field.default)
+        .alias(field.name)
+        for index, field in enumerate(entity.source_fields)
+    ]
+    too_many_fields = (F.size("fields") > F.col("width")).alias("too_many_fields")
+    return records.select(*values, too_many_fields, "source_file", F.col("record_no").cast("bigint"))

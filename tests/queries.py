@@ -1,0 +1,20 @@
+"""Finding the library's queries by name."""
+
+import importlib
+import inspect
+import pkgutil
+
+from ledgerdock import plans
+
+
+def _takes_only_a_data_folder(function) -> bool:
+    parameters = inspect.signature(function).parameters.values()
+    return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
+
+
+QUERIES = {
+    name: function
+    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+    if not name.startswith("_") and _takes_only_a_data_folder(function)
+}
