@@ -1,8 +1,8 @@
 """Scoring arriving records by how unlike the loaded history they are.
 
 A record is seen as a set of traits, such as its channel given its category or the shape of its id. A
-trait's surprise is the logarithm of how much rarer its value is in the history than the commonest
-one, and the record's score is the sum. An entirely ordinary record scores about 0.
+trait's surprise is minus the logarithm of the share of the history whose value is at least as rare.
+The score is the root of the summed squares, so one unheard-of value outweighs many uncommon ones.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,38 +14,50 @@ from ledgerdock.operators.ordered import with_running_total
 from ledgerdock.schemas import TEXT
 from ledgerdock.sources.storage import materialize
 
-# Values rarer than one row in this many count as never seen, which bounds the model's rows per trait.
+# Values rarer than one row in this many are pooled, which bounds the model to twice as many rows per trait.
 RESOLUTION = 10_000
 
 
 def learn_traits(transactions: DataFrame) -> DataFrame:
-    """The model: how many rows have each ``value`` of each ``trait`` in each ``context``."""
+    """The model: per ``trait`` and ``context``, the ``surprise`` of each common ``value`` and of any other."""
     total = transactions.agg(F.count("*")).scalar()
+    context = Window.partitionBy("trait", "context")
+    at_least_as_rare = context.orderBy(F.isnotnull("value"), "seen")
+
+    def surprise(rows: Column) -> Column:
+        return F.log((F.col("context_rows") + 1) / (F.zeroifnull(rows) + 1))
+
     return (
         transactions.select(_traits())
         .groupBy("trait", "context", "value")
-        .agg(F.count("*").alias("seen"))
-        .where(F.col("seen") * RESOLUTION >= total)
+        .count()
+        .groupBy("trait", "context", F.when(F.col("count") * RESOLUTION >= total, F.col("value")).alias("value"))
+        .agg(F.sum("count").alias("seen"))
+        .withColumn("context_rows", F.sum("seen").over(context))
+        .where(F.col("context_rows") * RESOLUTION >= total)
+        .select(
+            "trait",
+            "context",
+            "value",
+            surprise(F.sum("seen").over(at_least_as_rare)).alias("surprise"),
+            surprise(F.sum(F.when(F.isnull("value"), F.col("seen"))).over(context)).alias("other_surprise"),
+        )
     )
 
 
 def rank_by_oddness(records: DataFrame, model: DataFrame) -> DataFrame:
     """Typed feed records with their ``score``, their most surprising trait and their ``rank``, oddest first."""
-    usual = model.groupBy("trait", "context").agg(F.max("seen").alias("usual"))
+    contexts = model.select("trait", "context", "other_surprise").distinct()
     # In decimal, the sum doesn't depend on the order in which traits are added.
-    surprise = F.log((F.zeroifnull("usual") + 1) / (F.zeroifnull("seen") + 1)).cast("decimal(8,4)")
+    squares = F.sum(F.pow("surprise", 2).cast("decimal(8,4)"))
     oddest = F.max(F.struct("surprise", "trait", "value"))
     scores = materialize(
         records.select("record_no", "batch_date", "transaction_id", _traits())
-        .join(F.broadcast(usual), ["trait", "context"], "left")
-        .join(F.broadcast(model), ["trait", "context", "value"], "left")
-        .withColumn("surprise", surprise)
+        .join(F.broadcast(contexts), ["trait", "context"], "left")
+        .join(F.broadcast(model.drop("other_surprise")), ["trait", "context", "value"], "left")
+        .withColumn("surprise", F.coalesce("surprise", "other_surprise", F.lit(0.0)))
         .groupBy("record_no", "batch_date", "transaction_id")
-        .agg(
-            F.sum("surprise").cast("double").alias("score"),
-            oddest["trait"].alias("oddest_trait"),
-            oddest["value"].alias("oddest_value"),
-        )
+        .agg(F.sqrt(squares).alias("score"), oddest["trait"].alias("oddest_trait"), oddest["value"].alias("oddest_value"))
     )
     sortable = scores.withColumns({"everything": F.lit(0), "descending": -F.col("score")})
     ranked = with_running_total(sortable, ["everything"], ["descending", "record_no"], F.lit(1), "rank")

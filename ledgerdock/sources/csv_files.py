@@ -89,7 +89,9 @@ def write_ordered_csv(
 def _files_by_header(spark: SparkSession, location: str) -> list[tuple[list[str], list[str]]]:
     """Each distinct header with its files; with a single header, the location stands for them all."""
     lines = spark.read.text(location, recursiveFileLookup=True).where("_metadata.file_block_start = 0 AND value <> ''")
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    # Spark reports a file as a URI but takes it as a glob pattern.
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(decoded, r"[\\*?\[\]{}]", r"\\$0")
     layouts = (
         numbered(lines.select("value", path.alias("path")))
         .groupBy("path")

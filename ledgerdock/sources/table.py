@@ -17,7 +17,6 @@ from pyspark.sql.types import StructField, StructType
 
 from ledgerdock.schemas import TEXT, TIME
 from ledgerdock.sources import storage
-from ledgerdock.sources.frames import small_frame
 
 
 @dataclass(frozen=True)
@@ -83,10 +82,7 @@ class Table:
         return self.read_parts((version or self.latest()).parts)
 
     def read_parts(self, parts: Iterable[Part]) -> DataFrame:
-        paths = [part.path for part in parts]
-        if not paths:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
 
     def create(self) -> None:
         """Publish an empty table, unless it exists."""

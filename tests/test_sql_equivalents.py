@@ -12,11 +12,12 @@ STATEMENTS = sql.statements()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
+def test_query_matches_its_sql(spark, data_dir, empty_dir, name):
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{table_path(data_dir, table)}'")
-        expected = database.execute(STATEMENTS[name]).to_arrow_table()
+        expected = database.sql(STATEMENTS[name]).to_arrow_table()
+    assert expected.num_rows or data_dir == empty_dir
     actual = QUERIES[name](spark, data_dir).toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
