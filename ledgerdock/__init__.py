@@ -1,3 +1,8 @@
 """Daily ingestion of retail-bank accounts and transactions on Apache Spark."""
 
+import logging
+
 __version__ = "0.1.0"
+
+# An application that wants the jobs' progress sets up logging itself, as the command line does.
+logging.getLogger(__name__).addHandler(logging.NullHandler())

@@ -10,9 +10,13 @@ from ledgerdock.jobs.compaction import compact
 from ledgerdock.jobs.daily import RETRIES, RETRY_DELAY, Source, run_backfill, run_daily_ingest, run_with_retries
 from ledgerdock.jobs.export import export_transactions
 from ledgerdock.jobs.landed import load_folder
+from ledgerdock.jobs.mending import load_mended
 from ledgerdock.jobs.repair import repair_history
+from ledgerdock.jobs.settlement import settle_pending
+from ledgerdock.operators.screening import valid_records
 from ledgerdock.schemas import ACCOUNTS, TRANSACTIONS
 from ledgerdock.session import session_builder
+from ledgerdock.sources.csv_files import Layout, read_csv
 from ledgerdock.sources.warehouse import Warehouse
 from ledgerdock.streaming.arrivals import csv_arrivals
 from ledgerdock.streaming.loads import DailyIngest, both_sources
@@ -29,15 +33,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run the daily job, retrying after a failure."""
-    sources = (Source(location, options.fixed_layout) for location in (options.transactions, options.accounts))
+    sources = (Source(location, options.layout) for location in (options.transactions, options.accounts))
     attempt = partial(run_daily_ingest, *sources, warehouse, cap_mark=options.cap_mark, strict_accounts=options.strict)
     run_with_retries(attempt, options.run_time, options.retries, timedelta(seconds=options.retry_delay))
 
 
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run the daily job on every delivery that has reached the two inboxes since the last time."""
-    transactions = csv_arrivals(warehouse.spark, options.transactions, TRANSACTIONS)
-    accounts = csv_arrivals(warehouse.spark, options.accounts, ACCOUNTS)
+    transactions = csv_arrivals(warehouse.spark, options.transactions, TRANSACTIONS, options.layout)
+    accounts = csv_arrivals(warehouse.spark, options.accounts, ACCOUNTS, options.layout)
     job = DailyIngest(warehouse, options.cap_mark)
     job.catch_up(both_sources(transactions, accounts), f"{warehouse.location}/progress/daily_ingest")
 
@@ -49,7 +53,18 @@ def _landed(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Recover the late transactions that the high-water mark keeps out."""
-    run_backfill(Source(options.transactions), warehouse, options.run_time)
+    run_backfill(Source(options.transactions, options.layout), warehouse, options.run_time)
+
+
+def _mend(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Load the quarantined transactions whose faults have an unambiguous cure."""
+    load_mended(warehouse, options.run_time)
+
+
+def _settle(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Record the outcomes that a source reports for pending transactions."""
+    records = read_csv(warehouse.spark, options.transactions, TRANSACTIONS, options.layout)
+    logger.info("Settled %d transactions", settle_pending(valid_records(records, TRANSACTIONS), warehouse).count())
 
 
 def _adopt(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -64,7 +79,8 @@ def _restore(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Merge the transaction table's appends into monthly parts."""
-    logger.info("The transaction table now has %d parts", len(compact(warehouse.transactions).parts))
+    version, _ = compact(warehouse.transactions)
+    logger.info("The transaction table now has %d parts", len(version.parts))
 
 
 def _repair(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -93,18 +109,22 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, "--transactions", "--accounts")
     landed = add("landed", _landed, "--transactions")
     backfill = add("backfill", _backfill, "--transactions")
+    settle = add("settle", _settle, "--transactions")
+    mend = add("mend", _mend)
     add("adopt", _adopt, "--table", "--path")
     add("restore", _restore, "--table", "--version")
     add("compact", _compact)
     add("repair", _repair)
     add("export", _export, "--output")
 
-    for timed in (ingest, landed, backfill):
+    for timed in (ingest, landed, backfill, mend):
         timed.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
     for marked in (ingest, stream):
         marked.add_argument("--cap-mark", action="store_true", help="keep future dates from raising the mark")
+    for reading in (ingest, backfill, settle):
+        reading.add_argument("--layout", type=Layout, choices=list(Layout), default=Layout.ANY)
+    stream.add_argument("--layout", type=Layout, choices=[Layout.DECLARED, Layout.NUMBERED], default=Layout.DECLARED)
     ingest.add_argument("--strict", action="store_true", help="fail if an account is named twice")
-    ingest.add_argument("--fixed-layout", action="store_true", help="all files have the declared header")
     ingest.add_argument("--retries", type=int, default=RETRIES)
     ingest.add_argument("--retry-delay", type=float, default=RETRY_DELAY.total_seconds(), metavar="SECONDS")
     return parser

@@ -9,12 +9,12 @@ from ledgerdock.schemas import MONEY_TOTAL
 
 def amount_of_type(transaction_type: str) -> Column:
     """The amount of transactions of exactly this type, null for all others."""
-    return F.when(F.col("transaction_type") == transaction_type, F.col("amount"))
+    return F.expr(f"CASE transaction_type WHEN '{transaction_type}' THEN amount END")
 
 
 def signed_amount() -> Column:
     """What a transaction does to the balance: plus for a credit, minus for a debit, else null."""
-    return F.coalesce(amount_of_type("CREDIT"), -amount_of_type("DEBIT"))
+    return F.expr("CASE transaction_type WHEN 'CREDIT' THEN amount WHEN 'DEBIT' THEN -amount END")
 
 
 def money_total(amount: Column | str) -> Column:

@@ -3,10 +3,9 @@
 from collections.abc import Iterable
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from ledgerdock.functions.lists import rows_where
-from ledgerdock.functions.values import as_text
+from ledgerdock.functions.values import text_sql
 from ledgerdock.schemas import Field
 
 
@@ -17,8 +16,8 @@ def changed_values(fields: Iterable[Field], old: str, new: str) -> Column:
     null and differs from every value.
     """
 
-    def case(field: Field) -> tuple[Column, dict[str, Column]]:
-        values = {f"{side}_value": as_text(F.col(f"{side}.{field.name}"), field.data_type) for side in (old, new)}
-        return ~F.equal_null(f"{old}.{field.name}", f"{new}.{field.name}"), {"column_name": F.lit(field.name), **values}
+    def case(field: Field) -> tuple[str, dict[str, str]]:
+        values = {f"{side}_value": text_sql(f"{side}.{field.name}", field.data_type) for side in (old, new)}
+        return f"{old}.{field.name} IS DISTINCT FROM {new}.{field.name}", {"column_name": f"'{field.name}'", **values}
 
     return rows_where(map(case, fields))

@@ -14,6 +14,9 @@ BYTE_ORDER_MARK = "\ufeff"
 _FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
+# Any number of complete fields, then one with a quote that is never closed.
+_LEFT_OPEN = r'^(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"'
+
 
 def split_records(content: Column) -> Column:
     """A file's records as an array of text, header first, without byte order mark and empty lines."""
@@ -33,6 +36,12 @@ def count_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.array_size(_fields_as_written(record))).otherwise(commas + 1)
 
 
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether a line's break belongs to a quoted field, given whether the break before it does."""
+    as_record = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    return F.when(line.contains('"'), as_record.rlike(_LEFT_OPEN)).otherwise(starts_in_quotes)
+
+
 def _fields_as_written(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
 

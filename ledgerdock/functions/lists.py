@@ -1,42 +1,35 @@
-"""Expressions over short lists of labels and allowed values."""
+"""Expressions over short lists of labels, rows and allowed values. Conditions and values are SQL text."""
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def joined(parts: Iterable[Column], separator: str) -> Column:
-    """The non-null parts joined in order, null if there are none."""
-    return F.nullif(F.concat_ws(separator, *parts), F.lit(""))
-
-
-def labels_where(conditions: Mapping[str, Column]) -> Column:
+def labels_where(conditions: Mapping[str, str]) -> Column:
     """The labels whose condition holds, in order and joined by commas; null if none does."""
-    return joined((F.when(holds, label) for label, holds in conditions.items()), ",")
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    """Whether at least one condition holds. Never null."""
-    return F.coalesce(reduce(or_, conditions), F.lit(False))
+    labels = ", ".join(f"IF({holds}, '{label}', NULL)" for label, holds in conditions.items())
+    return F.expr(f"nullif(concat_ws(',', {labels}), '')")
 
 
-def one_row_each(rows: Iterable[Mapping[str, Column]]) -> Column:
+def one_row_each(rows: Iterable[Mapping[str, str]]) -> Column:
     """A generator that gives one row for each mapping of column names to values."""
-    return F.inline(F.array(*map(_struct_of, rows)))
+    return F.expr(f"inline(array({', '.join(map(_struct_of, rows))}))")
 
 
-def rows_where(cases: Iterable[tuple[Column, Mapping[str, Column]]]) -> Column:
+def rows_where(cases: Iterable[tuple[str, Mapping[str, str]]]) -> Column:
     """Like ``one_row_each``, for just the rows whose condition holds."""
-    return F.inline(F.array_compact(F.array(*(F.when(holds, _struct_of(row)) for holds, row in cases))))
+    cases = list(cases)
+    rows = ", ".join(f"IF({holds}, {_struct_of(row)}, NULL)" for holds, row in cases)
+    # Most input rows meet no condition. Asking first keeps them clear of the slow array functions.
+    any_holds = " OR ".join(f"({holds})" for holds, _ in cases)
+    return F.expr(f"inline(IF({any_holds}, array_compact(array({rows})), NULL))")
 
 
 def is_listed(value: str, allowed: str) -> Column:
     """Whether column ``value`` is in array column ``allowed``; null only if one of the two is null."""
-    return F.array_position(allowed, F.col(value)) > 0
+    return F.expr(f"array_position({allowed}, {value}) > 0")
 
 
-def _struct_of(row: Mapping[str, Column]) -> Column:
-    return F.struct(*(value.alias(name) for name, value in row.items()))
+def _struct_of(row: Mapping[str, str]) -> str:
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in row.items())})"

@@ -9,7 +9,7 @@ from datetime import date, datetime, time
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerdock.schemas import COUNT, DATE, TEXT, TIME
+from ledgerdock.schemas import COUNT
 
 # The high-water mark of an empty table, and the hour at which the daily run is scheduled.
 EPOCH = datetime(1970, 1, 1)
@@ -21,14 +21,9 @@ def time_literal(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
-def time_text(moment: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss``, fractions dropped."""
-    return F.substring_index(moment.cast(TEXT), ".", 1)
-
-
 def day_of(name: str) -> Column:
     """The calendar date of the named time column."""
-    return F.col(name).cast(DATE)
+    return F.expr(f"date({name})")
 
 
 def month_of(name: str) -> Column:
@@ -48,4 +43,4 @@ def run_time_on(day: date) -> datetime:
 
 def batch_run_time() -> Column:
     """The scheduled run time of each record's own ``batch_date``."""
-    return F.col("batch_date").cast(TIME) + F.expr(f"INTERVAL {RUN_HOUR} HOURS")
+    return F.expr(f"CAST(batch_date AS TIMESTAMP_NTZ) + INTERVAL {RUN_HOUR} HOURS")

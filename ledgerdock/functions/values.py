@@ -1,10 +1,11 @@
-"""Reading raw source text as typed values, and writing typed values back as text."""
+"""Reading raw source text as typed values, and writing typed values back as text.
+
+These expressions are SQL text. A record needs dozens of them, and PySpark would build each Column with
+many calls to the JVM.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from ledgerdock.functions.times import time_text
 from ledgerdock.schemas import DATE, MONEY, TEXT, TIME
 
 # The texts by which spreadsheets and data-frame tools write "no value".
@@ -41,22 +42,29 @@ _SHAPES = {
 _MARKER_LIST = ", ".join(f"'{marker}'" for marker in NULL_MARKERS)
 
 
-def is_missing(name: str) -> Column:
+def missing_sql(name: str) -> str:
     """Whether the named text column is null or exactly a null marker. Never null itself."""
-    return F.expr(f"coalesce({name}, '') IN ({_MARKER_LIST})")
+    return f"coalesce({name}, '') IN ({_MARKER_LIST})"
+
+
+def typed_sql(name: str, data_type: DataType) -> str:
+    """The named text column as ``data_type``; null where it is missing or unreadable."""
+    if data_type == TEXT:
+        return f"CASE WHEN {name} NOT IN ({_MARKER_LIST}) THEN {name} END"
+    return rf"CASE WHEN {name} RLIKE r'^ *{_SHAPES[data_type]} *\z' THEN {cast_sql(name, data_type)} END"
 
 
-def typed_value(name: str, data_type: DataType) -> Column:
-    """The named text column as ``data_type``; null where it is missing or unreadable.
+def cast_sql(name: str, data_type: DataType) -> str:
+    """The named text column, known to be readable or missing, as a date, time or amount.
 
     Money goes from text straight to decimal, so cents round half away from zero without float error.
     """
-    if data_type == TEXT:
-        return F.expr(f"CASE WHEN {name} NOT IN ({_MARKER_LIST}) THEN {name} END")
-    fits = rf"{name} RLIKE r'^ *{_SHAPES[data_type]} *\z'"
-    return F.expr(f"CASE WHEN {fits} THEN try_cast({name} AS {data_type.simpleString()}) END")
+    return f"try_cast({name} AS {data_type.simpleString()})"
+
 
+def text_sql(name: str, data_type: DataType) -> str:
+    """The named typed column the way a source writes it: whole seconds, and money with two decimals.
 
-def as_text(value: Column, data_type: DataType) -> Column:
-    """A typed value the way a source writes it: whole seconds, and money with two decimals."""
-    return time_text(value) if data_type == TIME else value.cast(TEXT)
+    ``date_format`` would pass a time through the session's zone and shift it around daylight saving.
+    """
+    return f"substring_index(string({name}), '.', 1)" if data_type == TIME else f"string({name})"

@@ -46,11 +46,14 @@ class RunEntry:
 def log_run(log: Table, entry: RunEntry, name: str | None = None) -> None:
     """Append an entry under the next run id."""
     base = log.latest()
-    entry.run_id = log.read(base).agg(F.zeroifnull(F.max("run_id"))).first()[0] + 1
+    entry.run_id = (base.peak or 0) + 1
     lines = [entry.quality_issues, entry.error and FAILURE_PREFIX + entry.error]
     row = asdict(entry) | {"status": entry.status, "quality_issues": "\n".join(filter(None, lines)) or None}
     log.append(small_frame(log.spark, [row], log.schema), name, base)
-    logger.log(logging.INFO if entry.status == SUCCESS else logging.WARNING, "%s: %s", entry.status, entry)
+    level = {SUCCESS: logging.INFO, SUCCESS_WITH_WARNINGS: logging.WARNING, FAILED: logging.ERROR}[entry.status]
+    logger.log(level, "Run %(run_id)d of %(dag_id)s: %(status)s, %(rows_ingested)d rows ingested", row)
+    if row["quality_issues"]:
+        logger.log(level, row["quality_issues"])
 
 
 def log_run_once(log: Table, entry: RunEntry) -> None:

@@ -12,58 +12,67 @@ from ledgerdock.sources.table import Part, Table, Version
 ROWS_PER_FILE = 5_000_000
 
 _MONTHLY = "month="
+_STORAGE_SCHEMA = "month date, rows bigint, parts bigint, files bigint"
 
 
 def append_by_load_day(rows: DataFrame, table: Table) -> Version:
     """Import loaded rows as the appends that brought them: one part per calendar date of ``loaded_at``."""
     base = table.latest()
     by_day = rows.withColumn("load_day", day_of("loaded_at")).hint("rebalance", "load_day")
-    return table.publish(base, [*base.parts, *table.write_parts(by_day, "load_day")])
+    return table.extend(base, table.write_parts(by_day, "load_day"))
 
 
 def storage_by_month(rows: DataFrame) -> DataFrame:
     """For rows read straight from a table: each month's ``rows`` and the ``parts`` and ``files`` they lie in."""
-    per_file = rows.groupBy(month_of("transaction_date").alias("month"), F.col("_metadata.file_path").alias("file")).count()
-    return per_file.groupBy("month").agg(
-        F.sum("count").alias("rows"),
-        F.count_distinct(F.regexp_replace("file", "/[^/]*$", "")).alias("parts"),
-        F.count("*").alias("files"),
+    per_file = rows.groupBy(month_of("transaction_date").alias("month"), F.col("_metadata.file_path").alias("file"))
+    return (
+        per_file.count()
+        .groupBy("month")
+        .agg(
+            F.sum("count").alias("rows"),
+            F.count_distinct(F.regexp_replace("file", "/[^/]*$", "")).alias("parts"),
+            F.count("*").alias("files"),
+        )
     )
 
 
-def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> Version:
-    """Merge all appends into monthly parts with the same rows. Months without new rows aren't rewritten."""
+def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> tuple[Version, DataFrame]:
+    """Merge all appends into monthly parts with the same rows. Months without new rows aren't rewritten.
+
+    Returns the published version, and the ``storage_by_month`` of the rewritten months as they were.
+    """
     base = table.latest()
     appends = [part for part in base.parts if not _is_monthly(part)]
-    if not appends:
-        return base
-    months = storage_by_month(table.read_parts(appends)).collect()
+    rows = table.read_parts(appends)
+    months = storage_by_month(rows).collect()
     reopened = [part for month in months for part in base.named(f"{_MONTHLY}{month.month}")]
     if reopened:
-        months = storage_by_month(table.read_parts(appends + reopened)).collect()
+        rows = table.read_parts(appends + reopened)
+        months = storage_by_month(rows).collect()
+    before = small_frame(table.spark, (month.asDict() for month in months), _STORAGE_SCHEMA)
+    if not appends:
+        return base, before
 
-    # A large month is hashed over as many tasks as it needs files, but never more than it had.
+    # A large month is hashed over as many tasks as it needs files, but never more than it had. The plan has
+    # one row per calendar month, so it is safe to broadcast.
     plan = [{"month": m.month, "files": min(m.files, -(-m.rows // rows_per_file))} for m in months]
+    tasks = max(2 * sum(month["files"] for month in plan), 1)
     arranged = (
-        table.read_parts(appends + reopened)
-        .withColumn("month", month_of("transaction_date"))
-        .join(small_frame(table.spark, plan, "month date, files bigint"), "month")
-        .repartition(_tasks_for(plan), "month", F.pmod(F.xxhash64("transaction_id"), F.col("files")))
+        rows.withColumn("month", month_of("transaction_date"))
+        .join(F.broadcast(small_frame(table.spark, plan, "month date, files bigint")), "month")
+        .repartition(tasks, "month", F.pmod(F.xxhash64("transaction_id"), F.col("files")))
     )
     kept = [part for part in base.parts if _is_monthly(part) and part not in reopened]
-    return table.publish(base, kept + table.write_parts(arranged, "month"))
+    return table.publish(base, kept + table.write_parts(arranged, "month")), before
 
 
 def read_month(table: Table, month: date) -> DataFrame:
     """The rows of the month that starts on ``month``, without opening the other compacted months."""
     parts = [part for part in table.latest().parts if part.name == f"{_MONTHLY}{month}" or not _is_monthly(part)]
     start = f"TIMESTAMP_NTZ '{month}'"
-    return table.read_parts(parts).where(f"transaction_date >= {start} AND transaction_date < {start} + INTERVAL 1 MONTH")
+    in_month = f"transaction_date >= {start} AND transaction_date < {start} + INTERVAL 1 MONTH"
+    return table.read_parts(parts).where(in_month)
 
 
 def _is_monthly(part: Part) -> bool:
     return (part.name or "").startswith(_MONTHLY)
-
-
-def _tasks_for(plan: list[dict]) -> int:
-    return max(1, sum(month["files"] for month in plan))

@@ -2,8 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -12,12 +11,14 @@ from pyspark.sql import DataFrame
 from ledgerdock.functions.times import batch_run_time, run_time_on, time_literal
 from ledgerdock.jobs.accounts import AccountLoad, upsert_accounts
 from ledgerdock.jobs.audit import RunEntry, audited
-from ledgerdock.jobs.staging import Batch, delivered_on, quarantine, staged
-from ledgerdock.jobs.transactions import TransactionLoad, append_transactions, backfill
-from ledgerdock.operators.quality import summarize_issues
+from ledgerdock.jobs.staging import Backlog, Batch, delivered_on, quarantine, stage
+from ledgerdock.jobs.transactions import TransactionLoad, append_transactions, backfill, ids_for_backlog
+from ledgerdock.operators.quality import issue_text, summarize_issues
 from ledgerdock.schemas import ACCOUNTS, TRANSACTIONS, Entity
-from ledgerdock.sources.csv_files import read_csv
+from ledgerdock.session import concurrently
+from ledgerdock.sources.csv_files import Layout, read_csv
 from ledgerdock.sources.gate import require_sources
+from ledgerdock.sources.storage import temporary_folder
 from ledgerdock.sources.warehouse import Warehouse
 
 BACKFILL_JOB = "backfill"
@@ -30,13 +31,10 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Source:
-    """A header CSV file or a folder of them.
-
-    ``fixed_layout`` promises that every file has the declared columns in order, which saves a scan.
-    """
+    """A header CSV file or a folder of them."""
 
     location: str
-    fixed_layout: bool = False
+    layout: Layout = Layout.ANY
 
 
 @dataclass(frozen=True)
@@ -61,38 +59,31 @@ def run_daily_ingest(
     A missing source fails the run before anything loads; quality issues only warn. Each table is
     published all or nothing, accounts first, and running again after any failure is safe.
     """
-    with audited(warehouse.ingest_runs, run_time) as entry:
-        require_sources(warehouse.spark, transactions.location, accounts.location)
-        with (
-            received(transactions, TRANSACTIONS, warehouse, run_time.date()) as transaction_batch,
-            received(accounts, ACCOUNTS, warehouse, run_time.date()) as account_batch,
-        ):
-            now = time_literal(run_time)
-            entry.rows_rejected = transaction_batch.rows_rejected + account_batch.rows_rejected
-            entry.quality_issues = summarize_issues(transaction_batch.records, now).first().quality_issues
-            account_load = upsert_accounts(account_batch, warehouse.accounts, now, strict_accounts)
-            transaction_load = append_transactions(transaction_batch, warehouse.transactions, run_time, cap_mark)
-            entry.rows_ingested = transaction_load.rows_ingested
+    spark, now = warehouse.spark, time_literal(run_time)
+    with audited(warehouse.ingest_runs, run_time) as entry, temporary_folder(spark, "staging") as folder:
+        require_sources(spark, transactions.location, accounts.location)
+        transaction_batch, account_batch = concurrently(
+            spark,
+            lambda: receive(transactions, TRANSACTIONS, warehouse, run_time.date(), folder),
+            lambda: receive(accounts, ACCOUNTS, warehouse, run_time.date(), folder),
+        )
+        entry.rows_rejected = transaction_batch.rows_rejected + account_batch.rows_rejected
+        entry.quality_issues, account_load = concurrently(
+            spark,
+            lambda: issue_text(transaction_batch.records, now),
+            lambda: upsert_accounts(account_batch, warehouse.accounts, now, strict_accounts),
+        )
+        transaction_load = append_transactions(transaction_batch, warehouse.transactions, run_time, cap_mark)
+        entry.rows_ingested = transaction_load.rows_ingested
     return DailyRun(entry, account_load, transaction_load)
 
 
-def run_backfill(source: Source, warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    """Recover a source's late transactions as an audited run of its own, and return them."""
-    with audited(warehouse.ingest_runs, run_time, BACKFILL_JOB) as entry:
-        require_sources(warehouse.spark, source.location)
-        with received(source, TRANSACTIONS, warehouse, run_time.date()) as batch:
-            recovered = backfill(batch.valid, warehouse.transactions, run_time)
-            entry.rows_ingested, entry.rows_rejected = recovered.count(), batch.rows_rejected
-    return recovered
-
-
-@contextmanager
-def received(source: Source, entity: Entity, warehouse: Warehouse, day: date) -> Iterator[Batch]:
-    """A source read and screened as the delivery of ``day``, with its invalid records in quarantine."""
-    records = read_csv(warehouse.spark, source.location, entity, source.fixed_layout)
-    with staged(delivered_on(day, records), entity) as batch:
-        quarantine(batch, warehouse, f"{day} {source.location}")
-        yield batch
+def receive(source: Source, entity: Entity, warehouse: Warehouse, day: date, folder: str) -> Batch:
+    """Read and stage a source below ``folder`` as the delivery of ``day``, and quarantine its invalid records."""
+    records = read_csv(warehouse.spark, source.location, entity, source.layout, f"{folder}/{entity.name}-scan")
+    batch = stage(delivered_on(day, records), entity, f"{folder}/{entity.name}")
+    quarantine(batch, warehouse, f"{day} {source.location}")
+    return batch
 
 
 def run_with_retries(
@@ -113,19 +104,30 @@ def run_with_retries(
     return attempt(run_time)
 
 
-def issues_by_day(batch: Batch) -> dict[date, str | None]:
-    """The issue text of each day's transaction records, checked as of that day's run."""
-    summary = summarize_issues(batch.records, batch_run_time(), ["batch_date"])
-    return dict(summary.select("batch_date", "quality_issues").collect())
+def run_backfill(source: Source, warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """Recover a source's late transactions as an audited run of its own, and return them."""
+    spark = warehouse.spark
+    with audited(warehouse.ingest_runs, run_time, BACKFILL_JOB) as entry, temporary_folder(spark, "staging") as folder:
+        require_sources(spark, source.location)
+        batch = receive(source, TRANSACTIONS, warehouse, run_time.date(), folder)
+        recovered = backfill(batch, warehouse.transactions, run_time)
+        entry.rows_ingested, entry.rows_rejected = recovered.count(), batch.rows_rejected
+    return recovered
 
 
-def load_backlog(backlog: Batch, warehouse: Warehouse, cap_mark: bool = False) -> dict[date, TransactionLoad]:
+def run_backlog(backlog: Backlog, warehouse: Warehouse, cap_mark: bool = False) -> dict[date, TransactionLoad]:
     """Load several days of transaction records as one audited run per day, oldest first."""
-    issues = issues_by_day(backlog)
-    loads = {}
-    for day, batch in backlog.by_day().items():
-        with audited(warehouse.ingest_runs, run_time_on(day)) as entry:
-            entry.quality_issues, entry.rows_rejected = issues[day], batch.rows_rejected
-            loads[day] = append_transactions(batch, warehouse.transactions, entry.started_at, cap_mark)
-            entry.rows_ingested = loads[day].rows_ingested
+    table, issues, loads = warehouse.transactions, issues_by_day(backlog), {}
+    with ids_for_backlog(backlog.whole, table) as stored_ids:
+        for day, batch in backlog.days.items():
+            with audited(warehouse.ingest_runs, run_time_on(day)) as entry:
+                entry.quality_issues, entry.rows_rejected = issues[day], batch.rows_rejected
+                loads[day] = append_transactions(batch, table, entry.started_at, cap_mark, stored_ids=stored_ids)
+                entry.rows_ingested = loads[day].rows_ingested
     return loads
+
+
+def issues_by_day(backlog: Backlog) -> dict[date, str | None]:
+    """The issue text of each day's transaction records, checked as of that day's run."""
+    summary = summarize_issues(backlog.whole.records, batch_run_time(), ["batch_date"])
+    return dict(summary.select("batch_date", "quality_issues").collect())

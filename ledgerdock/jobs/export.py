@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerdock.functions.values import as_text
+from ledgerdock.functions.values import text_sql
 from ledgerdock.schemas import TRANSACTIONS
 from ledgerdock.sources import storage
-from ledgerdock.sources.csv_files import read_csv, write_ordered_csv
+from ledgerdock.sources.csv_files import Layout, read_csv, write_ordered_csv
 
 
 def export_transactions(transactions: DataFrame, folder: str) -> int:
@@ -17,13 +17,13 @@ def export_transactions(transactions: DataFrame, folder: str) -> int:
     if transactions.isEmpty():
         storage.make_folder(transactions.sparkSession, folder)
         return 0
-    columns = [as_text(F.col(field.name), field.data_type).alias(field.name) for field in TRANSACTIONS.source_fields]
+    columns = [f"{text_sql(field.name, field.data_type)} AS {field.name}" for field in TRANSACTIONS.source_fields]
     return write_ordered_csv(transactions, folder, ["transaction_date", "transaction_id"], columns)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """An export's records as text, each with its ``position`` from 1 across the files in name order."""
-    records = storage.materialize(read_csv(spark, folder, TRANSACTIONS, fixed_layout=True))
+    records = storage.materialize(read_csv(spark, folder, TRANSACTIONS, Layout.DECLARED))
     # The window sees one row per file. The records themselves are neither sorted nor shuffled.
     earlier_files = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (

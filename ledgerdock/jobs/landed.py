@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from ledgerdock.functions.times import time_literal
 from ledgerdock.jobs.audit import audited
-from ledgerdock.jobs.staging import delivered_on, quarantine, staged
-from ledgerdock.jobs.transactions import append_transactions
+from ledgerdock.jobs.daily import Source, receive
+from ledgerdock.jobs.transactions import append_transactions, published_mark
 from ledgerdock.operators.incremental import dispositions
-from ledgerdock.operators.quality import summarize_issues
+from ledgerdock.operators.quality import issue_text
 from ledgerdock.schemas import TRANSACTIONS
-from ledgerdock.sources.landed_files import read_landed_files
+from ledgerdock.session import concurrently
+from ledgerdock.sources.storage import temporary_folder
 from ledgerdock.sources.warehouse import Warehouse
 
 LANDED_JOB = "landed_files"
@@ -30,17 +31,21 @@ OUTCOME_COUNTS = {
 def load_folder(folder: str, warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Load all files below ``folder``, in name order, as one audited run.
 
-    Returns, for each ``source_file`` with data records, how many of them met each outcome.
+    Returns, for each ``source_file`` with data records, how many of them met each outcome. These figures
+    are also kept in the derived table ``file_outcomes``.
     """
-    with audited(warehouse.ingest_runs, run_time, LANDED_JOB) as entry:
-        records = delivered_on(run_time.date(), read_landed_files(warehouse.spark, folder, TRANSACTIONS))
-        with staged(records, TRANSACTIONS) as batch:
-            quarantine(batch, warehouse, f"{run_time.date()} {folder}")
-            entry.rows_rejected = batch.rows_rejected
-            entry.quality_issues = summarize_issues(batch.records, time_literal(run_time)).first().quality_issues
-            stored_before = warehouse.transactions.read()
-            load = append_transactions(batch, warehouse.transactions, run_time)
-            entry.rows_ingested = load.rows_ingested
-            outcomes = dispositions(batch.records, stored_before, time_literal(load.mark))
-    counts = [F.count_if(F.col("outcome") == outcome).alias(name) for outcome, name in OUTCOME_COUNTS.items()]
-    return outcomes.groupBy("source_file").agg(F.count("*").alias("rows_read"), *counts)
+    spark, table = warehouse.spark, warehouse.transactions
+    with audited(warehouse.ingest_runs, run_time, LANDED_JOB) as entry, temporary_folder(spark, "staging") as staging:
+        batch = receive(Source(folder), TRANSACTIONS, warehouse, run_time.date(), staging)
+        entry.rows_rejected, before = batch.rows_rejected, table.latest()
+        mark = time_literal(published_mark(table, before))
+        entry.quality_issues, outcomes = concurrently(
+            spark,
+            lambda: issue_text(batch.records, time_literal(run_time)),
+            lambda: dispositions(batch.records, table.read(before), mark, staging),
+        )
+        entry.rows_ingested = append_transactions(batch, table, run_time).rows_ingested
+        counts = (F.expr(f"count_if(outcome = '{outcome}') AS {name}") for outcome, name in OUTCOME_COUNTS.items())
+        per_file = outcomes.groupBy("source_file").agg(F.expr("count(*) AS rows_read"), *counts)
+        report, name = warehouse.derived("file_outcomes", per_file.schema), f"{run_time} {folder}"
+        return report.read_parts(report.replace_part(per_file, name).named(name))

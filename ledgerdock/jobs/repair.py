@@ -12,18 +12,18 @@ from ledgerdock.sources.table import Table
 
 OPTIONAL_TEXT = [field.name for field in TRANSACTIONS.fields if field.data_type == TEXT and not field.required]
 
+# For each column, when its value is damaged and what it should have been.
+_DAMAGE = {
+    "account_number": (r"account_number RLIKE r'^[0-9]{1,9}\z'", "lpad(account_number, 10, '0')"),
+    **{name: (f"{name} = 'NaN'", "NULL") for name in OPTIONAL_TEXT},
+}
+
 
 def repaired(transactions: DataFrame) -> DataFrame:
     """Every row with both kinds of damage undone, and its ``changed_columns``, null if there are none."""
-    lost_zeros = F.col("account_number").rlike(r"^[0-9]{1,9}\z")
-    damage = {"account_number": lost_zeros, **{name: F.col(name) == "NaN" for name in OPTIONAL_TEXT}}
-    return transactions.withColumns(
-        {
-            "account_number": F.when(lost_zeros, F.lpad("account_number", 10, "0")).otherwise(F.col("account_number")),
-            **{name: F.nullif(name, F.lit("NaN")) for name in OPTIONAL_TEXT},
-            "changed_columns": labels_where(damage),
-        }
-    )
+    values = {name: F.expr(f"IF({damaged}, {cure}, {name})") for name, (damaged, cure) in _DAMAGE.items()}
+    changed_columns = labels_where({name: damaged for name, (damaged, _) in _DAMAGE.items()})
+    return transactions.withColumns({**values, "changed_columns": changed_columns})
 
 
 def repair_history(table: Table) -> DataFrame:
@@ -31,5 +31,4 @@ def repair_history(table: Table) -> DataFrame:
     base = table.latest()
     rows = repaired(table.read(base))
     table.replace(rows, base=base)
-    changed = rows.where("changed_columns IS NOT NULL")
-    return changed.select("transaction_id", "account_number", *OPTIONAL_TEXT, "changed_columns")
+    return rows.where("changed_columns IS NOT NULL").select("transaction_id", *_DAMAGE, "changed_columns")

@@ -3,25 +3,27 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from ledgerdock.operators.keyed import arrival_columns
 from ledgerdock.operators.screening import screened
-from ledgerdock.schemas import TEXT, Entity
-from ledgerdock.sources.storage import temporary_folder
+from ledgerdock.schemas import Entity
+from ledgerdock.sources.storage import materialize, temporary_folder
 from ledgerdock.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Screened records of one source. Only the rejected ones still carry their ``raw`` text."""
+    """Staged records of one source, and the ``newest`` date of its valid ones if they are transactions."""
 
     entity: Entity
     records: DataFrame
     rows_read: int
     rows_rejected: int
+    newest: datetime | None = None
 
     @property
     def rows_valid(self) -> int:
@@ -29,32 +31,35 @@ class Batch:
 
     @property
     def valid(self) -> DataFrame:
-        return self.records.where("NOT rejected").drop("raw", "reasons", "rejected")
+        columns = [*self.entity.source_columns, *arrival_columns(self.records)]
+        return self.records.where("reasons IS NULL").selectExpr(*columns)
 
     @property
     def rejected(self) -> DataFrame:
         """The rejected records as delivered, with their origin and reasons."""
-        source_file = F.col("source_file") if "source_file" in self.records.columns else F.lit(None).cast(TEXT)
-        origin = ["record_no", "batch_date", source_file.alias("source_file")]
-        return self.records.where("rejected").select(*origin, "raw.*", "reasons")
+        source_file = "source_file" if "source_file" in self.records.columns else "string(NULL) AS source_file"
+        refused = self.records.where("reasons IS NOT NULL")
+        return refused.selectExpr("record_no", "batch_date", source_file, "raw.*", "reasons")
 
-    def by_day(self) -> dict[date, "Batch"]:
-        """One batch per day of delivery, ascending. Each reads only that day's files."""
-        days = self.records.groupBy("batch_date").agg(F.count("*"), F.count_if("rejected")).collect()
-        return {
-            day: Batch(self.entity, self.records.where(f"batch_date = DATE '{day}'"), rows_read, rows_rejected)
-            for day, rows_read, rows_rejected in sorted(days)
-        }
+
+@dataclass(frozen=True)
+class Backlog:
+    """Several deliveries staged together: as a whole, and by day in ascending order."""
+
+    whole: Batch
+    days: dict[date, Batch]
+
+
+def for_staging(records: DataFrame, entity: Entity) -> DataFrame:
+    """Screened records, of which only the rejected ones still carry their ``raw`` text."""
+    return screened(records, entity).withColumn("raw", F.expr("IF(reasons IS NULL, NULL, raw)"))
 
 
 def stage(records: DataFrame, entity: Entity, location: str) -> Batch:
-    """Screen raw records, which carry a ``batch_date``, into a table split by verdict and day."""
-    rejected = F.isnotnull("reasons")
-    judged = screened(records, entity).withColumns({"raw": F.when(rejected, F.col("raw")), "rejected": rejected})
-    counts = Observation()
-    counted = judged.observe(counts, F.count("*").alias("rows_read"), F.count_if("rejected").alias("rows_rejected"))
-    counted.write.partitionBy("rejected", "batch_date").parquet(location)
-    return Batch(entity, records.sparkSession.read.schema(judged.schema).parquet(location), **counts.get)
+    """Screen raw records, which carry a ``batch_date``, into a new table at ``location``."""
+    figures = Observation()
+    written = materialize(for_staging(records, entity).observe(figures, *_figures(entity)), location)
+    return Batch(entity, written, **figures.get)
 
 
 @contextmanager
@@ -64,8 +69,31 @@ def staged(records: DataFrame, entity: Entity) -> Iterator[Batch]:
         yield stage(records, entity, folder)
 
 
+@contextmanager
+def staged_by_day(records: DataFrame, entity: Entity) -> Iterator[Backlog]:
+    """Like ``staged``, for loading day by day: each day's batch reads only that day's files."""
+    with temporary_folder(records.sparkSession, f"staged-{entity.name}") as folder:
+        yield backlog_of(materialize(for_staging(records, entity), folder, by=["batch_date"]), entity)
+
+
+def backlog_of(written: DataFrame, entity: Entity) -> Backlog:
+    """Count rows made by ``for_staging`` per day of delivery."""
+    per_day = sorted(written.groupBy("batch_date").agg(*_figures(entity)).collect())
+    days = {day: Batch(entity, written.where(f"batch_date = DATE '{day}'"), *figures) for day, *figures in per_day}
+    whole = Batch(
+        entity,
+        written,
+        rows_read=sum(batch.rows_read for batch in days.values()),
+        rows_rejected=sum(batch.rows_rejected for batch in days.values()),
+        newest=max((batch.newest for batch in days.values() if batch.newest), default=None),
+    )
+    return Backlog(whole, days)
+
+
 def delivered_on(day: date, records: DataFrame) -> DataFrame:
-    """Give records that were read from files their ``batch_date``."""
+    """Give records that don't state their ``batch_date`` this one."""
+    if "batch_date" in records.columns:
+        return records
     return records.withColumn("batch_date", F.expr(f"DATE '{day}'"))
 
 
@@ -74,3 +102,10 @@ def quarantine(batch: Batch, warehouse: Warehouse, delivery: str) -> None:
     table = warehouse.quarantine(batch.entity)
     if batch.rows_rejected or table.latest().named(delivery):
         table.replace_part(batch.rejected, delivery)
+
+
+def _figures(entity: Entity) -> list[Column]:
+    figures = ["count(*) AS rows_read", "count(reasons) AS rows_rejected"]
+    if entity.peak_column:
+        figures.append(f"max(IF(reasons IS NULL, {entity.peak_column}, NULL)) AS newest")
+    return [F.expr(figure) for figure in figures]

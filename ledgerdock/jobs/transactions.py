@@ -1,7 +1,9 @@
 """Appending transaction records to the transaction table."""
 
 import logging
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
@@ -9,11 +11,24 @@ from pyspark.sql import functions as F
 
 from ledgerdock.functions.times import EPOCH, seconds_between, time_literal
 from ledgerdock.jobs.staging import Batch
-from ledgerdock.operators.incremental import first_records, stranded_records
+from ledgerdock.operators.incremental import KEY, stranded_records
+from ledgerdock.operators.keyed import first_records
+from ledgerdock.operators.lookups import possible_matches
+from ledgerdock.sources.storage import materialize, temporary_folder
 from ledgerdock.sources.table import Table, Version
 
 logger = logging.getLogger(__name__)
 
+# Gives at least those ids of a version of the table that the batch at hand may repeat.
+StoredIds = Callable[[Version], DataFrame]
+
+_OUTCOMES = (
+    "sum(IF(known, records, 0)) AS rows_known_id",
+    "sum(IF(known, 0, records - 1)) AS rows_repeated",
+    "count_if(NOT known) AS rows_ingested",
+    "count_if(NOT known AND transaction_date > loaded_at) AS future_ingested",
+)
+
 
 @dataclass(frozen=True)
 class TransactionLoad:
@@ -22,21 +37,24 @@ class TransactionLoad:
     mark: datetime
     rows_read: int
     rows_rejected: int
-    rows_below_mark: int
     rows_after: int
     rows_known_id: int = 0
     rows_repeated: int = 0
     rows_ingested: int = 0
     future_ingested: int = 0
 
+    @property
+    def rows_below_mark(self) -> int:
+        return self.rows_read - self.rows_rejected - self.rows_known_id - self.rows_repeated - self.rows_ingested
+
 
 def published_mark(table: Table, version: Version, cap: datetime | None = None) -> datetime:
     """A version's latest transaction date, leaving out any after ``cap``; the epoch if there is none.
 
     Each part's newest date is published with it, so only parts that reach past the cap are scanned.
     """
-    past_cap = [part for part in version.parts if cap and part.rows and part.newest > cap]
-    dates = [part.newest for part in version.parts if part not in past_cap]
+    past_cap = [part for part in version.parts if cap and part.rows and part.peak > cap]
+    dates = [part.peak for part in version.parts if part not in past_cap]
     if past_cap:
         in_time = table.read_parts(past_cap).where(F.col("transaction_date") <= time_literal(cap))
         dates.append(in_time.agg(F.max("transaction_date")).first()[0])
@@ -44,7 +62,12 @@ def published_mark(table: Table, version: Version, cap: datetime | None = None)
 
 
 def append_transactions(
-    batch: Batch, table: Table, run_time: datetime, cap_mark: bool = False, name: str | None = None
+    batch: Batch,
+    table: Table,
+    run_time: datetime,
+    cap_mark: bool = False,
+    name: str | None = None,
+    stored_ids: StoredIds | None = None,
 ) -> TransactionLoad:
     """Publish the first valid record of each new id among those dated after the high-water mark.
 
@@ -53,35 +76,38 @@ def append_transactions(
     """
     base = table.latest()
     mark = published_mark(table, base, run_time if cap_mark else None)
-    candidates = batch.valid.where(F.col("transaction_date") > time_literal(mark))
-    above_mark = candidates.count()
-    load = TransactionLoad(mark, batch.rows_read, batch.rows_rejected, batch.rows_valid - above_mark, base.rows)
-    if not above_mark:
-        logger.info("No transactions after the mark %s", mark)
-        return load
-
-    # Observed in the stage that writes, where Spark counts a task once however often it is retried.
-    outcomes = Observation()
-    judged = first_records(candidates, table.read(base)).withColumn("loaded_at", time_literal(run_time))
-    counted = judged.observe(
-        outcomes,
-        F.expr("sum(IF(known, records, 0)) AS rows_known_id"),
-        F.expr("sum(IF(known, 0, records - 1)) AS rows_repeated"),
-        F.expr("count_if(NOT known) AS rows_ingested"),
-        F.expr("count_if(NOT known AND transaction_date > loaded_at) AS future_ingested"),
-    )
-    version = table.append(counted.where("NOT known"), name, base)
+    written, outcomes = [], {}
+    if batch.newest and batch.newest > mark:
+        candidates = batch.valid.where(F.expr("transaction_date") > time_literal(mark))
+        stored = (stored_ids or table.read)(base)
+        firsts = first_records(candidates, stored, KEY, batch.rows_valid, "count(*) AS records")
+        # Observed in the stage that writes, where Spark counts a task once however often it is retried.
+        observed = Observation()
+        counted = firsts.withColumn("loaded_at", time_literal(run_time)).observe(observed, *map(F.expr, _OUTCOMES))
+        written, outcomes = table.write_part(counted.where("NOT known"), name), observed.get
+    version = table.extend(base, written)
     logger.info("Inserted %d transactions after the mark %s", version.rows - base.rows, mark)
-    return replace(load, rows_after=version.rows, **outcomes.get)
+    return TransactionLoad(mark, batch.rows_read, batch.rows_rejected, version.rows, **outcomes)
+
+
+@contextmanager
+def ids_for_backlog(backlog: Batch, table: Table) -> Iterator[StoredIds]:
+    """Search the history for a whole backlog's ids once, so that each day only adds what was loaded since."""
+    start = table.latest()
+    with temporary_folder(table.spark, "recurring-ids") as folder:
+        recurring = possible_matches(table.read(start).select(KEY), backlog.valid, KEY, backlog.rows_valid)
+        recurring = materialize(recurring, folder)
+        yield lambda version: recurring.union(table.read_parts(version.added_since(start)).selectExpr(KEY))
 
 
-def backfill(valid: DataFrame, table: Table, run_time: datetime) -> DataFrame:
+def backfill(batch: Batch, table: Table, run_time: datetime) -> DataFrame:
     """Append the transactions that the mark would keep out for good, and return just those rows.
 
     ``seconds_behind`` says how far each lies before the mark, which doesn't rise.
     """
     base = table.latest()
     mark = time_literal(published_mark(table, base))
-    recovered = stranded_records(valid, table.read(base), mark).withColumn("loaded_at", time_literal(run_time))
-    added = table.append(recovered, base=base).parts[len(base.parts) :]
-    return table.read_parts(added).withColumn("seconds_behind", seconds_between(F.col("transaction_date"), mark))
+    recovered = stranded_records(batch.valid, batch.rows_valid, table.read(base), mark)
+    version = table.append(recovered.withColumn("loaded_at", time_literal(run_time)), base=base)
+    added = table.read_parts(version.added_since(base))
+    return added.withColumn("seconds_behind", seconds_between(F.col("transaction_date"), mark))

@@ -42,7 +42,8 @@ def _folded_normal_fit(floor: float):
 
     def gaps(points: np.ndarray, means: np.ndarray, deviations: np.ndarray) -> np.ndarray:
         mean, deviation = means[:, None], deviations[:, None]
-        up_to = np.interp((points - mean) / deviation, z, normal_cdf) - np.interp((-points - mean) / deviation, z, normal_cdf)
+        upper, lower = (np.interp((side - mean) / deviation, z, normal_cdf) for side in (points, -points))
+        up_to = upper - lower
         below = np.where(points > floor, up_to, 0)
         steps = np.arange(len(points) + 1) / len(points)
         return np.maximum(steps[1:] - up_to, below - steps[:-1]).max(axis=1)

@@ -4,25 +4,38 @@ The model is a table: for each value of each clue seen in training, its commones
 takes the answer of the strongest clue that the model knows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.codes import DESCRIPTION_SEPARATOR
 from ledgerdock.functions.banking import amount_band
-from ledgerdock.functions.lists import rows_where
+from ledgerdock.functions.lists import one_row_each
+from ledgerdock.operators.lookups import lookup
 
-_ANY_RECORD = "any_record"
+_DESCRIBED_NAME = f"substring_index(description, '{DESCRIPTION_SEPARATOR}', 1)"
+_PLAIN_NAME = f"lower(trim(coalesce(merchant_name, {_DESCRIBED_NAME})))"
+
+# What a record tells about its category, strongest first. The last clue is the same for all records.
+CLUES = {
+    "exact_name": "merchant_name",
+    "plain_name": _PLAIN_NAME,
+    "described_name": f"lower(trim({_DESCRIBED_NAME}))",
+    "last_word": f"substring_index({_PLAIN_NAME}, ' ', -1)",
+    "kind_of_payment": "concat_ws('|', transaction_type, channel, amount_band)",
+    "any_record": "''",
+}
 
 
 def train_categories(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Learn the model from the transactions whose category has a profile."""
-    clues = {**_clues(), _ANY_RECORD: F.lit("")}
-    sightings = rows_where((value.isNotNull(), {"clue": F.lit(clue), "value": value}) for clue, value in clues.items())
+    sightings = one_row_each({"clue": f"'{clue}'", "value": value} for clue, value in CLUES.items())
+    listed = lookup(transactions, profiles.select("merchant_category"), "merchant_category", "transaction_id", "inner")
     return (
-        transactions.select("merchant_category", sightings)
+        listed.withColumn("amount_band", amount_band())
+        .select("merchant_category", sightings)
+        .where("value IS NOT NULL")
         .groupBy("clue", "value", "merchant_category")
         .count()
-        .join(profiles, "merchant_category", "left_semi")
         .groupBy("clue", "value")
         .agg(
             F.min_by("merchant_category", F.struct(-F.col("count"), "merchant_category")).alias("predicted_category"),
@@ -34,23 +47,10 @@ def train_categories(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def predict_categories(records: DataFrame, model: DataFrame) -> DataFrame:
     """Typed records with a ``predicted_category`` and its ``confidence``. Their own category isn't used."""
-    answer = F.struct("predicted_category", "confidence")
-    scored = records
-    for clue, value in _clues().items():
-        known = model.where(F.col("clue") == clue).select(F.col("value").alias(f"{clue}_value"), answer.alias(clue))
-        scored = scored.join(known, value == F.col(f"{clue}_value"), "left")
-    fallback = model.where(F.col("clue") == _ANY_RECORD).select(answer).scalar()
-    return scored.withColumn("answer", F.coalesce(*_clues(), fallback)).select(*records.columns, "answer.*")
-
-
-def _clues() -> dict[str, Column]:
-    """What a record tells about its category, strongest first."""
-    described = F.substring_index("description", DESCRIPTION_SEPARATOR, 1)
-    plain_name = F.lower(F.trim(F.coalesce("merchant_name", described)))
-    return {
-        "exact_name": F.col("merchant_name"),
-        "plain_name": plain_name,
-        "described_name": F.lower(F.trim(described)),
-        "last_word": F.substring_index(plain_name, " ", -1),
-        "kind_of_payment": F.concat_ws("|", "transaction_type", "channel", amount_band()),
-    }
+    scored = records.withColumn("amount_band", amount_band())
+    # Each clue is looked up in the whole model, so that Spark broadcasts or shuffles the model only once.
+    answers = model.selectExpr("concat(clue, ':', value) AS clue", "struct(predicted_category, confidence) AS answer")
+    for clue, value in CLUES.items():
+        asked = scored.withColumn("clue", F.expr(f"concat('{clue}:', {value})"))
+        scored = lookup(asked, answers, "clue", spread_by="transaction_id").withColumnRenamed("answer", clue)
+    return scored.withColumn("answer", F.coalesce(*CLUES)).select(*records.columns, "answer.*")

@@ -10,13 +10,31 @@ from pyspark.sql import functions as F
 
 from ledgerdock.functions.banking import amount_band, description_problem
 from ledgerdock.functions.lists import one_row_each
-from ledgerdock.operators.ordered import with_running_total
-from ledgerdock.schemas import TEXT
+from ledgerdock.operators.ordered import with_running_totals
 from ledgerdock.sources.storage import materialize
 
 # Values rarer than one row in this many are pooled, which bounds the model to twice as many rows per trait.
 RESOLUTION = 10_000
 
+# Each trait's value, and the context within which its frequency is judged.
+_ANYWHERE = "NULL"
+TRAITS = {
+    "merchant_category": ("merchant_category", _ANYWHERE),
+    "merchant_name": ("merchant_name", "merchant_category"),
+    "channel": ("channel", "merchant_category"),
+    "transaction_type": ("transaction_type", "merchant_category"),
+    "amount_band": ("amount_band", "merchant_category"),
+    "merchant_state": ("merchant_state", _ANYWHERE),
+    "status": ("status", _ANYWHERE),
+    "bsb": ("bsb", _ANYWHERE),
+    "hour": ("hour(transaction_date)", _ANYWHERE),
+    "description": ("coalesce(description_problem, 'as_expected')", _ANYWHERE),
+    "has_balance": ("balance_after IS NOT NULL", _ANYWHERE),
+    "transaction_id_shape": ("translate(transaction_id, '0123456789abcdef', repeat('x', 16))", _ANYWHERE),
+    "account_id_shape": ("translate(account_id, '0123456789', repeat('9', 10))", _ANYWHERE),
+    "account_number_shape": ("translate(account_number, '0123456789', repeat('9', 10))", _ANYWHERE),
+}
+
 
 def learn_traits(transactions: DataFrame) -> DataFrame:
     """The model: per ``trait`` and ``context``, the ``surprise`` of each common ``value`` and of any other."""
@@ -28,7 +46,7 @@ def learn_traits(transactions: DataFrame) -> DataFrame:
         return F.log((F.col("context_rows") + 1) / (F.zeroifnull(rows) + 1))
 
     return (
-        transactions.select(_traits())
+        _traits_of(transactions)
         .groupBy("trait", "context", "value")
         .count()
         .groupBy("trait", "context", F.when(F.col("count") * RESOLUTION >= total, F.col("value")).alias("value"))
@@ -47,46 +65,35 @@ def learn_traits(transactions: DataFrame) -> DataFrame:
 
 def rank_by_oddness(records: DataFrame, model: DataFrame) -> DataFrame:
     """Typed feed records with their ``score``, their most surprising trait and their ``rank``, oddest first."""
+    identity = ["record_no", "batch_date", "transaction_id"]
     contexts = model.select("trait", "context", "other_surprise").distinct()
-    # In decimal, the sum doesn't depend on the order in which traits are added.
-    squares = F.sum(F.pow("surprise", 2).cast("decimal(8,4)"))
-    oddest = F.max(F.struct("surprise", "trait", "value"))
     scores = materialize(
-        records.select("record_no", "batch_date", "transaction_id", _traits())
+        _traits_of(records, *identity)
         .join(F.broadcast(contexts), ["trait", "context"], "left")
         .join(F.broadcast(model.drop("other_surprise")), ["trait", "context", "value"], "left")
-        .withColumn("surprise", F.coalesce("surprise", "other_surprise", F.lit(0.0)))
-        .groupBy("record_no", "batch_date", "transaction_id")
-        .agg(F.sqrt(squares).alias("score"), oddest["trait"].alias("oddest_trait"), oddest["value"].alias("oddest_value"))
+        .withColumn("surprise", F.expr("coalesce(surprise, other_surprise, 0)"))
+        .groupBy(*identity)
+        .agg(
+            # In whole ten-thousandths, the sum doesn't depend on the order in which traits are added.
+            F.expr("sqrt(sum(bigint(10000 * surprise * surprise)) / 10000) AS score"),
+            F.expr("max(struct(surprise, trait, value)) AS oddest"),
+        )
+        .selectExpr(*identity, "score", "oddest.trait AS oddest_trait", "oddest.value AS oddest_value")
     )
-    sortable = scores.withColumns({"everything": F.lit(0), "descending": -F.col("score")})
-    ranked = with_running_total(sortable, ["everything"], ["descending", "record_no"], F.lit(1), "rank")
+    sortable = scores.selectExpr("*", "0 AS everything", "-score AS descending")
+    ranked = with_running_totals(sortable, ["everything"], ["descending", "record_no"], rank=F.lit(1))
     return ranked.select(*scores.columns, "rank")
 
 
-def _traits() -> Column:
-    """A generator of a record's ``trait``, ``context`` and ``value`` rows, none of them null."""
-    category, anywhere = F.col("merchant_category"), F.lit("")
-    traits = {
-        "merchant_category": (anywhere, category),
-        "merchant_name": (category, F.col("merchant_name")),
-        "channel": (category, F.col("channel")),
-        "transaction_type": (category, F.col("transaction_type")),
-        "amount_band": (category, amount_band()),
-        "merchant_state": (anywhere, F.col("merchant_state")),
-        "status": (anywhere, F.col("status")),
-        "bsb": (anywhere, F.col("bsb")),
-        "hour": (anywhere, F.hour("transaction_date")),
-        "description": (anywhere, F.coalesce(description_problem(), F.lit("as_expected"))),
-        "has_balance": (anywhere, F.isnotnull("balance_after")),
-        "transaction_id_shape": (anywhere, F.translate("transaction_id", "0123456789abcdef", "x" * 16)),
-        "account_id_shape": (anywhere, F.translate("account_id", "0123456789", "9" * 10)),
-        "account_number_shape": (anywhere, F.translate("account_number", "0123456789", "9" * 10)),
-    }
-    return one_row_each(
-        {"trait": F.lit(trait), "context": _text(context), "value": _text(value)} for trait, (context, value) in traits.items()
-    )
+def _traits_of(records: DataFrame, *kept: str) -> DataFrame:
+    """One row per record and ``trait``, with its ``context`` and ``value`` as text that is never null."""
 
+    def text(value: str) -> str:
+        return f"coalesce(string({value}), '(none)')"
 
-def _text(value: Column) -> Column:
-    return F.coalesce(value.cast(TEXT), F.lit("(none)"))
+    traits = one_row_each(
+        {"trait": f"'{trait}'", "context": text(context), "value": text(value)}
+        for trait, (value, context) in TRAITS.items()
+    )
+    derived = {"amount_band": amount_band(), "description_problem": description_problem()}
+    return records.withColumns(derived).select(*kept, traits)

@@ -26,10 +26,11 @@ def expected_daily_volume(transactions: DataFrame, first_day: date, last_day: da
         .groupBy("channel", F.datediff(day_of("transaction_date"), F.lit(first_day)).alias("offset"))
         .agg(F.count("*").alias("actual_rows"))
     )
-    calendar = transactions.sparkSession.range(-7 * TREND_WEEKS, (last_day - first_day).days + 1, numPartitions=1).select(
+    offsets = transactions.sparkSession.range(-7 * TREND_WEEKS, (last_day - first_day).days + 1, numPartitions=1)
+    calendar = offsets.select(
         F.explode(F.lit(list(CODE_LISTS["channel"]))).alias("channel"), F.col("id").cast("int").alias("offset")
     )
-    days = calendar.join(counts, ["channel", "offset"], "left").fillna(0).withColumn("week", F.floor(F.col("offset") / 7))
+    days = calendar.join(counts, ["channel", "offset"], "left").fillna(0).selectExpr("*", "floor(offset / 7) AS week")
 
     channel = Window.partitionBy("channel")
     recent = F.when(F.col("week").between(-LEVEL_WEEKS, -1), F.col("actual_rows"))

@@ -9,33 +9,38 @@ from pyspark.sql import functions as F
 
 KEYS_PER_BLOCK = 16
 
-_WORDS = ("word_0", "word_1", "word_2", "word_3")
 
+def _bit(offset: int) -> str:
+    return f"shiftleft(1L, int(shiftright(key_hash, {offset}) & 63))"
 
-def build_filter(rows: DataFrame, key: str) -> DataFrame:
-    """The filter of the keys of ``rows``: its non-empty blocks, each also stating how many there can be."""
-    blocks = F.lit(rows.count() // KEYS_PER_BLOCK + 1).cast("bigint")
-    words = (F.bit_or(bits).alias(word) for word, bits in _bits(key).items())
-    return rows.groupBy(_block(key, blocks).alias("block")).agg(*words).withColumn("blocks", blocks)
+
+# The two bits of each word, taken from twelve bits of the key's hash.
+_MASKS = {f"word_{index}": f"({_bit(12 * index)} | {_bit(12 * index + 6)})" for index in range(4)}
 
 
-def with_membership(rows: DataFrame, key: str, bloom_filter: DataFrame, name: str) -> DataFrame:
-    """Add column ``name``: false if the key is certainly not in the filter. Keys should be distinct."""
-    blocks = bloom_filter.select("blocks").limit(1).scalar()
-    bits = _bits(key)
-    found = F.array(*(F.col(word).bitwiseAND(mask) for word, mask in bits.items())) == F.array(*bits.values())
-    located = rows.withColumn("block", _block(key, blocks)).join(bloom_filter, "block", "left")
-    return located.select(*rows.columns, found.alias(name))
+def blocks_for(key_count: int) -> int:
+    return key_count // KEYS_PER_BLOCK + 1
 
 
-def _block(key: str, blocks: Column) -> Column:
-    return F.pmod(F.xxhash64(F.lit("block"), key), blocks)
+def build_filter(rows: DataFrame, key: str, blocks: int | None = None) -> DataFrame:
+    """The filter of the keys of ``rows``: its non-empty blocks, each also stating how many there can be."""
+    size = F.lit(blocks or blocks_for(rows.count())).cast("bigint")
+    words = (F.expr(f"bit_or{mask} AS {word}") for word, mask in _MASKS.items())
+    return _hashed(rows, key, size).groupBy("block").agg(*words).withColumn("blocks", size)
+
 
+def with_membership(
+    rows: DataFrame, key: str, bloom_filter: DataFrame, name: str, blocks: int | None = None
+) -> DataFrame:
+    """Add column ``name``: false if the key is certainly not in the filter.
 
-def _bits(key: str) -> dict[str, Column]:
-    """Each word's two bits, taken from twelve bits of the key's hash."""
+    Unless the filter is broadcast, keys should be distinct. ``blocks`` saves looking up its size.
+    """
+    size = F.lit(blocks) if blocks else bloom_filter.select("blocks").limit(1).scalar()
+    found = " AND ".join(f"({word} & {mask}) = {mask}" for word, mask in _MASKS.items())
+    located = _hashed(rows, key, size).join(bloom_filter, "block", "left")
+    return located.selectExpr(*rows.columns, f"({found}) IS TRUE AS {name}")
 
-    def bit(offset: int) -> str:
-        return f"shiftleft(1L, int(shiftright(xxhash64({key}), {offset}) & 63))"
 
-    return {word: F.expr(f"{bit(12 * index)} | {bit(12 * index + 6)}") for index, word in enumerate(_WORDS)}
+def _hashed(rows: DataFrame, key: str, blocks: Column) -> DataFrame:
+    return rows.withColumn("key_hash", F.xxhash64(key)).withColumn("block", F.pmod(F.xxhash64("key_hash"), blocks))

@@ -32,7 +32,8 @@ def rank_chains(links: DataFrame, folder: str) -> DataFrame:
 
 def _look_back(state: DataFrame, span: int) -> DataFrame:
     """Extend each unsettled node's view by its target's, and keep the settled targets for one more pass."""
-    pairs = state.where("target IS NOT NULL").alias("near").join(state.alias("far"), F.expr("near.target = far.node"), "left")
+    unsettled = state.where("target IS NOT NULL")
+    pairs = unsettled.alias("near").join(state.alias("far"), F.expr("near.target = far.node"), "left")
     # The same head in both views means that together they have gone all the way around a loop.
     view = f"""
         CASE

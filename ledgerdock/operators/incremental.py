@@ -4,14 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.times import EPOCH, time_literal
-from ledgerdock.operators.keyed import (
-    arrival,
-    arrival_columns,
-    first_per_key,
-    keys_present,
-    with_group_totals,
-    without_keys_of,
-)
+from ledgerdock.operators.keyed import arrival, arrival_columns, first_records, first_unseen
+from ledgerdock.operators.lookups import lookup
 from ledgerdock.operators.screening import TOO_MANY_FIELDS
 from ledgerdock.sources.storage import materialize
 
@@ -23,40 +17,31 @@ def high_water_mark(transactions: DataFrame) -> DataFrame:
     return transactions.agg(F.coalesce(F.max("transaction_date"), time_literal(EPOCH)).alias("mark"))
 
 
-def first_records(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first record of each id, with the id's number of ``records`` and whether it is ``known``."""
-    firsts = first_per_key(candidates, KEY, F.count("*").alias("records"))
-    known = keys_present(stored, candidates, KEY).withColumn("known", F.lit(True))
-    return firsts.join(known, KEY, "left").withColumn("known", F.isnotnull("known"))
-
-
-def stranded_records(valid: DataFrame, stored: DataFrame, mark: Column) -> DataFrame:
+def stranded_records(valid: DataFrame, record_count: int, stored: DataFrame, mark: Column) -> DataFrame:
     """The first record of each id that isn't stored and has no record that could pass the mark."""
-    firsts = first_per_key(valid, KEY, F.max("transaction_date").alias("newest"))
-    return without_keys_of(stored, firsts.where(F.col("newest") <= mark).drop("newest"), KEY)
+    firsts = first_unseen(valid, stored, KEY, record_count, "max(transaction_date) AS newest")
+    return firsts.where(F.col("newest") <= mark).drop("newest")
 
 
-def dispositions(records: DataFrame, stored: DataFrame, mark: Column) -> DataFrame:
+def dispositions(records: DataFrame, stored: DataFrame, mark: Column, folder: str) -> DataFrame:
     """Each screened record's ``outcome`` in one load, and the ``winner`` that a repeated one lost to.
 
-    The records are read once, here and now; the result reads a narrow copy of them.
+    Only the ids that are stored or repeated are joined back to the records. They and a narrow copy of
+    the records are written below ``folder``, which the result reads.
     """
     early = (
         F.when(F.col("reasons") == TOO_MANY_FIELDS, "malformed")
         .when(F.isnotnull("reasons"), "rejected")
         .when(F.col("transaction_date") <= mark, "below_mark")
     )
-    judged = materialize(records.select(*arrival_columns(records), KEY, early.alias("outcome")))
-    candidates = judged.where("outcome IS NULL").withColumn("place", arrival(records))
-
-    # A stored id takes part as one more row of its group, so a much-repeated id needs no join of its own.
-    contenders = candidates.unionByName(keys_present(stored, candidates, KEY), allowMissingColumns=True)
-    totals = {"known": (F.max, F.isnull("place")), "first": (F.min, "place")}
-    repeated = ~F.col("known") & (F.col("place") != F.col("first"))
-    decided = (
-        with_group_totals(contenders, [KEY], F.col("place"), totals)
-        .where("place IS NOT NULL")
-        .withColumn("outcome", F.when(F.col("known"), "known_id").when(repeated, "repeated").otherwise("inserted"))
-        .select(*judged.columns, F.when(repeated, F.col("first")).alias("winner"))
+    place = arrival(records)
+    judged = materialize(records.select(*arrival_columns(records), KEY, early.alias("outcome")), f"{folder}/judged")
+    candidates = judged.where("outcome IS NULL").drop("outcome")
+    firsts = first_records(candidates, stored, KEY, judged.count(), "count(*) AS records")
+    contested = firsts.where("known OR records > 1").selectExpr(KEY, "known", f"{place} AS first")
+    late = f"CASE WHEN known THEN 'known_id' WHEN {place} <> first THEN 'repeated' ELSE 'inserted' END"
+    return (
+        lookup(judged, materialize(contested, f"{folder}/contested"), KEY, spread_by="record_no")
+        .withColumn("outcome", F.expr(f"coalesce(outcome, {late})"))
+        .selectExpr(*judged.columns, "IF(outcome = 'repeated', first, NULL) AS winner")
     )
-    return decided.unionByName(judged.where("outcome IS NOT NULL"), allowMissingColumns=True)

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerdock.operators.lookups import possible_matches
+
 # Records arrive by day, then file, then place. Not every source has all three.
 ARRIVAL_COLUMNS = ("batch_date", "source_file", "record_no")
 
@@ -17,22 +19,42 @@ def arrival_columns(records: DataFrame) -> list[str]:
     return [name for name in ARRIVAL_COLUMNS if name in records.columns]
 
 
-def arrival(records: DataFrame) -> Column:
-    """A value that is unique to each record and ascends in order of arrival."""
-    return F.struct(*arrival_columns(records))
+def arrival(records: DataFrame) -> str:
+    """SQL for a value that is unique to each record and ascends in order of arrival."""
+    return struct_of(arrival_columns(records))
+
+
+def struct_of(columns: Sequence[str]) -> str:
+    return f"struct({', '.join(columns)})"
 
 
-def first_per_key(records: DataFrame, key: str, *measures: Column) -> DataFrame:
-    """Each key's first record to arrive, with any aggregate ``measures`` over all of the key's records.
+def first_per_key(records: DataFrame, key: str, *measures: str) -> DataFrame:
+    """Each key's first record to arrive, with any SQL aggregate ``measures`` over all of the key's records.
 
     As an aggregation, it reduces a much-repeated key to one row per task before the shuffle.
     """
-    return _one_per_key(records, key, F.min_by, measures)
+    return _one_per_key(records, key, "min_by", measures)
 
 
-def last_per_key(records: DataFrame, key: str, *measures: Column) -> DataFrame:
+def last_per_key(records: DataFrame, key: str, *measures: str) -> DataFrame:
     """Like ``first_per_key``, for each key's last record."""
-    return _one_per_key(records, key, F.max_by, measures)
+    return _one_per_key(records, key, "max_by", measures)
+
+
+def first_records(records: DataFrame, table: DataFrame, key: str, record_count: int, *measures: str) -> DataFrame:
+    """``first_per_key``, and whether the key is ``known`` to ``table``, which is unique by key.
+
+    ``record_count`` must be at least the number of records. Only the table's key column is read, and only
+    keys that may recur are shuffled. They are merged with the partitions of the aggregation.
+    """
+    stored = possible_matches(table.select(key), records, key, record_count).selectExpr(key, "true AS stored")
+    matched = first_per_key(records, key, *measures).join(stored.hint("merge"), key, "left")
+    return matched.selectExpr("* EXCEPT (stored)", "stored IS NOT NULL AS known")
+
+
+def first_unseen(records: DataFrame, seen: DataFrame, key: str, record_count: int, *measures: str) -> DataFrame:
+    """The ``first_records`` of just the keys that ``seen`` lacks."""
+    return first_records(records, seen, key, record_count, *measures).where("NOT known").drop("known")
 
 
 def with_group_totals(
@@ -45,32 +67,14 @@ def with_group_totals(
     With ``having``, only groups whose totals satisfy it are returned.
     """
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    subtotals = salted.groupBy(*keys, "salt").agg(*(merge(value).alias(name) for name, (merge, value) in totals.items()))
+    measures = (merge(value).alias(name) for name, (merge, value) in totals.items())
+    subtotals = salted.groupBy(*keys, "salt").agg(*measures)
     group = Window.partitionBy(*keys)
     merged = subtotals.withColumns({name: merge(name).over(group) for name, (merge, _) in totals.items()})
     return salted.join(merged if having is None else merged.where(having), [*keys, "salt"]).drop("salt")
 
 
-def keys_present(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The keys of ``batch`` that ``table``, which is unique by key, already holds.
-
-    The table is the probe side and only its key column is read. Where Spark finds the batch small
-    enough to broadcast, the table isn't shuffled at all.
-    """
-    return table.select(key).join(batch.select(key).distinct(), key, "left_semi")
-
-
-def without_keys_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of ``batch``, which is unique by key, whose key ``table`` lacks."""
-    return batch.join(keys_present(table, batch, key), key, "left_anti")
-
-
-def first_unseen(records: DataFrame, seen: DataFrame, key: str) -> DataFrame:
-    """The first record to arrive of each key that ``seen``, which is unique by key, lacks."""
-    return without_keys_of(seen, first_per_key(records, key), key)
-
-
-def _one_per_key(records: DataFrame, key: str, pick: Callable, measures: Sequence[Column]) -> DataFrame:
-    record = F.struct(*(name for name in records.columns if name != key))
-    picked = records.groupBy(key).agg(pick(record, arrival(records)).alias("picked"), *measures)
-    return picked.select(key, "picked.*", *picked.columns[2:])
+def _one_per_key(records: DataFrame, key: str, pick: str, measures: Sequence[str]) -> DataFrame:
+    record = struct_of([name for name in records.columns if name != key])
+    picked = records.groupBy(key).agg(*map(F.expr, [f"{pick}({record}, {arrival(records)}) AS picked", *measures]))
+    return picked.selectExpr(key, "picked.*", *picked.columns[2:])

@@ -4,7 +4,7 @@ A plain window sorts a whole group in one task. Here a bounded sample finds the
 them into slices along their order. Windows run slice by slice, and one figure per slice carries over
 to the next. The sample only balances the work: results are the same wherever the cuts fall.
 
-Keys must not be null, and ``order`` must be unique within a group.
+Keys must not be null, and ``order`` must be unique within a group. Nulls in it come first.
 """
 
 import json
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from ledgerdock.operators.sizes import sample_of, shuffle_partitions
 from ledgerdock.sources.frames import small_frame
 
 MAX_CUTS = 8192
@@ -22,18 +23,22 @@ SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 8
 
 
-def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add column ``name``: the sum of the non-null ``value`` over the group up to and including each row."""
+def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Column) -> DataFrame:
+    """Add a column for each of ``values``: its sum over the group up to and including each row.
+
+    As with any sum, nulls are skipped and the total is null until there is a value.
+    """
     sliced, of_cut_groups = _slice(rows, keys, order)
     earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         of_cut_groups.groupBy(*keys, "slice")
-        .agg(F.sum(value).alias("subtotal"))
-        .select(*keys, "slice", F.sum("subtotal").over(earlier_slices).alias("carried"))
+        .agg(*(F.sum(value).alias(name) for name, value in values.items()))
+        .select(*keys, "slice", F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in values)))
     )
     so_far = Window.partitionBy(*keys, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within = sliced.withColumn(name, F.sum(value).over(so_far))
-    return _carry_over(within, carried, keys, name, F.col(name) + F.zeroifnull("carried"))
+    within = sliced.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()})
+    totals = {name: f"coalesce({name} + carried.{name}, {name}, carried.{name})" for name in values}
+    return _carry_over(within, carried, keys, totals)
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -43,16 +48,16 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
     carried = (
         of_cut_groups.groupBy(*keys, "slice")
         .agg(F.max_by(remembered, F.struct(*order)).alias("last"))
-        .select(*keys, "slice", F.lag("last").over(Window.partitionBy(*keys).orderBy("slice")).alias("carried"))
+        .select(*keys, "slice", F.lag("last").over(Window.partitionBy(*keys).orderBy("slice")))
     )
     within = sliced.withColumn("previous", F.lag(remembered).over(Window.partitionBy(*keys, "slice").orderBy(*order)))
-    return _carry_over(within, carried, keys, "previous", F.coalesce("previous", "carried"))
+    return _carry_over(within, carried, keys, {"previous": "coalesce(previous, carried)"})
 
 
-def _carry_over(within: DataFrame, carried: DataFrame, keys: Sequence[str], name: str, combined: Column) -> DataFrame:
+def _carry_over(within: DataFrame, carried: DataFrame, keys: Sequence[str], combined: dict[str, str]) -> DataFrame:
     # A cut borders two slices, so at most 2 * MAX_CUTS rows are broadcast.
-    joined = within.join(F.broadcast(carried), [*keys, "slice"], "left")
-    return joined.withColumn(name, combined).drop("slice", "carried")
+    joined = within.join(F.broadcast(carried.toDF(*keys, "slice", "carried")), [*keys, "slice"], "left")
+    return joined.withColumns({name: F.expr(value) for name, value in combined.items()}).drop("slice", "carried")
 
 
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -61,20 +66,23 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[
     cuts = _choose_cuts(places, len(keys))
     sliced = rows.withColumn("slice", _cuts_passed(places, cuts))
     if not cuts:
-        return sliced, sliced.where(F.lit(False))
+        return sliced, sliced.limit(0)
     cut_groups = small_frame(rows.sparkSession, (cut.asDict() for cut in cuts), rows.select(*keys).schema)
     return sliced, sliced.join(F.broadcast(cut_groups), list(keys), "left_semi")
 
 
 def _choose_cuts(places: DataFrame, key_count: int) -> list[Row]:
     """Ascending places that divide large groups into slices of a fraction of a shuffle partition."""
-    partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = SAMPLES_PER_SLICE * min(SLICES_PER_PARTITION * partitions, MAX_CUTS)
-    sample = sorted(places.sample(wanted / max(places.count(), wanted), seed=0).collect())
+    slices = min(SLICES_PER_PARTITION * shuffle_partitions(places), MAX_CUTS)
+    sample = sorted(sample_of(places, SAMPLES_PER_SLICE * slices), key=_nulls_first)
     step = max(SAMPLES_PER_SLICE, len(sample) // MAX_CUTS + 1)
     return [cut for _, group in groupby(sample, lambda place: place[:key_count]) for cut in list(group)[step::step]]
 
 
+def _nulls_first(place: Row) -> list[tuple]:
+    return [(value is not None, value) for value in place]
+
+
 def _cuts_passed(places: DataFrame, cuts: list[Row]) -> Column:
     """How many cuts lie at or before a row, by binary search in a constant array."""
     if not cuts:

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.codes import CODE_LISTS, SUCCESS, SUCCESS_WITH_WARNINGS
-from ledgerdock.functions.lists import joined
 from ledgerdock.operators.screening import missing, unreadable
 
 
@@ -31,37 +30,51 @@ RULES = (
     Rule("future_transaction_date", "transaction_date", "Future-dated transactions: %d rows"),
     Rule("unreadable_transaction_date", "transaction_date", None),
 )
+LOGGED_RULES = tuple(rule for rule in RULES if rule.issue_line)
 
+# When a typed record breaks each rule that can be judged from it alone. Null means that it passes.
+_BROKEN_WHEN = {
+    **{f"null_{column}": missing(column) for column in CRITICAL_COLUMNS},
+    "negative_amount": "amount < 0",
+    "invalid_transaction_type": f"coalesce(transaction_type, '') NOT IN {CODE_LISTS['transaction_type']}",
+    "future_transaction_date": "transaction_date > checked_at",
+    "unreadable_transaction_date": unreadable("transaction_date"),
+}
 
-def record_rules(now: Column) -> dict[str, Column]:
-    """When a typed record breaks each rule that can be judged from it alone. Null means that it passes."""
-    known_type = F.col("transaction_type").isin(*CODE_LISTS["transaction_type"])
-    return {
-        **{f"null_{column}": missing(column) for column in CRITICAL_COLUMNS},
-        "negative_amount": F.col("amount") < 0,
-        "invalid_transaction_type": ~F.coalesce(known_type, F.lit(False)),
-        "future_transaction_date": F.col("transaction_date") > now,
-        "unreadable_transaction_date": unreadable("transaction_date"),
-    }
+# No typed id is empty, so the empty text can stand for all missing ids together.
+REPEATABLE_ID = "coalesce(transaction_id, '')"
+
+
+def with_rule_flags(records: DataFrame, now: Column) -> DataFrame:
+    """Typed records with a column for each rule but the duplicate rule: whether they break it as of ``now``."""
+    flags = (f"({broken}) IS TRUE AS {name}" for name, broken in _BROKEN_WHEN.items())
+    return records.withColumn("checked_at", now).selectExpr("* EXCEPT (checked_at)", *flags)
 
 
 def count_violations(records: DataFrame, now: Column, by: Sequence[str] = ()) -> DataFrame:
     """``total_rows`` and one count per rule, from a single scan of typed records."""
-    counts = [F.count_if(broken).alias(name) for name, broken in record_rules(now).items()]
-    # No typed id is empty, so the empty text can stand for all missing ids together.
-    repeats = F.count("*") - F.count_distinct(F.coalesce("transaction_id", F.lit("")))
-    return records.groupBy(*by).agg(F.count("*").alias("total_rows"), repeats.alias(DUPLICATE_RULE), *counts)
+    counts = [
+        "count(*) AS total_rows",
+        f"count(*) - count(DISTINCT {REPEATABLE_ID}) AS {DUPLICATE_RULE}",
+        *(f"count_if({name}) AS {name}" for name in _BROKEN_WHEN),
+    ]
+    return with_rule_flags(records, now).groupBy(*by).agg(*map(F.expr, counts))
 
 
 def summarize_issues(records: DataFrame, now: Column, by: Sequence[str] = ()) -> DataFrame:
     """``total_rows``, ``issue_count``, ``quality_issues`` and ``status``, as the audit log words them."""
-    lines = [
-        F.when(F.col(rule.name) > 0, F.format_string(rule.issue_line, rule.name)) for rule in RULES if rule.issue_line
-    ]
-    summary = count_violations(records, now, by).select(
+    lines = (f"IF({rule.name} > 0, format_string('{rule.issue_line}', {rule.name}), NULL)" for rule in LOGGED_RULES)
+    worded = count_violations(records, now, by).withColumn("lines", F.expr(f"array_compact(array({', '.join(lines)}))"))
+    return worded.selectExpr(
         *by,
         "total_rows",
-        F.size(F.array_compact(F.array(*lines))).alias("issue_count"),
-        joined(lines, "\n").alias("quality_issues"),
+        "size(lines) AS issue_count",
+        r"IF(size(lines) > 0, array_join(lines, '\n'), NULL) AS quality_issues",
+        f"IF(size(lines) > 0, '{SUCCESS_WITH_WARNINGS}', '{SUCCESS}') AS status",
     )
-    return summary.withColumn("status", F.when(F.col("issue_count") > 0, SUCCESS_WITH_WARNINGS).otherwise(SUCCESS))
+
+
+def issue_text(records: DataFrame, now: Column) -> str | None:
+    """The audit log's issue lines for typed records that are checked together; None if they are clean."""
+    [summary] = summarize_issues(records, now).collect()
+    return summary.quality_issues

@@ -1,63 +1,88 @@
 """Typing raw records and checking them against the constraints of their target table."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from ledgerdock.functions.lists import labels_where
-from ledgerdock.functions.values import is_missing, typed_value
-from ledgerdock.schemas import TEXT, Entity
+from ledgerdock.functions.values import cast_sql, missing_sql, typed_sql
+from ledgerdock.schemas import TEXT, Entity, Field
 
 TOO_MANY_FIELDS = "record:too_many_fields"
 
 
 class Constraint(NamedTuple):
-    """A check on one column of typed records, and the ``fault`` that a record breaking it is refused for."""
+    """A check on one column: the ``fault`` that it refuses a raw record for, and the SQL that finds it."""
 
     column: str
     name: str
     fault: str
-    broken: Column
-
-
-def typed(records: DataFrame, entity: Entity) -> DataFrame:
-    """Replace each source column by its typed value, and keep the delivered text in the struct ``raw``."""
-    values = {field.name: typed_value(field.name, field.data_type) for field in entity.source_fields}
-    return records.withColumns({"raw": F.struct(*entity.source_columns), **values})
-
-
-def missing(column: str) -> Column:
-    """Whether a typed record came without a value for the column."""
-    return F.isnull(column) & is_missing(f"raw.{column}")
-
-
-def unreadable(column: str) -> Column:
-    """Whether a typed record came with a value for the column that doesn't read as its type."""
-    return F.isnull(column) & ~is_missing(f"raw.{column}")
+    broken: str
 
 
 def constraints(entity: Entity) -> list[Constraint]:
     """Every check that one record of the entity must pass, in column order."""
     found = []
     for field in entity.source_fields:
+        name, present = field.name, f"NOT {missing_sql(field.name)}"
         if field.required:
-            found.append(Constraint(field.name, "not_null", "missing", missing(field.name)))
+            found.append(Constraint(name, "not_null", "missing", missing_sql(name)))
         if field.data_type != TEXT:
-            found.append(Constraint(field.name, "readable", "unreadable", unreadable(field.name)))
+            found.append(Constraint(name, "readable", "unreadable", f"{_typed(field)} IS NULL AND {present}"))
         if field.max_length:
-            found.append(Constraint(field.name, "max_length", "too_long", F.length(field.name) > field.max_length))
+            too_long = f"length({name}) > {field.max_length} AND {present}"
+            found.append(Constraint(name, "max_length", "too_long", too_long))
     return found
 
 
+def typed(records: DataFrame, entity: Entity) -> DataFrame:
+    """Replace each source column by its typed value, and keep the delivered text in the struct ``raw``."""
+    return _with_values(records, entity, _typed, _raw(entity))
+
+
 def screened(records: DataFrame, entity: Entity) -> DataFrame:
-    """Typed records with the ``reasons`` why they don't fit their table, null for those that do."""
-    reasons = labels_where({f"{check.column}:{check.fault}": check.broken for check in constraints(entity)})
+    """``typed`` records with the ``reasons`` why they don't fit their table, null for those that do."""
+    labels = ", ".join(f"IF({check.broken}, '{check.column}:{check.fault}', NULL)" for check in constraints(entity))
+    judged = _with_values(records, entity, _typed, _raw(entity), f"concat_ws(',', {labels}) AS reasons")
+    reasons = "nullif(reasons, '')"
     if "too_many_fields" in records.columns:
-        reasons = F.when(F.col("too_many_fields"), TOO_MANY_FIELDS).otherwise(reasons)
-    return typed(records, entity).withColumn("reasons", reasons).drop("too_many_fields")
+        reasons = f"IF(too_many_fields, '{TOO_MANY_FIELDS}', {reasons})"
+    return judged.selectExpr("* EXCEPT (reasons)", f"{reasons} AS reasons").drop("too_many_fields")
 
 
 def valid_records(records: DataFrame, entity: Entity) -> DataFrame:
-    """The records that fit their table, typed."""
-    return screened(records, entity).where("reasons IS NULL").drop("raw", "reasons")
+    """The records that fit their table, typed. Cheaper than ``screened`` where reasons aren't wanted."""
+    faults = [check.broken for check in constraints(entity)]
+    if "too_many_fields" in records.columns:
+        faults.append("too_many_fields")
+    passed = records.where(" AND ".join(f"NOT ({fault})" for fault in faults)).drop("too_many_fields")
+    return _with_values(passed, entity, _already_checked)
+
+
+def missing(column: str) -> str:
+    """SQL for whether a typed record came without a value for the column."""
+    return f"({column} IS NULL AND {missing_sql(f'raw.{column}')})"
+
+
+def unreadable(column: str) -> str:
+    """SQL for whether a typed record came with a value for the column that doesn't read as its type."""
+    return f"({column} IS NULL AND NOT {missing_sql(f'raw.{column}')})"
+
+
+def _with_values(records: DataFrame, entity: Entity, value_of: Callable[[Field], str], *extras: str) -> DataFrame:
+    values = {field.name: f"{value_of(field)} AS {field.name}" for field in entity.source_fields}
+    return records.selectExpr(*(values.get(name, name) for name in records.columns), *extras)
+
+
+def _typed(field: Field) -> str:
+    return typed_sql(field.name, field.data_type)
+
+
+def _already_checked(field: Field) -> str:
+    if field.data_type != TEXT:
+        return cast_sql(field.name, field.data_type)
+    return field.name if field.required else _typed(field)
+
+
+def _raw(entity: Entity) -> str:
+    return f"struct({', '.join(entity.source_columns)}) AS raw"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerdock.operators.keyed import arrival
+from ledgerdock.operators.keyed import arrival, struct_of
 
 KEY = "account_id"
 
@@ -20,14 +20,14 @@ def match_accounts(master: DataFrame, records: DataFrame, first: Sequence[str],
     last record. Each is null where that side lacks the account. Records are reduced to one row per
     account before the join, which reuses that partitioning.
     """
-    order = arrival(records)
     delivered = records.groupBy(KEY).agg(
-        F.count("*").alias("records"),
-        F.min_by(F.struct(*first), order).alias("first"),
-        F.max_by(F.struct(*last), order).alias("last"),
+        F.expr("count(*) AS records"),
+        F.expr(f"min_by({struct_of(first)}, {arrival(records)}) AS first"),
+        F.expr(f"max_by({struct_of(last)}, {arrival(records)}) AS last"),
     )
-    stored = master.select(KEY, F.struct(*(name for name in master.columns if name != KEY)).alias("stored"))
-    return stored.join(delivered, KEY, "full").withColumn("records", F.zeroifnull("records"))
+    stored = master.selectExpr(KEY, f"struct(* EXCEPT ({KEY})) AS stored")
+    matched = stored.join(delivered, KEY, "full")
+    return matched.selectExpr(KEY, "zeroifnull(records) AS records", "stored", "first", "last")
 
 
 def upsert(master: DataFrame, records: DataFrame, refreshed: Sequence[str] = REFRESHED_COLUMNS) -> DataFrame:
@@ -37,11 +37,14 @@ def upsert(master: DataFrame, records: DataFrame, refreshed: Sequence[str] = REF
     last one. Rows also carry their ``action``, their number of ``records`` and the ``stored`` struct.
     """
     details = [name for name in master.columns if name != KEY and name not in refreshed]
-    is_new, is_delivered = F.isnull("stored"), F.isnotnull("last")
     values = {
-        **{name: F.when(is_new, F.col(f"first.{name}")).otherwise(F.col(f"stored.{name}")) for name in details},
-        **{name: F.when(is_delivered, F.col(f"last.{name}")).otherwise(F.col(f"stored.{name}")) for name in refreshed},
-        "action": F.when(is_new, "insert").when(is_delivered, "update").otherwise("keep"),
+        KEY: KEY,
+        **{name: f"IF(stored IS NULL, first.{name}, stored.{name})" for name in details},
+        **{name: f"IF(last IS NULL, stored.{name}, last.{name})" for name in refreshed},
     }
-    matched = match_accounts(master, records, details, refreshed)
-    return matched.withColumns(values).select(*master.columns, "action", "records", "stored")
+    return match_accounts(master, records, details, refreshed).selectExpr(
+        *(f"{values[name]} AS {name}" for name in master.columns),
+        "CASE WHEN stored IS NULL THEN 'insert' WHEN last IS NULL THEN 'keep' ELSE 'update' END AS action",
+        "records",
+        "stored",
+    )

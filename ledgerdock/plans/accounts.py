@@ -6,20 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.functions.times import batch_run_time, time_literal
 from ledgerdock.jobs.accounts import RepeatedAccountError, upsert_accounts
-from ledgerdock.jobs.daily import received
-from ledgerdock.jobs.staging import staged
-from ledgerdock.plans.rehearsal import RUN_TIME, csv_source, new_warehouse, published, read_feed
+from ledgerdock.jobs.staging import Batch, staged_by_day
+from ledgerdock.plans.rehearsal import RUN_TIME, new_warehouse, published, read_feed, received_feed
 from ledgerdock.reports import accounts, links
 from ledgerdock.reports.catalog import account_totals
 from ledgerdock.schemas import ACCOUNTS
 from ledgerdock.sources.data_folder import read_tables
 from ledgerdock.sources.frames import small_frame
+from ledgerdock.sources.table import Table
+
+_CHANGES_SCHEMA = "version int, batch_date date, inserted bigint, updated bigint"
+_VERDICTS_SCHEMA = (
+    "batch_date date, valid_records bigint, repeated_ids bigint, example_id string, applied boolean, version int"
+)
 
 
 def load_accounts(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Upsert the account feed into the stored master; return the whole published table."""
     warehouse = new_warehouse(spark, data_dir, ACCOUNTS)
-    with csv_source(spark, data_dir, ACCOUNTS) as source, received(source, ACCOUNTS, warehouse, run_time.date()) as batch:
+    with received_feed(warehouse, data_dir, ACCOUNTS, run_time) as batch:
         upsert_accounts(batch, warehouse.accounts, time_literal(run_time))
     return warehouse.accounts.read()
 
@@ -28,29 +33,21 @@ def account_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the master after each delivery, then read every version back and total it."""
     master = new_warehouse(spark, data_dir, ACCOUNTS).accounts
     changes = [{"version": 0, "inserted": 0, "updated": 0}]
-    with staged(read_feed(spark, data_dir, ACCOUNTS), ACCOUNTS) as backlog:
-        for day, batch in backlog.by_day().items():
+    with staged_by_day(read_feed(spark, data_dir, ACCOUNTS), ACCOUNTS) as backlog:
+        for day, batch in backlog.days.items():
             load = upsert_accounts(batch, master, batch_run_time())
-            changes.append({"version": load.version.number, "batch_date": day, "inserted": load.inserted, "updated": load.updated})
-    history = small_frame(spark, changes, "version int, batch_date date, inserted bigint, updated bigint")
-    return history.join(account_totals(master), "version")
+            counts = {"inserted": load.inserted, "updated": load.updated}
+            changes.append({"version": load.version.number, "batch_date": day, **counts})
+    return small_frame(spark, changes, _CHANGES_SCHEMA).join(account_totals(master), "version")
 
 
 def strict_account_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each delivery unless it names an account twice; return each verdict and the master's totals."""
     master = new_warehouse(spark, data_dir, ACCOUNTS).accounts
-    verdicts = []
-    with staged(read_feed(spark, data_dir, ACCOUNTS), ACCOUNTS) as backlog:
-        for day, batch in backlog.by_day().items():
-            try:
-                upsert_accounts(batch, master, batch_run_time(), strict=True)
-                verdict = {"applied": True, "repeated_ids": 0}
-            except RepeatedAccountError as refusal:
-                verdict = {"applied": False, "repeated_ids": refusal.repeated_ids, "example_id": refusal.example_id}
-            verdicts.append({"batch_date": day, "valid_records": batch.rows_valid, "version": master.latest().number, **verdict})
-    schema = "batch_date date, valid_records bigint, repeated_ids bigint, example_id string, applied boolean, version int"
+    with staged_by_day(read_feed(spark, data_dir, ACCOUNTS), ACCOUNTS) as backlog:
+        verdicts = [{"batch_date": day, **_apply_strictly(batch, master)} for day, batch in backlog.days.items()]
     totals = account_totals(master).withColumnRenamed("accounts", "accounts_after")
-    return small_frame(spark, verdicts, schema).join(totals, "version").drop("version")
+    return small_frame(spark, verdicts, _VERDICTS_SCHEMA).join(totals, "version").drop("version")
 
 
 def account_upsert_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +73,12 @@ def account_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts tied by a shared customer or a shared branch and account number."""
     return links.linked_account_groups(*read_tables(spark, data_dir, "stored_accounts", "account_feed"))
+
+
+def _apply_strictly(batch: Batch, master: Table) -> dict:
+    try:
+        upsert_accounts(batch, master, batch_run_time(), strict=True)
+        verdict = {"applied": True, "repeated_ids": 0}
+    except RepeatedAccountError as refusal:
+        verdict = {"applied": False, "repeated_ids": refusal.repeated_ids, "example_id": refusal.example_id}
+    return {"valid_records": batch.rows_valid, "version": master.latest().number, **verdict}

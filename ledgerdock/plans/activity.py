@@ -16,7 +16,8 @@ def transactions_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branch_state_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every branch code with its home state and its use, unknown and unused codes included."""
-    return activity.branch_usage(*read_tables(spark, data_dir, "stored_accounts", "stored_transactions", "branch_codes"))
+    tables = read_tables(spark, data_dir, "stored_accounts", "stored_transactions", "branch_codes")
+    return activity.branch_usage(*tables)
 
 
 def history_window(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

@@ -13,7 +13,7 @@ _WITH_ALL_LOOKUPS = (*_STORED, "branch_codes", "category_profiles")
 
 def id_format_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored identifiers don't have their expected format."""
-    return DataFrame.union(*(conformance.id_format_report(read_table(spark, data_dir, name), name) for name in _STORED))
+    return DataFrame.union(*map(conformance.id_format_report, read_tables(spark, data_dir, *_STORED), _STORED))
 
 
 def code_list_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,8 @@ def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the transactions with their account, home state and category checks; return that table."""
-    return published(enrichment.enriched_transactions(*read_tables(spark, data_dir, *_WITH_ALL_LOOKUPS)), "enriched")
+    enriched = enrichment.enriched_transactions(*read_tables(spark, data_dir, *_WITH_ALL_LOOKUPS))
+    return published(enriched, "enriched")
 
 
 def conformance_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

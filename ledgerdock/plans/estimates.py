@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ledgerdock.models import amounts, categories, oddness, volume
 from ledgerdock.operators import bloom
 from ledgerdock.operators.screening import typed, valid_records
-from ledgerdock.plans.rehearsal import published, read_feed
+from ledgerdock.operators.sizes import spread
+from ledgerdock.plans.rehearsal import published, read_feed, spread_feed
 from ledgerdock.reports import sketches
 from ledgerdock.schemas import TRANSACTIONS
 from ledgerdock.sources.data_folder import read_table, read_tables
@@ -16,7 +17,8 @@ from ledgerdock.sources.data_folder import read_table, read_tables
 
 def fit_amount_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each category's amount mean and deviation from the history; return the published profiles."""
-    return published(amounts.fit_amount_profiles(read_table(spark, data_dir, "stored_transactions")), "amount-profiles")
+    profiles = amounts.fit_amount_profiles(read_table(spark, data_dir, "stored_transactions"))
+    return published(profiles, "amount-profiles")
 
 
 def predict_merchant_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +39,9 @@ def expected_daily_volume(
 
 def unusual_record_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed record ranked by how unlike the history it is, with its most surprising trait."""
-    model = published(oddness.learn_traits(read_table(spark, data_dir, "stored_transactions")), "trait-model")
-    return oddness.rank_by_oddness(typed(read_feed(spark, data_dir, TRANSACTIONS), TRANSACTIONS), model)
+    history = spread(read_table(spark, data_dir, "stored_transactions"), TRANSACTIONS.key)
+    model = published(oddness.learn_traits(history), "trait-model")
+    return oddness.rank_by_oddness(typed(spread_feed(spark, data_dir, TRANSACTIONS), TRANSACTIONS), model)
 
 
 def approx_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +70,5 @@ def approx_known_id_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     key = TRANSACTIONS.key
     stored_ids = published(bloom.build_filter(read_table(spark, data_dir, "stored_transactions"), key), "id-filter")
     records = typed(read_feed(spark, data_dir, TRANSACTIONS), TRANSACTIONS).where(F.isnotnull(key))
-    return bloom.with_membership(records.groupBy(key).agg(F.count("*").alias("records")), key, stored_ids, "maybe_stored")
+    arriving_ids = records.groupBy(key).agg(F.count("*").alias("records"))
+    return bloom.with_membership(arriving_ids, key, stored_ids, "maybe_stored")

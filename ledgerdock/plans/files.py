@@ -10,10 +10,10 @@ from ledgerdock.operators.screening import typed
 from ledgerdock.plans.rehearsal import RUN_TIME, new_warehouse, published
 from ledgerdock.reports import files
 from ledgerdock.schemas import ACCOUNTS, SOURCE_ENTITIES, TRANSACTIONS, Entity
+from ledgerdock.sources.csv_files import read_csv
 from ledgerdock.sources.data_folder import read_table
-from ledgerdock.sources.delivery import file_id_of, unpack_files
 from ledgerdock.sources.gate import measure_sources
-from ledgerdock.sources.landed_files import read_landed_files
+from ledgerdock.sources.recordings import file_id_of, unpack_files
 from ledgerdock.sources.storage import scratch_folder
 
 
@@ -53,7 +53,7 @@ def _unpacked(spark: SparkSession, data_dir: str, entity: Entity) -> str:
 
 
 def _typed_records(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    records = read_landed_files(spark, _unpacked(spark, data_dir, entity), entity)
+    records = read_csv(spark, _unpacked(spark, data_dir, entity), entity)
     published(records.where("too_many_fields"), f"malformed-{entity.name}")
     place = [file_id_of("source_file").alias("file_id"), F.col("record_no").alias("record_index")]
     return typed(records.where("NOT too_many_fields"), entity).select(*place, *entity.source_columns)

@@ -1,6 +1,5 @@
 """The daily job and its transaction loads, run on a data folder."""
 
-from dataclasses import asdict
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,26 +8,34 @@ from pyspark.sql import functions as F
 from ledgerdock.functions.banking import money_total
 from ledgerdock.functions.times import time_literal
 from ledgerdock.jobs.audit import RunEntry, log_run_once
-from ledgerdock.jobs.daily import DailyRun, load_backlog, received, run_daily_ingest
-from ledgerdock.jobs.staging import quarantine, staged
+from ledgerdock.jobs.daily import DailyRun, run_backlog, run_daily_ingest
+from ledgerdock.jobs.mending import load_mended
+from ledgerdock.jobs.settlement import settle_pending
+from ledgerdock.jobs.staging import quarantine, staged, staged_by_day
 from ledgerdock.jobs.transactions import append_transactions, backfill
-from ledgerdock.operators.quality import summarize_issues
+from ledgerdock.operators.quality import issue_text
 from ledgerdock.operators.screening import typed, valid_records
-from ledgerdock.plans.rehearsal import RUN_TIME, csv_source, new_warehouse, read_feed
-from ledgerdock.schemas import ACCOUNTS, COUNT, INGEST_RUNS, TRANSACTIONS
+from ledgerdock.plans.rehearsal import RUN_TIME, csv_sources, new_warehouse, read_feed, received_feed, spread_feed
+from ledgerdock.schemas import ACCOUNTS, COUNT, DATE, INGEST_RUNS, TIME, TRANSACTIONS, schema_of
 from ledgerdock.sources.frames import small_frame
 from ledgerdock.sources.warehouse import Warehouse
 
-_DAILY_LOAD_SCHEMA = (
-    "batch_date date, mark timestamp_ntz, rows_read bigint, rows_rejected bigint, rows_below_mark bigint, "
-    "rows_known_id bigint, rows_repeated bigint, rows_ingested bigint, future_ingested bigint, rows_after bigint"
+_LOAD_COUNTS = (
+    "rows_read",
+    "rows_rejected",
+    "rows_below_mark",
+    "rows_known_id",
+    "rows_repeated",
+    "rows_ingested",
+    "future_ingested",
+    "rows_after",
 )
 
 
 def daily_ingest_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run the whole daily job on both feeds; return its audit entry and the sizes of the two tables."""
     warehouse = new_warehouse(spark, data_dir, TRANSACTIONS, ACCOUNTS, INGEST_RUNS)
-    with csv_source(spark, data_dir, TRANSACTIONS) as transactions, csv_source(spark, data_dir, ACCOUNTS) as accounts:
+    with csv_sources(spark, data_dir, TRANSACTIONS, ACCOUNTS) as (transactions, accounts):
         run = run_daily_ingest(transactions, accounts, warehouse, run_time)
     sizes = _counts(accounts_after=run.accounts.version.rows, transactions_after=run.transactions.rows_after)
     return warehouse.ingest_runs.read().where(F.col("run_id") == run.entry.run_id).select("*", *sizes)
@@ -37,7 +44,7 @@ def daily_ingest_run(spark: SparkSession, data_dir: str, run_time: datetime = RU
 def ingest_rerun(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run the daily job on two days running with unchanged sources, to show that nothing loads twice."""
     location = new_warehouse(spark, data_dir, TRANSACTIONS, ACCOUNTS).location
-    with csv_source(spark, data_dir, TRANSACTIONS) as transactions, csv_source(spark, data_dir, ACCOUNTS) as accounts:
+    with csv_sources(spark, data_dir, TRANSACTIONS, ACCOUNTS) as (transactions, accounts):
         first = run_daily_ingest(transactions, accounts, Warehouse(spark, location), run_time)
         second = run_daily_ingest(transactions, accounts, Warehouse(spark, location), run_time + timedelta(days=1))
     warehouse = Warehouse(spark, location)
@@ -68,8 +75,24 @@ def daily_runs_capped_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_late_transactions(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Append the late transactions that the mark keeps out; return the recovered rows."""
+    table = new_warehouse(spark, data_dir, TRANSACTIONS).transactions
+    with staged(spread_feed(spark, data_dir, TRANSACTIONS), TRANSACTIONS) as batch:
+        return backfill(batch, table, run_time)
+
+
+def mend_quarantined_transactions(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Load the feed, then mend and load what it left in quarantine; return the rows recovered that way."""
+    warehouse = new_warehouse(spark, data_dir, TRANSACTIONS, ACCOUNTS)
+    with staged(spread_feed(spark, data_dir, TRANSACTIONS), TRANSACTIONS) as batch:
+        quarantine(batch, warehouse, "feed")
+        append_transactions(batch, warehouse.transactions, run_time)
+    return load_mended(warehouse, run_time)
+
+
+def settle_pending_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the outcomes that the feed reports for stored pending transactions; return the changes."""
     valid = valid_records(read_feed(spark, data_dir, TRANSACTIONS), TRANSACTIONS)
-    return backfill(valid, new_warehouse(spark, data_dir, TRANSACTIONS).transactions, run_time)
+    return settle_pending(valid, new_warehouse(spark, data_dir, TRANSACTIONS))
 
 
 def log_ingest_run(
@@ -77,8 +100,7 @@ def log_ingest_run(
 ) -> DataFrame:
     """Log a run that only checked the feed, and log it again as a retry would; return the whole log."""
     log = new_warehouse(spark, data_dir, INGEST_RUNS).ingest_runs
-    records = typed(read_feed(spark, data_dir, TRANSACTIONS), TRANSACTIONS)
-    issues = summarize_issues(records, time_literal(run_time)).first().quality_issues
+    issues = issue_text(typed(read_feed(spark, data_dir, TRANSACTIONS), TRANSACTIONS), time_literal(run_time))
     entry = RunEntry(run_time.date(), run_time, run_time + duration, quality_issues=issues)
     log_run_once(log, entry)
     log_run_once(log, entry)
@@ -86,20 +108,21 @@ def log_ingest_run(
 
 
 def _load_feed(warehouse: Warehouse, data_dir: str, run_time: datetime) -> DataFrame:
-    with (
-        csv_source(warehouse.spark, data_dir, TRANSACTIONS) as source,
-        received(source, TRANSACTIONS, warehouse, run_time.date()) as batch,
-    ):
+    with received_feed(warehouse, data_dir, TRANSACTIONS, run_time) as batch:
         append_transactions(batch, warehouse.transactions, run_time)
     return warehouse.transactions.read()
 
 
 def _daily_loads(spark: SparkSession, data_dir: str, cap_mark: bool) -> DataFrame:
     warehouse = new_warehouse(spark, data_dir, TRANSACTIONS)
-    with staged(read_feed(spark, data_dir, TRANSACTIONS), TRANSACTIONS) as backlog:
-        quarantine(backlog, warehouse, "backlog")
-        loads = load_backlog(backlog, warehouse, cap_mark)
-    return small_frame(spark, ({"batch_date": day, **asdict(load)} for day, load in loads.items()), _DAILY_LOAD_SCHEMA)
+    with staged_by_day(spread_feed(spark, data_dir, TRANSACTIONS), TRANSACTIONS) as backlog:
+        quarantine(backlog.whole, warehouse, "backlog")
+        loads = run_backlog(backlog, warehouse, cap_mark)
+    days = (
+        {"batch_date": day, "mark": load.mark, **{count: getattr(load, count) for count in _LOAD_COUNTS}}
+        for day, load in loads.items()
+    )
+    return small_frame(spark, days, schema_of(batch_date=DATE, mark=TIME, **dict.fromkeys(_LOAD_COUNTS, COUNT)))
 
 
 def _run_figures(run_no: int, run: DailyRun, warehouse: Warehouse) -> DataFrame:

@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.jobs.staging import quarantine, stage
-from ledgerdock.plans.rehearsal import RUN_TIME, new_warehouse, read_feed
+from ledgerdock.plans.rehearsal import RUN_TIME, new_warehouse, read_feed, spread_feed
 from ledgerdock.reports import quality
 from ledgerdock.schemas import ACCOUNTS, SOURCE_ENTITIES, TRANSACTIONS, Entity
+from ledgerdock.sources.data_folder import read_tables
 
 
 def quality_report(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -25,6 +26,11 @@ def quality_issues_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_issues_by_batch(read_feed(spark, data_dir, TRANSACTIONS))
 
 
+def quality_issue_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's violations of each rule against the worst that the audit log has on record."""
+    return quality.issue_spikes(*read_tables(spark, data_dir, "transaction_feed", "ingest_runs"))
+
+
 def duplicate_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction ids sent more than once, and whether their records conflict."""
     return quality.duplicate_id_conflicts(read_feed(spark, data_dir, TRANSACTIONS))
@@ -57,6 +63,6 @@ def quarantine_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _quarantined(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     warehouse = new_warehouse(spark, data_dir)
-    batch = stage(read_feed(spark, data_dir, entity), entity, f"{warehouse.location}/staging/{entity.name}")
+    batch = stage(spread_feed(spark, data_dir, entity), entity, f"{warehouse.location}/staging/{entity.name}")
     quarantine(batch, warehouse, "feed")
     return warehouse.quarantine(entity).read().select("record_no", "batch_date", entity.key, "reasons")

@@ -4,9 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerdock.jobs.staging import staged
+from ledgerdock.jobs.staging import stage
 from ledgerdock.jobs.transactions import append_transactions
-from ledgerdock.plans.rehearsal import RUN_TIME, new_warehouse, read_feed
+from ledgerdock.plans.rehearsal import RUN_TIME, new_warehouse, spread_feed
 from ledgerdock.reports import loads, mix
 from ledgerdock.schemas import TRANSACTIONS
 from ledgerdock.sources.data_folder import read_table, read_tables
@@ -24,10 +24,20 @@ def resent_transaction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_target_reconciliation(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Load the feed, then show per transaction day how much of it reached the published table."""
-    feed, target = read_feed(spark, data_dir, TRANSACTIONS), new_warehouse(spark, data_dir, TRANSACTIONS).transactions
-    with staged(feed, TRANSACTIONS) as batch:
-        append_transactions(batch, target, run_time)
-    return loads.source_target_reconciliation(feed, target.read())
+    warehouse = new_warehouse(spark, data_dir, TRANSACTIONS)
+    batch = stage(spread_feed(spark, data_dir, TRANSACTIONS), TRANSACTIONS, f"{warehouse.location}/staging/feed")
+    append_transactions(batch, warehouse.transactions, run_time)
+    return loads.source_target_reconciliation(batch.valid, batch.rows_valid, warehouse.transactions.read())
+
+
+def mark_blockers(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The records that a load would let push the high-water mark into the future, and for how long."""
+    return loads.mark_blockers(*read_tables(spark, data_dir, "transaction_feed", "stored_transactions"), run_time)
+
+
+def unresolved_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions to ask the source for again: refused every time that they came, and not stored."""
+    return loads.unresolved_rejections(*read_tables(spark, data_dir, "transaction_feed", "stored_transactions"))
 
 
 def batch_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,18 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerdock.jobs.daily import Source
+from ledgerdock.jobs.daily import Source, receive
+from ledgerdock.jobs.staging import Batch
+from ledgerdock.operators.sizes import spread
 from ledgerdock.schemas import ACCOUNTS, INGEST_RUNS, TRANSACTIONS, Entity
+from ledgerdock.session import concurrently
+from ledgerdock.sources.csv_files import Layout
 from ledgerdock.sources.data_folder import read_table, table_path
-from ledgerdock.sources.delivery import deliver_feed
+from ledgerdock.sources.recordings import deliver_feed
 from ledgerdock.sources.storage import scratch_folder, temporary_folder
 from ledgerdock.sources.table import publish_table
 from ledgerdock.sources.warehouse import Warehouse
@@ -24,8 +29,8 @@ FEEDS = {TRANSACTIONS: "transaction_feed", ACCOUNTS: "account_feed"}
 def new_warehouse(spark: SparkSession, data_dir: str, *stored: Entity) -> Warehouse:
     """A warehouse of its own whose ``stored`` tables start as the data folder's. No rows are copied."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    for entity in stored:
-        warehouse.raw_tables[entity.name].adopt(table_path(data_dir, STORED_TABLES[entity]))
+    paths = {warehouse.raw_tables[entity.name]: table_path(data_dir, STORED_TABLES[entity]) for entity in stored}
+    concurrently(spark, *(partial(table.adopt, path) for table, path in paths.items()))
     return warehouse
 
 
@@ -33,12 +38,26 @@ def read_feed(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     return read_table(spark, data_dir, FEEDS[entity])
 
 
+def spread_feed(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    """A recorded feed on all cores, for steps that write out or score every record."""
+    return spread(read_feed(spark, data_dir, entity), "record_no")
+
+
+@contextmanager
+def csv_sources(spark: SparkSession, data_dir: str, *entities: Entity) -> Iterator[list[Source]]:
+    """Recorded feeds as the CSV files that they came in, for as long as the block lasts."""
+    with temporary_folder(spark, "sources") as folder:
+        feeds = {f"{folder}/{entity.name}": spread_feed(spark, data_dir, entity) for entity in entities}
+        concurrently(spark, *(partial(deliver_feed, feed, location) for location, feed in feeds.items()))
+        yield [Source(location, Layout.NUMBERED) for location in feeds]
+
+
 @contextmanager
-def csv_source(spark: SparkSession, data_dir: str, entity: Entity) -> Iterator[Source]:
-    """A recorded feed as the CSV files that it came in, for as long as the block lasts."""
-    with temporary_folder(spark, entity.name) as folder:
-        deliver_feed(read_feed(spark, data_dir, entity), entity, folder)
-        yield Source(folder, fixed_layout=True)
+def received_feed(warehouse: Warehouse, data_dir: str, entity: Entity, run_time: datetime) -> Iterator[Batch]:
+    """A recorded feed read from its CSV files and staged, with its invalid records in quarantine."""
+    spark = warehouse.spark
+    with csv_sources(spark, data_dir, entity) as [source], temporary_folder(spark, "staging") as folder:
+        yield receive(source, entity, warehouse, run_time.date(), folder)
 
 
 def published(rows: DataFrame, name: str) -> DataFrame:

@@ -6,12 +6,16 @@ Each ``<query>.sql`` reads the tables of a data folder by name, and the views in
 from importlib.resources import files
 
 
-def statements() -> dict[str, str]:
-    """A self-contained statement for each query that has one."""
-    texts = {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for file in files(__name__).iterdir()
-        if file.name.endswith(".sql")
-    }
-    shared_views = texts.pop("_shared_views")
-    return {name: f"{shared_views}\nSELECT * FROM (\n{texts[name]})" for name in sorted(texts)}
+def names() -> list[str]:
+    """The queries that have a statement."""
+    file_names = (file.name for file in files(__name__).iterdir())
+    return sorted(name.removesuffix(".sql") for name in file_names if name.endswith(".sql") and name[0] != "_")
+
+
+def statement(name: str) -> str:
+    """The self-contained statement of a query."""
+    return f"{_text_of('_shared_views')}\nSELECT * FROM (\n{_text_of(name)})"
+
+
+def _text_of(name: str) -> str:
+    return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

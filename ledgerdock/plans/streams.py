@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.plans.rehearsal import new_warehouse, read_feed
 from ledgerdock.schemas import ACCOUNTS, SOURCE_ENTITIES, TRANSACTIONS, Entity
-from ledgerdock.sources.delivery import deliver_feed
+from ledgerdock.sources.csv_files import Layout
+from ledgerdock.sources.recordings import deliver_by_day
 from ledgerdock.sources.storage import temporary_folder
 from ledgerdock.streaming.arrivals import csv_arrivals, feed_arrivals
 from ledgerdock.streaming.job import StreamJob
@@ -21,16 +22,16 @@ from ledgerdock.streaming.totals import AccountPositions, DailyTotals, QualityCo
 def stream_ingest(spark: SparkSession, data_dir: str, instalments: int = 2) -> DataFrame:
     """Run the daily job as a stream of CSV deliveries; return the transactions that it inserted."""
     warehouse = new_warehouse(spark, data_dir, TRANSACTIONS, ACCOUNTS)
-    table = warehouse.transactions
-    before = table.latest()
+    before = warehouse.transactions.latest()
     with temporary_folder(spark, "deliveries") as folder:
-        inboxes = {f"{folder}/held/{entity.name}": f"{folder}/inbox/{entity.name}" for entity in SOURCE_ENTITIES}
-        for entity, holding in zip(SOURCE_ENTITIES, inboxes):
-            deliver_feed(read_feed(spark, data_dir, entity), entity, holding, by_day=True)
-        for _ in release_deliveries(spark, inboxes, instalments):
-            streams = {entity.name: csv_arrivals(spark, f"{folder}/inbox/{entity.name}", entity) for entity in SOURCE_ENTITIES}
-            DailyIngest(warehouse).catch_up(both_sources(**streams), f"{folder}/progress")
-    return table.read_parts(part for part in table.latest().parts if part not in before.parts)
+        held = {entity: f"{folder}/held/{entity.name}" for entity in SOURCE_ENTITIES}
+        inboxes = {entity: f"{folder}/inbox/{entity.name}" for entity in SOURCE_ENTITIES}
+        for entity in SOURCE_ENTITIES:
+            deliver_by_day(read_feed(spark, data_dir, entity), held[entity], as_csv=True)
+        for _ in release_deliveries(spark, dict(zip(held.values(), inboxes.values())), instalments):
+            streams = (csv_arrivals(spark, inboxes[entity], entity, Layout.NUMBERED) for entity in SOURCE_ENTITIES)
+            DailyIngest(warehouse).catch_up(both_sources(*streams), f"{folder}/progress")
+    return warehouse.transactions.read_parts(warehouse.transactions.latest().added_since(before))
 
 
 def stream_account_upsert(spark: SparkSession, data_dir: str, instalments: int = 2) -> DataFrame:
@@ -68,7 +69,7 @@ def _play(job: StreamJob, data_dir: str, instalments: int, entity: Entity = TRAN
     spark = job.table.spark
     with temporary_folder(spark, "deliveries") as folder:
         holding, inbox = f"{folder}/held", f"{folder}/inbox"
-        read_feed(spark, data_dir, entity).write.partitionBy("batch_date").parquet(holding)
+        deliver_by_day(read_feed(spark, data_dir, entity), holding, as_csv=False)
         for _ in release_deliveries(spark, {holding: inbox}, instalments):
             job.catch_up(feed_arrivals(spark, inbox, entity), f"{folder}/progress")
     return job.table.read()

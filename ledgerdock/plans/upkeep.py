@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerdock.functions.banking import money_total
 from ledgerdock.functions.times import month_of
-from ledgerdock.jobs.compaction import append_by_load_day, compact, storage_by_month
+from ledgerdock.jobs.compaction import append_by_load_day, compact
 from ledgerdock.jobs.export import export_transactions, read_export
 from ledgerdock.jobs.repair import repair_history
 from ledgerdock.plans.rehearsal import STORED_TABLES, new_warehouse
@@ -28,18 +28,28 @@ def create_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_transaction_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the daily appends into months; return each month's figures and its files before and after."""
     table = new_warehouse(spark, data_dir).transactions
-    appended = table.read(append_by_load_day(read_table(spark, data_dir, "stored_transactions"), table))
-    compacted = table.read(compact(table))
-    before = storage_by_month(appended).selectExpr("month", "parts AS loads_merged", "files AS files_before")
-    after = compacted.groupBy(month_of("transaction_date").alias("month")).agg(
-        F.count("*").alias("transactions"),
-        money_total("amount").alias("amount_total"),
-        F.min("transaction_date").alias("first_date"),
-        F.max("transaction_date").alias("last_date"),
-        F.count_distinct("_metadata.file_path").alias("files_after"),
+    append_by_load_day(read_table(spark, data_dir, "stored_transactions"), table)
+    version, merged = compact(table)
+    months = (
+        table.read(version)
+        .groupBy(month_of("transaction_date").alias("month"))
+        .agg(
+            F.count("*").alias("transactions"),
+            money_total("amount").alias("amount_total"),
+            F.min("transaction_date").alias("first_date"),
+            F.max("transaction_date").alias("last_date"),
+            F.count_distinct("_metadata.file_path").alias("files_after"),
+        )
     )
-    return after.join(before, "month").select(
-        "month", "transactions", "loads_merged", "amount_total", "first_date", "last_date", "files_before", "files_after"
+    return months.join(merged, "month").selectExpr(
+        "month",
+        "transactions",
+        "parts AS loads_merged",
+        "amount_total",
+        "first_date",
+        "last_date",
+        "files AS files_before",
+        "files_after",
     )
 
 

@@ -27,21 +27,23 @@ def ignored_changes(feed: DataFrame, accounts: DataFrame) -> DataFrame:
     """Details in which an account's last record differs from what the master keeps after the upsert."""
     frozen = [field for field in ACCOUNTS.fields if field.name not in (ACCOUNTS.key, *REFRESHED_COLUMNS)]
     names = [field.name for field in frozen]
-    matched = match_accounts(accounts.select("account_id", *names), valid_records(feed, ACCOUNTS), names, [*names, "record_no"])
-    sides = matched.where("last IS NOT NULL").selectExpr("account_id", "coalesce(stored, first) AS kept", "last AS feed")
+    master = accounts.select("account_id", *names)
+    matched = match_accounts(master, valid_records(feed, ACCOUNTS), names, [*names, "record_no"]).where("records > 0")
+    sides = matched.selectExpr("account_id", "coalesce(stored, first) AS kept", "last AS feed")
     return sides.select("account_id", changed_values(frozen, "kept", "feed"), "feed.record_no")
 
 
 def latest_records(feed: DataFrame) -> DataFrame:
     """Each account's last valid record, whole, with its number of valid records."""
-    latest = last_per_key(valid_records(feed, ACCOUNTS), "account_id", F.count("*").alias("records"))
+    latest = last_per_key(valid_records(feed, ACCOUNTS), "account_id", "count(*) AS records")
     return latest.select(*ACCOUNTS.source_columns, "batch_date", "record_no", "records")
 
 
 def balance_history(feed: DataFrame) -> DataFrame:
     """Each account's delivered balances as periods from ``valid_from`` up to, not including, ``valid_to``."""
     # One row per account and delivery day reaches the window, however often an account is repeated.
-    daily = valid_records(feed, ACCOUNTS).groupBy("account_id", "batch_date").agg(F.max_by("balance", "record_no").alias("balance"))
+    records = valid_records(feed, ACCOUNTS)
+    daily = records.groupBy("account_id", "batch_date").agg(F.max_by("balance", "record_no").alias("balance"))
     days = Window.partitionBy("account_id").orderBy("batch_date")
     return (
         daily.withColumn("balance_change", (F.col("balance") - F.lag("balance").over(days)).cast(MONEY_TOTAL))

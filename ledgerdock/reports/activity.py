@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.banking import money_total
-from ledgerdock.functions.times import day_of, seconds_between, time_literal, time_text
+from ledgerdock.functions.times import day_of, seconds_between, time_literal
+from ledgerdock.functions.values import text_sql
+from ledgerdock.schemas import TIME
 
 DAYS_PER_MONTH = 30
 
@@ -36,7 +38,9 @@ def transactions_per_account(transactions: DataFrame, accounts: DataFrame) -> Da
 def branch_usage(accounts: DataFrame, transactions: DataFrame, branches: DataFrame) -> DataFrame:
     """Every branch code that is listed or used, with its home state and its accounts and transactions."""
     held = accounts.groupBy("bsb").agg(F.count("*").alias("accounts"))
-    moved = transactions.groupBy("bsb").agg(F.count("*").alias("transactions"), money_total("amount").alias("amount_total"))
+    moved = transactions.groupBy("bsb").agg(
+        F.count("*").alias("transactions"), money_total("amount").alias("amount_total")
+    )
     return (
         branches.withColumn("known", F.lit(True))
         .join(held, "bsb", "full")
@@ -55,6 +59,6 @@ def history_window(transactions: DataFrame, run_time: datetime, months: int = 6)
         "account_id",
         "amount",
         day_of("transaction_date").alias("transaction_day"),
-        time_text(moment).alias("date_text"),
+        F.expr(text_sql("transaction_date", TIME)).alias("date_text"),
         seconds_between(start, moment).alias("seconds_since_start"),
     )

@@ -10,20 +10,30 @@ from pyspark.sql import functions as F
 
 from ledgerdock.functions.banking import amount_of_type, money_total, signed_amount
 from ledgerdock.functions.times import day_of, seconds_between
-from ledgerdock.operators.ordered import with_previous, with_running_total
+from ledgerdock.operators.ordered import with_previous, with_running_totals
 from ledgerdock.schemas import MONEY_TOTAL
 
 DATE_ORDER = ("transaction_date", "transaction_id")
 
 
 def running_balance(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each account's net movement and balance after every transaction, in date order."""
-    movements = transactions.select("transaction_id", "account_id", "transaction_date", signed_amount().alias("signed_amount"))
-    summed = with_running_total(movements, ["account_id"], DATE_ORDER, F.zeroifnull("signed_amount"), "net")
-    return summed.join(accounts.select("account_id", "balance"), "account_id", "left").select(
-        *movements.columns,
-        F.col("net").cast(MONEY_TOTAL).alias("net_movement"),
-        (F.col("balance") + F.col("net")).cast(MONEY_TOTAL).alias("running_balance"),
+    """Each account's net movement and balance after every transaction, in date order.
+
+    An opening balance enters as a dateless first row of its account, which saves joining on a busy key.
+    """
+    movements = transactions.select(
+        "transaction_id", "account_id", "transaction_date", signed_amount().alias("signed_amount")
+    )
+    entries = movements.unionByName(accounts.select("account_id", "balance"), allowMissingColumns=True)
+    totals = {"net": F.zeroifnull("signed_amount"), "opening": F.col("balance")}
+    return (
+        with_running_totals(entries, ["account_id"], DATE_ORDER, **totals)
+        .where("transaction_id IS NOT NULL")
+        .select(
+            *movements.columns,
+            F.col("net").cast(MONEY_TOTAL).alias("net_movement"),
+            (F.col("opening") + F.col("net")).cast(MONEY_TOTAL).alias("running_balance"),
+        )
     )
 
 
@@ -43,11 +53,12 @@ def balance_breaks(transactions: DataFrame) -> DataFrame:
 
 def closing_balance_check(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each account's opening balance plus all movements, beside the last balance that its rows report."""
+    place_if_reported = F.when(F.isnotnull("balance_after"), F.struct(*DATE_ORDER))
     movements = transactions.groupBy("account_id").agg(
         money_total(amount_of_type("CREDIT")).alias("credit_total"),
         money_total(amount_of_type("DEBIT")).alias("debit_total"),
         F.count_if(signed_amount().isNull()).alias("untyped_rows"),
-        F.max_by("balance_after", F.when(F.isnotnull("balance_after"), F.struct(*DATE_ORDER))).alias("reported_closing"),
+        F.max_by("balance_after", place_if_reported).alias("reported_closing"),
     )
     computed = F.col("balance") + F.col("credit_total") - F.col("debit_total")
     return (
@@ -80,6 +91,7 @@ def daily_balances(accounts: DataFrame, transactions: DataFrame, first_day: date
         signed_amount().alias("moved"),
     )
     openings = accounts.select("account_id", eve.alias("moved_on"), F.col("balance").alias("moved"), "open_date")
+    # The window sees at most one row per day of the period, however busy the account.
     days = Window.partitionBy("account_id").orderBy("moved_on")
     so_far = days.rowsBetween(Window.unboundedPreceding, 0)
     stretches = (

@@ -1,21 +1,20 @@
 """Stored rows that break one of the bank's rules."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.codes import AMOUNT_FLOOR, ID_FORMATS
 from ledgerdock.functions.banking import description_problem, expected_description, expected_type, is_below_floor
 from ledgerdock.functions.lists import rows_where
-from ledgerdock.functions.times import day_of
-from ledgerdock.schemas import MONEY_TOTAL, TEXT
+from ledgerdock.operators.lookups import lookup
+from ledgerdock.schemas import MONEY_TOTAL
 
 
 def id_format_report(rows: DataFrame, table_name: str) -> DataFrame:
     """For each identifier column of a table, how many values don't have their format, with an example."""
     columns = [name for name in rows.columns if name in ID_FORMATS]
     malformed = rows_where(
-        (~F.col(name).rlike(rf"^{ID_FORMATS[name]}\z"), {"column_name": F.lit(name), "value": F.col(name)})
-        for name in columns
+        (rf"{name} NOT RLIKE r'^{ID_FORMATS[name]}\z'", {"column_name": f"'{name}'", "value": name}) for name in columns
     )
     found = (
         rows.select(malformed)
@@ -25,15 +24,20 @@ def id_format_report(rows: DataFrame, table_name: str) -> DataFrame:
         .agg(F.sum("count").alias("violations"), F.count("*").alias("distinct_bad"), F.min("value").alias("example"))
     )
     checked = rows.select(
-        F.lit(table_name).alias("table_name"), F.explode(F.lit(columns)).alias("column_name"), F.count("*").alias("total_rows")
+        F.lit(table_name).alias("table_name"),
+        F.explode(F.lit(columns)).alias("column_name"),
+        F.count("*").alias("total_rows"),
     )
-    return checked.join(found, "column_name", "left").fillna(0).select(*checked.columns, "violations", "distinct_bad", "example")
+    report = checked.join(found, "column_name", "left").fillna(0)
+    return report.select(*checked.columns, "violations", "distinct_bad", "example")
 
 
 def type_category_mismatches(transactions: DataFrame) -> DataFrame:
     """Transactions whose type isn't the one that their category implies."""
-    return transactions.where(F.col("transaction_type") != expected_type()).select(
-        "transaction_id", "account_id", "merchant_category", "transaction_type", expected_type().alias("expected_type"), "amount"
+    return (
+        transactions.withColumn("expected_type", expected_type())
+        .where("transaction_type <> expected_type")
+        .select("transaction_id", "account_id", "merchant_category", "transaction_type", "expected_type", "amount")
     )
 
 
@@ -72,25 +76,24 @@ def amount_clamp(transactions: DataFrame) -> DataFrame:
 def account_reference_check(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Transactions of unknown accounts, or that contradict their account's branch, number or opening day."""
 
-    def problem(name: str, in_transaction: Column, in_account: Column) -> dict[str, Column]:
-        return {"problem": F.lit(name), "transaction_value": in_transaction.cast(TEXT), "account_value": in_account.cast(TEXT)}
+    def problem(name: str, own: str = "NULL", master: str = "NULL") -> dict[str, str]:
+        return {"problem": f"'{name}'", "transaction_value": f"string({own})", "account_value": f"string({master})"}
 
-    def differs(column: str) -> tuple[Column, dict[str, Column]]:
-        own, master = F.col(f"own.{column}"), F.col(f"master.{column}")
-        return own != master, problem(f"{column}_differs", own, master)
+    def differs(column: str) -> tuple[str, dict[str, str]]:
+        return f"{column} <> master.{column}", problem(f"{column}_differs", column, f"master.{column}")
 
-    day, opened = day_of("transaction_date"), F.col("open_date")
+    day, opened = "date(transaction_date)", "master.open_date"
     problems = rows_where(
         [
-            (opened.isNull(), problem("unknown_account", F.lit(None), F.lit(None))),
+            ("master IS NULL", problem("unknown_account")),
             differs("bsb"),
             differs("account_number"),
-            (day < opened, problem("before_open_date", day, opened)),
+            (f"{day} < {opened}", problem("before_open_date", day, opened)),
         ]
     )
+    master = accounts.selectExpr("account_id", "struct(bsb, account_number, open_date) AS master")
     return (
-        transactions.alias("own")
-        .join(accounts.alias("master"), "account_id", "left")
+        lookup(transactions, master, "account_id", spread_by="transaction_id")
         .select("transaction_id", "account_id", problems)
         .select("transaction_id", "problem", "account_id", "transaction_value", "account_value")
     )

@@ -1,18 +1,17 @@
-"""Transactions joined with their account, branch and category profile.
-
-Both sides of each lookup come straight from a scan. Spark broadcasts a side that it finds small, and
-otherwise adaptive execution can split the partition of a busy account.
-"""
+"""Transactions joined with their account, branch and category profile."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.banking import description_problem, expected_type, is_below_floor, signed_amount
-from ledgerdock.functions.lists import any_of, is_listed
+from ledgerdock.functions.lists import is_listed
 from ledgerdock.functions.times import month_of
+from ledgerdock.operators.lookups import lookup
 
 
-def enriched_transactions(transactions: DataFrame, accounts: DataFrame, branches: DataFrame, profiles: DataFrame) -> DataFrame:
+def enriched_transactions(
+    transactions: DataFrame, accounts: DataFrame, branches: DataFrame, profiles: DataFrame
+) -> DataFrame:
     """Every transaction with its holder, home state, signed amount and category checks."""
     return _with_lookups(transactions, accounts, branches, profiles).select(
         "transaction_id",
@@ -30,7 +29,9 @@ def enriched_transactions(transactions: DataFrame, accounts: DataFrame, branches
     )
 
 
-def conformance_scorecard(transactions: DataFrame, accounts: DataFrame, branches: DataFrame, profiles: DataFrame) -> DataFrame:
+def conformance_scorecard(
+    transactions: DataFrame, accounts: DataFrame, branches: DataFrame, profiles: DataFrame
+) -> DataFrame:
     """Per month and home state, how many transactions break each rule and how many break none."""
     faults = {
         "unknown_account": F.isnull("customer_id"),
@@ -46,18 +47,20 @@ def conformance_scorecard(transactions: DataFrame, accounts: DataFrame, branches
         .groupBy(month_of("transaction_date").alias("month"), "branch_state")
         .agg(
             F.count("*").alias("transactions"),
-            *(F.count_if(fault).alias(fault) for fault in faults),
-            F.count_if(~any_of(map(F.col, faults))).alias("clean_rows"),
+            *(F.expr(f"count_if({fault}) AS {fault}") for fault in faults),
+            F.expr(f"count_if(({' OR '.join(faults)}) IS NOT TRUE) AS clean_rows"),
         )
         .withColumn("clean_share", F.col("clean_rows") / F.col("transactions"))
     )
 
 
 def _with_lookups(transactions: DataFrame, accounts: DataFrame, branches: DataFrame, profiles: DataFrame) -> DataFrame:
-    flags = {"channel_allowed": is_listed("channel", "channels"), "merchant_listed": is_listed("merchant_name", "merchants")}
-    return (
-        transactions.join(profiles, "merchant_category", "left")
-        .withColumns(flags)
-        .join(branches, "bsb", "left")
-        .join(accounts.select("account_id", "customer_id", "account_type"), "account_id", "left")
+    holders = accounts.select("account_id", "customer_id", "account_type")
+    for table, key in ((holders, "account_id"), (branches, "bsb"), (profiles, "merchant_category")):
+        transactions = lookup(transactions, table, key, spread_by="transaction_id")
+    return transactions.withColumns(
+        {
+            "channel_allowed": is_listed("channel", "channels"),
+            "merchant_listed": is_listed("merchant_name", "merchants"),
+        }
     )

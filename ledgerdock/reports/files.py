@@ -37,5 +37,6 @@ def file_structure_report(archive: DataFrame) -> DataFrame:
         "digest",
     )
     # Contents are parsed once; only their digests take part in the search for copies.
-    compared = with_group_totals(materialize(figures), ["entity", "digest"], F.col("file_id"), {"first": (F.min, "file_id")})
+    totals = {"first": (F.min, "file_id")}
+    compared = with_group_totals(materialize(figures), ["entity", "digest"], F.col("file_id"), totals)
     return compared.select(*figures.drop("digest").columns, F.nullif("first", "file_id").alias("copy_of"))

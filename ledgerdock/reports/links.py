@@ -51,8 +51,9 @@ def posting_order_chains(transactions: DataFrame) -> DataFrame:
         F.col("balance_after").cast(MONEY_TOTAL).alias("after"),
         (F.col("balance_after") - signed_amount()).cast(MONEY_TOTAL).alias("before"),
     ).where("before IS NOT NULL")
+    ends = "stack(2, after, transaction_id, NULL, before, NULL, transaction_id) AS (balance, left_by, taken_by)"
     links = (
-        postings.selectExpr("account_id", "stack(2, after, transaction_id, NULL, before, NULL, transaction_id) AS (balance, left_by, taken_by)")
+        postings.selectExpr("account_id", ends)
         .groupBy("account_id", "balance")
         .agg(F.count("*").alias("ends"), F.max("taken_by").alias("node"), F.max("left_by").alias("previous"))
         .where("ends = 2 AND node <> previous")

@@ -1,44 +1,70 @@
 """What the transaction load does with its source, and whether target and audit log agree with it."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.banking import money_total
 from ledgerdock.functions.changes import changed_values
-from ledgerdock.functions.times import day_of, seconds_between
-from ledgerdock.operators.incremental import dispositions, high_water_mark
-from ledgerdock.operators.keyed import arrival_columns, first_per_key
-from ledgerdock.operators.ordered import with_running_total
+from ledgerdock.functions.times import day_of, seconds_between, time_literal
+from ledgerdock.operators.incremental import KEY, dispositions, high_water_mark
+from ledgerdock.operators.keyed import arrival_columns, first_per_key, first_unseen, last_per_key, struct_of
+from ledgerdock.operators.lookups import lookup, possible_matches
+from ledgerdock.operators.ordered import with_running_totals
 from ledgerdock.operators.screening import screened, valid_records
 from ledgerdock.schemas import TRANSACTIONS
-from ledgerdock.sources.storage import materialize
+from ledgerdock.sources.storage import materialize, scratch_folder
 
 
 def load_disposition(feed: DataFrame, transactions: DataFrame) -> DataFrame:
     """For every record, whether one load of the whole feed inserts it, and if not, why."""
-    mark = high_water_mark(transactions).scalar()
-    return dispositions(screened(feed, TRANSACTIONS), transactions, mark).select(
-        "record_no", "transaction_id", mark.alias("mark"), "outcome", F.col("winner.record_no").alias("winner_record_no")
+    mark = _mark_of(transactions)
+    folder = scratch_folder(feed.sparkSession, "dispositions")
+    return dispositions(screened(feed, TRANSACTIONS), transactions, mark, folder).select(
+        "record_no", KEY, mark.alias("mark"), "outcome", F.col("winner.record_no").alias("winner_record_no")
     )
 
 
+def mark_blockers(feed: DataFrame, transactions: DataFrame, run_time: datetime) -> DataFrame:
+    """The future-dated records that a load would insert, with the days for which each would hold up the mark.
+
+    Once loaded, such a record keeps every ordinary one out until its date has passed.
+    """
+    moment, now = F.col("transaction_date"), time_literal(run_time)
+    above_mark = valid_records(feed, TRANSACTIONS).where(moment > _mark_of(transactions))
+    candidates = materialize(above_mark.select(KEY, "account_id", "transaction_date", *arrival_columns(feed)))
+    inserted = first_unseen(candidates, transactions, KEY, candidates.count())
+    days_blocked = F.datediff(day_of("transaction_date"), F.lit(run_time.date()))
+    return inserted.where(moment > now).withColumn("days_blocked", days_blocked)
+
+
+def unresolved_rejections(feed: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The ids that aren't stored and never came in a valid record, each with its last record's reasons."""
+    records = screened(feed, TRANSACTIONS).where(F.isnotnull(KEY)).select(KEY, *arrival_columns(feed), "reasons")
+    per_id = last_per_key(records, KEY, "count(*) AS records", "count(reasons) AS refusals")
+    refused = materialize(per_id.where("refusals = records").drop("refusals"))
+    return refused.join(possible_matches(transactions.select(KEY), refused, KEY, refused.count()), KEY, "left_anti")
+
+
 def resent_transaction_changes(feed: DataFrame, transactions: DataFrame) -> DataFrame:
     """Corrections that the load ignores: each value in which a valid record differs from its stored row."""
-    details = [field for field in TRANSACTIONS.source_fields if field.name != TRANSACTIONS.key]
-    pairs = valid_records(feed, TRANSACTIONS).alias("feed").join(transactions.alias("stored"), TRANSACTIONS.key)
-    changes = pairs.select("record_no", "transaction_id", changed_values(details, "stored", "feed"))
-    return changes.select("record_no", "column_name", "transaction_id", "stored_value", "feed_value")
+    details = [field for field in TRANSACTIONS.source_fields if field.name != KEY]
+    resent = possible_matches(transactions, feed, KEY, feed.count())
+    stored = materialize(resent.selectExpr(KEY, f"{struct_of([field.name for field in details])} AS stored"))
+    pairs = valid_records(lookup(feed, stored, KEY, spread_by="record_no", how="inner"), TRANSACTIONS)
+    changes = pairs.alias("feed").select("record_no", KEY, changed_values(details, "stored", "feed"))
+    return changes.select("record_no", "column_name", KEY, "stored_value", "feed_value")
 
 
-def source_target_reconciliation(feed: DataFrame, target: DataFrame) -> DataFrame:
+def source_target_reconciliation(valid: DataFrame, record_count: int, target: DataFrame) -> DataFrame:
     """Per transaction day, how many of the source's transactions the target holds as sent, changed or not at all."""
     compared = ["transaction_date", "amount"]
-    valid = valid_records(feed, TRANSACTIONS).select("transaction_id", *compared, *arrival_columns(feed))
-    held = target.select("transaction_id", F.struct(*compared).alias("held"))
+    held = possible_matches(target, valid, KEY, record_count).select(KEY, F.struct(*compared).alias("held"))
     sent, absent = F.struct(*compared), F.isnull("held")
     return (
-        first_per_key(valid, "transaction_id")
-        .join(held, "transaction_id", "left")
+        first_per_key(valid.select(KEY, *compared, *arrival_columns(valid)), KEY)
+        .join(held.hint("merge"), KEY, "left")
         .groupBy(day_of("transaction_date").alias("day"))
         .agg(
             F.count("*").alias("source_rows"),
@@ -70,6 +96,7 @@ def audit_reconciliation(ingest_runs: DataFrame, transactions: DataFrame) -> Dat
         .when(F.col("logged_rows") > F.col("stored_rows"), "over")
         .otherwise("match")
     )
+    # The window sees one row per calendar day.
     days_skipped = F.datediff("day", F.lag("day").over(Window.orderBy("day"))) - 1
     return logged.join(stored, "day", "full").fillna(0).withColumns({"verdict": verdict, "days_skipped": days_skipped})
 
@@ -83,20 +110,33 @@ def load_freshness(transactions: DataFrame) -> DataFrame:
     delays = materialize(
         transactions.where("loaded_at IS NOT NULL")
         .groupBy(day_of("loaded_at").alias("load_day"), delay.alias("delay"))
-        .agg(F.count("*").alias("rows"), F.min("transaction_date").alias("oldest"), F.max("transaction_date").alias("newest"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("transaction_date").alias("oldest"),
+            F.max("transaction_date").alias("newest"),
+        )
     )
+    # One row per calendar day, so small enough for a broadcast and a single window.
     days = delays.groupBy("load_day").agg(
         F.sum("rows").alias("transactions"),
         F.min("oldest").alias("oldest_date"),
         F.max("newest").alias("newest_date"),
     )
 
-    def percentile(percent: int):
-        return F.min(F.when(100 * F.col("reached") >= percent * F.col("transactions"), F.col("delay")))
+    def percentile(percent: int) -> Column:
+        return F.expr(f"min(delay) FILTER (WHERE 100 * reached >= {percent} * transactions)")
 
-    ranked = with_running_total(delays.select("load_day", "delay", "rows"), ["load_day"], ["delay"], F.col("rows"), "reached")
-    waits = ranked.join(days, "load_day").groupBy(days.columns).agg(
-        percentile(50).alias("median_delay"), percentile(95).alias("p95_delay"), F.max("delay").alias("max_delay")
+    counts = delays.select("load_day", "delay", "rows")
+    waits = (
+        with_running_totals(counts, ["load_day"], ["delay"], reached=F.col("rows"))
+        .join(F.broadcast(days), "load_day")
+        .groupBy(days.columns)
+        .agg(percentile(50).alias("median_delay"), percentile(95).alias("p95_delay"), F.max("delay").alias("max_delay"))
     )
     mark_after = F.max("newest_date").over(Window.orderBy("load_day"))
     return waits.select(*days.columns, mark_after.alias("mark_after"), "median_delay", "p95_delay", "max_delay")
+
+
+def _mark_of(transactions: DataFrame) -> Column:
+    [(mark,)] = high_water_mark(transactions).collect()
+    return time_literal(mark)

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.codes import CODE_LISTS, EXPECTED_SHARES
 from ledgerdock.operators.screening import valid_records
 from ledgerdock.schemas import TRANSACTIONS
 from ledgerdock.sources.frames import small_frame
+from ledgerdock.sources.storage import materialize
 
 DRIFT_COLUMNS = ("transaction_type", "merchant_category", "merchant_state", "channel", "status")
 
@@ -26,12 +27,16 @@ def category_mix(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each merchant category's share of the transactions beside its expected frequency."""
     observed = transactions.groupBy("merchant_category").agg(F.count("*").alias("row_count"))
     expected = profiles.select("merchant_category", F.col("frequency").alias("expected_share"))
-    return _shares(transactions, observed, expected, ["merchant_category"]).withColumnRenamed("row_count", "transactions")
+    shares = _shares(transactions, observed, expected, ["merchant_category"])
+    return shares.withColumnRenamed("row_count", "transactions")
 
 
 def expected_mix(rows: DataFrame, column: str) -> DataFrame:
     """The shares of the values of ``status`` or ``account_type`` beside their expected weights."""
-    weights = [{"column_name": column, "value": value, "expected_share": share} for value, share in EXPECTED_SHARES[column].items()]
+    weights = [
+        {"column_name": column, "value": value, "expected_share": share}
+        for value, share in EXPECTED_SHARES[column].items()
+    ]
     expected = small_frame(rows.sparkSession, weights, "column_name string, value string, expected_share double")
     return _shares(rows, _value_counts(rows, [column]), expected, _VALUE)
 
@@ -42,13 +47,14 @@ def batch_mix_drift(feed: DataFrame, transactions: DataFrame) -> DataFrame:
     Both sides' shares sum to 1, so the distance is the sum of the delivery's excess shares, and values
     that only the history has need no rows.
     """
-    delivered = _value_counts(valid_records(feed, TRANSACTIONS), DRIFT_COLUMNS, by=["batch_date"])
+    delivered = materialize(_value_counts(valid_records(feed, TRANSACTIONS), DRIFT_COLUMNS, by=["batch_date"]))
+    # Five rows per day of delivery, so safe to broadcast.
     sizes = delivered.groupBy("batch_date", "column_name").agg(F.sum("row_count").alias("records"))
     history = _value_counts(transactions, DRIFT_COLUMNS).toDF("past_column", "past_value", "past_rows")
     excess = F.col("row_count") / F.col("records") - F.try_divide(F.zeroifnull("past_rows"), _row_count(transactions))
     return (
         delivered.join(history, F.expr("column_name = past_column AND value <=> past_value"), "left")
-        .join(sizes, ["batch_date", "column_name"])
+        .join(F.broadcast(sizes), ["batch_date", "column_name"])
         .withColumn("excess", excess)
         .groupBy("batch_date", "column_name", "records")
         .agg(
@@ -72,5 +78,5 @@ def _shares(rows: DataFrame, observed: DataFrame, expected: DataFrame, keys: lis
     )
 
 
-def _row_count(rows: DataFrame):
+def _row_count(rows: DataFrame) -> Column:
     return rows.agg(F.count("*")).scalar()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerdock.functions.banking import is_below_floor, money_total
 from ledgerdock.functions.lists import is_listed
+from ledgerdock.operators.lookups import lookup
 from ledgerdock.operators.similar_text import near_matches
 
 CATEGORY = "merchant_category"
@@ -25,7 +26,7 @@ def channel_conformance(transactions: DataFrame, profiles: DataFrame) -> DataFra
         .when(is_listed("channel", "channels"), "allowed")
         .otherwise("not_allowed")
     )
-    return used.join(profiles, CATEGORY, "left").select(
+    return lookup(used, profiles, CATEGORY, spread_by="channel").select(
         CATEGORY, "channel", verdict.alias("verdict"), "transactions", "accounts", "amount_total"
     )
 
@@ -49,10 +50,11 @@ def merchant_conformance(transactions: DataFrame, profiles: DataFrame) -> DataFr
         .otherwise("unknown_merchant")
     )
     return (
-        used.join(profiles, CATEGORY, "left")
+        lookup(used, profiles, CATEGORY, spread_by="merchant_name")
         .where(F.isnull("merchants") | ~is_listed("merchant_name", "merchants"))
         .join(homes, "merchant_name", "left")
-        .select(CATEGORY, "merchant_name", problem.alias("problem"), "listed_under", "transactions", "first_seen", "last_seen")
+        .withColumn("problem", problem)
+        .select(CATEGORY, "merchant_name", "problem", "listed_under", "transactions", "first_seen", "last_seen")
     )
 
 
@@ -97,7 +99,7 @@ def amount_outliers(transactions: DataFrame, profiles: DataFrame, deviations: in
     """Transactions more than so many expected deviations from their category's expected mean."""
     offset = F.col("amount") - F.col("avg_amount")
     return (
-        transactions.join(profiles.where("std_dev > 0"), CATEGORY)
+        lookup(transactions, profiles.where("std_dev > 0"), CATEGORY, spread_by="transaction_id", how="inner")
         .where(F.abs(offset) > F.col("std_dev") * deviations)
         .select(
             "transaction_id",

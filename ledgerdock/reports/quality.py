@@ -7,19 +7,31 @@ from pyspark.sql import functions as F
 
 from ledgerdock.functions.lists import labels_where, one_row_each, rows_where
 from ledgerdock.functions.times import batch_run_time, time_literal
-from ledgerdock.functions.values import is_missing
-from ledgerdock.operators.keyed import arrival, with_group_totals
-from ledgerdock.operators.quality import DUPLICATE_RULE, RULES, count_violations, record_rules, summarize_issues
+from ledgerdock.functions.values import missing_sql, typed_sql
+from ledgerdock.operators.keyed import arrival
+from ledgerdock.operators.lookups import lookup, possible_matches
+from ledgerdock.operators.quality import (
+    DUPLICATE_RULE,
+    LOGGED_RULES,
+    REPEATABLE_ID,
+    RULES,
+    count_violations,
+    summarize_issues,
+    with_rule_flags,
+)
 from ledgerdock.operators.screening import constraints, missing, typed, unreadable
 from ledgerdock.schemas import TEXT, TRANSACTIONS, Entity
 from ledgerdock.sources.frames import small_frame
+from ledgerdock.sources.storage import materialize
+
+KEY = TRANSACTIONS.key
 
 
 def quality_report(feed: DataFrame, run_time: datetime) -> DataFrame:
     """One row per quality rule with the number of transaction records that break it."""
     counts = count_violations(typed(feed, TRANSACTIONS), time_literal(run_time))
     per_rule = one_row_each(
-        {"rule_no": F.lit(number), "rule": F.lit(rule.name), "violations": F.col(rule.name)}
+        {"rule_no": str(number), "rule": f"'{rule.name}'", "violations": rule.name}
         for number, rule in enumerate(RULES, start=1)
     )
     return counts.select(per_rule, "total_rows")
@@ -30,99 +42,119 @@ def quality_issues_by_batch(feed: DataFrame) -> DataFrame:
     return summarize_issues(typed(feed, TRANSACTIONS), batch_run_time(), ["batch_date"])
 
 
-def quality_violations(feed: DataFrame, run_time: datetime) -> DataFrame:
-    """One row per record and broken rule, with the offending value as delivered."""
-    records = typed(feed, TRANSACTIONS)
-    broken = record_rules(time_literal(run_time))
-    per_rule = rows_where(
-        (broken[rule.name], {"rule": F.lit(rule.name), "raw_value": F.col(f"raw.{rule.column}")})
-        for rule in RULES
-        if rule.name in broken
+def issue_spikes(feed: DataFrame, ingest_runs: DataFrame) -> DataFrame:
+    """Each delivery's violations of each rule, beside the worst count that an earlier run logged for it.
+
+    Every run warns about something, so a status alone doesn't tell a bad delivery from a usual one.
+    The counts are read back from the log's issue lines; hand-written lines are passed over.
+    """
+    counts = count_violations(typed(feed, TRANSACTIONS), batch_run_time(), ["batch_date"])
+    delivered = one_row_each({"rule": f"'{rule.name}'", "violations": rule.name} for rule in LOGGED_RULES)
+    patterns = {rule.name: rule.issue_line.replace("%d", "([0-9]+)") for rule in LOGGED_RULES}
+    logged = one_row_each(
+        {"rule": f"'{name}'", "logged": f"try_cast(regexp_extract(quality_issues, '(?md)^{pattern}$') AS bigint)"}
+        for name, pattern in patterns.items()
     )
-    ids = records.select(
-        "record_no",
-        "transaction_id",
-        F.col("raw.transaction_id").alias("raw_value"),
-        F.coalesce("transaction_id", F.lit("")).alias("id"),
-        arrival(records).alias("place"),
+    # Both sides have been reduced to one row per day or run, so a rule's window is small.
+    timeline = counts.select(F.col("batch_date").alias("day"), "total_rows", delivered)
+    earlier_days = "OVER (PARTITION BY rule ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        timeline.unionByName(ingest_runs.select(F.col("run_date").alias("day"), logged), allowMissingColumns=True)
+        .withColumn("worst_logged", F.expr(f"zeroifnull(max(logged) {earlier_days})"))
+        .where("violations IS NOT NULL")
+        .selectExpr("day AS batch_date", "rule", "violations", "total_rows", "worst_logged")
+        .withColumn("is_spike", F.expr("violations > worst_logged"))
     )
-    totals = {"first": (F.min, "place"), "records": (F.sum, F.lit(1))}
-    repeats = (
-        with_group_totals(ids, ["id"], F.col("place"), totals, having=F.col("records") > 1)
-        .where("place <> first")
-        .select("record_no", F.lit(DUPLICATE_RULE).alias("rule"), "transaction_id", "raw_value")
+
+
+def quality_violations(feed: DataFrame, run_time: datetime) -> DataFrame:
+    """One row per record and broken rule, with the offending value as delivered."""
+    records = typed(feed, TRANSACTIONS).withColumn("id", F.expr(REPEATABLE_ID))
+    place = arrival(records)
+    firsts = records.groupBy("id").agg(F.expr(f"min({place}) AS first"), F.expr("count(*) AS records"))
+    repeated = materialize(firsts.where("records > 1").drop("records"))
+    flagged = with_rule_flags(lookup(records, repeated, "id", spread_by="record_no"), time_literal(run_time))
+    per_rule = rows_where((rule.name, {"rule": f"'{rule.name}'", "raw_value": f"raw.{rule.column}"}) for rule in RULES)
+    return (
+        flagged.withColumn(DUPLICATE_RULE, F.expr(f"{place} <> first"))
+        .select("record_no", KEY, per_rule)
+        .select("record_no", "rule", KEY, "raw_value")
     )
-    return repeats.unionByName(records.select("record_no", "transaction_id", per_rule))
 
 
 def duplicate_id_conflicts(feed: DataFrame) -> DataFrame:
-    """For each id sent more than once: how many different versions came, and in which columns they differ."""
-    records = typed(feed, TRANSACTIONS).drop("raw").where("transaction_id IS NOT NULL")
-    order = arrival(records)
-    totals = {"records": (F.sum, F.lit(1))}
-    repeated = with_group_totals(records, ["transaction_id"], order, totals, having=F.col("records") > 1)
-    details = [name for name in TRANSACTIONS.source_columns if name != "transaction_id"]
-    differs = {name: F.expr(f"min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*))") for name in details}
-    deliveries = repeated.groupBy("transaction_id").agg(
-        F.count("*").alias("records"),
-        F.count_distinct("batch_date").alias("batches"),
-        F.min_by("record_no", order).alias("first_record_no"),
+    """For each id sent more than once: how many different versions came, and in which columns they differ.
+
+    The repeated ids are found first, from the id column alone. Only their records are typed and shuffled.
+    """
+    with_id = feed.where(f"NOT {missing_sql(KEY)}")
+    repeated = materialize(
+        with_id.groupBy(KEY, "batch_date")
+        .agg(F.expr("count(*) AS records"), F.expr("min(record_no) AS record_no"))
+        .groupBy(KEY)
+        .agg(
+            F.expr("sum(records) AS records"),
+            F.expr("count(*) AS batches"),
+            F.expr("min_by(record_no, batch_date) AS first_record_no"),
+        )
+        .where("records > 1")
     )
+    details = [name for name in TRANSACTIONS.source_columns if name != KEY]
+    differs = {name: f"min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*))" for name in details}
     versions = (
-        repeated.select(TRANSACTIONS.source_columns)
+        typed(possible_matches(with_id, repeated, KEY, repeated.count()), TRANSACTIONS)
+        .selectExpr(*TRANSACTIONS.source_columns)
         .distinct()
-        .groupBy("transaction_id")
+        .groupBy(KEY)
         .agg(F.count("*").alias("versions"), labels_where(differs).alias("differing_columns"))
     )
-    return deliveries.join(versions, "transaction_id")
+    return repeated.join(versions, KEY)
 
 
 def typed_feed(feed: DataFrame, entity: Entity) -> DataFrame:
     """Every record typed, valid or not, with how many of its values are missing and how many unreadable."""
     parsed = [field.name for field in entity.source_fields if field.data_type != TEXT]
-    counts = {
-        "missing_values": sum(missing(name).cast("int") for name in entity.source_columns),
-        "unreadable_values": sum(unreadable(name).cast("int") for name in parsed),
-    }
-    return typed(feed, entity).withColumns(counts).drop("raw")
+    return typed(feed, entity).selectExpr(
+        "* EXCEPT (raw)",
+        " + ".join(f"int{missing(name)}" for name in entity.source_columns) + " AS missing_values",
+        " + ".join(f"int{unreadable(name)}" for name in parsed) + " AS unreadable_values",
+    )
 
 
 def constraint_summary(feed: DataFrame, entity: Entity) -> DataFrame:
     """How often a feed breaks each not-null, length, type and key constraint of its target table."""
-    records = typed(feed, entity)
     per_check = one_row_each(
-        {"column_name": F.lit(check.column), "check_name": F.lit(check.name), "violations": F.count_if(check.broken)}
+        {"column_name": f"'{check.column}'", "check_name": f"'{check.name}'", "violations": f"count_if({check.broken})"}
         for check in constraints(entity)
     )
     # The key check has its own pass so that its shuffle carries the key alone.
-    key_check = records.agg(
-        F.lit(entity.key).alias("column_name"),
-        F.lit("unique").alias("check_name"),
-        (F.count(entity.key) - F.count_distinct(entity.key)).alias("violations"),
-        F.count("*").alias("total_rows"),
+    key_check = feed.selectExpr(f"{typed_sql(entity.key, TEXT)} AS id").selectExpr(
+        f"'{entity.key}'", "'unique'", "count(id) - count(DISTINCT id)", "count(*)"
     )
-    checks = records.select(per_check, F.count("*").alias("total_rows")).union(key_check)
-    return checks.select(F.lit(entity.name).alias("entity"), "*")
+    checks = feed.select(per_check, F.count("*").alias("total_rows")).union(key_check)
+    return checks.selectExpr(f"'{entity.name}' AS entity", "*")
 
 
 def column_profile(feed: DataFrame, entity: Entity) -> DataFrame:
     """For each raw column: nulls, null markers, and the number, lengths and commonest of its real values."""
-    value_counts = feed.unpivot([], entity.source_columns, "column_name", "value").groupBy("column_name", "value").count()
-    is_real = ~is_missing("value")
-
-    def rows_if(condition):
-        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
-
-    # A row of weight zero keeps each column in the report when the feed is empty.
-    columns = small_frame(feed.sparkSession, ({"column_name": name} for name in entity.source_columns), "column_name string")
-    profile = value_counts.unionByName(columns, allowMissingColumns=True).groupBy("column_name").agg(
-        rows_if(F.isnull("value")).alias("null_rows"),
-        rows_if(F.isnotnull("value") & ~is_real).alias("marker_rows"),
-        rows_if(is_real).alias("value_rows"),
-        F.count_if(is_real).alias("distinct_values"),
-        F.min(F.when(is_real, F.length("value"))).alias("min_length"),
-        F.max(F.when(is_real, F.length("value"))).alias("max_length"),
-        F.min(F.when(is_real, F.struct(-F.col("count"), "value")))["value"].alias("top_value"),
-        F.zeroifnull(F.max(F.when(is_real, F.col("count")))).alias("top_rows"),
+    value_counts = (
+        feed.unpivot([], entity.source_columns, "column_name", "value")
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("rows"))
+        .withColumn("real", F.expr(typed_sql("value", TEXT)))
+    )
+    measures = (
+        "zeroifnull(sum(rows) FILTER (WHERE value IS NULL)) AS null_rows",
+        "zeroifnull(sum(rows) FILTER (WHERE value IS NOT NULL AND real IS NULL)) AS marker_rows",
+        "zeroifnull(sum(rows) FILTER (WHERE real IS NOT NULL)) AS value_rows",
+        "count(real) AS distinct_values",
+        "min(length(real)) AS min_length",
+        "max(length(real)) AS max_length",
+        "min_by(real, struct(-rows, real)) FILTER (WHERE real IS NOT NULL) AS top_value",
+        "zeroifnull(max(rows) FILTER (WHERE real IS NOT NULL)) AS top_rows",
     )
-    return profile.select(F.lit(entity.name).alias("entity"), "*")
+    # A row without a count keeps each column in the report when the feed is empty.
+    names = ({"column_name": name} for name in entity.source_columns)
+    columns = small_frame(feed.sparkSession, names, "column_name string")
+    per_column = value_counts.unionByName(columns, allowMissingColumns=True).groupBy("column_name")
+    return per_column.agg(*map(F.expr, measures)).selectExpr(f"'{entity.name}' AS entity", "*")

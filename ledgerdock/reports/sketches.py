@@ -37,9 +37,12 @@ def approx_duplicate_ids(feed: DataFrame) -> DataFrame:
             (F.col(rows) - distinct).alias(f"duplicates{suffix}"),
         ]
 
+    # The window sees one sketch per day of delivery.
     so_far = Window.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, 0)
     to_date = {"all_rows": F.sum("rows").over(so_far), "all_ids": F.hll_union_agg("ids").over(so_far)}
-    return per_batch.withColumns(to_date).select("batch_date", *figures("rows", "ids", ""), *figures("all_rows", "all_ids", "_to_date"))
+    return per_batch.withColumns(to_date).select(
+        "batch_date", *figures("rows", "ids", ""), *figures("all_rows", "all_ids", "_to_date")
+    )
 
 
 def approx_amount_quantiles(transactions: DataFrame) -> DataFrame:
@@ -59,18 +62,22 @@ def daily_account_sketches(transactions: DataFrame) -> DataFrame:
     """One row per day with its transaction count and a sketch of its accounts, to keep and combine."""
     # The sketch skips empty text, which is an id like any other here, so it is given hashes.
     return transactions.groupBy(day_of("transaction_date").alias("day")).agg(
-        F.count("*").alias("transactions"), F.hll_sketch_agg(F.xxhash64("account_id"), ACCOUNT_SKETCH_BITS).alias("accounts")
+        F.count("*").alias("transactions"),
+        F.hll_sketch_agg(F.xxhash64("account_id"), ACCOUNT_SKETCH_BITS).alias("accounts"),
     )
 
 
 def active_accounts(daily_sketches: DataFrame) -> DataFrame:
     """Estimated distinct accounts per day, week and month, from the daily sketches alone."""
-    starts = {"day": F.col("day"), "week": F.trunc("day", "week"), "month": F.trunc("day", "month")}
-    periods = one_row_each({"period": F.lit(period), "period_start": start} for period, start in starts.items())
+    starts = {"day": "day", "week": "trunc(day, 'week')", "month": "trunc(day, 'month')"}
+    periods = one_row_each({"period": f"'{period}'", "period_start": start} for period, start in starts.items())
     return (
         daily_sketches.select(periods, "transactions", "accounts")
         .groupBy("period", "period_start")
-        .agg(F.sum("transactions").alias("transactions"), F.hll_sketch_estimate(F.hll_union_agg("accounts")).alias("active_accounts"))
+        .agg(
+            F.sum("transactions").alias("transactions"),
+            F.hll_sketch_estimate(F.hll_union_agg("accounts")).alias("active_accounts"),
+        )
     )
 
 
@@ -79,9 +86,9 @@ def approx_hot_keys(feed: DataFrame) -> DataFrame:
     most_that_qualify = int(1 / HOT_KEY_SHARE) * 2
     per_column = one_row_each(
         {
-            "column_name": F.lit(name),
-            "frequent": F.expr(f"approx_top_k({name}, {most_that_qualify}, {HOT_KEY_COUNTERS}) FILTER (WHERE {name} IS NOT NULL)"),
-            "total_rows": F.count(name),
+            "column_name": f"'{name}'",
+            "frequent": f"approx_top_k({name}, {most_that_qualify}, {HOT_KEY_COUNTERS}) FILTER (WHERE {name} <> '')",
+            "total_rows": f"count({name})",
         }
         for name in HOT_KEY_COLUMNS
     )

@@ -34,11 +34,15 @@ class Field:
 
 @dataclass(frozen=True)
 class Entity:
-    """A target table. Its source delivers every column but ``loaded_at``, as text."""
+    """A target table. Its source delivers every column but ``loaded_at``, as text.
+
+    The next run needs the greatest value of ``peak_column``, so it is recorded whenever rows are written.
+    """
 
     name: str
     key: str
     fields: tuple[Field, ...]
+    peak_column: str | None = None
 
     @property
     def source_fields(self) -> list[Field]:
@@ -72,6 +76,7 @@ def schema_of(**types: DataType) -> StructType:
 TRANSACTIONS = Entity(
     "transactions",
     key="transaction_id",
+    peak_column="transaction_date",
     fields=(
         Field("transaction_id", required=True, max_length=36),
         Field("account_id", required=True, max_length=20),
@@ -110,6 +115,7 @@ ACCOUNTS = Entity(
 INGEST_RUNS = Entity(
     "ingest_runs",
     key="run_id",
+    peak_column="run_id",
     fields=(
         Field("run_id", COUNT, required=True),
         Field("dag_id", max_length=100),

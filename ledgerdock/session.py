@@ -1,12 +1,17 @@
 """The Spark session that the jobs are meant to run in."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Lookups that are too large to broadcast rely on adaptive execution to split a busy key's partition.
+    # The jobs split busy keys themselves. Adaptive execution sizes partitions and evens out what is left.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Day after day the same steps run again, and should find their generated code still compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression takes longer than many of the jobs' steps.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -16,3 +21,13 @@ SETTINGS = {
 def session_builder(app_name: str = "ledgerdock") -> SparkSession.Builder:
     """A builder with the library's settings. Master, memory and partition counts are left to the cluster."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+def concurrently(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent steps side by side, so that a small one doesn't leave the cluster idle.
+
+    Returns their results in order. A failure is raised once all steps have ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

@@ -1,103 +1,86 @@
-"""Bulk CSV: large files in one or a few layouts, read and written by Spark's CSV source.
+"""Reading and writing the sources' CSV dialect: a header, commas, and quotes escaped by doubling."""
 
-A quoted field may hold line breaks, so one task reads one file. Parallelism comes from delivering
-many files, as ``write_ordered_csv`` does.
-"""
-
-import csv
 from collections.abc import Sequence
-from functools import reduce
+from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from ledgerdock.functions.csv_text import count_fields
+from ledgerdock.operators.sizes import shuffle_partitions
 from ledgerdock.schemas import TEXT, Entity, schema_of
+from ledgerdock.sources.csv_by_header import read_by_header
 
 RECORDS_PER_FILE = 1_000_000
 
 # Spark numbers its output files with five digits, so only this many sort by name.
 _MAX_ORDERED_TASKS = 100_000
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_RAGGED = "ragged_record"
 
 
-def read_csv(spark: SparkSession, location: str, entity: Entity, fixed_layout: bool = False) -> DataFrame:
-    """The raw records of the header CSV file, or folder of files, at ``location``.
+class Layout(StrEnum):
+    """What a source promises about its files.
 
-    Columns are matched by header name, which takes a line scan to group the files by header. With
-    ``fixed_layout`` that scan is skipped, and a header other than the declared one fails the read.
-    Beside the source columns come ``too_many_fields``, ``source_file`` and ``record_no``.
+    ``ANY`` promises nothing: columns are found by name, and a huge file is divided among tasks.
+    ``DECLARED`` files have exactly the source columns, in order. ``NUMBERED`` files put ``record_no``
+    and ``batch_date`` before those, so their order doesn't depend on file names. The last two are
+    faster, but one task reads one file, because a quoted field may hold line breaks.
     """
-    layouts = [] if fixed_layout else _files_by_header(spark, location)
-    scans = [scan_csv(spark.read, paths, entity, header) for header, paths in layouts]
-    return numbered(reduce(DataFrame.union, scans or [scan_csv(spark.read, location, entity)]))
+
+    ANY = "any"
+    DECLARED = "declared"
+    NUMBERED = "numbered"
 
 
-def scan_csv(
-    reader: DataFrameReader | DataStreamReader, paths: str | list[str], entity: Entity, header: list[str] | None = None
+def read_csv(
+    spark: SparkSession, location: str, entity: Entity, layout: Layout = Layout.ANY, scratch: str | None = None
 ) -> DataFrame:
-    """Raw records of files that share a ``header``. Without one, each file must have the declared one."""
-    names = entity.source_columns if header is None else [f"field_{place}" for place in range(len(header))]
-    found = header or entity.source_columns
-    records = (
-        reader.schema(schema_of(**dict.fromkeys([*names, _RAGGED], TEXT)))
-        .options(**_DIALECT, multiLine=True, enforceSchema=header is not None, recursiveFileLookup=True)
-        .option("columnNameOfCorruptRecord", _RAGGED)
-        .csv(paths)
+    """The raw records of the header CSV file, or folder of files, at ``location``.
+
+    Beside the source columns come ``too_many_fields`` and the columns that give the order of arrival.
+    ``scratch`` is a new folder that the reader may need for as long as the result is in use.
+    """
+    if layout == Layout.ANY:
+        return read_by_header(spark, location, entity, scratch)
+    return numbered(scan_csv(spark.read, location, entity, layout))
+
+
+def scan_csv(reader: DataFrameReader | DataStreamReader, location: str, entity: Entity, layout: Layout) -> DataFrame:
+    """Raw records read by Spark's CSV source against the declared schema. Another header fails the read."""
+    if layout == Layout.NUMBERED:
+        schema, origin = entity.feed_schema, {}
+    else:
+        schema = schema_of(**dict.fromkeys(entity.source_columns, TEXT))
+        origin = {"source_file": F.col("_metadata.file_path")}
+    too_many_fields = F.coalesce(count_fields(F.col("ragged_record")) > len(schema), F.lit(False))
+    return (
+        reader.schema(schema.add("ragged_record", TEXT))
+        .options(**_DIALECT, multiLine=True, enforceSchema=False, columnNameOfCorruptRecord="ragged_record")
+        .option("recursiveFileLookup", True)
+        .csv(location)
+        .withColumns({"too_many_fields": too_many_fields, **origin})
+        .drop("ragged_record")
     )
-    values = {
-        field.name: F.col(names[found.index(field.name)]) if field.name in found else F.lit(field.default).cast(TEXT)
-        for field in entity.source_fields
-    }
-    extras = {
-        "too_many_fields": F.coalesce(count_fields(F.col(_RAGGED)) > len(names), F.lit(False)),
-        "source_file": F.col("_metadata.file_path"),
-    }
-    return records.withColumns(values | extras).select(*values, *extras)
 
 
 def numbered(records: DataFrame) -> DataFrame:
-    """Add a ``record_no`` that counts up through each file. Must be applied before any shuffle."""
+    """Give records that lack one a ``record_no`` that counts up through each file. No shuffle may come first."""
+    if "record_no" in records.columns:
+        return records
     return records.withColumn("record_no", F.monotonically_increasing_id())
 
 
-def write_ordered_csv(
-    rows: DataFrame, folder: str, order: Sequence[str], columns: Sequence[Column | str], by: Sequence[str] = ()
-) -> int:
-    """Write ``columns`` to a new folder of header CSV files that ascend by ``order`` in name order.
+def write_csv(rows: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
+    """Write a new folder of header CSV files, each small enough for one task to read back."""
+    rows.write.partitionBy(*by).options(**_DIALECT, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
 
-    ``by`` names leading order columns that become subfolders. Returns the number of records.
-    """
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limit = [_MAX_ORDERED_TASKS] if ranges > _MAX_ORDERED_TASKS else []
+
+def write_ordered_csv(rows: DataFrame, folder: str, order: Sequence[str], columns: Sequence[str]) -> int:
+    """Write SQL ``columns`` to files that ascend by ``order`` in name order. Returns the number of records."""
+    limit = [_MAX_ORDERED_TASKS] if shuffle_partitions(rows) > _MAX_ORDERED_TASKS else []
     written = Observation()
-    (
-        rows.repartitionByRange(*limit, *order)
-        .observe(written, F.count("*").alias("records"))
-        .sortWithinPartitions(*order)
-        .select(*by, *columns)
-        .write.partitionBy(*by)
-        .options(**_DIALECT, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE)
-        .csv(folder)
-    )
+    counted = rows.repartitionByRange(*limit, *order).observe(written, F.count("*").alias("records"))
+    write_csv(counted.sortWithinPartitions(*order).selectExpr(*columns), folder)
     return written.get["records"]
-
-
-def _files_by_header(spark: SparkSession, location: str) -> list[tuple[list[str], list[str]]]:
-    """Each distinct header with its files; with a single header, the location stands for them all."""
-    lines = spark.read.text(location, recursiveFileLookup=True).where("_metadata.file_block_start = 0 AND value <> ''")
-    # Spark reports a file as a URI but takes it as a glob pattern.
-    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    path = F.regexp_replace(decoded, r"[\\*?\[\]{}]", r"\\$0")
-    layouts = (
-        numbered(lines.select("value", path.alias("path")))
-        .groupBy("path")
-        .agg(F.min_by("value", "record_no").alias("header"))
-        .groupBy("header")
-        .agg(F.collect_list("path"))
-        .collect()
-    )
-    return [(next(csv.reader([header])), paths if len(layouts) > 1 else [location]) for header, paths in layouts]

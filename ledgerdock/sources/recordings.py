@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from ledgerdock.schemas import Entity
 from ledgerdock.sources import storage
-from ledgerdock.sources.csv_files import write_ordered_csv
+from ledgerdock.sources.csv_files import write_csv
 
 
-def deliver_feed(feed: DataFrame, entity: Entity, folder: str, by_day: bool = False) -> None:
-    """Write a recorded feed as header CSV files whose name order is the feed's order.
+def deliver_feed(feed: DataFrame, folder: str) -> None:
+    """Write a recorded feed as header CSV files in the numbered layout, which needs no sorting."""
+    write_csv(feed, folder)
 
-    With ``by_day``, each batch goes to its own subfolder ``batch_date=yyyy-MM-dd``.
-    """
-    by = ["batch_date"] if by_day else []
-    write_ordered_csv(feed, folder, ["batch_date", "record_no"], entity.source_columns, by)
+
+def deliver_by_day(feed: DataFrame, folder: str, as_csv: bool) -> None:
+    """Write each batch of a recorded feed to its own subfolder ``delivery=yyyy-MM-dd``, as CSV or Parquet."""
+    write = write_csv if as_csv else storage.write_parquet
+    write(feed.withColumn("delivery", F.col("batch_date")), folder, ["delivery"])
 
 
 def unpack_files(archive: DataFrame, entity: Entity, folder: str) -> None:

@@ -2,14 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -105,9 +105,17 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         folder.discard()
 
 
-def materialize(rows: DataFrame, location: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into shared storage, where losing an executor loses none of them."""
+def write_parquet(rows: DataFrame, location: str, by: Sequence[str] = ()) -> None:
+    """Write a new folder. Nobody learns of it before the write ends, so it needs no success marker."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).partitionBy(*by).parquet(location)
+
+
+def materialize(rows: DataFrame, location: str | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once into shared storage, where losing an executor loses none of them.
+
+    Unlike a checkpoint, the result can be read column by column and has a known size.
+    """
     spark = rows.sparkSession
     location = location or scratch_folder(spark, "step")
-    rows.write.parquet(location)
+    write_parquet(rows, location, by)
     return spark.read.schema(rows.schema).parquet(location)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from ledgerdock.schemas import TEXT, TIME
+from ledgerdock.schemas import TEXT
 from ledgerdock.sources import storage
 
 
@@ -26,7 +26,7 @@ class Part:
     name: str | None
     path: str
     rows: int
-    newest: datetime | None
+    peak: datetime | int | None = None
 
 
 @dataclass(frozen=True)
@@ -40,22 +40,31 @@ class Version:
     def rows(self) -> int:
         return sum(part.rows for part in self.parts)
 
+    @property
+    def peak(self) -> datetime | int | None:
+        return max((part.peak for part in self.parts if part.peak is not None), default=None)
+
     def named(self, name: str | None) -> list[Part]:
         return [part for part in self.parts if name is not None and part.name == name]
 
+    def added_since(self, earlier: Self) -> list[Part]:
+        old_parts = set(earlier.parts)
+        return [part for part in self.parts if part not in old_parts]
+
 
 class Table:
     """A published table with one writer at a time.
 
     A change names the ``base`` version that it was computed from, and fails with FileExistsError if
-    somebody has published since. With a ``time_column``, each part records its newest time.
+    somebody has published since. Each part records the greatest value of ``peak_column``, a time or a
+    whole number, so that finding the table's greatest takes no scan.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, time_column: str | None = None):
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, peak_column: str | None = None):
         self.spark = spark
         self.location = location
         self.schema = schema
-        self.time_column = time_column
+        self.peak_column = peak_column
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> Self:
@@ -64,18 +73,15 @@ class Table:
         if number < 0:
             raise FileNotFoundError(f"No published table at {location}")
         listing = _read_listing(spark, location, number)
-        return cls(spark, location, StructType.fromJson(listing["schema"]), listing["time_column"])
+        return cls(spark, location, StructType.fromJson(listing["schema"]), listing["peak_column"])
 
     def latest(self) -> Version:
         number = _latest_number(self.spark, self.location)
         return self.version(number) if number >= 0 else Version(number, ())
 
     def version(self, number: int) -> Version:
-        parts = [
-            Part(part["name"], part["path"], part["rows"], part["newest"] and datetime.fromisoformat(part["newest"]))
-            for part in _read_listing(self.spark, self.location, number)["parts"]
-        ]
-        return Version(number, tuple(parts))
+        listing = _read_listing(self.spark, self.location, number)
+        return Version(number, tuple(_part_from(**entry) for entry in listing["parts"]))
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, the latest by default. Later changes don't affect the result."""
@@ -94,14 +100,13 @@ class Table:
         """Add existing Parquet data to the table where it lies, without copying it."""
         base = self.latest()
         if not base.named(path):
-            figures = self.spark.read.schema(self.schema).parquet(path).agg(*self._figures()).first()
-            self.publish(base, [*base.parts, Part(path, path, **figures.asDict())])
+            [figures] = self.spark.read.schema(self.schema).parquet(path).agg(*self._figures()).collect()
+            self.extend(base, [Part(path, path, *figures)])
 
     def append(self, rows: DataFrame, name: str | None = None, base: Version | None = None) -> Version:
         """Add rows. No rows leave no files and make no new version."""
         base = base or self.latest()
-        added = self.write_part(rows, name)
-        return self.publish(base, [*base.parts, *added]) if added else base
+        return self.extend(base, self.write_part(rows, name))
 
     def append_once(self, rows: DataFrame, name: str) -> DataFrame:
         """Add rows unless some were added under this name before, and read back whichever those are."""
@@ -128,7 +133,7 @@ class Table:
         """Write rows as one unpublished part, or as none if there are no rows."""
         folder = storage.NewFolder(self.spark, f"{self.location}/data", "rows")
         written = Observation()
-        rows.select(self.schema.names).observe(written, *self._figures()).write.parquet(folder.path)
+        storage.write_parquet(rows.selectExpr(*self._columns()).observe(written, *self._figures()), folder.path)
         part = Part(name, folder.path, **written.get)
         if part.rows:
             return [part]
@@ -138,29 +143,36 @@ class Table:
     def write_parts(self, rows: DataFrame, by: str) -> list[Part]:
         """Write one unpublished part, named ``by=value``, for each value of the date column ``by``."""
         folder = storage.NewFolder(self.spark, f"{self.location}/data", "rows").path
-        label = F.coalesce(F.col(by).cast(TEXT), F.lit("unknown")).alias(by)
-        rows.select(*self.schema.names, label).write.partitionBy(by).parquet(folder)
+        labelled = rows.selectExpr(*self._columns(), f"coalesce(string({by}), 'unknown') AS {by}")
+        storage.write_parquet(labelled, folder, [by])
         written = self.spark.read.schema(StructType([*self.schema, StructField(by, TEXT)])).parquet(folder)
         return [
-            Part(f"{by}={value}", f"{folder}/{by}={value}", count, newest)
-            for value, count, newest in sorted(written.groupBy(by).agg(*self._figures()).collect())
+            Part(f"{by}={value}", f"{folder}/{by}={value}", *figures)
+            for value, *figures in sorted(written.groupBy(by).agg(*self._figures()).collect())
         ]
 
+    def extend(self, base: Version, written: list[Part]) -> Version:
+        """Publish ``base`` with the ``written`` parts added, if there are any."""
+        return self.publish(base, [*base.parts, *written]) if written else base
+
     def publish(self, base: Version, parts: Iterable[Part]) -> Version:
         """Make ``parts`` the version that follows ``base``."""
         version = Version(base.number + 1, tuple(parts))
         listing = {
             "schema": self.schema.jsonValue(),
-            "time_column": self.time_column,
+            "peak_column": self.peak_column,
             "parts": [asdict(part) for part in version.parts],
         }
         text = json.dumps(listing, default=datetime.isoformat)
         storage.create_text(self.spark, f"{self.location}/versions", f"{version.number}.json", text)
         return version
 
+    def _columns(self) -> list[str]:
+        return [f"`{name}`" for name in self.schema.names]
+
     def _figures(self) -> list[Column]:
-        newest = F.max(self.time_column or F.lit(None).cast(TIME))
-        return [F.count("*").alias("rows"), newest.alias("newest")]
+        peak = [F.expr(f"max({self.peak_column}) AS peak")] if self.peak_column else []
+        return [F.expr("count(*) AS rows"), *peak]
 
 
 def publish_table(rows: DataFrame, location: str) -> DataFrame:
@@ -176,3 +188,7 @@ def _latest_number(spark: SparkSession, location: str) -> int:
 
 def _read_listing(spark: SparkSession, location: str, number: int) -> dict:
     return json.loads(storage.read_text(spark, f"{location}/versions/{number}.json"))
+
+
+def _part_from(name: str | None, path: str, rows: int, peak: str | int | None) -> Part:
+    return Part(name, path, rows, datetime.fromisoformat(peak) if isinstance(peak, str) else peak)

@@ -13,7 +13,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        self.transactions = self._raw_table(TRANSACTIONS, time_column="transaction_date")
+        self.transactions = self._raw_table(TRANSACTIONS)
         self.accounts = self._raw_table(ACCOUNTS)
         self.ingest_runs = self._raw_table(INGEST_RUNS)
 
@@ -41,5 +41,5 @@ class Warehouse:
         for name, table in self.raw_tables.items():
             table.read().createOrReplaceTempView(f"raw_{name}")
 
-    def _raw_table(self, entity: Entity, time_column: str | None = None) -> Table:
-        return Table(self.spark, f"{self.location}/raw/{entity.name}", entity.schema, time_column)
+    def _raw_table(self, entity: Entity) -> Table:
+        return Table(self.spark, f"{self.location}/raw/{entity.name}", entity.schema, entity.peak_column)

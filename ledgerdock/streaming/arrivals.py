@@ -1,25 +1,29 @@
-"""Streams of raw records from an inbox, where each delivery appears as a folder ``batch_date=yyyy-MM-dd``.
+"""Streams of raw records from an inbox, where each delivery appears as a folder ``delivery=yyyy-MM-dd``.
 
 Deliveries must appear whole and in date order. After an outage one micro-batch holds several of them.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from ledgerdock.schemas import DATE, Entity
-from ledgerdock.sources.csv_files import scan_csv
+from ledgerdock.schemas import Entity
+from ledgerdock.sources.csv_files import Layout, scan_csv
 
+_DELIVERY_DAY = "date(substring_index(substring_index(source_file, '/delivery=', -1), '/', 1))"
 
-def csv_arrivals(spark: SparkSession, inbox: str, entity: Entity) -> DataFrame:
-    """The records of header CSV files as they arrive. A header other than the declared one stops the stream."""
-    return scan_csv(spark.readStream, inbox, entity).withColumn("batch_date", _delivery_day(F.col("source_file")))
+
+def csv_arrivals(spark: SparkSession, inbox: str, entity: Entity, layout: Layout = Layout.DECLARED) -> DataFrame:
+    """The records of header CSV files as they arrive. A header other than the layout's stops the stream."""
+    records = scan_csv(_reader(spark), inbox, entity, layout)
+    return records if layout == Layout.NUMBERED else records.withColumn("batch_date", F.expr(_DELIVERY_DAY))
 
 
 def feed_arrivals(spark: SparkSession, inbox: str, entity: Entity) -> DataFrame:
     """The records of Parquet files of a numbered feed as they arrive."""
-    records = spark.readStream.schema(entity.feed_schema).parquet(inbox, recursiveFileLookup=True)
-    return records.withColumn("batch_date", _delivery_day(F.col("_metadata.file_path")))
+    return _reader(spark).schema(entity.feed_schema).parquet(inbox, recursiveFileLookup=True)
 
 
-def _delivery_day(path: Column) -> Column:
-    return F.substring_index(F.substring_index(path, "/batch_date=", -1), "/", 1).cast(DATE)
+def _reader(spark: SparkSession) -> DataStreamReader:
+    # By default Spark passes over a file that was last modified a week before the newest one.
+    return spark.readStream.option("maxFileAge", "36500d")

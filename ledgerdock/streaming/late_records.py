@@ -30,7 +30,8 @@ class LateRecords(StreamJob):
         self.table = warehouse.derived("late_records", _LATE_SCHEMA)
 
     def transform(self, records: DataFrame) -> DataFrame:
-        return valid_records(records, TRANSACTIONS).select("record_no", "batch_date", "transaction_id", "transaction_date")
+        valid = valid_records(records, TRANSACTIONS)
+        return valid.select("record_no", "batch_date", "transaction_id", "transaction_date")
 
     def apply(self, rows: DataFrame, name: str) -> None:
         moment = F.col("transaction_date")

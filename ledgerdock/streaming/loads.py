@@ -8,20 +8,24 @@ from ledgerdock.functions.times import batch_run_time, run_time_on
 from ledgerdock.jobs.accounts import upsert_accounts
 from ledgerdock.jobs.audit import RunEntry, log_run, timed
 from ledgerdock.jobs.daily import issues_by_day
-from ledgerdock.jobs.staging import Batch, quarantine, staged
-from ledgerdock.jobs.transactions import append_transactions
+from ledgerdock.jobs.staging import Backlog, Batch, backlog_of, for_staging, quarantine, staged
+from ledgerdock.jobs.transactions import StoredIds, append_transactions, ids_for_backlog
 from ledgerdock.operators.keyed import first_unseen
 from ledgerdock.schemas import ACCOUNTS, COUNT, DATE, TRANSACTIONS, Entity
+from ledgerdock.session import concurrently
 from ledgerdock.sources.csv_files import numbered
+from ledgerdock.sources.storage import materialize, temporary_folder
 from ledgerdock.sources.warehouse import Warehouse
 from ledgerdock.streaming.job import StreamJob
 
 
 def both_sources(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The two CSV streams as one, so that a micro-batch holds a day's accounts and its transactions."""
-    return transactions.withColumn("entity", F.lit(TRANSACTIONS.name)).unionByName(
-        accounts.withColumn("entity", F.lit(ACCOUNTS.name)), allowMissingColumns=True
-    )
+    """The two CSV streams screened and made one, so that a micro-batch holds all of a day's records."""
+
+    def labelled(records: DataFrame, entity: Entity) -> DataFrame:
+        return for_staging(records, entity).withColumn("entity", F.lit(entity.name))
+
+    return labelled(transactions, TRANSACTIONS).unionByName(labelled(accounts, ACCOUNTS), allowMissingColumns=True)
 
 
 class DailyIngest(StreamJob):
@@ -33,29 +37,42 @@ class DailyIngest(StreamJob):
         self.cap_mark = cap_mark
 
     def apply(self, rows: DataFrame, name: str) -> None:
-        with staged(_records_of(rows, ACCOUNTS), ACCOUNTS) as accounts, staged(_records_of(rows, TRANSACTIONS), TRANSACTIONS) as transactions:
-            quarantine(accounts, self.warehouse, name)
-            quarantine(transactions, self.warehouse, name)
-            account_days, transaction_days, issues = accounts.by_day(), transactions.by_day(), issues_by_day(transactions)
-            log = self.warehouse.ingest_runs
-            for day in sorted(account_days.keys() | transaction_days.keys()):
+        spark = rows.sparkSession
+        with temporary_folder(spark, "arrivals") as folder:
+            written = materialize(numbered(rows), folder, by=["entity", "batch_date"])
+            accounts, transactions = concurrently(
+                spark,
+                lambda: self._receive(written, ACCOUNTS, name),
+                lambda: self._receive(written, TRANSACTIONS, name),
+            )
+            self._run_days(accounts, transactions, name)
+
+    def _receive(self, written: DataFrame, entity: Entity, name: str) -> Backlog:
+        backlog = backlog_of(written.where(F.col("entity") == entity.name), entity)
+        quarantine(backlog.whole, self.warehouse, name)
+        return backlog
+
+    def _run_days(self, accounts: Backlog, transactions: Backlog, name: str) -> None:
+        log, issues = self.warehouse.ingest_runs, issues_by_day(transactions)
+        with ids_for_backlog(transactions.whole, self.table) as stored_ids:
+            for day in sorted(accounts.days.keys() | transactions.days.keys()):
                 delivery = f"{name}/{day}"
                 if log.latest().named(delivery):
                     continue
                 with timed(run_time_on(day)) as entry:
                     entry.quality_issues = issues.get(day)
-                    self._load(account_days.get(day), transaction_days.get(day), entry, delivery)
+                    if day in accounts.days:
+                        upsert_accounts(accounts.days[day], self.warehouse.accounts, batch_run_time())
+                        entry.rows_rejected += accounts.days[day].rows_rejected
+                    if day in transactions.days:
+                        self._append_once(transactions.days[day], stored_ids, entry, delivery)
                 log_run(log, entry, delivery)
 
-    def _load(self, accounts: Batch | None, transactions: Batch | None, entry: RunEntry, delivery: str) -> None:
-        if accounts:
-            upsert_accounts(accounts, self.warehouse.accounts, batch_run_time())
-            entry.rows_rejected += accounts.rows_rejected
-        if transactions:
-            if not self.table.latest().named(delivery):
-                append_transactions(transactions, self.table, entry.started_at, self.cap_mark, delivery)
-            entry.rows_ingested = sum(part.rows for part in self.table.latest().named(delivery))
-            entry.rows_rejected += transactions.rows_rejected
+    def _append_once(self, batch: Batch, stored_ids: StoredIds, entry: RunEntry, delivery: str) -> None:
+        if not self.table.latest().named(delivery):
+            append_transactions(batch, self.table, entry.started_at, self.cap_mark, delivery, stored_ids)
+        entry.rows_ingested = sum(part.rows for part in self.table.latest().named(delivery))
+        entry.rows_rejected += batch.rows_rejected
 
 
 class AccountUpsert(StreamJob):
@@ -89,9 +106,4 @@ class NewTransactions(StreamJob):
         with staged(rows, TRANSACTIONS) as batch:
             quarantine(batch, self.warehouse, name)
             seen = self.warehouse.transactions.read().select(key).union(self.table.read().select(key))
-            self.table.append_once(first_unseen(batch.valid, seen, key), name)
-
-
-def _records_of(rows: DataFrame, entity: Entity) -> DataFrame:
-    own = rows.where(F.col("entity") == entity.name)
-    return numbered(own.select(*entity.source_columns, "too_many_fields", "source_file", "batch_date"))
+            self.table.append_once(first_unseen(batch.valid, seen, key, batch.rows_valid), name)

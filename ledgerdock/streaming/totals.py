@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.banking import amount_of_type, money_total, signed_amount
-from ledgerdock.functions.lists import any_of
 from ledgerdock.functions.times import batch_run_time, day_of
 from ledgerdock.operators.keyed import first_unseen
-from ledgerdock.operators.quality import CRITICAL_COLUMNS, record_rules
-from ledgerdock.operators.screening import missing, typed, valid_records
+from ledgerdock.operators.quality import CRITICAL_COLUMNS, with_rule_flags
+from ledgerdock.operators.screening import typed, valid_records
 from ledgerdock.schemas import TRANSACTIONS
 from ledgerdock.sources.storage import materialize, temporary_folder
 from ledgerdock.sources.table import Table
@@ -17,6 +16,14 @@ from ledgerdock.streaming.job import StreamJob
 
 KEY = TRANSACTIONS.key
 
+# The counts that a record can fall under whatever came before it, and the quality rules behind each.
+_FAULTS = {
+    "null_rows": " OR ".join(f"null_{column}" for column in CRITICAL_COLUMNS),
+    "negative_rows": "negative_amount",
+    "invalid_type_rows": "invalid_transaction_type",
+    "future_rows": "future_transaction_date",
+}
+
 
 class DailyTotals(StreamJob):
     """Keeps control totals per transaction day and channel in ``table``, counting every valid record.
@@ -61,21 +68,15 @@ class QualityCounts(StreamJob):
         )
 
     def transform(self, records: DataFrame) -> DataFrame:
-        rules = record_rules(batch_run_time())
-        faults = {
-            "null_rows": any_of(map(missing, CRITICAL_COLUMNS)),
-            "negative_rows": rules["negative_amount"],
-            "invalid_type_rows": rules["invalid_transaction_type"],
-            "future_rows": rules["future_transaction_date"],
-        }
-        flagged = typed(records, TRANSACTIONS).withColumns(faults)
-        return flagged.select("batch_date", "record_no", KEY, *faults, (~any_of(map(F.col, faults))).alias("faultless"))
+        flagged = with_rule_flags(typed(records, TRANSACTIONS), batch_run_time())
+        faults = (f"{broken} AS {count}" for count, broken in _FAULTS.items())
+        return flagged.selectExpr("batch_date", "record_no", KEY, *faults, f"NOT ({' OR '.join(_FAULTS)}) AS faultless")
 
     def apply(self, rows: DataFrame, name: str) -> None:
         with temporary_folder(rows.sparkSession, "arrivals") as folder:
             records = materialize(rows, folder)
             with_id = records.where(F.isnotnull(KEY)).select(KEY, "batch_date", "record_no", "faultless")
-            firsts = self.seen.append_once(first_unseen(with_id, self.seen.read(), KEY), name)
+            firsts = self.seen.append_once(first_unseen(with_id, self.seen.read(), KEY, records.count()), name)
             # Every record with an id counts as a duplicate, and each id's first record takes that back.
             counted = records.withColumns({"total_rows": F.lit(1), "duplicate_rows": F.isnotnull(KEY)})
             corrections = firsts.withColumns({"duplicate_rows": F.lit(-1), "clean_rows": F.col("faultless")})
@@ -105,7 +106,8 @@ class AccountPositions(StreamJob):
 
     def apply(self, rows: DataFrame, name: str) -> None:
         with temporary_folder(rows.sparkSession, "arrivals") as folder:
-            firsts = self.postings.append_once(first_unseen(materialize(rows, folder), self.postings.read(), KEY), name)
+            records = materialize(rows, folder)
+            firsts = self.postings.append_once(first_unseen(records, self.postings.read(), KEY, records.count()), name)
         changes = firsts.selectExpr(
             "account_id",
             "1L AS transactions",
@@ -124,8 +126,8 @@ class AccountPositions(StreamJob):
 
 
 def _as_counts(rows: DataFrame, counts: list[str]) -> DataFrame:
-    values = (F.zeroifnull(F.col(count).cast("bigint")) if count in rows.columns else F.lit(0) for count in counts)
-    return rows.select("batch_date", *values).toDF("batch_date", *counts)
+    values = (f"bigint({count if count in rows.columns else 0}) AS {count}" for count in counts)
+    return rows.selectExpr("batch_date", *values)
 
 
 def _accumulate(table: Table, changes: DataFrame, key: str, merged: list[Column], name: str) -> None:

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from ledgerdock.operators import lookups
 from ledgerdock.session import session_builder
 from ledgerdock.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
@@ -20,12 +21,38 @@ def spark():
         .config("spark.sql.session.timeZone", "Australia/Sydney")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        # Tests run thousands of tiny jobs, whose code the JVM's optimising compiler would only slow down.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def configure(settings: dict) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield configure
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_large(configure, monkeypatch):
+    """Make small data take the routes of large data: no table or set of hashes is small enough to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(lookups, "BROADCAST_HASHES", -1)
+    monkeypatch.setattr(lookups, "BROADCAST_BLOCKS", 8)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

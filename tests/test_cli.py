@@ -18,8 +18,9 @@ def command(warehouse):
 
 def test_commands_cover_the_life_of_a_warehouse(spark, warehouse, command, tmp_path):
     history = write_data_folder(tmp_path / "old", stored_transactions=[stored_transaction("old", account_number="7")])
-    accounts = write_csv(tmp_path / "accounts" / "batch_date=2024-07-04" / "a.csv", [account_record("A")])
-    write_csv(tmp_path / "inbox" / "batch_date=2024-07-04" / "t.csv", [transaction_record("streamed", "2024-07-03")])
+    accounts = write_csv(tmp_path / "accounts" / "delivery=2024-07-04" / "a.csv", [account_record("A")])
+    write_csv(tmp_path / "inbox" / "delivery=2024-07-04" / "t.csv", [transaction_record("streamed", "2024-07-03")])
+    misspelt = transaction_record("mended", "2024-07-04", amount="$1", status="PENDING")
 
     command("adopt", table="transactions", path=table_path(history, "stored_transactions"))
     command("repair")
@@ -27,12 +28,15 @@ def test_commands_cover_the_life_of_a_warehouse(spark, warehouse, command, tmp_p
     command("landed", transactions=write_csv(tmp_path / "b.csv", [transaction_record("landed", "2024-07-02")]))
     command("backfill", transactions=write_csv(tmp_path / "l.csv", [transaction_record("late", "2024-06-15")]))
     command("stream", transactions=tmp_path / "inbox", accounts=tmp_path / "accounts")
+    command("ingest", transactions=write_csv(tmp_path / "m.csv", [misspelt]), accounts=accounts, layout="declared")
+    command("mend")
+    command("settle", transactions=write_csv(tmp_path / "s.csv", [misspelt | {"amount": "1", "status": "DECLINED"}]))
     command("compact")
     command("export", output=tmp_path / "export")
 
     exported = rows_of(read_export(spark, str(tmp_path / "export")).orderBy("position"))
-    assert [row["transaction_id"] for row in exported] == ["old", "late", "daily", "landed", "streamed"]
-    assert exported[0]["account_number"] == "0000000007"
+    assert [row["transaction_id"] for row in exported] == ["old", "late", "daily", "landed", "streamed", "mended"]
+    assert (exported[0]["account_number"], exported[-1]["status"]) == ("0000000007", "DECLINED")
 
     command("restore", table="transactions", version=0)
     warehouse.register_views()

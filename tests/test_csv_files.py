@@ -10,7 +10,7 @@ from ledgerdock.jobs.export import export_transactions, read_export
 from ledgerdock.operators.keyed import first_per_key
 from ledgerdock.schemas import TRANSACTIONS
 from ledgerdock.sources import csv_files
-from ledgerdock.sources.csv_files import read_csv
+from ledgerdock.sources.csv_files import Layout, read_csv
 from ledgerdock.sources.data_folder import read_table
 from ledgerdock.sources.frames import small_frame
 from tests.rows import assert_same_rows, rows_of, stored_transaction, transaction_record, write_csv
@@ -36,17 +36,36 @@ def test_byte_order_mark_and_ragged_records(spark, tmp_path):
     assert sorted(map(tuple, records.collect())) == [("1", "a,b", False), ("2", None, False), ("3", "a", True)]
 
 
-def test_fixed_layout_refuses_another_header(spark, tmp_path):
+@pytest.mark.parametrize("layout", [Layout.DECLARED, Layout.NUMBERED])
+def test_promised_layout_refuses_another_header(spark, tmp_path, layout):
     write_csv(tmp_path / "a.csv", [transaction_record("1")], COLUMNS[::-1])
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        read_csv(spark, str(tmp_path), TRANSACTIONS, fixed_layout=True).collect()
+    with pytest.raises(Exception, match="CSV header"):
+        read_csv(spark, str(tmp_path), TRANSACTIONS, layout).collect()
 
 
-def test_first_record_follows_file_names_not_file_sizes(spark, tmp_path):
+def test_declared_layout_marks_records_with_too_many_fields(spark, tmp_path):
+    path = write_csv(tmp_path / "a.csv", [transaction_record("whole", description="a,b\nc")])
+    with open(path, "a") as file:
+        file.write("short,x\nlong" + "," * 14)
+    records = read_csv(spark, path, TRANSACTIONS, Layout.DECLARED).collect()
+    assert {r.transaction_id: r.too_many_fields for r in records} == {"whole": False, "short": False, "long": True}
+
+
+def test_numbered_layout_orders_records_by_their_own_numbers(spark, tmp_path):
+    header = TRANSACTIONS.feed_schema.names
+    for name, day, number in (("a", "2024-07-02", 1), ("b", "2024-07-01", 10), ("c", "2024-07-01", 9)):
+        record = transaction_record("1", description=name) | {"batch_date": day, "record_no": number}
+        write_csv(tmp_path / f"{name}.csv", [record], header)
+    records = read_csv(spark, str(tmp_path), TRANSACTIONS, Layout.NUMBERED)
+    assert first_per_key(records, "transaction_id").first().description == "c"
+
+
+@pytest.mark.parametrize("layout", [Layout.ANY, Layout.DECLARED])
+def test_first_record_follows_file_names_not_file_sizes(spark, tmp_path, layout):
     for number in range(12):
         records = [transaction_record(str(n % 3), amount=f"{number}.{n}") for n in range(6 + 20 * number)]
         write_csv(tmp_path / f"{number:02d}.csv", records)
-    firsts = first_per_key(read_csv(spark, str(tmp_path), TRANSACTIONS), "transaction_id")
+    firsts = first_per_key(read_csv(spark, str(tmp_path), TRANSACTIONS, layout), "transaction_id")
     assert sorted(row["amount"] for row in rows_of(firsts)) == ["0.0", "0.1", "0.2"]
 
 

@@ -1,5 +1,6 @@
 """Branch files against Python's own CSV reader."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -8,7 +9,8 @@ from ledgerdock.jobs.landed import load_folder
 from ledgerdock.plans import files
 from ledgerdock.plans.rehearsal import RUN_TIME
 from ledgerdock.schemas import ACCOUNTS, SOURCE_ENTITIES, TRANSACTIONS
-from ledgerdock.sources.landed_files import read_landed_files
+from ledgerdock.sources import csv_by_header
+from ledgerdock.sources.csv_by_header import read_by_header
 from tests import brute_force
 from tests.rows import assert_same_rows, rows_of, table_rows, transaction_record, write_csv
 
@@ -27,6 +29,34 @@ def test_files_are_read_by_header_name(spark, data_dir, entity, query):
     assert_same_rows(query(spark, data_dir), expected)
 
 
+def test_files_read_block_by_block_give_the_same_records(spark, awkward_dir, configure, monkeypatch):
+    whole = rows_of(files.read_transaction_files(spark, awkward_dir))
+    monkeypatch.setattr(csv_by_header, "WHOLE_FILE_BYTES", 1000)
+    configure({"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 1})
+    assert_same_rows(files.read_transaction_files(spark, awkward_dir), whole)
+
+
+@pytest.mark.parametrize("block_bytes", [17, 150])
+def test_blocks_may_begin_anywhere_in_a_quoted_field(spark, tmp_path, configure, monkeypatch, block_bytes):
+    # Fields made up for the test. Some look like whole records or like the start or end of a quoted field.
+    fields = ["plain", "", '5" nail', '"a\nb"', '"\n\n\n"', '"x,y\r\n1,2\r\n"', '""""', '"\n""\n"', '",\n,"', '"é\r"']
+    fields.append('"' + "long line\n" * 9 + '"')
+    rng = random.Random(1)
+    lines = (",".join(rng.choices(fields, k=2)) + rng.choice(["\n", "\r\n", "\n\n"]) for _ in range(block_bytes))
+    content = '\ufeff\n"un\nknown",bsb\n' + "".join(lines)
+    (tmp_path / "large.csv").write_bytes(content.encode())
+    monkeypatch.setattr(csv_by_header, "WHOLE_FILE_BYTES", 0)
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
+
+    records = read_by_header(spark, str(tmp_path / "large.csv"), ACCOUNTS, str(tmp_path / "scratch"))
+
+    _, expected = brute_force.split_file(content)
+    assert_same_rows(
+        records.select("record_no", "bsb", "too_many_fields"),
+        [{"record_no": n, "bsb": bsb, "too_many_fields": False} for n, (_, bsb) in enumerate(expected, 1)],
+    )
+
+
 def test_load_accounts_for_every_record_of_every_file(spark, data_dir):
     table, records = brute_force.stored_by_id(data_dir), list(brute_force.landed_records(data_dir, TRANSACTIONS))
     outcomes = brute_force.load(records, table, brute_force.mark_of(table), RUN_TIME)
@@ -66,14 +96,16 @@ def test_structure_report(spark, data_dir):
 
 
 def test_refused_records_are_quarantined_with_file_and_place(warehouse, tmp_path):
-    path = write_csv(tmp_path / "in" / "north" / "a.csv", [transaction_record("1"), transaction_record("2", amount="?")])
+    records = [transaction_record("1"), transaction_record("2", amount="?")]
+    path = write_csv(tmp_path / "in" / "north" / "a.csv", records)
     with open(path, "a") as file:
         file.write("3" + "," * 14)
 
     load_folder(str(tmp_path / "in"), warehouse, RUN_TIME)
 
     refused = rows_of(warehouse.quarantine(TRANSACTIONS).read().orderBy("record_no"))
-    assert [(row["record_no"], row["reasons"]) for row in refused] == [(2, "amount:unreadable"), (3, "record:too_many_fields")]
+    reasons = [(row["record_no"], row["reasons"]) for row in refused]
+    assert reasons == [(2, "amount:unreadable"), (3, "record:too_many_fields")]
     assert all(row["source_file"].endswith("north/a.csv") for row in refused)
     [entry] = rows_of(warehouse.ingest_runs.read())
     assert (entry["rows_ingested"], entry["rows_rejected"]) == (1, 2)
@@ -87,6 +119,6 @@ def test_broken_files_and_huge_fields_do_not_stop_the_read(spark, tmp_path):
     long_text = 'a "b",\r\n' * 200_000
     write_csv(tmp_path / "sound.csv", [{"account_id": long_text}])
 
-    records = read_landed_files(spark, str(tmp_path), ACCOUNTS)
+    records = read_by_header(spark, str(tmp_path), ACCOUNTS)
 
     assert [row["account_id"] for row in rows_of(records) if row["source_file"].endswith("sound.csv")] == [long_text]

@@ -1,7 +1,5 @@
 """The multi-step loads against a record-by-record version of the same rules."""
 
-from datetime import timedelta
-
 import pytest
 
 from ledgerdock.plans import ingest, streams

@@ -8,16 +8,45 @@ from ledgerdock.sources.data_folder import SCHEMAS, table_path
 from tests.queries import QUERIES
 from tests.rows import assert_same_rows
 
-STATEMENTS = sql.statements()
+# The queries that choose between a broadcast and a shuffle by the size of their input.
+SIZE_AWARE = (
+    "account_reference_check",
+    "amount_outliers",
+    "backfill_late_transactions",
+    "channel_conformance",
+    "conformance_scorecard",
+    "duplicate_id_conflicts",
+    "enriched_transactions",
+    "load_disposition",
+    "load_transactions",
+    "mark_blockers",
+    "merchant_conformance",
+    "quality_violations",
+    "resent_transaction_changes",
+    "settle_pending_transactions",
+    "source_target_reconciliation",
+    "stream_account_positions",
+    "unresolved_rejections",
+)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, empty_dir, name):
+def assert_matches_sql(spark, data_dir: str, name: str) -> int:
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{table_path(data_dir, table)}'")
-        expected = database.sql(STATEMENTS[name]).to_arrow_table()
-    assert expected.num_rows or data_dir == empty_dir
+        expected = database.sql(sql.statement(name)).to_arrow_table()
     actual = QUERIES[name](spark, data_dir).toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
+    return expected.num_rows
+
+
+@pytest.mark.parametrize("name", sql.names())
+def test_query_matches_its_sql(spark, data_dir, empty_dir, name):
+    rows_compared = assert_matches_sql(spark, data_dir, name)
+    assert rows_compared or data_dir == empty_dir
+
+
+@pytest.mark.parametrize("name", SIZE_AWARE)
+def test_query_matches_its_sql_on_the_route_for_large_data(spark, awkward_dir, as_if_large, name):
+    assert assert_matches_sql(spark, awkward_dir, name)

@@ -68,7 +68,7 @@ def test_one_delivery_at_a_time_equals_all_at_once(spark, awkward_dir, query):
 def test_replayed_micro_batch_counts_once(spark, tmp_path, monkeypatch, job):
     entity, days = (ACCOUNTS, ACCOUNT_DAYS) if job is AccountUpsert else (TRANSACTIONS, TRANSACTION_DAYS)
     for day, records in days.items():
-        small_frame(spark, as_feed(records, day), entity.feed_schema).write.parquet(f"{tmp_path}/inbox/batch_date={day}")
+        small_frame(spark, as_feed(records, day), entity.feed_schema).write.parquet(f"{tmp_path}/inbox/delivery={day}")
     calm, troubled = (Warehouse(spark, str(tmp_path / name)) for name in ("calm", "troubled"))
 
     def catch_up(warehouse):
@@ -85,7 +85,7 @@ def test_replayed_micro_batch_counts_once(spark, tmp_path, monkeypatch, job):
 def test_daily_stream_logs_each_delivery_once_through_crashes(spark, warehouse, tmp_path, monkeypatch):
     for entity, days in ((TRANSACTIONS, TRANSACTION_DAYS), (ACCOUNTS, ACCOUNT_DAYS)):
         for day, records in days.items():
-            write_csv(tmp_path / entity.name / f"batch_date={day}" / "records.csv", records)
+            write_csv(tmp_path / entity.name / f"delivery={day}" / "records.csv", records)
 
     def catch_up():
         arrivals = (csv_arrivals(spark, str(tmp_path / entity.name), entity) for entity in (TRANSACTIONS, ACCOUNTS))

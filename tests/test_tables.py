@@ -65,7 +65,8 @@ def test_named_appends_happen_once_or_replace_themselves(spark, table):
 
 
 def test_creating_the_raw_tables_again_alters_nothing(spark, data_dir):
-    described = {(row["table_name"], row["column_name"]): row for row in rows_of(upkeep.create_raw_tables(spark, data_dir))}
+    columns = rows_of(upkeep.create_raw_tables(spark, data_dir))
+    described = {(row["table_name"], row["column_name"]): row for row in columns}
 
     assert len(described) == 33 and sum(row["required"] for row in described.values()) == 16
     facts = ("position", "data_type", "required", "max_length")
@@ -105,13 +106,13 @@ def test_compaction_keeps_rows_and_mark_and_skips_untouched_months(spark, wareho
     table = warehouse.transactions
     rows = [stored_transaction(str(n), datetime(2024, 1 + n % 2, 1 + n % 28)) for n in range(200)]
     table.append(small_frame(spark, rows[1:], TRANSACTIONS.schema).repartition(6))
-    _, february = compact(table, rows_per_file=30).parts
+    _, february = compact(table, rows_per_file=30)[0].parts
     table.append(small_frame(spark, rows[:1], TRANSACTIONS.schema))
 
-    version = compact(table, rows_per_file=30)
+    version, _ = compact(table, rows_per_file=30)
 
     assert len(version.parts) == 2 and february in version.parts
-    assert compact(table) == version
+    assert compact(table)[0] == version
     assert_same_rows(table.read(), rows)
     assert published_mark(table, version) == datetime(2024, 2, 28)
     january = read_month(table, date(2024, 1, 1))
