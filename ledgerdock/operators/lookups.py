@@ -15,6 +15,8 @@ BROADCAST_BLOCKS = 4_000_000
 
 MAX_BUSY_KEYS = 2048
 SAMPLES_PER_BUSY_KEY = 16
+# Salts are hashed to partitions, so it takes several each to fill them evenly.
+SALTS_PER_PARTITION = 8
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
@@ -26,8 +28,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str
     """
     if estimated_bytes(table) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, how)
-    salts = shuffle_partitions(rows)
-    is_busy = F.col(key).isin(_busy_keys(rows, key, min(2 * salts, MAX_BUSY_KEYS))) | F.isnull(key)
+    partitions = shuffle_partitions(rows)
+    salts = SALTS_PER_PARTITION * partitions
+    is_busy = F.col(key).isin(_busy_keys(rows, key, min(2 * partitions, MAX_BUSY_KEYS))) | F.isnull(key)
     salted = rows.withColumn("salt", F.when(is_busy, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0))
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0))))
     return salted.join(copies, [key, "salt"], how).drop("salt")

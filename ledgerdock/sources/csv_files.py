@@ -26,7 +26,8 @@ class Layout(StrEnum):
     ``ANY`` promises nothing: columns are found by name, and a huge file is divided among tasks.
     ``DECLARED`` files have exactly the source columns, in order. ``NUMBERED`` files put ``record_no``
     and ``batch_date`` before those, so their order doesn't depend on file names. The last two are
-    faster, but one task reads one file, because a quoted field may hold line breaks.
+    faster, but a file must keep to one kind of line end, and one task reads all of it, because a
+    quoted field may hold line breaks.
     """
 
     ANY = "any"

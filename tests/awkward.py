@@ -7,6 +7,7 @@ the rows.
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import cycle, permutations
 
 from ledgerdock.schemas import ACCOUNTS, TRANSACTIONS
 from tests.rows import account_record, transaction_record
@@ -45,7 +46,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     return {
         "stored_transactions": [_stored_transaction(rng, number) for number in range(900)],
         "stored_accounts": [_stored_account(rng, account_id) for account_id in ["", *ACCOUNT_IDS[::2]]],
-        "transaction_feed": _feed(rng, _transaction, 900, days=(23, 24, 25, 28, 29, 31)),
+        "transaction_feed": _feed(rng, _transaction, 900, days=(23, 24, 25, 28, 29, 31)) + _status_reports(),
         "account_feed": _feed(rng, _account, 160, days=(22, 23, 24, 25, 26, 28, 31)),
         "landed_files": _landed_files(rng),
         "ingest_runs": [_ingest_run(rng, run_id) for run_id in rng.sample(range(-5, 200), 60)],
@@ -162,6 +163,16 @@ def _feed(rng: random.Random, make_record, size: int, days: tuple[int, ...]) ->
     return [*feed, *resent, {"record_no": 2**62, "batch_date": date(2024, 10, 27)}]
 
 
+def _status_reports() -> list[dict]:
+    """Stored transactions sent again three times, with every order of statuses."""
+    orders = permutations(["SETTLED", "DECLINED", "PENDING"])
+    reports = [(number, status) for number, statuses in zip(range(60), cycle(orders)) for status in statuses]
+    return [
+        transaction_record(_transaction_id(number), status=status, record_no=2**61 + n, batch_date=date(2024, 10, 24))
+        for n, (number, status) in enumerate(reports)
+    ]
+
+
 def _landed_files(rng: random.Random) -> list[dict]:
     contents = [(entity.name, _csv_file(rng, entity)) for entity in rng.choices([TRANSACTIONS, ACCOUNTS], [3, 1], k=50)]
     contents += [(name, text) for name in ("transactions", "accounts", "Accounts") for text in ("", "\ufeff", "\r\n\n")]

@@ -46,7 +46,7 @@ def test_promised_layout_refuses_another_header(spark, tmp_path, layout):
 def test_declared_layout_marks_records_with_too_many_fields(spark, tmp_path):
     path = write_csv(tmp_path / "a.csv", [transaction_record("whole", description="a,b\nc")])
     with open(path, "a") as file:
-        file.write("short,x\nlong" + "," * 14)
+        file.write("short,x\r\nlong" + "," * 14)
     records = read_csv(spark, path, TRANSACTIONS, Layout.DECLARED).collect()
     assert {r.transaction_id: r.too_many_fields for r in records} == {"whole": False, "short": False, "long": True}
 

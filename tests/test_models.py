@@ -32,7 +32,8 @@ def largest_gap(values: np.ndarray, mean: float, deviation: float) -> float:
 
 def test_fitted_amounts_recover_the_profiles(spark, sample_dir):
     profiles = {row["merchant_category"]: row for row in table_rows(sample_dir, "category_profiles")}
-    usable = Counter(row["merchant_category"] for row in table_rows(sample_dir, "stored_transactions") if row["amount"] >= 0.5)
+    history = table_rows(sample_dir, "stored_transactions")
+    usable = Counter(row["merchant_category"] for row in history if row["amount"] >= 0.5)
     fits = {row["merchant_category"]: row for row in rows_of(estimates.fit_amount_profiles(spark, sample_dir))}
     assert {name: fit["amounts"] for name, fit in fits.items()} == {k: n for k, n in usable.items() if k and n >= 30}
     for name, profile in profiles.items():
@@ -54,7 +55,7 @@ def test_fit_is_as_close_as_a_grid_search_on_awkward_shapes(spark):
         "long tail": rng.lognormal(3, 2, 400),
     }
     shapes = {name: np.maximum(np.abs(values), 0.5).round(2) for name, values in shapes.items()}
-    rows = [{"merchant_category": name, "amount": Decimal(f"{v:.2f}")} for name, values in shapes.items() for v in values]
+    rows = [{"merchant_category": name, "amount": Decimal(f"{v:.2f}")} for name in shapes for v in shapes[name]]
 
     fits = amounts.fit_amount_profiles(small_frame(spark, rows, TRANSACTIONS.schema)).collect()
 
@@ -103,7 +104,8 @@ def test_category_of_a_recased_or_nameless_merchant_comes_from_weaker_clues(spar
         stored_transaction("3", merchant_name="River Ferry", description=None),
         stored_transaction("4", merchant_name="Unheard Of", description=None, channel=None),
     ]
-    arriving, profiles = small_frame(spark, arriving, TRANSACTIONS.schema), read_table(spark, awkward_dir, "category_profiles")
+    arriving = small_frame(spark, arriving, TRANSACTIONS.schema)
+    profiles = read_table(spark, awkward_dir, "category_profiles")
 
     def predict(training):
         predictions = categories.predict_categories(arriving, categories.train_categories(training, profiles))
@@ -145,9 +147,10 @@ def test_planted_faults_rank_above_nearly_all_ordinary_records(spark, sample_dir
     faults = {
         "amount_band": {"amount": "7200000.00"},
         "status": {"status": "SETTLED;"},
-        "merchant_state": {"merchant_state": "XX"},
+        "merchant_state": {"merchant_state": "ZZ"},
         "account_id_shape": {"account_id": "4190233ACC"},
     }
+    assert history.where("status = 'SETTLED;' OR merchant_state = 'ZZ'").isEmpty()
     planted = [ordinary | fault | {"record_no": -n} for n, fault in enumerate(faults.values(), 1)]
     feed = feed.union(small_frame(spark, planted, TRANSACTIONS.feed_schema))
 
@@ -161,5 +164,6 @@ def test_planted_faults_rank_above_nearly_all_ordinary_records(spark, sample_dir
 
 def test_every_record_gets_an_oddness_score(spark, data_dir):
     scores = rows_of(estimates.unusual_record_scores(spark, data_dir))
-    assert sorted(r["record_no"] for r in scores) == sorted(r["record_no"] for r in table_rows(data_dir, "transaction_feed"))
+    feed = table_rows(data_dir, "transaction_feed")
+    assert sorted(row["record_no"] for row in scores) == sorted(record["record_no"] for record in feed)
     assert all(row["score"] >= 0 for row in scores)

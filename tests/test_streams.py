@@ -18,7 +18,11 @@ from ledgerdock.streaming.totals import AccountPositions, DailyTotals, QualityCo
 from tests.rows import account_record, as_feed, assert_same_rows, rows_of, transaction_record, write_csv
 
 TRANSACTION_DAYS = {
-    date(2024, 7, 2): [transaction_record("1"), transaction_record("1", "2024-07-01 11:00:00"), transaction_record(None)],
+    date(2024, 7, 2): [
+        transaction_record("1"),
+        transaction_record("1", "2024-07-01 11:00:00"),
+        transaction_record(None),
+    ],
     date(2024, 7, 3): [transaction_record("1"), transaction_record("2", "2024-07-02"), transaction_record("3")],
 }
 ACCOUNT_DAYS = {
@@ -28,7 +32,10 @@ ACCOUNT_DAYS = {
 
 
 def survive_crashes(catch_up, monkeypatch) -> int:
-    """Crash the stream right after each publish that it makes for the first time, restarting until it ends."""
+    """Crash the stream right after each publish that it makes for the first time, restarting until it ends.
+
+    Returns how many publishes were followed by a crash.
+    """
     publish, done = Table.publish, set()
 
     def publish_then_crash(table, base, parts):
@@ -41,12 +48,12 @@ def survive_crashes(catch_up, monkeypatch) -> int:
 
     with monkeypatch.context() as patch:
         patch.setattr(Table, "publish", publish_then_crash)
-        for crashes in count():
+        for restarts in count():
             try:
                 catch_up()
-                return crashes
+                return len(done)
             except StreamingQueryException as error:
-                assert "power cut" in str(error) and crashes < 20
+                assert "power cut" in str(error) and restarts < 20
 
 
 @pytest.mark.parametrize(
@@ -64,7 +71,9 @@ def test_one_delivery_at_a_time_equals_all_at_once(spark, awkward_dir, query):
     assert_same_rows(query(spark, awkward_dir, instalments=99), rows_of(query(spark, awkward_dir, instalments=1)))
 
 
-@pytest.mark.parametrize("job", [AccountUpsert, NewTransactions, LateRecords, QualityCounts, DailyTotals, AccountPositions])
+@pytest.mark.parametrize(
+    "job", [AccountUpsert, NewTransactions, LateRecords, QualityCounts, DailyTotals, AccountPositions]
+)
 def test_replayed_micro_batch_counts_once(spark, tmp_path, monkeypatch, job):
     entity, days = (ACCOUNTS, ACCOUNT_DAYS) if job is AccountUpsert else (TRANSACTIONS, TRANSACTION_DAYS)
     for day, records in days.items():
