@@ -1,11 +1,14 @@
-"""The jobs as commands, for a scheduler to call."""
+"""The jobs and reports as commands, for a scheduler or an operator to call."""
 
 import argparse
 import logging
-from collections.abc import Sequence
+from argparse import Namespace
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from functools import partial
 
+from pyspark.sql import SparkSession
+
 from ledgerdock.jobs.compaction import compact
 from ledgerdock.jobs.daily import RETRIES, RETRY_DELAY, Source, run_backfill, run_daily_ingest, run_with_retries
 from ledgerdock.jobs.export import export_transactions
@@ -14,9 +17,13 @@ from ledgerdock.jobs.mending import load_mended
 from ledgerdock.jobs.repair import repair_history
 from ledgerdock.jobs.settlement import settle_pending
 from ledgerdock.operators.screening import valid_records
-from ledgerdock.schemas import ACCOUNTS, TRANSACTIONS
+from ledgerdock.plans.registry import all_queries
+from ledgerdock.reports.quality import quality_report
+from ledgerdock.schemas import ACCOUNTS, INGEST_RUNS, TRANSACTIONS
 from ledgerdock.session import session_builder
 from ledgerdock.sources.csv_files import Layout, read_csv
+from ledgerdock.sources.gate import measure_sources, require_sources
+from ledgerdock.sources.table import Table
 from ledgerdock.sources.warehouse import Warehouse
 from ledgerdock.streaming.arrivals import csv_arrivals
 from ledgerdock.streaming.loads import DailyIngest, both_sources
@@ -25,106 +32,176 @@ logger = logging.getLogger(__name__)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that ``argv``, or else the process's arguments, name."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerdock").setLevel(logging.INFO)
-    options.command(Warehouse(session_builder().getOrCreate(), options.target), options)
+    options.command(options)
+
+
+def _check(options: Namespace) -> None:
+    """Show the size of both sources and the quality of the transactions, without loading anything."""
+    spark = _spark()
+    require_sources(spark, options.transactions, options.accounts)
+    measure_sources(spark, {TRANSACTIONS.name: options.transactions, ACCOUNTS.name: options.accounts}).show()
+    records = read_csv(spark, options.transactions, TRANSACTIONS, options.layout)
+    quality_report(records, options.run_time).show(truncate=False)
 
 
-def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _ingest(options: Namespace) -> None:
     """Run the daily job, retrying after a failure."""
     sources = (Source(location, options.layout) for location in (options.transactions, options.accounts))
-    attempt = partial(run_daily_ingest, *sources, warehouse, cap_mark=options.cap_mark, strict_accounts=options.strict)
+    attempt = partial(
+        run_daily_ingest, *sources, _warehouse(options), cap_mark=options.cap_mark, strict_accounts=options.strict
+    )
     run_with_retries(attempt, options.run_time, options.retries, timedelta(seconds=options.retry_delay))
 
 
-def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _stream(options: Namespace) -> None:
     """Run the daily job on every delivery that has reached the two inboxes since the last time."""
-    transactions = csv_arrivals(warehouse.spark, options.transactions, TRANSACTIONS, options.layout)
-    accounts = csv_arrivals(warehouse.spark, options.accounts, ACCOUNTS, options.layout)
+    warehouse, layout = _warehouse(options), Layout.NUMBERED if options.numbered else Layout.DECLARED
+    transactions = csv_arrivals(warehouse.spark, options.transactions, TRANSACTIONS, layout)
+    accounts = csv_arrivals(warehouse.spark, options.accounts, ACCOUNTS, layout)
     job = DailyIngest(warehouse, options.cap_mark)
     job.catch_up(both_sources(transactions, accounts), f"{warehouse.location}/progress/daily_ingest")
 
 
-def _landed(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Load a folder of small transaction files with differing headers."""
-    load_folder(options.transactions, warehouse, options.run_time)
+def _landed(options: Namespace) -> None:
+    """Load a folder of transaction files with differing headers, and account for each file's records."""
+    load_folder(options.transactions, _warehouse(options), options.run_time)
 
 
-def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _backfill(options: Namespace) -> None:
     """Recover the late transactions that the high-water mark keeps out."""
-    run_backfill(Source(options.transactions, options.layout), warehouse, options.run_time)
+    run_backfill(Source(options.transactions, options.layout), _warehouse(options), options.run_time)
 
 
-def _mend(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _mend(options: Namespace) -> None:
     """Load the quarantined transactions whose faults have an unambiguous cure."""
-    load_mended(warehouse, options.run_time)
+    load_mended(_warehouse(options), options.run_time)
 
 
-def _settle(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _settle(options: Namespace) -> None:
     """Record the outcomes that a source reports for pending transactions."""
-    records = read_csv(warehouse.spark, options.transactions, TRANSACTIONS, options.layout)
-    logger.info("Settled %d transactions", settle_pending(valid_records(records, TRANSACTIONS), warehouse).count())
+    records = read_csv(_spark(), options.transactions, TRANSACTIONS, options.layout)
+    settled = settle_pending(valid_records(records, TRANSACTIONS), _warehouse(options))
+    logger.info("Settled %d transactions", settled.count())
 
 
-def _adopt(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _adopt(options: Namespace) -> None:
     """Make existing Parquet data part of a table without copying it."""
-    warehouse.raw_tables[options.table].adopt(options.path)
+    _table(options).adopt(options.path)
+
+
+def _versions(options: Namespace) -> None:
+    """List a table's last versions, and the folders that none of them reads."""
+    table = _table(options)
+    for version in table.history(options.last):
+        print(f"version {version.number}: {version.rows} rows in {len(version.parts)} parts")
+    for folder in table.unused_folders(options.last):
+        print(f"unused: {folder}")
 
 
-def _restore(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _restore(options: Namespace) -> None:
     """Roll a table back to an earlier version."""
-    warehouse.raw_tables[options.table].restore(int(options.version))
+    _table(options).restore(options.version)
 
 
-def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _compact(options: Namespace) -> None:
     """Merge the transaction table's appends into monthly parts."""
-    version, _ = compact(warehouse.transactions)
+    version, _ = compact(_warehouse(options).transactions)
     logger.info("The transaction table now has %d parts", len(version.parts))
 
 
-def _repair(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _repair(options: Namespace) -> None:
     """Restore lost leading zeros and nulls in the transaction table."""
-    logger.info("Repaired %d transactions", repair_history(warehouse.transactions).count())
+    logger.info("Repaired %d transactions", repair_history(_warehouse(options).transactions).count())
 
 
-def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _export(options: Namespace) -> None:
     """Write the transaction table as date-ordered CSV files."""
-    logger.info("Exported %d transactions", export_transactions(warehouse.transactions.read(), options.output))
+    exported = export_transactions(_warehouse(options).transactions.read(), options.output)
+    logger.info("Exported %d transactions", exported)
+
+
+def _register(options: Namespace) -> None:
+    """Point the catalog's views of the three tables at their current versions."""
+    _warehouse(options).register(options.schema)
+
+
+def _queries(options: Namespace) -> None:
+    """List the ready-made queries."""
+    for name, query in all_queries().items():
+        print(f"{name}: {query.__doc__}")
+
+
+def _query(options: Namespace) -> None:
+    """Run a ready-made query on a data folder or a warehouse, which it leaves unchanged."""
+    result = all_queries()[options.name](_spark(), options.data)
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        result.show(truncate=False)
+
+
+def _spark() -> SparkSession:
+    return session_builder().getOrCreate()
+
+
+def _warehouse(options: Namespace) -> Warehouse:
+    return Warehouse(_spark(), options.target)
+
+
+def _table(options: Namespace) -> Table:
+    return _warehouse(options).raw_tables[options.table]
 
 
 def _parser() -> argparse.ArgumentParser:
+    arguments = {
+        "--target": {"required": True, "help": "location of the warehouse"},
+        "--transactions": {"required": True, "help": "CSV file or folder of transaction records"},
+        "--accounts": {"required": True, "help": "CSV file or folder of account records"},
+        "--layout": {"type": Layout, "choices": list(Layout), "default": Layout.ANY, "help": "what the files promise"},
+        "--numbered": {"action": "store_true", "help": "the files begin with record_no and batch_date"},
+        "--run-time": {"type": datetime.fromisoformat, "default": datetime.now(), "help": "default: now"},
+        "--cap-mark": {"action": "store_true", "help": "keep future dates from raising the mark"},
+        "--strict": {"action": "store_true", "help": "fail if an account is named twice"},
+        "--retries": {"type": int, "default": RETRIES},
+        "--retry-delay": {"type": float, "default": RETRY_DELAY.total_seconds(), "metavar": "SECONDS"},
+        "--table": {"required": True, "choices": [TRANSACTIONS.name, ACCOUNTS.name, INGEST_RUNS.name]},
+        "--path": {"required": True, "help": "Parquet file or folder with the table's columns"},
+        "--last": {"type": int, "default": 10, "help": "how many versions to consider"},
+        "--version": {"required": True, "type": int},
+        "--output": {"required": True, "help": "a new folder"},
+        "--schema": {"default": "raw", "help": "the catalog's schema for the views"},
+        "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "see the command 'queries'"},
+        "--data": {"required": True, "help": "location of the data folder or warehouse"},
+        "--save": {"metavar": "FOLDER", "help": "write the whole result as Parquet instead of showing its start"},
+    }
     parser = argparse.ArgumentParser(prog="ledgerdock", description="Ingest bank accounts and transactions.")
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name, command, *required: str) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[[Namespace], None], *taken: str) -> None:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
-        subparser.add_argument("--target", required=True, help="location of the warehouse")
-        for option in required:
-            subparser.add_argument(option, required=True)
-        return subparser
-
-    ingest = add("ingest", _ingest, "--transactions", "--accounts")
-    stream = add("stream", _stream, "--transactions", "--accounts")
-    landed = add("landed", _landed, "--transactions")
-    backfill = add("backfill", _backfill, "--transactions")
-    settle = add("settle", _settle, "--transactions")
-    mend = add("mend", _mend)
-    add("adopt", _adopt, "--table", "--path")
-    add("restore", _restore, "--table", "--version")
-    add("compact", _compact)
-    add("repair", _repair)
-    add("export", _export, "--output")
-
-    for timed in (ingest, landed, backfill, mend):
-        timed.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
-    for marked in (ingest, stream):
-        marked.add_argument("--cap-mark", action="store_true", help="keep future dates from raising the mark")
-    for reading in (ingest, backfill, settle):
-        reading.add_argument("--layout", type=Layout, choices=list(Layout), default=Layout.ANY)
-    stream.add_argument("--layout", type=Layout, choices=[Layout.DECLARED, Layout.NUMBERED], default=Layout.DECLARED)
-    ingest.add_argument("--strict", action="store_true", help="fail if an account is named twice")
-    ingest.add_argument("--retries", type=int, default=RETRIES)
-    ingest.add_argument("--retry-delay", type=float, default=RETRY_DELAY.total_seconds(), metavar="SECONDS")
+        for argument in taken:
+            subparser.add_argument(argument, **arguments[argument])
+
+    sources, retrying = ("--transactions", "--accounts"), ("--retries", "--retry-delay")
+    add("check", _check, *sources, "--layout", "--run-time")
+    add("ingest", _ingest, "--target", *sources, "--layout", "--run-time", "--cap-mark", "--strict", *retrying)
+    add("stream", _stream, "--target", *sources, "--numbered", "--cap-mark")
+    add("landed", _landed, "--target", "--transactions", "--run-time")
+    add("backfill", _backfill, "--target", "--transactions", "--layout", "--run-time")
+    add("mend", _mend, "--target", "--run-time")
+    add("settle", _settle, "--target", "--transactions", "--layout")
+    add("adopt", _adopt, "--target", "--table", "--path")
+    add("versions", _versions, "--target", "--table", "--last")
+    add("restore", _restore, "--target", "--table", "--version")
+    add("compact", _compact, "--target")
+    add("repair", _repair, "--target")
+    add("export", _export, "--target", "--output")
+    add("register", _register, "--target", "--schema")
+    add("queries", _queries)
+    add("query", _query, "name", "--data", "--save")
     return parser

@@ -1,9 +1,11 @@
 """Expressions over short lists of labels, rows and allowed values. Conditions and values are SQL text."""
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 def labels_where(conditions: Mapping[str, str]) -> Column:
@@ -31,5 +33,10 @@ def is_listed(value: str, allowed: str) -> Column:
     return F.expr(f"array_position({allowed}, {value}) > 0")
 
 
+def nested_literal(value: list | dict, data_type: DataType | str) -> Column:
+    """Nested lists and dictionaries as one constant, which Spark builds once while it plans."""
+    return F.from_json(F.lit(json.dumps(value, default=str)), data_type, {"mode": "FAILFAST"})
+
+
 def _struct_of(row: Mapping[str, str]) -> str:
     return f"struct({', '.join(f'{value} AS {name}' for name, value in row.items())})"

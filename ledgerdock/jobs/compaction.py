@@ -1,8 +1,9 @@
 """Rewriting the transaction table's many daily appends as one part per month."""
 
 from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.times import day_of, month_of
@@ -18,7 +19,8 @@ _STORAGE_SCHEMA = "month date, rows bigint, parts bigint, files bigint"
 def append_by_load_day(rows: DataFrame, table: Table) -> Version:
     """Import loaded rows as the appends that brought them: one part per calendar date of ``loaded_at``."""
     base = table.latest()
-    by_day = rows.withColumn("load_day", day_of("loaded_at")).hint("rebalance", "load_day")
+    load_day = F.coalesce(day_of("loaded_at").cast("string"), F.lit("unknown"))
+    by_day = rows.withColumn("load_day", load_day).hint("rebalance", "load_day")
     return table.extend(base, table.write_parts(by_day, "load_day"))
 
 
@@ -52,18 +54,9 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> tuple[Version,
     before = small_frame(table.spark, (month.asDict() for month in months), _STORAGE_SCHEMA)
     if not appends:
         return base, before
-
-    # A large month is hashed over as many tasks as it needs files, but never more than it had. The plan has
-    # one row per calendar month, so it is safe to broadcast.
-    plan = [{"month": m.month, "files": min(m.files, -(-m.rows // rows_per_file))} for m in months]
-    tasks = max(2 * sum(month["files"] for month in plan), 1)
-    arranged = (
-        rows.withColumn("month", month_of("transaction_date"))
-        .join(F.broadcast(small_frame(table.spark, plan, "month date, files bigint")), "month")
-        .repartition(tasks, "month", F.pmod(F.xxhash64("transaction_id"), F.col("files")))
-    )
     kept = [part for part in base.parts if _is_monthly(part) and part not in reopened]
-    return table.publish(base, kept + table.write_parts(arranged, "month")), before
+    written = table.write_parts(_one_task_per_file(rows, months, rows_per_file), "month") if months else []
+    return table.publish(base, kept + written), before
 
 
 def read_month(table: Table, month: date) -> DataFrame:
@@ -74,5 +67,23 @@ def read_month(table: Table, month: date) -> DataFrame:
     return table.read_parts(parts).where(in_month)
 
 
+def _one_task_per_file(rows: DataFrame, months: list[Row], rows_per_file: int) -> DataFrame:
+    """Hash each month over as many tasks as it needs files, but never more than it had, and sort those by date."""
+    files = [min(month.files, -(-month.rows // rows_per_file)) for month in months]
+    plan = (
+        {"month": month.month, "files": count, "first_task": first_task}
+        for month, count, first_task in zip(months, files, accumulate(files, initial=0))
+    )
+    # One row per calendar month, so safe to broadcast.
+    plan = F.broadcast(small_frame(rows.sparkSession, plan, "month date, files int, first_task int"))
+    return (
+        rows.withColumn("month", month_of("transaction_date"))
+        .join(plan, "month")
+        .repartitionById(sum(files), F.expr("first_task + pmod(hash(transaction_id), files)"))
+        .withColumn("month", F.col("month").cast("string"))
+        .sortWithinPartitions("month", "transaction_date")
+    )
+
+
 def _is_monthly(part: Part) -> bool:
     return (part.name or "").startswith(_MONTHLY)

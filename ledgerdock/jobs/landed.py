@@ -9,11 +9,11 @@ from ledgerdock.functions.times import time_literal
 from ledgerdock.jobs.audit import audited
 from ledgerdock.jobs.daily import Source, receive
 from ledgerdock.jobs.transactions import append_transactions, published_mark
-from ledgerdock.operators.incremental import dispositions
+from ledgerdock.operators.incremental import with_outcomes
 from ledgerdock.operators.quality import issue_text
 from ledgerdock.schemas import TRANSACTIONS
 from ledgerdock.session import concurrently
-from ledgerdock.sources.storage import temporary_folder
+from ledgerdock.sources.storage import materialize, temporary_folder
 from ledgerdock.sources.warehouse import Warehouse
 
 LANDED_JOB = "landed_files"
@@ -39,13 +39,17 @@ def load_folder(folder: str, warehouse: Warehouse, run_time: datetime) -> DataFr
         batch = receive(Source(folder), TRANSACTIONS, warehouse, run_time.date(), staging)
         entry.rows_rejected, before = batch.rows_rejected, table.latest()
         mark = time_literal(published_mark(table, before))
-        entry.quality_issues, outcomes = concurrently(
+        outcomes = with_outcomes(batch.records, batch.rows_valid, table.read(before), mark, f"{staging}/collisions")
+        entry.quality_issues, per_file = concurrently(
             spark,
             lambda: issue_text(batch.records, time_literal(run_time)),
-            lambda: dispositions(batch.records, table.read(before), mark, staging),
+            lambda: materialize(_count_per_file(outcomes), f"{staging}/outcomes"),
         )
         entry.rows_ingested = append_transactions(batch, table, run_time).rows_ingested
-        counts = (F.expr(f"count_if(outcome = '{outcome}') AS {name}") for outcome, name in OUTCOME_COUNTS.items())
-        per_file = outcomes.groupBy("source_file").agg(F.expr("count(*) AS rows_read"), *counts)
         report, name = warehouse.derived("file_outcomes", per_file.schema), f"{run_time} {folder}"
         return report.read_parts(report.replace_part(per_file, name).named(name))
+
+
+def _count_per_file(outcomes: DataFrame) -> DataFrame:
+    counts = (F.expr(f"count_if(outcome = '{outcome}') AS {name}") for outcome, name in OUTCOME_COUNTS.items())
+    return outcomes.groupBy("source_file").agg(F.expr("count(*) AS rows_read"), *counts)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerdock.operators.keyed import arrival_columns
-from ledgerdock.operators.screening import screened
+from ledgerdock.operators.screening import raw, screened
 from ledgerdock.schemas import Entity
 from ledgerdock.sources.storage import materialize, temporary_folder
 from ledgerdock.sources.warehouse import Warehouse
@@ -38,8 +38,9 @@ class Batch:
     def rejected(self) -> DataFrame:
         """The rejected records as delivered, with their origin and reasons."""
         source_file = "source_file" if "source_file" in self.records.columns else "string(NULL) AS source_file"
+        texts = (f"{raw(name)} AS {name}" for name in self.entity.source_columns)
         refused = self.records.where("reasons IS NOT NULL")
-        return refused.selectExpr("record_no", "batch_date", source_file, "raw.*", "reasons")
+        return refused.selectExpr("record_no", "batch_date", source_file, *texts, "reasons")
 
 
 @dataclass(frozen=True)
@@ -51,8 +52,10 @@ class Backlog:
 
 
 def for_staging(records: DataFrame, entity: Entity) -> DataFrame:
-    """Screened records, of which only the rejected ones still carry their ``raw`` text."""
-    return screened(records, entity).withColumn("raw", F.expr("IF(reasons IS NULL, NULL, raw)"))
+    """Screened records, of which only the rejected ones still carry their raw text."""
+    texts = [raw(name) for name in entity.source_columns]
+    kept = (f"IF(reasons IS NULL, NULL, {text}) AS {text}" for text in texts)
+    return screened(records, entity).selectExpr(f"* EXCEPT ({', '.join(texts)})", *kept)
 
 
 def stage(records: DataFrame, entity: Entity, location: str) -> Batch:
@@ -101,7 +104,8 @@ def quarantine(batch: Batch, warehouse: Warehouse, delivery: str) -> None:
     """Publish a batch's rejected records. A second attempt at a ``delivery`` replaces the first one's."""
     table = warehouse.quarantine(batch.entity)
     if batch.rows_rejected or table.latest().named(delivery):
-        table.replace_part(batch.rejected, delivery)
+        # The few rejected records lie scattered over all of the batch's files.
+        table.replace_part(batch.rejected.hint("rebalance", "record_no"), delivery)
 
 
 def _figures(entity: Entity) -> list[Column]:

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerdock.functions.times import EPOCH, seconds_between, time_literal
 from ledgerdock.jobs.staging import Batch
-from ledgerdock.operators.incremental import KEY, stranded_records
-from ledgerdock.operators.keyed import first_records
+from ledgerdock.operators.incremental import KEY, stranded_records, with_outcomes
 from ledgerdock.operators.lookups import possible_matches
 from ledgerdock.sources.storage import materialize, temporary_folder
 from ledgerdock.sources.table import Table, Version
@@ -22,11 +21,14 @@ logger = logging.getLogger(__name__)
 # Gives at least those ids of a version of the table that the batch at hand may repeat.
 StoredIds = Callable[[Version], DataFrame]
 
+# A small batch is written by so few tasks that each has about this many records for its file.
+MIN_RECORDS_PER_TASK = 15_000
+
 _OUTCOMES = (
-    "sum(IF(known, records, 0)) AS rows_known_id",
-    "sum(IF(known, 0, records - 1)) AS rows_repeated",
-    "count_if(NOT known) AS rows_ingested",
-    "count_if(NOT known AND transaction_date > loaded_at) AS future_ingested",
+    "count_if(outcome = 'known_id') AS rows_known_id",
+    "count_if(outcome = 'repeated') AS rows_repeated",
+    "count_if(outcome = 'inserted') AS rows_ingested",
+    "count_if(outcome = 'inserted' AND transaction_date > loaded_at) AS future_ingested",
 )
 
 
@@ -78,13 +80,19 @@ def append_transactions(
     mark = published_mark(table, base, run_time if cap_mark else None)
     written, outcomes = [], {}
     if batch.newest and batch.newest > mark:
-        candidates = batch.valid.where(F.expr("transaction_date") > time_literal(mark))
+        candidates = batch.records.where(F.col("transaction_date") > time_literal(mark)).where("reasons IS NULL")
         stored = (stored_ids or table.read)(base)
-        firsts = first_records(candidates, stored, KEY, batch.rows_valid, "count(*) AS records")
-        # Observed in the stage that writes, where Spark counts a task once however often it is retried.
-        observed = Observation()
-        counted = firsts.withColumn("loaded_at", time_literal(run_time)).observe(observed, *map(F.expr, _OUTCOMES))
-        written, outcomes = table.write_part(counted.where("NOT known"), name), observed.get
+        with temporary_folder(table.spark, "collisions") as folder:
+            # Observed in the stage that writes, where Spark counts a task once however often it is retried.
+            observed = Observation()
+            inserted = (
+                with_outcomes(candidates, batch.rows_valid, stored, time_literal(mark), folder)
+                .withColumn("loaded_at", time_literal(run_time))
+                .coalesce(batch.rows_valid // MIN_RECORDS_PER_TASK + 1)
+                .observe(observed, *map(F.expr, _OUTCOMES))
+                .where("outcome = 'inserted'")
+            )
+            written, outcomes = table.write_part(inserted, name), observed.get
     version = table.extend(base, written)
     logger.info("Inserted %d transactions after the mark %s", version.rows - base.rows, mark)
     return TransactionLoad(mark, batch.rows_read, batch.rows_rejected, version.rows, **outcomes)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from ledgerdock.codes import DESCRIPTION_SEPARATOR
 from ledgerdock.functions.banking import amount_band
 from ledgerdock.functions.lists import one_row_each
+from ledgerdock.operators.keyed import arrival
 from ledgerdock.operators.lookups import lookup
+from ledgerdock.sources.storage import materialize
 
 _DESCRIBED_NAME = f"substring_index(description, '{DESCRIPTION_SEPARATOR}', 1)"
 _PLAIN_NAME = f"lower(trim(coalesce(merchant_name, {_DESCRIBED_NAME})))"
@@ -46,11 +48,21 @@ def train_categories(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def predict_categories(records: DataFrame, model: DataFrame) -> DataFrame:
-    """Typed records with a ``predicted_category`` and its ``confidence``. Their own category isn't used."""
-    scored = records.withColumn("amount_band", amount_band())
-    # Each clue is looked up in the whole model, so that Spark broadcasts or shuffles the model only once.
-    answers = model.selectExpr("concat(clue, ':', value) AS clue", "struct(predicted_category, confidence) AS answer")
-    for clue, value in CLUES.items():
-        asked = scored.withColumn("clue", F.expr(f"concat('{clue}:', {value})"))
-        scored = lookup(asked, answers, "clue", spread_by="transaction_id").withColumnRenamed("answer", clue)
-    return scored.withColumn("answer", F.coalesce(*CLUES)).select(*records.columns, "answer.*")
+    """Typed records with a ``predicted_category`` and its ``confidence``. Their own category isn't used.
+
+    Most records repeat another's clues, so the model is asked once for each distinct set of them.
+    """
+    clues = ", ".join(f"concat('{clue}:', {value})" for clue, value in CLUES.items())
+    asking = (
+        records.withColumn("amount_band", amount_band())
+        .withColumn("clues", F.expr(f"array({clues})"))
+        .withColumn("question", F.xxhash64("clues"))
+    )
+    asked = asking.select("question", "clues").distinct().selectExpr("question", "posexplode(clues) AS (rank, clue)")
+    known = model.selectExpr("concat(clue, ':', value) AS clue", "struct(predicted_category, confidence) AS answer")
+    answers = (
+        lookup(asked, known, "clue", spread_by="question", how="inner")
+        .groupBy("question")
+        .agg(F.min_by("answer", "rank").alias("answer"))
+    )
+    return lookup(asking, materialize(answers), "question", arrival(records)).select(*records.columns, "answer.*")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.banking import amount_band, description_problem
-from ledgerdock.functions.lists import one_row_each
+from ledgerdock.functions.lists import nested_literal
 from ledgerdock.operators.ordered import with_running_totals
 from ledgerdock.sources.storage import materialize
 
@@ -46,7 +46,8 @@ def learn_traits(transactions: DataFrame) -> DataFrame:
         return F.log((F.col("context_rows") + 1) / (F.zeroifnull(rows) + 1))
 
     return (
-        _traits_of(transactions)
+        _with_traits(transactions)
+        .select(F.inline("traits"))
         .groupBy("trait", "context", "value")
         .count()
         .groupBy("trait", "context", F.when(F.col("count") * RESOLUTION >= total, F.col("value")).alias("value"))
@@ -64,20 +65,23 @@ def learn_traits(transactions: DataFrame) -> DataFrame:
 
 
 def rank_by_oddness(records: DataFrame, model: DataFrame) -> DataFrame:
-    """Typed feed records with their ``score``, their most surprising trait and their ``rank``, oddest first."""
+    """Typed feed records with their ``score``, their most surprising trait and their ``rank``, oddest first.
+
+    The model is bounded, so it travels with the plan as a constant and records are scored where they lie.
+    """
     identity = ["record_no", "batch_date", "transaction_id"]
-    contexts = model.select("trait", "context", "other_surprise").distinct()
+    known = _as_constant(model)
+
+    def judge(trait: Column) -> Column:
+        context = known[trait["trait"]][trait["context"]]
+        surprise = F.coalesce(context["common"][trait["value"]], context["other"], F.lit(0.0))
+        return F.struct(surprise.alias("surprise"), trait["trait"].alias("trait"), trait["value"].alias("value"))
+
+    score = "sqrt(aggregate(judged, 0D, (total, trait) -> total + trait.surprise * trait.surprise)) AS score"
     scores = materialize(
-        _traits_of(records, *identity)
-        .join(F.broadcast(contexts), ["trait", "context"], "left")
-        .join(F.broadcast(model.drop("other_surprise")), ["trait", "context", "value"], "left")
-        .withColumn("surprise", F.expr("coalesce(surprise, other_surprise, 0)"))
-        .groupBy(*identity)
-        .agg(
-            # In whole ten-thousandths, the sum doesn't depend on the order in which traits are added.
-            F.expr("sqrt(sum(bigint(10000 * surprise * surprise)) / 10000) AS score"),
-            F.expr("max(struct(surprise, trait, value)) AS oddest"),
-        )
+        _with_traits(records)
+        .withColumn("judged", F.transform("traits", judge))
+        .selectExpr(*identity, score, "array_max(judged) AS oddest")
         .selectExpr(*identity, "score", "oddest.trait AS oddest_trait", "oddest.value AS oddest_value")
     )
     sortable = scores.selectExpr("*", "0 AS everything", "-score AS descending")
@@ -85,15 +89,26 @@ def rank_by_oddness(records: DataFrame, model: DataFrame) -> DataFrame:
     return ranked.select(*scores.columns, "rank")
 
 
-def _traits_of(records: DataFrame, *kept: str) -> DataFrame:
-    """One row per record and ``trait``, with its ``context`` and ``value`` as text that is never null."""
+def _as_constant(model: DataFrame) -> Column:
+    """By trait and context, the surprise of each ``common`` value and of any ``other``."""
+    known = {trait: {} for trait in TRAITS}
+    # Spark searches a map from its start, so the commonest values go in first.
+    for row in sorted(model.collect(), key=lambda row: row.surprise):
+        context = known[row.trait].setdefault(row.context, {"common": {}, "other": row.other_surprise})
+        if row.value is not None:
+            context["common"][row.value] = row.surprise
+    return nested_literal(known, "map<string, map<string, struct<common: map<string, double>, other: double>>>")
+
+
+def _with_traits(records: DataFrame) -> DataFrame:
+    """Add the array ``traits``: each ``trait`` with its ``context`` and ``value`` as text that is never null."""
 
     def text(value: str) -> str:
         return f"coalesce(string({value}), '(none)')"
 
-    traits = one_row_each(
-        {"trait": f"'{trait}'", "context": text(context), "value": text(value)}
+    traits = (
+        f"struct('{trait}' AS trait, {text(context)} AS context, {text(value)} AS value)"
         for trait, (value, context) in TRAITS.items()
     )
     derived = {"amount_band": amount_band(), "description_problem": description_problem()}
-    return records.withColumns(derived).select(*kept, traits)
+    return records.withColumns(derived).withColumn("traits", F.expr(f"array({', '.join(traits)})"))

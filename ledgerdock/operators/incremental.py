@@ -4,10 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.times import EPOCH, time_literal
-from ledgerdock.operators.keyed import arrival, arrival_columns, first_records, first_unseen
-from ledgerdock.operators.lookups import lookup
+from ledgerdock.operators.keyed import first_unseen, with_collisions
 from ledgerdock.operators.screening import TOO_MANY_FIELDS
-from ledgerdock.sources.storage import materialize
 
 KEY = "transaction_id"
 
@@ -17,31 +15,30 @@ def high_water_mark(transactions: DataFrame) -> DataFrame:
     return transactions.agg(F.coalesce(F.max("transaction_date"), time_literal(EPOCH)).alias("mark"))
 
 
-def stranded_records(valid: DataFrame, record_count: int, stored: DataFrame, mark: Column) -> DataFrame:
-    """The first record of each id that isn't stored and has no record that could pass the mark."""
-    firsts = first_unseen(valid, stored, KEY, record_count, "max(transaction_date) AS newest")
-    return firsts.where(F.col("newest") <= mark).drop("newest")
-
-
-def dispositions(records: DataFrame, stored: DataFrame, mark: Column, folder: str) -> DataFrame:
-    """Each screened record's ``outcome`` in one load, and the ``winner`` that a repeated one lost to.
+def with_outcomes(
+    records: DataFrame, record_count: int, stored: DataFrame, mark: Column, folder: str | None = None
+) -> DataFrame:
+    """Screened records with their ``outcome`` in one load, and the ``winner`` that a repeated one lost to.
 
-    Only the ids that are stored or repeated are joined back to the records. They and a narrow copy of
-    the records are written below ``folder``, which the result reads.
+    The load inserts the records that this calls inserted, so a report made from it can't disagree with
+    the load. The result may read from ``folder``.
     """
-    early = (
+    refusal = (
         F.when(F.col("reasons") == TOO_MANY_FIELDS, "malformed")
         .when(F.isnotnull("reasons"), "rejected")
         .when(F.col("transaction_date") <= mark, "below_mark")
     )
-    place = arrival(records)
-    judged = materialize(records.select(*arrival_columns(records), KEY, early.alias("outcome")), f"{folder}/judged")
-    candidates = judged.where("outcome IS NULL").drop("outcome")
-    firsts = first_records(candidates, stored, KEY, judged.count(), "count(*) AS records")
-    contested = firsts.where("known OR records > 1").selectExpr(KEY, "known", f"{place} AS first")
-    late = f"CASE WHEN known THEN 'known_id' WHEN {place} <> first THEN 'repeated' ELSE 'inserted' END"
-    return (
-        lookup(judged, materialize(contested, f"{folder}/contested"), KEY, spread_by="record_no")
-        .withColumn("outcome", F.expr(f"coalesce(outcome, {late})"))
-        .selectExpr(*judged.columns, "IF(outcome = 'repeated', first, NULL) AS winner")
+    judged = records.withColumn("refusal", refusal)
+    collision = "CASE WHEN known THEN 'known_id' WHEN winner IS NOT NULL THEN 'repeated' END"
+    return with_collisions(judged, stored, KEY, record_count, folder, among="refusal IS NULL").selectExpr(
+        "* EXCEPT (refusal, known, winner)",
+        f"coalesce(refusal, {collision}, 'inserted') AS outcome",
+        "IF(refusal IS NULL AND NOT known, winner, NULL) AS winner",
     )
+
+
+def stranded_records(valid: DataFrame, record_count: int, stored: DataFrame, mark: Column) -> DataFrame:
+    """The first record of each id that isn't stored and has no record that could pass the mark."""
+    is_late = F.col("transaction_date") <= mark
+    taken = stored.select(KEY).union(valid.where(~is_late).select(KEY))
+    return first_unseen(valid.where(is_late), taken, KEY, record_count)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerdock.operators.lookups import possible_matches
+from ledgerdock.operators.lookups import recurring_keys, sparse_lookup
 
 # Records arrive by day, then file, then place. Not every source has all three.
 ARRIVAL_COLUMNS = ("batch_date", "source_file", "record_no")
@@ -41,20 +41,37 @@ def last_per_key(records: DataFrame, key: str, *measures: str) -> DataFrame:
     return _one_per_key(records, key, "max_by", measures)
 
 
-def first_records(records: DataFrame, table: DataFrame, key: str, record_count: int, *measures: str) -> DataFrame:
-    """``first_per_key``, and whether the key is ``known`` to ``table``, which is unique by key.
+def first_unseen(records: DataFrame, seen: DataFrame, key: str, record_count: int) -> DataFrame:
+    """``first_per_key`` for just the keys that ``seen`` lacks. This shuffles records, so it suits few or narrow ones.
 
-    ``record_count`` must be at least the number of records. Only the table's key column is read, and only
+    ``record_count`` must be at least the number of records. Of ``seen`` only the key column is read, and only
     keys that may recur are shuffled. They are merged with the partitions of the aggregation.
     """
-    stored = possible_matches(table.select(key), records, key, record_count).selectExpr(key, "true AS stored")
-    matched = first_per_key(records, key, *measures).join(stored.hint("merge"), key, "left")
-    return matched.selectExpr("* EXCEPT (stored)", "stored IS NOT NULL AS known")
+    recurring = recurring_keys(seen, records, key, record_count).distinct()
+    return first_per_key(records, key).join(recurring.hint("merge"), key, "left_anti")
 
 
-def first_unseen(records: DataFrame, seen: DataFrame, key: str, record_count: int, *measures: str) -> DataFrame:
-    """The ``first_records`` of just the keys that ``seen`` lacks."""
-    return first_records(records, seen, key, record_count, *measures).where("NOT known").drop("known")
+def with_collisions(
+    records: DataFrame, seen: DataFrame, key: str, record_count: int, folder: str | None = None, among: str = "true"
+) -> DataFrame:
+    """Add whether a record's key is ``known`` to ``seen``, and the ``winner``, the arrival of its key's first record.
+
+    A first record has no winner. Only the records that meet the condition ``among`` compete.
+
+    Keys alone are shuffled, and the few that collide are looked up from where the records lie, so those keep
+    the order of their source. ``record_count`` must be at least their number. The result may read from ``folder``.
+    """
+    place, competing = arrival(records), records.where(among)
+    collisions = (
+        competing.selectExpr(key, f"{place} AS place")
+        .unionByName(recurring_keys(seen, competing, key, record_count), allowMissingColumns=True)
+        .groupBy(key)
+        .agg(*map(F.expr, ["count(*) AS claims", "any(place IS NULL) AS known", "min(place) AS first"]))
+        .where("claims > 1 AND first IS NOT NULL")
+    )
+    return sparse_lookup(records, collisions, key, place, record_count, folder).selectExpr(
+        "* EXCEPT (claims, known, first)", "known IS TRUE AS known", f"IF({place} > first, first, NULL) AS winner"
+    )
 
 
 def with_group_totals(

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgerdock.operators import bloom
 from ledgerdock.operators.sizes import MEGABYTE, estimated_bytes, sample_of, shuffle_partitions
+from ledgerdock.sources.storage import materialize
 
-# The most that is ever broadcast: a table by its size on storage, 8-byte hashes, and 40-byte Bloom blocks.
+# The most that is ever broadcast: a table by its size on storage or its rows, 8-byte hashes, and 40-byte Bloom blocks.
 BROADCAST_BYTES = 16 * MEGABYTE
+BROADCAST_ROWS = 250_000
 BROADCAST_HASHES = 500_000
 BROADCAST_BLOCKS = 4_000_000
 
@@ -26,16 +28,34 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str
     ``spread_by``, which should differ between them, and only those keys' table rows are copied to
     every salt.
     """
-    if estimated_bytes(table) <= BROADCAST_BYTES:
+    if _is_small(table):
         return rows.join(F.broadcast(table), key, how)
     partitions = shuffle_partitions(rows)
     salts = SALTS_PER_PARTITION * partitions
     is_busy = F.col(key).isin(_busy_keys(rows, key, min(2 * partitions, MAX_BUSY_KEYS))) | F.isnull(key)
-    salted = rows.withColumn("salt", F.when(is_busy, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0))
+    salted = rows.withColumn("salt", F.when(is_busy, F.expr(f"pmod(hash({spread_by}), {salts})")).otherwise(0))
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0))))
     return salted.join(copies, [key, "salt"], how).drop("salt")
 
 
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, max_rows: int, folder: str | None = None
+) -> DataFrame:
+    """A left ``lookup`` in a computed table that few rows match. The other rows are never shuffled.
+
+    ``table`` has at most ``max_rows`` rows. Unless that proves it small, it is measured by writing it to
+    ``folder``, which the result reads.
+    """
+    if max_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, "left")
+    table = materialize(table, folder)
+    if _is_small(table):
+        return lookup(rows, table, key, spread_by)
+    screened = _with_bloom_test(rows, table, key, table.count())
+    passed, others = screened.where("passed").drop("passed"), screened.where("NOT passed").drop("passed")
+    return lookup(passed, table, key, spread_by).unionByName(others, allowMissingColumns=True)
+
+
 def possible_matches(rows: DataFrame, keys: DataFrame, key: str, key_count: int) -> DataFrame:
     """All ``rows`` whose key is among ``keys``, and few others, found without shuffling ``rows``.
 
@@ -46,9 +66,23 @@ def possible_matches(rows: DataFrame, keys: DataFrame, key: str, key_count: int)
     if key_count <= BROADCAST_HASHES:
         hashes = keys.selectExpr(f"xxhash64({key}) AS key_hash")
         return rows.join(F.broadcast(hashes), F.expr(f"xxhash64({key}) = key_hash"), "left_semi")
+    return _with_bloom_test(rows, keys, key, key_count).where("passed").drop("passed")
+
+
+def recurring_keys(table: DataFrame, records: DataFrame, key: str, record_count: int) -> DataFrame:
+    """The key column of ``table``, cut down to its ``possible_matches`` in ``records`` unless it is small anyway."""
+    stored = table.select(key)
+    return stored if _is_small(stored) else possible_matches(stored, records, key, record_count)
+
+
+def _is_small(table: DataFrame) -> bool:
+    return estimated_bytes(table) <= BROADCAST_BYTES
+
+
+def _with_bloom_test(rows: DataFrame, keys: DataFrame, key: str, key_count: int) -> DataFrame:
+    """Add ``passed``: false if a row's key is certainly not among ``keys``."""
     blocks = min(bloom.blocks_for(key_count), BROADCAST_BLOCKS)
-    bloom_filter = F.broadcast(bloom.build_filter(keys, key, blocks))
-    return bloom.with_membership(rows, key, bloom_filter, "passed", blocks).where("passed").drop("passed")
+    return bloom.with_membership(rows, key, F.broadcast(bloom.build_filter(keys, key, blocks)), "passed", blocks)
 
 
 def _busy_keys(rows: DataFrame, key: str, most: int) -> list:

@@ -7,7 +7,6 @@ to the next. The sample only balances the work: results are the same wherever th
 Keys must not be null, and ``order`` must be unique within a group. Nulls in it come first.
 """
 
-import json
 from collections.abc import Sequence
 from itertools import groupby
 
@@ -15,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from ledgerdock.functions.lists import nested_literal
 from ledgerdock.operators.sizes import sample_of, shuffle_partitions
-from ledgerdock.sources.frames import small_frame
 
 MAX_CUTS = 8192
 SLICES_PER_PARTITION = 4
@@ -61,38 +60,35 @@ def _carry_over(within: DataFrame, carried: DataFrame, keys: Sequence[str], comb
 
 
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """All rows with their ``slice``, and just those whose group was cut."""
-    places = rows.select(*keys, *order)
-    cuts = _choose_cuts(places, len(keys))
-    sliced = rows.withColumn("slice", _cuts_passed(places, cuts))
-    if not cuts:
-        return sliced, sliced.limit(0)
-    cut_groups = small_frame(rows.sparkSession, (cut.asDict() for cut in cuts), rows.select(*keys).schema)
-    return sliced, sliced.join(F.broadcast(cut_groups), list(keys), "left_semi")
+    """All rows with their ``slice``, and just those whose group was cut.
+
+    Groups are told apart by a hash. One that shares a large group's hash is merely cut along with it.
+    """
+    placed = rows.selectExpr("*", f"struct(xxhash64({', '.join(keys)}) AS group_hash, {', '.join(order)}) AS place")
+    cuts = _choose_cuts(placed.select("place.*"))
+    sliced = _count_cuts_passed(placed, cuts)
+    is_cut = F.col("place.group_hash").isin(sorted({cut.group_hash for cut in cuts}))
+    return sliced.drop("place"), sliced.where(is_cut).drop("place")
 
 
-def _choose_cuts(places: DataFrame, key_count: int) -> list[Row]:
+def _choose_cuts(places: DataFrame) -> list[Row]:
     """Ascending places that divide large groups into slices of a fraction of a shuffle partition."""
     slices = min(SLICES_PER_PARTITION * shuffle_partitions(places), MAX_CUTS)
     sample = sorted(sample_of(places, SAMPLES_PER_SLICE * slices), key=_nulls_first)
     step = max(SAMPLES_PER_SLICE, len(sample) // MAX_CUTS + 1)
-    return [cut for _, group in groupby(sample, lambda place: place[:key_count]) for cut in list(group)[step::step]]
+    return [cut for _, group in groupby(sample, lambda place: place.group_hash) for cut in list(group)[step::step]]
 
 
 def _nulls_first(place: Row) -> list[tuple]:
     return [(value is not None, value) for value in place]
 
 
-def _cuts_passed(places: DataFrame, cuts: list[Row]) -> Column:
-    """How many cuts lie at or before a row, by binary search in a constant array."""
-    if not cuts:
-        return F.lit(0)
-    text = json.dumps([cut.asDict() for cut in cuts], default=str)
-    constant = F.from_json(F.lit(text), ArrayType(places.schema), {"mode": "FAILFAST"})
-    place = F.struct(*places.columns)
-    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(constant, passed + stride) <= place, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+def _count_cuts_passed(placed: DataFrame, cuts: list[Row]) -> DataFrame:
+    """Add ``slice``: how many cuts lie at or before a row's ``place``, by binary search in a constant array."""
+    constant = nested_literal([cut.asDict() for cut in cuts], ArrayType(placed.schema["place"].dataType))
+    sliced = placed.withColumns({"cuts": constant, "slice": F.lit(0)})
+    # One projection per step keeps the search in generated code, which a higher-order function would leave.
+    for power in reversed(range(len(cuts).bit_length())):
+        further = f"slice + {2**power}"
+        sliced = sliced.withColumn("slice", F.expr(f"IF(try_element_at(cuts, {further}) <= place, {further}, slice)"))
+    return sliced.drop("cuts")

@@ -36,14 +36,14 @@ def constraints(entity: Entity) -> list[Constraint]:
 
 
 def typed(records: DataFrame, entity: Entity) -> DataFrame:
-    """Replace each source column by its typed value, and keep the delivered text in the struct ``raw``."""
-    return _with_values(records, entity, _typed, _raw(entity))
+    """Replace each source column by its typed value, and keep the delivered text in ``raw_<column>``."""
+    return _with_values(records, entity, _typed, *_raw_copies(entity))
 
 
 def screened(records: DataFrame, entity: Entity) -> DataFrame:
     """``typed`` records with the ``reasons`` why they don't fit their table, null for those that do."""
     labels = ", ".join(f"IF({check.broken}, '{check.column}:{check.fault}', NULL)" for check in constraints(entity))
-    judged = _with_values(records, entity, _typed, _raw(entity), f"concat_ws(',', {labels}) AS reasons")
+    judged = _with_values(records, entity, _typed, *_raw_copies(entity), f"concat_ws(',', {labels}) AS reasons")
     reasons = "nullif(reasons, '')"
     if "too_many_fields" in records.columns:
         reasons = f"IF(too_many_fields, '{TOO_MANY_FIELDS}', {reasons})"
@@ -59,14 +59,19 @@ def valid_records(records: DataFrame, entity: Entity) -> DataFrame:
     return _with_values(passed, entity, _already_checked)
 
 
+def raw(column: str) -> str:
+    """The column in which a typed record keeps a value's text as delivered."""
+    return f"raw_{column}"
+
+
 def missing(column: str) -> str:
     """SQL for whether a typed record came without a value for the column."""
-    return f"({column} IS NULL AND {missing_sql(f'raw.{column}')})"
+    return f"({column} IS NULL AND {missing_sql(raw(column))})"
 
 
 def unreadable(column: str) -> str:
     """SQL for whether a typed record came with a value for the column that doesn't read as its type."""
-    return f"({column} IS NULL AND NOT {missing_sql(f'raw.{column}')})"
+    return f"({column} IS NULL AND NOT {missing_sql(raw(column))})"
 
 
 def _with_values(records: DataFrame, entity: Entity, value_of: Callable[[Field], str], *extras: str) -> DataFrame:
@@ -84,5 +89,6 @@ def _already_checked(field: Field) -> str:
     return field.name if field.required else _typed(field)
 
 
-def _raw(entity: Entity) -> str:
-    return f"struct({', '.join(entity.source_columns)}) AS raw"
+def _raw_copies(entity: Entity) -> list[str]:
+    # Separate columns, because with one struct of them the scan would read all when any is used.
+    return [f"{name} AS {raw(name)}" for name in entity.source_columns]

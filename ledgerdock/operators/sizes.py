@@ -1,5 +1,7 @@
 """Finding out how large and how lopsided a DataFrame is, at a cost that doesn't depend on its keys."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Row
 
 MEGABYTE = 2**20
@@ -22,10 +24,15 @@ def sample_of(rows: DataFrame, wanted: int) -> list[Row]:
     return rows.sample(wanted / max(rows.count(), wanted), seed=0).collect()
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Divide a modest scan among all cores, by a unique ``key``, ahead of heavy work on each row.
+def spread(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
+    """Divide a scan that would leave most cores idle among all of them, by a unique ``key``.
 
-    A Parquet row group is read by one task. Large inputs have enough of them and aren't shuffled.
+    A Parquet row group is read by one task. Large inputs have enough of them and are never shuffled. Where
+    the rows are later worked on group by group, ``within`` names the columns of those groups.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if _SPREAD_FROM <= estimated_bytes(rows) / cores <= _SPREAD_UP_TO else rows
+    if not _SPREAD_FROM <= estimated_bytes(rows) / cores <= _SPREAD_UP_TO:
+        return rows
+    busy_tasks = rows.selectExpr(*within, "spark_partition_id()").distinct().collect()
+    groups = {task[:-1] for task in busy_tasks}
+    return rows if 2 * len(busy_tasks) > cores * len(groups) else rows.repartition(cores, key)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerdock.models import amounts, categories, oddness, volume
 from ledgerdock.operators import bloom
-from ledgerdock.operators.screening import typed, valid_records
+from ledgerdock.operators.screening import screened, typed
 from ledgerdock.operators.sizes import spread
 from ledgerdock.plans.rehearsal import published, read_feed, spread_feed
 from ledgerdock.reports import sketches
@@ -24,9 +24,11 @@ def fit_amount_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_merchant_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a category model, then give each valid feed record the saved model's prediction."""
     trained = categories.train_categories(*read_tables(spark, data_dir, "stored_transactions", "category_profiles"))
-    records = valid_records(read_feed(spark, data_dir, TRANSACTIONS), TRANSACTIONS)
-    return categories.predict_categories(records, published(trained, "category-model")).selectExpr(
-        "record_no", "merchant_category AS given_category", "predicted_category", "confidence"
+    records = screened(read_feed(spark, data_dir, TRANSACTIONS), TRANSACTIONS)
+    return (
+        categories.predict_categories(records, published(trained, "category-model"))
+        .where("reasons IS NULL")
+        .selectExpr("record_no", "merchant_category AS given_category", "predicted_category", "confidence")
     )
 
 

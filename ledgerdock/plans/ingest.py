@@ -115,7 +115,7 @@ def _load_feed(warehouse: Warehouse, data_dir: str, run_time: datetime) -> DataF
 
 def _daily_loads(spark: SparkSession, data_dir: str, cap_mark: bool) -> DataFrame:
     warehouse = new_warehouse(spark, data_dir, TRANSACTIONS)
-    with staged_by_day(spread_feed(spark, data_dir, TRANSACTIONS), TRANSACTIONS) as backlog:
+    with staged_by_day(spread_feed(spark, data_dir, TRANSACTIONS, by_day=True), TRANSACTIONS) as backlog:
         quarantine(backlog.whole, warehouse, "backlog")
         loads = run_backlog(backlog, warehouse, cap_mark)
     days = (

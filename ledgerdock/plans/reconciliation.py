@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerdock.jobs.staging import stage
 from ledgerdock.jobs.transactions import append_transactions
 from ledgerdock.plans.rehearsal import RUN_TIME, new_warehouse, spread_feed
-from ledgerdock.reports import loads, mix
+from ledgerdock.reports import deliveries, loads, mix
 from ledgerdock.schemas import TRANSACTIONS
 from ledgerdock.sources.data_folder import read_table, read_tables
 
+_FEEDS_AND_MASTER = ("transaction_feed", "account_feed", "stored_accounts")
+
 
 def load_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every feed record, whether the incremental load inserts it, and if not, why."""
@@ -40,6 +42,21 @@ def unresolved_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.unresolved_rejections(*read_tables(spark, data_dir, "transaction_feed", "stored_transactions"))
 
 
+def delivery_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's ids by the delivery that first brought them, to tell a resent file from corrections."""
+    return deliveries.delivery_overlap(read_table(spark, data_dir, "transaction_feed"))
+
+
+def late_arriving_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that were delivered later than their transactions, or never."""
+    return deliveries.late_arriving_accounts(*read_tables(spark, data_dir, *_FEEDS_AND_MASTER))
+
+
+def stale_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that have moved since the source last sent their balance, and by how much."""
+    return deliveries.stale_account_balances(*read_tables(spark, data_dir, *_FEEDS_AND_MASTER))
+
+
 def batch_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each delivery's mix of codes lies from the loaded history's."""
     return mix.batch_mix_drift(*read_tables(spark, data_dir, "transaction_feed", "stored_transactions"))

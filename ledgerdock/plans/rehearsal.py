@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerdock.jobs.daily import Source, receive
 from ledgerdock.jobs.staging import Batch
 from ledgerdock.operators.sizes import spread
-from ledgerdock.schemas import ACCOUNTS, INGEST_RUNS, TRANSACTIONS, Entity
+from ledgerdock.schemas import Entity
 from ledgerdock.session import concurrently
 from ledgerdock.sources.csv_files import Layout
-from ledgerdock.sources.data_folder import read_table, table_path
+from ledgerdock.sources.data_folder import FEEDS, STORED_TABLES, read_table, start_from
 from ledgerdock.sources.recordings import deliver_feed
 from ledgerdock.sources.storage import scratch_folder, temporary_folder
 from ledgerdock.sources.table import publish_table
@@ -22,15 +22,12 @@ from ledgerdock.sources.warehouse import Warehouse
 # The run that the queries describe unless they are given another time.
 RUN_TIME = datetime(2024, 11, 1, 6)
 
-STORED_TABLES = {TRANSACTIONS: "stored_transactions", ACCOUNTS: "stored_accounts", INGEST_RUNS: "ingest_runs"}
-FEEDS = {TRANSACTIONS: "transaction_feed", ACCOUNTS: "account_feed"}
-
 
 def new_warehouse(spark: SparkSession, data_dir: str, *stored: Entity) -> Warehouse:
     """A warehouse of its own whose ``stored`` tables start as the data folder's. No rows are copied."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    paths = {warehouse.raw_tables[entity.name]: table_path(data_dir, STORED_TABLES[entity]) for entity in stored}
-    concurrently(spark, *(partial(table.adopt, path) for table, path in paths.items()))
+    tables = {STORED_TABLES[entity]: warehouse.raw_tables[entity.name] for entity in stored}
+    concurrently(spark, *(partial(start_from, table, data_dir, name) for name, table in tables.items()))
     return warehouse
 
 
@@ -38,9 +35,9 @@ def read_feed(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     return read_table(spark, data_dir, FEEDS[entity])
 
 
-def spread_feed(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    """A recorded feed on all cores, for steps that write out or score every record."""
-    return spread(read_feed(spark, data_dir, entity), "record_no")
+def spread_feed(spark: SparkSession, data_dir: str, entity: Entity, by_day: bool = False) -> DataFrame:
+    """A recorded feed, or each day of it, on all cores, for steps that write out or score every record."""
+    return spread(read_feed(spark, data_dir, entity), "record_no", ["batch_date"] if by_day else [])
 
 
 @contextmanager

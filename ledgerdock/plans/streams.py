@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerdock.plans.rehearsal import new_warehouse, read_feed
 from ledgerdock.schemas import ACCOUNTS, SOURCE_ENTITIES, TRANSACTIONS, Entity
 from ledgerdock.sources.csv_files import Layout
-from ledgerdock.sources.recordings import deliver_by_day
-from ledgerdock.sources.storage import temporary_folder
 from ledgerdock.streaming.arrivals import csv_arrivals, feed_arrivals
 from ledgerdock.streaming.job import StreamJob
 from ledgerdock.streaming.late_records import LateRecords
 from ledgerdock.streaming.loads import AccountUpsert, DailyIngest, NewTransactions, both_sources
-from ledgerdock.streaming.replay import release_deliveries
+from ledgerdock.streaming.replay import replay
 from ledgerdock.streaming.totals import AccountPositions, DailyTotals, QualityCounts
 
 
@@ -23,14 +21,10 @@ def stream_ingest(spark: SparkSession, data_dir: str, instalments: int = 2) -> D
     """Run the daily job as a stream of CSV deliveries; return the transactions that it inserted."""
     warehouse = new_warehouse(spark, data_dir, TRANSACTIONS, ACCOUNTS)
     before = warehouse.transactions.latest()
-    with temporary_folder(spark, "deliveries") as folder:
-        held = {entity: f"{folder}/held/{entity.name}" for entity in SOURCE_ENTITIES}
-        inboxes = {entity: f"{folder}/inbox/{entity.name}" for entity in SOURCE_ENTITIES}
-        for entity in SOURCE_ENTITIES:
-            deliver_by_day(read_feed(spark, data_dir, entity), held[entity], as_csv=True)
-        for _ in release_deliveries(spark, dict(zip(held.values(), inboxes.values())), instalments):
-            streams = (csv_arrivals(spark, inboxes[entity], entity, Layout.NUMBERED) for entity in SOURCE_ENTITIES)
-            DailyIngest(warehouse).catch_up(both_sources(*streams), f"{folder}/progress")
+    feeds = {entity: read_feed(spark, data_dir, entity) for entity in SOURCE_ENTITIES}
+    for inboxes in replay(spark, feeds, instalments, as_csv=True):
+        streams = (csv_arrivals(spark, inbox, entity, Layout.NUMBERED) for entity, inbox in inboxes.items())
+        DailyIngest(warehouse).catch_up(both_sources(*streams), f"{warehouse.location}/progress")
     return warehouse.transactions.read_parts(warehouse.transactions.latest().added_since(before))
 
 
@@ -67,9 +61,6 @@ def stream_account_positions(spark: SparkSession, data_dir: str, instalments: in
 def _play(job: StreamJob, data_dir: str, instalments: int, entity: Entity = TRANSACTIONS) -> DataFrame:
     """Stream a recorded feed through a job and read the job's table."""
     spark = job.table.spark
-    with temporary_folder(spark, "deliveries") as folder:
-        holding, inbox = f"{folder}/held", f"{folder}/inbox"
-        deliver_by_day(read_feed(spark, data_dir, entity), holding, as_csv=False)
-        for _ in release_deliveries(spark, {holding: inbox}, instalments):
-            job.catch_up(feed_arrivals(spark, inbox, entity), f"{folder}/progress")
+    for inboxes in replay(spark, {entity: read_feed(spark, data_dir, entity)}, instalments):
+        job.catch_up(feed_arrivals(spark, inboxes[entity], entity), f"{job.table.location}/progress")
     return job.table.read()

@@ -8,10 +8,10 @@ from ledgerdock.functions.times import month_of
 from ledgerdock.jobs.compaction import append_by_load_day, compact
 from ledgerdock.jobs.export import export_transactions, read_export
 from ledgerdock.jobs.repair import repair_history
-from ledgerdock.plans.rehearsal import STORED_TABLES, new_warehouse
+from ledgerdock.plans.rehearsal import new_warehouse
 from ledgerdock.reports.catalog import describe_tables
 from ledgerdock.schemas import TRANSACTIONS
-from ledgerdock.sources.data_folder import read_table
+from ledgerdock.sources.data_folder import STORED_TABLES, read_table
 from ledgerdock.sources.storage import scratch_folder
 
 

@@ -10,6 +10,7 @@ from ledgerdock.sources.frames import small_frame
 from ledgerdock.sources.table import Table
 from ledgerdock.sources.warehouse import Warehouse
 
+_BALANCE_SCHEMA = "version int, balance decimal(12,2)"
 _COLUMN_SCHEMA = (
     "table_name string, column_name string, position int, data_type string, required boolean, max_length int, "
     "table_rows bigint, filled_rows bigint"
@@ -24,10 +25,12 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
 
 def account_totals(master: Table) -> DataFrame:
     """The number of ``accounts`` and their ``balance_total`` in every ``version`` of the master."""
-    figures = [F.count("*").alias("accounts"), money_total("balance").alias("balance_total")]
-    numbers = range(master.latest().number + 1)
-    totals = (master.read(master.version(number)).agg(F.lit(number).alias("version"), *figures) for number in numbers)
-    return reduce(DataFrame.union, totals)
+    history = master.history()
+    # A row without a balance keeps an empty version in the result.
+    blanks = small_frame(master.spark, ({"version": version.number} for version in history), _BALANCE_SCHEMA)
+    balances = (master.read(version).selectExpr(f"{version.number} AS version", "balance") for version in history)
+    per_version = reduce(DataFrame.union, balances, blanks).groupBy("version")
+    return per_version.agg(F.count("balance").alias("accounts"), money_total("balance").alias("balance_total"))
 
 
 def _describe(name: str, table: Table) -> DataFrame:

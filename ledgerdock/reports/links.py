@@ -1,6 +1,6 @@
 """Connections that no key shows: accounts that belong together, and the true order of postings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.banking import signed_amount
@@ -8,7 +8,7 @@ from ledgerdock.operators.chains import rank_chains
 from ledgerdock.operators.components import component_roots
 from ledgerdock.operators.keyed import with_group_totals
 from ledgerdock.operators.screening import valid_records
-from ledgerdock.schemas import ACCOUNTS, MONEY_TOTAL
+from ledgerdock.schemas import ACCOUNTS
 from ledgerdock.sources.storage import materialize, temporary_folder
 
 
@@ -48,8 +48,8 @@ def posting_order_chains(transactions: DataFrame) -> DataFrame:
     postings = transactions.select(
         "transaction_id",
         "account_id",
-        F.col("balance_after").cast(MONEY_TOTAL).alias("after"),
-        (F.col("balance_after") - signed_amount()).cast(MONEY_TOTAL).alias("before"),
+        _cents(F.col("balance_after")).alias("after"),
+        _cents(F.col("balance_after") - signed_amount()).alias("before"),
     ).where("before IS NOT NULL")
     ends = "stack(2, after, transaction_id, NULL, before, NULL, transaction_id) AS (balance, left_by, taken_by)"
     links = (
@@ -69,3 +69,7 @@ def posting_order_chains(transactions: DataFrame) -> DataFrame:
         )
     measured = with_group_totals(placed, ["chain_id"], F.col("position"), {"chain_length": (F.max, "position")})
     return measured.select(*placed.columns, "chain_length")
+
+
+def _cents(money: Column) -> Column:
+    return (money * 100).cast("bigint")

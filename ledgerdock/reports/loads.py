@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 from ledgerdock.functions.banking import money_total
 from ledgerdock.functions.changes import changed_values
 from ledgerdock.functions.times import day_of, seconds_between, time_literal
-from ledgerdock.operators.incremental import KEY, dispositions, high_water_mark
+from ledgerdock.operators.incremental import KEY, high_water_mark, with_outcomes
 from ledgerdock.operators.keyed import arrival_columns, first_per_key, first_unseen, last_per_key, struct_of
 from ledgerdock.operators.lookups import lookup, possible_matches
 from ledgerdock.operators.ordered import with_running_totals
 from ledgerdock.operators.screening import screened, valid_records
 from ledgerdock.schemas import TRANSACTIONS
-from ledgerdock.sources.storage import materialize, scratch_folder
+from ledgerdock.sources.storage import materialize
 
 
 def load_disposition(feed: DataFrame, transactions: DataFrame) -> DataFrame:
     """For every record, whether one load of the whole feed inserts it, and if not, why."""
     mark = _mark_of(transactions)
-    folder = scratch_folder(feed.sparkSession, "dispositions")
-    return dispositions(screened(feed, TRANSACTIONS), transactions, mark, folder).select(
+    # Screening reads every column, so it is done once and only what decides the outcome is kept.
+    records = materialize(screened(feed, TRANSACTIONS).select(*arrival_columns(feed), KEY, "transaction_date", "reasons"))
+    return with_outcomes(records, records.count(), transactions, mark).select(
         "record_no", KEY, mark.alias("mark"), "outcome", F.col("winner.record_no").alias("winner_record_no")
     )
 

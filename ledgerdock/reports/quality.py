@@ -19,7 +19,7 @@ from ledgerdock.operators.quality import (
     summarize_issues,
     with_rule_flags,
 )
-from ledgerdock.operators.screening import constraints, missing, typed, unreadable
+from ledgerdock.operators.screening import constraints, missing, raw, typed, unreadable
 from ledgerdock.schemas import TEXT, TRANSACTIONS, Entity
 from ledgerdock.sources.frames import small_frame
 from ledgerdock.sources.storage import materialize
@@ -74,7 +74,7 @@ def quality_violations(feed: DataFrame, run_time: datetime) -> DataFrame:
     firsts = records.groupBy("id").agg(F.expr(f"min({place}) AS first"), F.expr("count(*) AS records"))
     repeated = materialize(firsts.where("records > 1").drop("records"))
     flagged = with_rule_flags(lookup(records, repeated, "id", spread_by="record_no"), time_literal(run_time))
-    per_rule = rows_where((rule.name, {"rule": f"'{rule.name}'", "raw_value": f"raw.{rule.column}"}) for rule in RULES)
+    per_rule = rows_where((rule.name, {"rule": f"'{rule.name}'", "raw_value": raw(rule.column)}) for rule in RULES)
     return (
         flagged.withColumn(DUPLICATE_RULE, F.expr(f"{place} <> first"))
         .select("record_no", KEY, per_rule)
@@ -115,7 +115,7 @@ def typed_feed(feed: DataFrame, entity: Entity) -> DataFrame:
     """Every record typed, valid or not, with how many of its values are missing and how many unreadable."""
     parsed = [field.name for field in entity.source_fields if field.data_type != TEXT]
     return typed(feed, entity).selectExpr(
-        "* EXCEPT (raw)",
+        *feed.columns,
         " + ".join(f"int{missing(name)}" for name in entity.source_columns) + " AS missing_values",
         " + ".join(f"int{unreadable(name)}" for name in parsed) + " AS unreadable_values",
     )

@@ -1,9 +1,18 @@
-"""A data folder: recorded feeds, stored tables and lookups, each as ``<name>.parquet``."""
+"""A data folder: recorded feeds, stored tables and lookups, each as ``<name>.parquet``.
+
+A warehouse is a data folder too. Its published tables take the place of the stored ones.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DoubleType
 
 from ledgerdock.schemas import ACCOUNTS, COUNT, INGEST_RUNS, MONEY, TEXT, TIME, TRANSACTIONS, schema_of
+from ledgerdock.sources import storage
+from ledgerdock.sources.table import Table
+from ledgerdock.sources.warehouse import Warehouse
+
+STORED_TABLES = {TRANSACTIONS: "stored_transactions", ACCOUNTS: "stored_accounts", INGEST_RUNS: "ingest_runs"}
+FEEDS = {TRANSACTIONS: "transaction_feed", ACCOUNTS: "account_feed"}
 
 SCHEMAS = {
     "transaction_feed": TRANSACTIONS.feed_schema,
@@ -30,8 +39,24 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder, against its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    published = _published_table(spark, data_dir, name)
+    return published.read() if published else spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def start_from(table: Table, data_dir: str, name: str) -> None:
+    """Give a new ``table`` the rows of one of the folder's stored tables, without copying them."""
+    published = _published_table(table.spark, data_dir, name)
+    if published:
+        table.clone(published)
+    else:
+        table.adopt(table_path(data_dir, name))
+
+
+def _published_table(spark: SparkSession, data_dir: str, name: str) -> Table | None:
+    raw_tables = Warehouse(spark, data_dir).raw_tables
+    table = {stored: raw_tables[entity.name] for entity, stored in STORED_TABLES.items()}.get(name)
+    return table if table and storage.exists(spark, table.location) else None

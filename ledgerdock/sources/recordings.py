@@ -1,6 +1,7 @@
 """Turning recorded feeds and archived files back into the files that the loads take in."""
 
 import uuid
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -30,7 +31,7 @@ def unpack_files(archive: DataFrame, entity: Entity, folder: str) -> None:
     """
     spark = archive.sparkSession
     storage.make_folder(spark, folder)
-    uri = storage.uri_of(spark, folder).replace("s3a://", "s3://", 1)
+    uri = quote(storage.qualified(spark, folder), safe="/:@").replace("s3a://", "s3://", 1)
 
     # Spark's own writers end every file with a line break, which would change sizes and fill empty files.
     def write(batches):

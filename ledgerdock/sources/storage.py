@@ -18,10 +18,10 @@ def exists(spark: SparkSession, location: str) -> bool:
     return fs.exists(path)
 
 
-def uri_of(spark: SparkSession, location: str) -> str:
-    """The location with its scheme spelt out, as the session resolves it."""
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location made absolute and with its scheme spelt out, as the session resolves it."""
     fs, path = _locate(spark, location)
-    return fs.makeQualified(path).toUri().toString()
+    return fs.makeQualified(path).toString()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

@@ -2,14 +2,16 @@
 
 Spark writes rows to a new folder under ``data/``, which no reader knows of. They become part of the
 table when a small file under ``versions/`` lists that folder. Nothing is rewritten in place, so a
-failed job leaves the table as it was and every earlier version stays readable.
+failed job leaves the table as it was and every earlier version stays readable. A table's own folders
+are listed by relative path, so it can be copied or mounted elsewhere.
 """
 
 import json
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from typing import Self
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -76,20 +78,44 @@ class Table:
         return cls(spark, location, StructType.fromJson(listing["schema"]), listing["peak_column"])
 
     def latest(self) -> Version:
+        """The version that readers see now."""
         number = _latest_number(self.spark, self.location)
         return self.version(number) if number >= 0 else Version(number, ())
 
     def version(self, number: int) -> Version:
+        """A version by its number, which counts up from 0."""
         listing = _read_listing(self.spark, self.location, number)
-        return Version(number, tuple(_part_from(**entry) for entry in listing["parts"]))
+        return Version(number, tuple(self._part_from(**entry) for entry in listing["parts"]))
+
+    def history(self, last: int | None = None) -> list[Version]:
+        """All versions, or the ``last`` few, oldest first."""
+        count = _latest_number(self.spark, self.location) + 1
+        return [self.version(number) for number in range(count)[-(last or count) :]]
+
+    def unused_folders(self, keep: int) -> list[str]:
+        """The data folders that the last ``keep`` versions don't read: superseded rows and unpublished writes.
+
+        They are only listed. Whoever removes them must know that no job is writing to the table.
+        """
+        data = f"{self.location}/data/"
+        used = {part.path.removeprefix(data).split("/")[0] for version in self.history(keep) for part in version.parts}
+        return [data + name for name in storage.names_in(self.spark, data) if name not in used]
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, the latest by default. Later changes don't affect the result."""
         return self.read_parts((version or self.latest()).parts)
 
     def read_parts(self, parts: Iterable[Part]) -> DataFrame:
+        """The rows of just these parts, published or not."""
         return self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
 
+    def as_sql(self) -> str:
+        """A SELECT statement for the rows of the latest version, for readers that don't have this library."""
+        typed_nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
+        paths = (storage.qualified(self.spark, part.path) for part in self.latest().parts)
+        scans = (f"SELECT {', '.join(self._columns())} FROM parquet.`{path}`" for path in paths)
+        return " UNION ALL ".join([f"SELECT {typed_nulls} WHERE false", *scans])
+
     def create(self) -> None:
         """Publish an empty table, unless it exists."""
         base = self.latest()
@@ -98,11 +124,16 @@ class Table:
 
     def adopt(self, path: str) -> None:
         """Add existing Parquet data to the table where it lies, without copying it."""
-        base = self.latest()
+        base, path = self.latest(), storage.qualified(self.spark, path)
         if not base.named(path):
             [figures] = self.spark.read.schema(self.schema).parquet(path).agg(*self._figures()).collect()
             self.extend(base, [Part(path, path, *figures)])
 
+    def clone(self, source: Self) -> None:
+        """Make the next version what ``source`` is now, by reading its folders where they lie."""
+        parts = (replace(part, path=storage.qualified(self.spark, part.path)) for part in source.latest().parts)
+        self.publish(self.latest(), parts)
+
     def append(self, rows: DataFrame, name: str | None = None, base: Version | None = None) -> Version:
         """Add rows. No rows leave no files and make no new version."""
         base = base or self.latest()
@@ -141,10 +172,9 @@ class Table:
         return []
 
     def write_parts(self, rows: DataFrame, by: str) -> list[Part]:
-        """Write one unpublished part, named ``by=value``, for each value of the date column ``by``."""
+        """Write one unpublished part, named ``by=value``, for each value of the plain text column ``by``."""
         folder = storage.NewFolder(self.spark, f"{self.location}/data", "rows").path
-        labelled = rows.selectExpr(*self._columns(), f"coalesce(string({by}), 'unknown') AS {by}")
-        storage.write_parquet(labelled, folder, [by])
+        storage.write_parquet(rows.selectExpr(*self._columns(), by), folder, [by])
         written = self.spark.read.schema(StructType([*self.schema, StructField(by, TEXT)])).parquet(folder)
         return [
             Part(f"{by}={value}", f"{folder}/{by}={value}", *figures)
@@ -161,12 +191,16 @@ class Table:
         listing = {
             "schema": self.schema.jsonValue(),
             "peak_column": self.peak_column,
-            "parts": [asdict(part) for part in version.parts],
+            "parts": [asdict(part) | {"path": part.path.removeprefix(f"{self.location}/")} for part in version.parts],
         }
         text = json.dumps(listing, default=datetime.isoformat)
         storage.create_text(self.spark, f"{self.location}/versions", f"{version.number}.json", text)
         return version
 
+    def _part_from(self, name: str | None, path: str, rows: int, peak: str | int | None) -> Part:
+        location = path if urlsplit(path).scheme else f"{self.location}/{path}"
+        return Part(name, location, rows, datetime.fromisoformat(peak) if isinstance(peak, str) else peak)
+
     def _columns(self) -> list[str]:
         return [f"`{name}`" for name in self.schema.names]
 
@@ -188,7 +222,3 @@ def _latest_number(spark: SparkSession, location: str) -> int:
 
 def _read_listing(spark: SparkSession, location: str, number: int) -> dict:
     return json.loads(storage.read_text(spark, f"{location}/versions/{number}.json"))
-
-
-def _part_from(name: str | None, path: str, rows: int, peak: str | int | None) -> Part:
-    return Part(name, path, rows, datetime.fromisoformat(peak) if isinstance(peak, str) else peak)

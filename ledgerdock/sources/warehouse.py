@@ -36,10 +36,14 @@ class Warehouse:
         for table in self.raw_tables.values():
             table.create()
 
-    def register_views(self) -> None:
-        """Make the current versions available to SQL as ``raw_transactions`` and so on."""
+    def register(self, schema: str = "raw") -> None:
+        """Keep views such as ``raw.transactions`` in the session's catalog, for SQL and downstream tools.
+
+        A view shows the version that was current at the last call, so call this when a run has ended.
+        """
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
         for name, table in self.raw_tables.items():
-            table.read().createOrReplaceTempView(f"raw_{name}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {table.as_sql()}")
 
     def _raw_table(self, entity: Entity) -> Table:
         return Table(self.spark, f"{self.location}/raw/{entity.name}", entity.schema, entity.peak_column)

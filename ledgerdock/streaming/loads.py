@@ -10,7 +10,7 @@ from ledgerdock.jobs.audit import RunEntry, log_run, timed
 from ledgerdock.jobs.daily import issues_by_day
 from ledgerdock.jobs.staging import Backlog, Batch, backlog_of, for_staging, quarantine, staged
 from ledgerdock.jobs.transactions import StoredIds, append_transactions, ids_for_backlog
-from ledgerdock.operators.keyed import first_unseen
+from ledgerdock.operators.keyed import with_collisions
 from ledgerdock.schemas import ACCOUNTS, COUNT, DATE, TRANSACTIONS, Entity
 from ledgerdock.session import concurrently
 from ledgerdock.sources.csv_files import numbered
@@ -103,7 +103,8 @@ class NewTransactions(StreamJob):
 
     def apply(self, rows: DataFrame, name: str) -> None:
         key = TRANSACTIONS.key
-        with staged(rows, TRANSACTIONS) as batch:
+        with staged(rows, TRANSACTIONS) as batch, temporary_folder(rows.sparkSession, "collisions") as folder:
             quarantine(batch, self.warehouse, name)
             seen = self.warehouse.transactions.read().select(key).union(self.table.read().select(key))
-            self.table.append_once(first_unseen(batch.valid, seen, key, batch.rows_valid), name)
+            records = with_collisions(batch.valid, seen, key, batch.rows_valid, folder)
+            self.table.append_once(records.where("NOT known AND winner IS NULL"), name)

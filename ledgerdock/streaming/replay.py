@@ -1,25 +1,35 @@
-"""Playing recorded deliveries into an inbox, as if they were arriving."""
+"""Playing recorded feeds into inboxes, as if their deliveries were arriving."""
 
 from collections.abc import Iterator, Mapping
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from ledgerdock.schemas import Entity
+from ledgerdock.session import concurrently
 from ledgerdock.sources import storage
+from ledgerdock.sources.recordings import deliver_by_day
 
 
-def release_deliveries(spark: SparkSession, inboxes: Mapping[str, str], instalments: int) -> Iterator[list[str]]:
-    """Move the day folders of each holding folder to its inbox, oldest first, pausing after each instalment.
+def replay(
+    spark: SparkSession, feeds: Mapping[Entity, DataFrame], instalments: int, as_csv: bool = False
+) -> Iterator[dict[Entity, str]]:
+    """Let the feeds' deliveries appear, whole and oldest first, and yield the inboxes after each instalment.
 
-    Yields the names of the day folders that have just arrived.
+    The inboxes are new folders that last until the iteration ends.
     """
-    held = {holding: set(storage.names_in(spark, holding)) for holding in inboxes}
-    days = sorted(set().union(*held.values()))
-    for inbox in inboxes.values():
-        storage.make_folder(spark, inbox)
-    size = max(1, -(-len(days) // instalments))
-    for start in range(0, len(days), size):
-        due = days[start : start + size]
-        for holding, inbox in inboxes.items():
-            for day in sorted(held[holding].intersection(due)):
-                storage.move(spark, f"{holding}/{day}", f"{inbox}/{day}")
-        yield due
+    with storage.temporary_folder(spark, "deliveries") as folder:
+        held = {entity: f"{folder}/held/{entity.name}" for entity in feeds}
+        inboxes = {entity: f"{folder}/inbox/{entity.name}" for entity in feeds}
+        concurrently(spark, *(partial(deliver_by_day, feed, held[entity], as_csv) for entity, feed in feeds.items()))
+        for inbox in inboxes.values():
+            storage.make_folder(spark, inbox)
+
+        waiting = {entity: set(storage.names_in(spark, held[entity])) for entity in feeds}
+        days = sorted(set().union(*waiting.values()))
+        size = max(1, -(-len(days) // instalments))
+        for start in range(0, len(days), size):
+            for entity in feeds:
+                for day in sorted(waiting[entity].intersection(days[start : start + size])):
+                    storage.move(spark, f"{held[entity]}/{day}", f"{inboxes[entity]}/{day}")
+            yield inboxes

@@ -12,7 +12,7 @@ from tests.rows import write_data_folder
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         session_builder("tests")
         .master("local[*]")
@@ -20,6 +20,7 @@ def spark():
         # A zone with daylight saving, so that any detour through the session's zone shows.
         .config("spark.sql.session.timeZone", "Australia/Sydney")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.driver.memory", "4g")
         # Tests run thousands of tiny jobs, whose code the JVM's optimising compiler would only slow down.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
@@ -49,6 +50,7 @@ def as_if_large(configure, monkeypatch):
     """Make small data take the routes of large data: no table or set of hashes is small enough to broadcast."""
     configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", -1)
     monkeypatch.setattr(lookups, "BROADCAST_HASHES", -1)
     monkeypatch.setattr(lookups, "BROADCAST_BLOCKS", 8)
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerdock.operators import lookups
-from ledgerdock.operators.keyed import with_group_totals
-from ledgerdock.operators.lookups import lookup, possible_matches
+from ledgerdock.operators.keyed import with_collisions, with_group_totals
+from ledgerdock.operators.lookups import lookup, possible_matches, sparse_lookup
 from ledgerdock.operators.ordered import with_previous, with_running_totals
 from tests.rows import assert_same_rows, rows_of
 
@@ -69,6 +69,29 @@ def test_salted_lookup_equals_a_plain_join(spark, rows, as_if_large, busy_key):
     assert largest_share(actual) < 0.2
 
 
+def test_sparse_lookup_equals_a_plain_join(spark, rows, as_if_large):
+    table = spark.range(20).selectExpr("IF(id = 0, 'busy', string(id)) AS key", "id AS found")
+
+    actual = sparse_lookup(rows, table, "key", spread_by="id", max_rows=20)
+
+    assert_same_rows(actual, rows_of(rows.join(table, "key", "left")))
+    assert largest_share(actual) < 0.2
+
+
+@pytest.mark.parametrize("most_rows, most_bytes", [(ROWS, 0), (0, 2**20), (0, 0)])
+def test_collisions_equal_a_plain_window_on_every_route(spark, rows, monkeypatch, most_rows, most_bytes):
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", most_rows)
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", most_bytes)
+    records = rows.selectExpr("id AS record_no", "IF(id % 3 = 1, concat('only ', id), key) AS key")
+    seen = spark.range(4).selectExpr("array('5', '5', 'only 4', 'never sent')[id] AS key")
+    first = "min(struct(record_no)) OVER (PARTITION BY key)"
+    expected = records.selectExpr("*", "key IN ('5', 'only 4') AS known", f"{first} AS first").selectExpr(
+        "* EXCEPT (first)", "IF(first.record_no < record_no, first, NULL) AS winner"
+    )
+
+    assert_same_rows(with_collisions(records, seen, "key", ROWS), rows_of(expected))
+
+
 @pytest.mark.parametrize("hashes, blocks, most_extra", [(1000, 0, 0), (0, 1000, 0.01), (0, 2, 1)])
 def test_possible_matches_lose_no_row(spark, monkeypatch, hashes, blocks, most_extra):
     monkeypatch.setattr(lookups, "BROADCAST_HASHES", hashes)

@@ -1,10 +1,15 @@
 """The commands, run one after another on one warehouse."""
 
+import subprocess
+import sys
+
 import pytest
 
 from ledgerdock.cli import main
 from ledgerdock.jobs.export import read_export
+from ledgerdock.schemas import TRANSACTIONS
 from ledgerdock.sources.data_folder import table_path
+from ledgerdock.sources.frames import small_frame
 from tests.rows import account_record, rows_of, stored_transaction, transaction_record, write_csv, write_data_folder
 
 
@@ -39,11 +44,51 @@ def test_commands_cover_the_life_of_a_warehouse(spark, warehouse, command, tmp_p
     assert (exported[0]["account_number"], exported[-1]["status"]) == ("0000000007", "DECLINED")
 
     command("restore", table="transactions", version=0)
-    warehouse.register_views()
-    assert spark.sql("SELECT account_number FROM raw_transactions").collect() == [("7",)]
+    command("register")
+    assert spark.sql("SELECT account_number FROM raw.transactions").collect() == [("7",)]
+    assert spark.table("raw.ingest_runs").count() == 6
 
 
 def test_ingest_retries_and_then_fails(warehouse, command, tmp_path):
     with pytest.raises(FileNotFoundError):
         command("ingest", transactions=tmp_path / "t.csv", accounts=tmp_path / "a.csv", retry_delay=0)
     assert [entry["status"] for entry in rows_of(warehouse.ingest_runs.read())] == ["FAILED"] * 3
+
+
+def test_check_shows_sizes_and_violations(spark, tmp_path, capsys):
+    transactions = write_csv(tmp_path / "t.csv", [transaction_record("1", amount="-1"), transaction_record("2")])
+
+    main(["check", "--transactions", transactions, "--accounts", write_csv(tmp_path / "a.csv", [account_record("A")])])
+
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|accounts|true|1|0|" in shown and "|negative_amount|1|2|" in shown
+
+
+def test_versions_names_the_folders_that_only_older_versions_read(warehouse, command, tmp_path, capsys):
+    transactions = write_csv(tmp_path / "t.csv", [transaction_record("1")])
+    for key in "AB":
+        command("ingest", transactions=transactions, accounts=write_csv(tmp_path / "a.csv", [account_record(key)]))
+
+    command("versions", table="accounts", last=1)
+
+    [superseded] = warehouse.accounts.version(0).parts
+    assert capsys.readouterr().out.splitlines() == ["version 1: 2 rows in 1 parts", f"unused: {superseded.path}"]
+
+
+def test_queries_read_a_warehouse_and_rehearse_changes_without_making_them(spark, warehouse, tmp_path):
+    damaged = stored_transaction("1", account_number="7", transaction_type="CREDIT")
+    before = warehouse.transactions.append(small_frame(spark, [damaged], TRANSACTIONS.schema))
+
+    def query(name: str) -> list[dict]:
+        main(["query", name, "--data", warehouse.location, "--save", str(tmp_path / name)])
+        return rows_of(spark.read.parquet(str(tmp_path / name)))
+
+    assert [row["expected_type"] for row in query("type_category_mismatches")] == ["DEBIT"]
+    assert [row["account_number"] for row in query("repair_stored_history")] == ["0000000007"]
+    assert warehouse.transactions.latest() == before and not warehouse.transactions.unused_folders(keep=1)
+
+
+def test_every_query_is_listed_with_its_purpose_without_a_session(pytestconfig):
+    output = subprocess.check_output([sys.executable, "-m", "ledgerdock", "queries"], cwd=pytestconfig.rootpath)
+    listed = dict(line.split(": ", 1) for line in output.decode().splitlines())
+    assert "daily_ingest_run" in listed and all(purpose.endswith(".") for purpose in listed.values())

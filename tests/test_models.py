@@ -167,3 +167,9 @@ def test_every_record_gets_an_oddness_score(spark, data_dir):
     feed = table_rows(data_dir, "transaction_feed")
     assert sorted(row["record_no"] for row in scores) == sorted(record["record_no"] for record in feed)
     assert all(row["score"] >= 0 for row in scores)
+
+
+def test_category_predictions_are_the_same_with_a_model_too_large_to_broadcast(spark, awkward_dir, request):
+    expected = rows_of(estimates.predict_merchant_category(spark, awkward_dir))
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(estimates.predict_merchant_category(spark, awkward_dir), expected)

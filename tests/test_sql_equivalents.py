@@ -4,8 +4,8 @@ import duckdb
 import pytest
 
 from ledgerdock.plans import sql
+from ledgerdock.plans.registry import all_queries
 from ledgerdock.sources.data_folder import SCHEMAS, table_path
-from tests.queries import QUERIES
 from tests.rows import assert_same_rows
 
 # The queries that choose between a broadcast and a shuffle by the size of their input.
@@ -26,6 +26,7 @@ SIZE_AWARE = (
     "settle_pending_transactions",
     "source_target_reconciliation",
     "stream_account_positions",
+    "stream_new_transactions",
     "unresolved_rejections",
 )
 
@@ -35,7 +36,7 @@ def assert_matches_sql(spark, data_dir: str, name: str) -> int:
         for table in SCHEMAS:
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{table_path(data_dir, table)}'")
         expected = database.sql(sql.statement(name)).to_arrow_table()
-    actual = QUERIES[name](spark, data_dir).toArrow()
+    actual = all_queries()[name](spark, data_dir).toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
     return expected.num_rows

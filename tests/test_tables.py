@@ -1,5 +1,6 @@
 """Publishing, versions, compaction and the shared scratch folder."""
 
+import shutil
 from collections import defaultdict
 from datetime import date, datetime
 from pathlib import Path
@@ -12,10 +13,9 @@ from ledgerdock.jobs.compaction import compact, read_month
 from ledgerdock.jobs.repair import repair_history
 from ledgerdock.jobs.transactions import published_mark
 from ledgerdock.plans import upkeep
-from ledgerdock.plans.rehearsal import STORED_TABLES
 from ledgerdock.schemas import COUNT, TRANSACTIONS, schema_of
 from ledgerdock.sources import storage
-from ledgerdock.sources.data_folder import table_path
+from ledgerdock.sources.data_folder import STORED_TABLES, table_path
 from ledgerdock.sources.frames import small_frame
 from ledgerdock.sources.table import Table
 from tests.rows import assert_same_rows, rows_of, stored_transaction, table_rows
@@ -64,6 +64,33 @@ def test_named_appends_happen_once_or_replace_themselves(spark, table):
     assert numbers(table.read()) == [0, 1, 4]
 
 
+def test_copied_table_reads_its_own_folders_and_adopted_ones_where_they_lie(spark, table, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "old 100%"))
+    table.adopt(str(tmp_path / "old 100%"))
+    table.append(spark.range(1, 2))
+
+    copy = Table.open(spark, str(shutil.copytree(table.location, tmp_path / "copy")))
+
+    adopted, own = copy.latest().parts
+    assert adopted == table.latest().parts[0] and own.path.startswith(copy.location)
+    assert numbers(copy.read()) == numbers(spark.sql(copy.as_sql())) == [0, 1]
+
+
+def test_unused_folders_are_superseded_or_unpublished(spark, table):
+    [superseded] = table.append(spark.range(1)).parts
+    table.publish(table.latest(), table.write_parts(spark.range(2).selectExpr("id", "string(id) AS half"), "half"))
+    [unpublished] = table.write_part(spark.range(1))
+
+    assert table.unused_folders(keep=2) == [unpublished.path]
+    assert table.unused_folders(keep=1) == sorted([superseded.path, unpublished.path])
+
+
+def test_views_of_empty_tables_have_their_columns(spark, warehouse):
+    warehouse.register("unloaded")
+    assert spark.table("unloaded.accounts").dtypes == warehouse.accounts.read().dtypes
+    assert spark.table("unloaded.accounts").isEmpty()
+
+
 def test_creating_the_raw_tables_again_alters_nothing(spark, data_dir):
     columns = rows_of(upkeep.create_raw_tables(spark, data_dir))
     described = {(row["table_name"], row["column_name"]): row for row in columns}
@@ -118,6 +145,8 @@ def test_compaction_keeps_rows_and_mark_and_skips_untouched_months(spark, wareho
     january = read_month(table, date(2024, 1, 1))
     assert_same_rows(january, rows[::2])
     assert 1 < len(january.inputFiles()) <= 4
+    dates = [row["transaction_date"] for row in rows_of(spark.read.parquet(january.inputFiles()[0]))]
+    assert dates == sorted(dates)
 
 
 def test_repair_loses_no_row_and_is_complete(warehouse, awkward_dir):
