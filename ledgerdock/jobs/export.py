@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.values import text_sql
+from ledgerdock.operators.lookups import lookup
 from ledgerdock.schemas import TRANSACTIONS
 from ledgerdock.sources import storage
 from ledgerdock.sources.csv_files import Layout, read_csv, write_ordered_csv
@@ -23,8 +24,8 @@ def export_transactions(transactions: DataFrame, folder: str) -> int:
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """An export's records as text, each with its ``position`` from 1 across the files in name order."""
-    records = storage.materialize(read_csv(spark, folder, TRANSACTIONS, Layout.DECLARED))
-    # The window sees one row per file. The records themselves are neither sorted nor shuffled.
+    records = read_csv(spark, folder, TRANSACTIONS, Layout.DECLARED)
+    # The window sees one row per file. The records themselves are never sorted.
     earlier_files = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (
         records.groupBy("source_file")
@@ -32,4 +33,5 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
         .select("source_file", (F.zeroifnull(F.sum("records").over(earlier_files)) - F.col("first_no")).alias("shift"))
     )
     position = (F.col("record_no") + F.col("shift") + 1).alias("position")
-    return records.join(shifts, "source_file").select(position, *TRANSACTIONS.source_columns)
+    placed = lookup(records, storage.materialize(shifts), "source_file", spread_by="record_no")
+    return placed.select(position, *TRANSACTIONS.source_columns)

@@ -1,6 +1,6 @@
 """Screening a source once, so that the checks and loads that follow read typed Parquet."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerdock.operators.keyed import arrival_columns
 from ledgerdock.operators.screening import raw, screened
 from ledgerdock.schemas import Entity
-from ledgerdock.sources.storage import materialize, temporary_folder
+from ledgerdock.sources.storage import NewFolder, materialize, temporary_folder
 from ledgerdock.sources.warehouse import Warehouse
 
 
@@ -31,6 +31,7 @@ class Batch:
 
     @property
     def valid(self) -> DataFrame:
+        """The valid records, typed, with the columns that give their order of arrival."""
         columns = [*self.entity.source_columns, *arrival_columns(self.records)]
         return self.records.where("reasons IS NULL").selectExpr(*columns)
 
@@ -60,9 +61,7 @@ def for_staging(records: DataFrame, entity: Entity) -> DataFrame:
 
 def stage(records: DataFrame, entity: Entity, location: str) -> Batch:
     """Screen raw records, which carry a ``batch_date``, into a new table at ``location``."""
-    figures = Observation()
-    written = materialize(for_staging(records, entity).observe(figures, *_figures(entity)), location)
-    return Batch(entity, written, **figures.get)
+    return _write_batch(for_staging(records, entity), entity, location)
 
 
 @contextmanager
@@ -108,6 +107,25 @@ def quarantine(batch: Batch, warehouse: Warehouse, delivery: str) -> None:
         table.replace_part(batch.rejected.hint("rebalance", "record_no"), delivery)
 
 
+def accept_or_quarantine(records: DataFrame, entity: Entity, warehouse: Warehouse) -> None:
+    """Add each raw record either, typed, to the entity's accepted table or, with reasons, to its quarantine.
+
+    The source is read once, and the accepted records are published from where that pass wrote them.
+    """
+    folder = NewFolder(warehouse.spark, f"{warehouse.location}/staging", entity.name).path
+    judged = for_staging(records, entity).withColumn("verdict", F.expr("IF(reasons IS NULL, 'accepted', 'rejected')"))
+    batch = _write_batch(judged, entity, folder, by=["verdict"])
+    quarantine(batch, warehouse, folder)
+    if batch.rows_valid:
+        warehouse.accepted(entity).adopt(f"{folder}/verdict=accepted")
+
+
+def _write_batch(rows: DataFrame, entity: Entity, location: str, by: Sequence[str] = ()) -> Batch:
+    figures = Observation()
+    written = materialize(rows.observe(figures, *_figures(entity)), location, by)
+    return Batch(entity, written, **figures.get)
+
+
 def _figures(entity: Entity) -> list[Column]:
     figures = ["count(*) AS rows_read", "count(reasons) AS rows_rejected"]
     if entity.peak_column:

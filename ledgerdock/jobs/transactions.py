@@ -108,14 +108,15 @@ def ids_for_backlog(backlog: Batch, table: Table) -> Iterator[StoredIds]:
         yield lambda version: recurring.union(table.read_parts(version.added_since(start)).selectExpr(KEY))
 
 
-def backfill(batch: Batch, table: Table, run_time: datetime) -> DataFrame:
-    """Append the transactions that the mark would keep out for good, and return just those rows.
+def backfill(valid: DataFrame, table: Table, run_time: datetime) -> DataFrame:
+    """Append the ``valid`` records that the mark would keep out for good, and return just those rows.
 
     ``seconds_behind`` says how far each lies before the mark, which doesn't rise.
     """
     base = table.latest()
     mark = time_literal(published_mark(table, base))
-    recovered = stranded_records(batch.valid, batch.rows_valid, table.read(base), mark)
-    version = table.append(recovered.withColumn("loaded_at", time_literal(run_time)), base=base)
+    with temporary_folder(table.spark, "late") as folder:
+        recovered = stranded_records(valid, table.read(base), mark, folder)
+        version = table.append(recovered.withColumn("loaded_at", time_literal(run_time)), base=base)
     added = table.read_parts(version.added_since(base))
     return added.withColumn("seconds_behind", seconds_between(F.col("transaction_date"), mark))

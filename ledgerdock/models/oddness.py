@@ -72,16 +72,16 @@ def rank_by_oddness(records: DataFrame, model: DataFrame) -> DataFrame:
     identity = ["record_no", "batch_date", "transaction_id"]
     known = _as_constant(model)
 
-    def judge(trait: Column) -> Column:
+    def rate(trait: Column) -> Column:
         context = known[trait["trait"]][trait["context"]]
         surprise = F.coalesce(context["common"][trait["value"]], context["other"], F.lit(0.0))
         return F.struct(surprise.alias("surprise"), trait["trait"].alias("trait"), trait["value"].alias("value"))
 
-    score = "sqrt(aggregate(judged, 0D, (total, trait) -> total + trait.surprise * trait.surprise)) AS score"
+    score = "sqrt(aggregate(rated, 0D, (total, trait) -> total + trait.surprise * trait.surprise)) AS score"
     scores = materialize(
         _with_traits(records)
-        .withColumn("judged", F.transform("traits", judge))
-        .selectExpr(*identity, score, "array_max(judged) AS oddest")
+        .withColumn("rated", F.transform("traits", rate))
+        .selectExpr(*identity, score, "array_max(rated) AS oddest")
         .selectExpr(*identity, "score", "oddest.trait AS oddest_trait", "oddest.value AS oddest_value")
     )
     sortable = scores.selectExpr("*", "0 AS everything", "-score AS descending")

@@ -19,6 +19,7 @@ _MASKS = {f"word_{index}": f"({_bit(12 * index)} | {_bit(12 * index + 6)})" for
 
 
 def blocks_for(key_count: int) -> int:
+    """The size at which a filter of so many keys has its intended error rate."""
     return key_count // KEYS_PER_BLOCK + 1
 
 

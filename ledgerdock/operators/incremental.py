@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerdock.functions.times import EPOCH, time_literal
 from ledgerdock.operators.keyed import first_unseen, with_collisions
 from ledgerdock.operators.screening import TOO_MANY_FIELDS
+from ledgerdock.sources.storage import materialize
 
 KEY = "transaction_id"
 
@@ -37,8 +38,11 @@ def with_outcomes(
     )
 
 
-def stranded_records(valid: DataFrame, record_count: int, stored: DataFrame, mark: Column) -> DataFrame:
-    """The first record of each id that isn't stored and has no record that could pass the mark."""
+def stranded_records(valid: DataFrame, stored: DataFrame, mark: Column, folder: str) -> DataFrame:
+    """The first record of each id that isn't stored and has no record that could pass the mark.
+
+    The late records are written to ``folder``, which the result reads. Only their ids are searched for.
+    """
     is_late = F.col("transaction_date") <= mark
-    taken = stored.select(KEY).union(valid.where(~is_late).select(KEY))
-    return first_unseen(valid.where(is_late), taken, KEY, record_count)
+    late = materialize(valid.where(is_late), folder)
+    return first_unseen(late, stored.select(KEY).union(valid.where(~is_late).select(KEY)), KEY, late.count())

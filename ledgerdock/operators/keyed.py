@@ -16,6 +16,7 @@ Total = tuple[Callable[[Column | str], Column], Column | str]
 
 
 def arrival_columns(records: DataFrame) -> list[str]:
+    """The columns that put ``records`` in order of arrival."""
     return [name for name in ARRIVAL_COLUMNS if name in records.columns]
 
 
@@ -25,6 +26,7 @@ def arrival(records: DataFrame) -> str:
 
 
 def struct_of(columns: Sequence[str]) -> str:
+    """SQL for the named columns as one value."""
     return f"struct({', '.join(columns)})"
 
 

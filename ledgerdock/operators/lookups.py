@@ -32,7 +32,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str
         return rows.join(F.broadcast(table), key, how)
     partitions = shuffle_partitions(rows)
     salts = SALTS_PER_PARTITION * partitions
-    is_busy = F.col(key).isin(_busy_keys(rows, key, min(2 * partitions, MAX_BUSY_KEYS))) | F.isnull(key)
+    is_busy = F.xxhash64(key).isin(_busy_hashes(rows, key, min(2 * partitions, MAX_BUSY_KEYS)))
     salted = rows.withColumn("salt", F.when(is_busy, F.expr(f"pmod(hash({spread_by}), {salts})")).otherwise(0))
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0))))
     return salted.join(copies, [key, "salt"], how).drop("salt")
@@ -85,7 +85,7 @@ def _with_bloom_test(rows: DataFrame, keys: DataFrame, key: str, key_count: int)
     return bloom.with_membership(rows, key, F.broadcast(bloom.build_filter(keys, key, blocks)), "passed", blocks)
 
 
-def _busy_keys(rows: DataFrame, key: str, most: int) -> list:
-    """The keys that seem to be in more than one of every ``most`` rows."""
-    counts = Counter(value for (value,) in sample_of(rows.select(key), SAMPLES_PER_BUSY_KEY * most))
-    return [value for value, count in counts.items() if value is not None and count * most > counts.total()]
+def _busy_hashes(rows: DataFrame, key: str, most: int) -> list[int]:
+    """The hashes of the keys, null among them, that seem to be in more than one of every ``most`` rows."""
+    counts = Counter(value for (value,) in sample_of(rows.select(F.xxhash64(key)), SAMPLES_PER_BUSY_KEY * most))
+    return [value for value, count in counts.items() if count * most > counts.total()]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row
 
 MEGABYTE = 2**20
 
-# Inputs in this range of bytes per core are worth dividing, yet may have too few row groups to go round.
+# Inputs in this range of bytes per core are worth dividing, yet may have fewer row groups than there are cores.
 _SPREAD_FROM, _SPREAD_UP_TO = MEGABYTE // 8, 32 * MEGABYTE
 
 
@@ -16,6 +16,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions a shuffle of ``rows`` starts with."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -76,8 +76,7 @@ def daily_runs_capped_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_late_transactions(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Append the late transactions that the mark keeps out; return the recovered rows."""
     table = new_warehouse(spark, data_dir, TRANSACTIONS).transactions
-    with staged(spread_feed(spark, data_dir, TRANSACTIONS), TRANSACTIONS) as batch:
-        return backfill(batch, table, run_time)
+    return backfill(valid_records(read_feed(spark, data_dir, TRANSACTIONS), TRANSACTIONS), table, run_time)
 
 
 def mend_quarantined_transactions(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

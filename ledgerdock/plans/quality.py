@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerdock.jobs.staging import quarantine, stage
+from ledgerdock.jobs.staging import accept_or_quarantine
 from ledgerdock.plans.rehearsal import RUN_TIME, new_warehouse, read_feed, spread_feed
 from ledgerdock.reports import quality
 from ledgerdock.schemas import ACCOUNTS, SOURCE_ENTITIES, TRANSACTIONS, Entity
@@ -63,6 +63,5 @@ def quarantine_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _quarantined(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     warehouse = new_warehouse(spark, data_dir)
-    batch = stage(spread_feed(spark, data_dir, entity), entity, f"{warehouse.location}/staging/{entity.name}")
-    quarantine(batch, warehouse, "feed")
+    accept_or_quarantine(spread_feed(spark, data_dir, entity), entity, warehouse)
     return warehouse.quarantine(entity).read().select("record_no", "batch_date", entity.key, "reasons")

@@ -32,6 +32,7 @@ def new_warehouse(spark: SparkSession, data_dir: str, *stored: Entity) -> Wareho
 
 
 def read_feed(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    """The recorded raw records of a source."""
     return read_table(spark, data_dir, FEEDS[entity])
 
 

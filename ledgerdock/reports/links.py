@@ -11,6 +11,9 @@ from ledgerdock.operators.screening import valid_records
 from ledgerdock.schemas import ACCOUNTS
 from ledgerdock.sources.storage import materialize, temporary_folder
 
+# An ordinary chain is measured in one piece. Only a longer one than this is salted.
+POSTINGS_PER_SALT = 1000
+
 
 def linked_account_groups(accounts: DataFrame, feed: DataFrame) -> DataFrame:
     """Groups of accounts tied, over any number of steps, by a customer or by a branch and account number.
@@ -67,7 +70,8 @@ def posting_order_chains(transactions: DataFrame) -> DataFrame:
                 (F.zeroifnull("steps") + 1).alias("position"),
             )
         )
-    measured = with_group_totals(placed, ["chain_id"], F.col("position"), {"chain_length": (F.max, "position")})
+    stretch = F.expr(f"position DIV {POSTINGS_PER_SALT}")
+    measured = with_group_totals(placed, ["chain_id"], stretch, {"chain_length": (F.max, "position")})
     return measured.select(*placed.columns, "chain_length")
 
 

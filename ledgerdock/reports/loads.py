@@ -21,7 +21,8 @@ def load_disposition(feed: DataFrame, transactions: DataFrame) -> DataFrame:
     """For every record, whether one load of the whole feed inserts it, and if not, why."""
     mark = _mark_of(transactions)
     # Screening reads every column, so it is done once and only what decides the outcome is kept.
-    records = materialize(screened(feed, TRANSACTIONS).select(*arrival_columns(feed), KEY, "transaction_date", "reasons"))
+    deciding = [*arrival_columns(feed), KEY, "transaction_date", "reasons"]
+    records = materialize(screened(feed, TRANSACTIONS).select(deciding))
     return with_outcomes(records, records.count(), transactions, mark).select(
         "record_no", KEY, mark.alias("mark"), "outcome", F.col("winner.record_no").alias("winner_record_no")
     )

@@ -67,6 +67,12 @@ class Entity:
         """The layout of a recorded feed: each record's place, its day of delivery and its raw text."""
         return schema_of(record_no=COUNT, batch_date=DATE, **dict.fromkeys(self.source_columns, TEXT))
 
+    @property
+    def record_schema(self) -> StructType:
+        """The layout of a typed record: its values, its day of delivery and its place."""
+        values = {field.name: field.data_type for field in self.source_fields}
+        return schema_of(**values, batch_date=DATE, record_no=COUNT)
+
 
 def schema_of(**types: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""

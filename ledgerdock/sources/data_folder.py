@@ -34,6 +34,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where the folder keeps a table, as one Parquet file or a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -44,6 +45,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables of the folder, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
 
 

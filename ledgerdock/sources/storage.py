@@ -14,6 +14,7 @@ def _locate(spark: SparkSession, location: str):
 
 
 def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
     fs, path = _locate(spark, location)
     return fs.exists(path)
 
@@ -32,6 +33,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
     fs, path = _locate(spark, folder)
     fs.mkdirs(path)
 
@@ -46,6 +48,7 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
 
 
 def read_text(spark: SparkSession, location: str) -> str:
+    """The whole text of a small file."""
     fs, path = _locate(spark, location)
     stream = fs.open(path)
     try:

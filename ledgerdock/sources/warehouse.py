@@ -12,7 +12,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location = str(location).rstrip("/")
         self.transactions = self._raw_table(TRANSACTIONS)
         self.accounts = self._raw_table(ACCOUNTS)
         self.ingest_runs = self._raw_table(INGEST_RUNS)
@@ -26,6 +26,10 @@ class Warehouse:
         schema = entity.feed_schema.add("source_file", TEXT).add("reasons", TEXT)
         return Table(self.spark, f"{self.location}/quarantine/{entity.name}", schema)
 
+    def accepted(self, entity: Entity) -> Table:
+        """Valid records of a source, typed, that have been screened without being loaded."""
+        return self.derived(f"accepted_{entity.name}", entity.record_schema)
+
     def derived(self, name: str, schema: StructType | str) -> Table:
         """A table that a job computes from the sources or the raw tables."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

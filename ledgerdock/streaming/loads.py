@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerdock.functions.times import batch_run_time, run_time_on
 from ledgerdock.jobs.accounts import upsert_accounts
@@ -11,7 +10,7 @@ from ledgerdock.jobs.daily import issues_by_day
 from ledgerdock.jobs.staging import Backlog, Batch, backlog_of, for_staging, quarantine, staged
 from ledgerdock.jobs.transactions import StoredIds, append_transactions, ids_for_backlog
 from ledgerdock.operators.keyed import with_collisions
-from ledgerdock.schemas import ACCOUNTS, COUNT, DATE, TRANSACTIONS, Entity
+from ledgerdock.schemas import ACCOUNTS, TRANSACTIONS, Entity
 from ledgerdock.session import concurrently
 from ledgerdock.sources.csv_files import numbered
 from ledgerdock.sources.storage import materialize, temporary_folder
@@ -97,9 +96,7 @@ class NewTransactions(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        source_fields = [TRANSACTIONS.schema[name] for name in TRANSACTIONS.source_columns]
-        schema = StructType(source_fields).add("batch_date", DATE).add("record_no", COUNT)
-        self.table = warehouse.derived("new_transactions", schema)
+        self.table = warehouse.derived("new_transactions", TRANSACTIONS.record_schema)
 
     def apply(self, rows: DataFrame, name: str) -> None:
         key = TRANSACTIONS.key

@@ -28,16 +28,21 @@ AMOUNT_TEXTS = [
 ]
 TIME_TEXTS = [
     *["2024-10-06 02:30:00", "2024-04-07 02:30:00", " 2024-10-08 ", "2024-02-29", "1582-10-10 00:00:00", "0001-01-01"],
-    *["1969-12-31 23:59:59", "1970-01-01 00:00:00", "1970-01-01 00:00:01", "2024-10-06 02:45:00", "2024-10-24 06:00:00"],
+    *["1969-12-31 23:59:59", "1970-01-01 00:00:00", "1970-01-01 00:00:01"],
+    *["2024-10-06 02:45:00", "2024-10-24 06:00:00"],
     *["2023-02-29", "0000-01-01", "2024-08-01 24:00:00", "2024-08-01 10:00:60", "2024-08-01T10:00:00", "2024-8-1"],
     *["2024-08-01 10:00", "2024-08-01 10:00:00.5", "2024-08-01\n", "NULL", "", None],
 ]
-FUTURE_TEXTS = ["2024-10-28 06:00:01", "2024-11-01 06:00:00", "2024-11-01 06:00:01", "2999-01-01", "9999-12-31 23:59:59"]
+FUTURE_TEXTS = [
+    *["2024-10-28 06:00:01", "2024-11-01 06:00:00", "2024-11-01 06:00:01"],
+    *["2999-01-01", "9999-12-31 23:59:59"],
+]
 STORED_TIMES = [
     *[datetime(1, 1, 2), datetime(1969, 12, 31, 23, 59, 59, 500_000), datetime(2023, 12, 31, 23, 59, 59, 999_999)],
     *[datetime(2024, 5, 5), datetime(2024, 5, 4, 23, 59, 59, 999_999), datetime(2024, 6, 30, 23, 59, 59)],
     *[datetime(2024, 7, 1), datetime(2024, 4, 7, 2, 30), datetime(2024, 10, 6, 2, 30, 0, 250_000)],
 ]
+OPEN_DATES = [date(1, 1, 1), date(2024, 1, 1), date(2024, 3, 1), date(2024, 6, 30), date(2024, 7, 1)]
 MONEY = [Decimal(text) for text in ("5.50", "5.50", "10.00", "0.50", "0.49", "0.00", "-5.50", "90.00", "90.01")]
 
 
@@ -51,7 +56,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "landed_files": _landed_files(rng),
         "ingest_runs": [_ingest_run(rng, run_id) for run_id in rng.sample(range(-5, 200), 60)],
         "category_profiles": [
-            _profile("Groceries", "10.00", "20.00", 0.5, ["EFTPOS", None, "EFTPOS"], ["Corner Grocer", "Café Ñu", None]),
+            _profile(
+                "Groceries", "10.00", "20.00", 0.5, ["EFTPOS", None, "EFTPOS"], ["Corner Grocer", "Café Ñu", None]
+            ),
             _profile("Fares", "5.00", "1.00", 0.25, [], ["Ferry", "Ferry", "Berry", "Corner Grocer", "Q"]),
             _profile("Salary", "90.00", "0.01", 0.25, ["ONLINE"], ["Pay \U0001f600"]),
             _profile("Flat", "1.00", "0.00", 0.0, [None], []),
@@ -112,7 +119,7 @@ def _account_details(rng: random.Random) -> dict:
 def _stored_account(rng: random.Random, account_id: str) -> dict:
     return _account_details(rng) | {
         "account_id": account_id,
-        "open_date": rng.choice([date(1, 1, 1), date(2024, 1, 1), date(2024, 3, 1), date(2024, 6, 30), date(2024, 7, 1)]),
+        "open_date": rng.choice(OPEN_DATES),
         "balance": rng.choice([*MONEY, Decimal("9999999999.99")]),
         "credit_limit": rng.choice([None, Decimal("0.00"), Decimal("5.50")]),
         "loaded_at": rng.choice([None, datetime(2024, 7, 1, 6), datetime(2024, 11, 1, 6)]),
@@ -151,14 +158,17 @@ def _account(rng: random.Random, day: int) -> dict:
 
 
 def _spoilt(rng: random.Random, record: dict, **replacements: list) -> dict:
-    return record | {name: rng.choice(values) for name, values in replacements.items() if rng.random() < len(values) / 150}
+    spoilt = {name: rng.choice(values) for name, values in replacements.items() if rng.random() < len(values) / 150}
+    return record | spoilt
 
 
 def _feed(rng: random.Random, make_record, size: int, days: tuple[int, ...]) -> list[dict]:
     """Record numbers say nothing about the day. Some days have a few records, one only an invalid one."""
     chosen = rng.choices(days, weights=[1 if day in (25, 26, 31) else 15 for day in days], k=size)
     numbers = rng.sample(range(-1000, 10**12), size - 1) + [-(10**6)]
-    feed = [{"record_no": n, "batch_date": date(2024, 10, day), **make_record(rng, day)} for n, day in zip(numbers, chosen)]
+    feed = [
+        {"record_no": n, "batch_date": date(2024, 10, day), **make_record(rng, day)} for n, day in zip(numbers, chosen)
+    ]
     resent = [record | {"record_no": 10**12 + index} for index, record in enumerate(feed[: size // 30])]
     return [*feed, *resent, {"record_no": 2**62, "batch_date": date(2024, 10, 27)}]
 
@@ -220,7 +230,10 @@ def _ingest_run(rng: random.Random, run_id: int) -> dict:
         "status": rng.choice(["SUCCESS", None]),
         "started_at": rng.choice([None, datetime(2024, 3, 2, 6)]),
         "quality_issues": rng.choice(
-            [None, "", "checked by hand", "Negative amounts: 7 rows\nDuplicate transaction_ids: 2", "Negative amounts: many"]
+            [
+                *[None, "", "checked by hand"],
+                *["Negative amounts: 7 rows\nDuplicate transaction_ids: 2", "Negative amounts: many"],
+            ]
         ),
     }
 

@@ -19,7 +19,8 @@ def read_value(text: str | None, data_type):
         return text
     text = text.strip(" ")
     if data_type == MONEY:
-        fits = re.fullmatch(r"[+-]?\d+(\.\d+)?", text, re.ASCII) and Decimal(text).copy_abs() < Decimal("9999999999.995")
+        is_number = re.fullmatch(r"[+-]?\d+(\.\d+)?", text, re.ASCII)
+        fits = is_number and Decimal(text).copy_abs() < Decimal("9999999999.995")
         return Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP) + 0 if fits else None
     if not re.fullmatch(r"\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?", text, re.ASCII) or text[11:13] == "24":
         return None

@@ -119,7 +119,8 @@ def test_upsert_refreshes_only_balance_and_load_time(run, warehouse):
     load = run([], changes, at=TUESDAY).accounts
 
     assert (load.inserted, load.updated) == (1, 1)
-    master = {r["account_id"]: (r["account_type"], r["balance"], r["loaded_at"]) for r in rows_of(warehouse.accounts.read())}
+    accounts = rows_of(warehouse.accounts.read())
+    master = {row["account_id"]: (row["account_type"], row["balance"], row["loaded_at"]) for row in accounts}
     assert master == {"A": ("SAVINGS", 7, TUESDAY), "B": ("OFFSET", 2, TUESDAY), "idle": ("SAVINGS", 100, MONDAY)}
 
 

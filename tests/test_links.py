@@ -55,7 +55,7 @@ def test_posting_chains(spark, data_dir):
             taken_by[account, after - signs[row["transaction_type"]] * row["amount"]].append(key)
     following = {rows[0]: taken_by[at][0] for at, rows in left_by.items() if len(rows) == len(taken_by[at]) == 1}
     expected = [
-        {"transaction_id": key, "account_id": owners[key], "chain_id": chain[0], "position": n, "chain_length": len(chain)}
+        dict(transaction_id=key, account_id=owners[key], chain_id=chain[0], position=n, chain_length=len(chain))
         for chain in walk_chains(list(owners), following)
         for n, key in enumerate(chain, 1)
     ]
@@ -69,7 +69,8 @@ def test_chains_and_loops_of_every_length(spark, tmp_path):
     for length in lengths:
         path, loop = ([next(names) for _ in range(length)] for _ in range(2))
         following |= dict(zip(path, path[1:])) | dict(zip(loop, loop[1:] + loop[:1]))
-    links = small_frame(spark, ({"previous": a, "node": b} for a, b in following.items()), "node string, previous string")
+    pairs = [{"previous": a, "node": b} for a, b in following.items()]
+    links = small_frame(spark, pairs, "node string, previous string")
     linked = set(following.values())
     expected = [
         {"node": node, "head": chain[0], "steps": steps}
@@ -95,7 +96,8 @@ def test_account_groups(spark, data_dir):
 def test_components_of_long_paths_hubs_and_random_edges_take_few_passes(spark, tmp_path):
     rng = random.Random(1)
     shuffled = rng.sample(range(1000, 1300), 300)
-    pairs = [(n, n + 1) for n in range(300)] + list(zip(shuffled, shuffled[1:])) + [(2500, n) for n in range(2000, 2400)]
+    pairs = [(n, n + 1) for n in range(300)] + list(zip(shuffled, shuffled[1:]))
+    pairs += [(2500, n) for n in range(2000, 2400)]
     pairs += [tuple(rng.sample(range(3000, 3400), 2)) for _ in range(250)]
     edges = small_frame(spark, ({"high": max(pair), "low": min(pair)} for pair in pairs), "high bigint, low bigint")
     labels = smallest_reachable([set(pair) for pair in pairs])
@@ -128,5 +130,5 @@ def test_nearest_listed_merchant(spark, data_dir):
     for name in used.keys() - listed - {None}:
         candidates = [(edit_distance(plain(name), plain(entry)), entry) for entry in listed]
         distance, entry = min((pair for pair in candidates if pair[0] <= 2), default=(None, None))
-        expected.append({"merchant_name": name, "suggested_name": entry, "distance": distance, "transactions": used[name]})
+        expected.append(dict(merchant_name=name, suggested_name=entry, distance=distance, transactions=used[name]))
     assert_same_rows(conformance.nearest_listed_merchant(spark, data_dir), expected)

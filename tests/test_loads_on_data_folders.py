@@ -2,9 +2,11 @@
 
 import pytest
 
+from ledgerdock.jobs.staging import accept_or_quarantine
 from ledgerdock.plans import ingest, streams
-from ledgerdock.plans.rehearsal import RUN_TIME
-from ledgerdock.schemas import ACCOUNTS
+from ledgerdock.plans.rehearsal import RUN_TIME, read_feed
+from ledgerdock.schemas import ACCOUNTS, SOURCE_ENTITIES
+from ledgerdock.sources.data_folder import FEEDS
 from tests import brute_force
 from tests.rows import assert_same_rows, rows_of, table_rows
 
@@ -22,6 +24,18 @@ def load_whole_feed(data_dir: str, table: dict) -> list[str]:
     return brute_force.load(feed, table, brute_force.mark_of(table), RUN_TIME)
 
 
+@pytest.mark.parametrize("entity", SOURCE_ENTITIES, ids=lambda entity: entity.name)
+def test_every_record_is_either_accepted_or_quarantined(spark, warehouse, awkward_dir, entity):
+    feed = table_rows(awkward_dir, FEEDS[entity])
+
+    accept_or_quarantine(read_feed(spark, awkward_dir, entity), entity, warehouse)
+
+    accepted = [record | brute_force.typed(record, entity) for record in feed if brute_force.is_valid(record, entity)]
+    assert_same_rows(warehouse.accepted(entity).read(), accepted)
+    refused = [record for record in feed if not brute_force.is_valid(record, entity)]
+    assert_same_rows(warehouse.quarantine(entity).read().drop("source_file", "reasons"), refused)
+
+
 def test_daily_run_logs_exact_counts(spark, data_dir):
     table = brute_force.stored_by_id(data_dir)
     outcomes = load_whole_feed(data_dir, table)

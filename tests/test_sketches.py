@@ -83,7 +83,8 @@ def test_hot_keys(spark, data_dir):
 def test_hot_keys_stand_out_among_far_more_values_than_counters(spark):
     account = "CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 300 IN (1, 2, 4) THEN 'percent' "
     account += "WHEN id % 300 = 5 THEN 'warm' ELSE string(id) END"
-    found = {row.value: row.estimated_rows for row in sketches.approx_hot_keys(generated_feed(spark, 900_000, account_id=account)).collect()}
+    feed = generated_feed(spark, 900_000, account_id=account)
+    found = {row.value: row.estimated_rows for row in sketches.approx_hot_keys(feed).collect()}
     assert found == pytest.approx({"third": 300_000, "percent": 9_000}, abs=1_800)
 
 
