@@ -24,7 +24,8 @@ def export_transactions(transactions: DataFrame, folder: str) -> int:
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """An export's records as text, each with its ``position`` from 1 across the files in name order."""
-    records = read_csv(spark, folder, TRANSACTIONS, Layout.DECLARED)
+    # A second scan might number the records differently, as when the cluster has changed size meanwhile.
+    records = storage.materialize(read_csv(spark, folder, TRANSACTIONS, Layout.DECLARED))
     # The window sees one row per file. The records themselves are never sorted.
     earlier_files = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (

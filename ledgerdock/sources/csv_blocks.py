@@ -2,33 +2,49 @@
 
 Spark divides a text file into blocks at line breaks, but a break may lie inside a quoted field, and a
 block can't tell whether it starts in one. So each block is traced under both assumptions, and the
-blocks' summaries, one row each, then settle which was right. Arrays of two hold the answers for
-starting outside (index 0) and inside (index 1) a quoted field.
+blocks' summaries, one row each, then settle which was right. Columns that end in ``_outside`` and
+``_inside`` hold the answers for starting outside and inside a quoted field.
+
+A line, or a whole block, keeps the quoting state, flips it, or settles it whatever it was. So the state
+after any of them is that of the last settling one, or else the entry state, turned by the flips since.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerdock.functions.csv_text import ends_in_quotes
+from ledgerdock.operators.lookups import lookup
 from ledgerdock.sources.storage import materialize
 
-_BLOCK = ["source_file", "block"]
+# A block is named by its offset, padded to this width so that names sort, and then its file.
+_OFFSET_DIGITS = 20
 _IS_BLANK = r"text IN ('', '\r')"
+_TRACED_SCHEMA = (
+    "block string, line bigint, text string, may_end_block boolean, fragment_outside boolean, fragment_inside boolean, "
+    "quoted_outside boolean, quoted_inside boolean, begun_outside bigint, begun_inside bigint"
+)
 
 
-def records_of_lines(lines: DataFrame, location: str) -> DataFrame:
+def records_of_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Each ``source_file``'s ``record`` texts, with their ``record_no`` from 0, empty lines left out.
 
-    ``lines`` must come straight from a text scan that breaks at line feeds. They are shuffled once, block
-    by block, and written to ``location``, which the result reads.
+    ``lines`` must come straight from a text scan that breaks at line feeds. A second scan might cut other
+    blocks, so they are written below ``folder``, which the result reads. Only the records that span several
+    lines need a shuffle.
     """
-    traced = materialize(_trace_lines(lines), location)
-    placed = traced.join(_settle_blocks(traced), _BLOCK).selectExpr(
-        *_BLOCK,
-        "line",
-        "text",
-        "begun_earlier + begun[entry] - 1 AS record_no",
-        "quoted_before[entry] OR quoted_after[entry] AS is_fragment",
+    traced = materialize(_trace_lines(lines), f"{folder}/lines")
+    blocks = materialize(_settle_blocks(traced), f"{folder}/blocks")
+    placed = lookup(traced, blocks, "block", spread_by="line", how="inner").selectExpr(
+        "*",
+        "begun_earlier + IF(starts_quoted, begun_inside, begun_outside) - 1 AS record_no",
+        "IF(starts_quoted, fragment_inside, fragment_outside) AS is_fragment",
     )
     whole = placed.where(f"NOT is_fragment AND NOT {_IS_BLANK}").select("source_file", "record_no", "text")
     joined = (
@@ -41,48 +57,55 @@ def records_of_lines(lines: DataFrame, location: str) -> DataFrame:
 
 
 def _trace_lines(lines: DataFrame) -> DataFrame:
-    """Each line with its quoting state and the number of records ``begun`` in its block so far."""
-    steps = lines.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
-        F.array(*(ends_in_quotes(F.col("value"), inside) for inside in (False, True))).alias("ends_quoted"),
-    )
-    in_block = Window.partitionBy(*_BLOCK).orderBy("line")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    begun = (F.expr(f"count_if(NOT quoted_before[{entry}] AND NOT {_IS_BLANK})").over(so_far) for entry in (0, 1))
-    return _trace(steps, in_block).withColumn("begun", F.array(*begun))
+    """Whether each line is a ``fragment`` of a record and ends ``quoted``, and the records ``begun`` in its block.
 
+    A task meets its lines in order, so this needs neither the shuffle nor the sort that a window would.
+    """
+    schema = StructType.fromDDL(_TRACED_SCHEMA)
 
-def _settle_blocks(traced: DataFrame) -> DataFrame:
-    """Each block's true ``entry`` state and the number of records ``begun_earlier`` in its file."""
-    blocks = traced.groupBy(*_BLOCK).agg(
-        F.max_by("quoted_after", "line").alias("ends_quoted"), F.max_by("begun", "line").alias("begun")
-    )
-    in_file = Window.partitionBy("source_file").orderBy("block")
-    begun_earlier = F.expr("sum(begun[entry])").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        _trace(blocks, in_file)
-        .withColumn("entry", F.expr("int(quoted_before[0])"))
-        .select(*_BLOCK, "entry", F.zeroifnull(begun_earlier).alias("begun_earlier"))
-    )
+    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = None
+        for batch in batches:
+            for start, end in pairwise([0, *pc.run_end_encode(batch["block"]).run_ends.to_pylist()]):
+                run = batch[start:end]
+                if run["block"][0] != block:
+                    block, quoted, begun_before = run["block"][0], np.array([[False], [True]]), 0
+                outside, inside, blank = (np.asarray(run[name]) for name in ("from_outside", "from_inside", "blank"))
+                place = np.arange(len(run))
+                flipped = np.logical_xor.accumulate(outside & ~inside)
+                settler = np.maximum.accumulate(np.where(outside == inside, place, -1))
+                after = np.where(settler >= 0, (outside ^ flipped)[settler], quoted) ^ flipped
+                before = np.hstack([quoted, after[:, :-1]])
+                begun = begun_before + np.cumsum(~before & ~blank, axis=1)
+                quoted, begun_before = after[:, -1:], begun[:, -1:]
+                found = [place == place[-1], *(before | after), *after, *begun]
+                yield pa.record_batch([run["block"], run["line"], run["text"], *found], names=schema.names)
 
+    text = F.col("value")
+    return lines.select(
+        F.expr(f"concat(lpad(_metadata.file_block_start, {_OFFSET_DIGITS}, '0'), _metadata.file_path) AS block"),
+        F.monotonically_increasing_id().alias("line"),
+        text.alias("text"),
+        ends_in_quotes(text, starts_in_quotes=False).alias("from_outside"),
+        ends_in_quotes(text, starts_in_quotes=True).alias("from_inside"),
+        F.expr(f"{_IS_BLANK} AS blank"),
+    ).mapInArrow(trace, schema)
 
-def _trace(steps: DataFrame, window: WindowSpec) -> DataFrame:
-    """Chain the ``ends_quoted`` of lines or blocks into the states ``quoted_before`` and ``quoted_after`` each.
 
-    A step keeps the state, flips it, or settles it whatever it was. So the state is that of the last
-    settling step, or else the entry state, turned by the flips since.
-    """
-    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
-    flips = F.expr("count_if(ends_quoted[0] AND NOT ends_quoted[1])").over(so_far)
-    settled = F.expr("last(IF(ends_quoted[0] = ends_quoted[1], ends_quoted[0] <> flipped, NULL), true)").over(so_far)
-    after = F.expr("array(coalesce(settled, false) <> flipped, coalesce(settled, true) <> flipped)")
+def _settle_blocks(traced: DataFrame) -> DataFrame:
+    """Each block's ``source_file``, whether it really ``starts_quoted``, and the records ``begun_earlier``."""
+    in_file = Window.partitionBy("source_file").orderBy("block")
+    so_far, earlier = (in_file.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
+    flips = F.expr("count_if(quoted_outside AND NOT quoted_inside)").over(so_far)
+    settled = F.expr("last(IF(quoted_outside = quoted_inside, quoted_outside <> flipped, NULL), true)").over(so_far)
+    begun_earlier = F.expr("sum(IF(starts_quoted, begun_inside, begun_outside))").over(earlier)
     return (
-        steps.withColumn("flipped", flips % 2 == 1)
-        .withColumn("settled", settled)
-        .withColumn("quoted_after", after)
-        .withColumn("quoted_before", F.coalesce(F.lag("quoted_after").over(window), F.lit([False, True])))
-        .drop("ends_quoted", "flipped", "settled")
+        traced.where("may_end_block")
+        .groupBy("block")
+        .agg(F.expr("max_by(struct(quoted_outside, quoted_inside, begun_outside, begun_inside), line) AS last_line"))
+        .selectExpr("block", f"substr(block, {_OFFSET_DIGITS + 1}) AS source_file", "last_line.*")
+        .withColumn("flipped", flips % 2 == 1)
+        .withColumn("ends_quoted", F.coalesce(settled, F.lit(False)) != F.col("flipped"))
+        .withColumn("starts_quoted", F.lag("ends_quoted", default=False).over(in_file))
+        .select("block", "source_file", "starts_quoted", F.zeroifnull(begun_earlier).alias("begun_earlier"))
     )

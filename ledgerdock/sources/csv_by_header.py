@@ -47,7 +47,7 @@ def _of_small_files(contents: DataFrame, entity: Entity) -> DataFrame:
 
 
 def _of_large_files(lines: DataFrame, entity: Entity, folder: str) -> DataFrame:
-    records = records_of_lines(lines, f"{folder}/lines")
+    records = records_of_lines(lines, folder)
     headers = _with_places(records.where("record_no = 0"), F.col("record"), entity).drop("record_no", "record")
     headers = materialize(headers, f"{folder}/headers")
     return lookup(records.where("record_no > 0"), headers, "source_file", spread_by="record_no", how="inner")

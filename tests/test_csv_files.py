@@ -69,7 +69,7 @@ def test_first_record_follows_file_names_not_file_sizes(spark, tmp_path, layout)
     assert sorted(row["amount"] for row in rows_of(firsts)) == ["0.0", "0.1", "0.2"]
 
 
-def test_export_is_ordered_across_many_files(spark, sample_dir, tmp_path, monkeypatch):
+def test_export_is_ordered_across_many_files(spark, sample_dir, tmp_path, configure, monkeypatch):
     monkeypatch.setattr(csv_files, "RECORDS_PER_FILE", 700)
     transactions, folder = read_table(spark, sample_dir, "stored_transactions"), tmp_path / "new" / "export"
     in_order = [row["transaction_id"] for row in rows_of(transactions.orderBy("transaction_date", "transaction_id"))]
@@ -79,8 +79,10 @@ def test_export_is_ordered_across_many_files(spark, sample_dir, tmp_path, monkey
     files = [path.read_text(encoding="utf-8").splitlines(keepends=True) for path in sorted(folder.glob("*.csv"))]
     assert len(files) > 10
     assert [record["transaction_id"] for lines in files for record in csv.DictReader(lines)] == in_order
-    read_back = {row["position"]: row["transaction_id"] for row in rows_of(read_export(spark, str(folder)))}
-    assert read_back == dict(enumerate(in_order, 1))
+    read_back = read_export(spark, str(folder))
+    # From here on files are dealt to tasks differently, as on a cluster that has lost executors.
+    configure({"spark.sql.files.maxPartitionBytes": 20_000})
+    assert {row["position"]: row["transaction_id"] for row in rows_of(read_back)} == dict(enumerate(in_order, 1))
 
 
 def test_export_writes_the_sources_dialect(spark, tmp_path):

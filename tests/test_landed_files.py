@@ -9,8 +9,9 @@ from ledgerdock.jobs.landed import load_folder
 from ledgerdock.plans import files
 from ledgerdock.plans.rehearsal import RUN_TIME
 from ledgerdock.schemas import ACCOUNTS, SOURCE_ENTITIES, TRANSACTIONS
-from ledgerdock.sources import csv_by_header
+from ledgerdock.sources import csv_blocks, csv_by_header
 from ledgerdock.sources.csv_by_header import read_by_header
+from ledgerdock.sources.storage import materialize
 from tests import brute_force
 from tests.rows import assert_same_rows, rows_of, table_rows, transaction_record, write_csv
 
@@ -36,8 +37,8 @@ def test_files_read_block_by_block_give_the_same_records(spark, awkward_dir, con
     assert_same_rows(files.read_transaction_files(spark, awkward_dir), whole)
 
 
-@pytest.mark.parametrize("block_bytes", [17, 150])
-def test_blocks_may_begin_anywhere_in_a_quoted_field(spark, tmp_path, configure, monkeypatch, block_bytes):
+@pytest.mark.parametrize("block_bytes, batch_rows", [(17, 10_000), (150, 10_000), (150, 3)])
+def test_blocks_may_begin_anywhere_in_a_quoted_field(spark, tmp_path, configure, monkeypatch, block_bytes, batch_rows):
     # Fields made up for the test. Some look like whole records or like the start or end of a quoted field.
     fields = ["plain", "", '5" nail', '"a\nb"', '"\n\n\n"', '"x,y\r\n1,2\r\n"', '""""', '"\n""\n"', '",\n,"', '"é\r"']
     fields.append('"' + "long line\n" * 9 + '"')
@@ -47,6 +48,14 @@ def test_blocks_may_begin_anywhere_in_a_quoted_field(spark, tmp_path, configure,
     (tmp_path / "large.csv").write_bytes(content.encode())
     monkeypatch.setattr(csv_by_header, "WHOLE_FILE_BYTES", 0)
     configure({"spark.sql.files.maxPartitionBytes": block_bytes})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+
+    def write_then_cut_other_blocks(rows, location):
+        written = materialize(rows, location)
+        configure({"spark.sql.files.maxPartitionBytes": "128m"})
+        return written
+
+    monkeypatch.setattr(csv_blocks, "materialize", write_then_cut_other_blocks)
 
     records = read_by_header(spark, str(tmp_path / "large.csv"), ACCOUNTS, str(tmp_path / "scratch"))
 
