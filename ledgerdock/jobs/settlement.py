@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerdock.operators.incremental import KEY
 from ledgerdock.operators.keyed import arrival_columns, last_per_key
-from ledgerdock.operators.lookups import lookup
+from ledgerdock.operators.lookups import sparse_lookup
+from ledgerdock.sources.storage import temporary_folder
 from ledgerdock.sources.warehouse import Warehouse
 
 OUTCOMES = ("SETTLED", "DECLINED")
@@ -29,8 +30,10 @@ def settle_pending(valid: DataFrame, warehouse: Warehouse) -> DataFrame:
     if written:
         [(oldest,)] = changes.agg(F.min("transaction_date")).collect()
         touched = [part for part in base.parts if part.rows and part.peak >= oldest]
-        rows = lookup(table.read_parts(touched), changes.selectExpr(KEY, "status AS outcome"), KEY, spread_by=KEY)
-        rewritten = table.write_part(rows.withColumn("status", F.coalesce("outcome", "status")))
+        with temporary_folder(table.spark, "outcomes") as folder:
+            outcomes = changes.selectExpr(KEY, "status AS outcome")
+            rows = sparse_lookup(table.read_parts(touched), outcomes, KEY, KEY, folder, max_rows=written[0].rows)
+            rewritten = table.write_part(rows.withColumn("status", F.coalesce("outcome", "status")))
         table.publish(base, [part for part in base.parts if part not in touched] + rewritten)
         log.extend(log_base, written)
     return changes

@@ -27,6 +27,7 @@ TRAITS = {
     "merchant_state": ("merchant_state", _ANYWHERE),
     "status": ("status", _ANYWHERE),
     "bsb": ("bsb", _ANYWHERE),
+    "decade": ("year(transaction_date) DIV 10 * 10", _ANYWHERE),
     "hour": ("hour(transaction_date)", _ANYWHERE),
     "description": ("coalesce(description_problem, 'as_expected')", _ANYWHERE),
     "has_balance": ("balance_after IS NOT NULL", _ANYWHERE),
@@ -64,9 +65,10 @@ def learn_traits(transactions: DataFrame) -> DataFrame:
     )
 
 
-def rank_by_oddness(records: DataFrame, model: DataFrame) -> DataFrame:
+def rank_by_oddness(records: DataFrame, model: DataFrame, already_caught: str = "false") -> DataFrame:
     """Typed feed records with their ``score``, their most surprising trait and their ``rank``, oddest first.
 
+    Records that meet the condition ``already_caught`` rank last, so that known faults don't hide new ones.
     The model is bounded, so it travels with the plan as a constant and records are scored where they lie.
     """
     identity = ["record_no", "batch_date", "transaction_id"]
@@ -81,11 +83,11 @@ def rank_by_oddness(records: DataFrame, model: DataFrame) -> DataFrame:
     scores = materialize(
         _with_traits(records)
         .withColumn("rated", F.transform("traits", rate))
-        .selectExpr(*identity, score, "array_max(rated) AS oddest")
-        .selectExpr(*identity, "score", "oddest.trait AS oddest_trait", "oddest.value AS oddest_value")
+        .selectExpr(*identity, f"{already_caught} AS already_caught", score, "array_max(rated) AS oddest")
+        .selectExpr("* EXCEPT (oddest)", "oddest.trait AS oddest_trait", "oddest.value AS oddest_value")
     )
     sortable = scores.selectExpr("*", "0 AS everything", "-score AS descending")
-    ranked = with_running_totals(sortable, ["everything"], ["descending", "record_no"], rank=F.lit(1))
+    ranked = with_running_totals(sortable, ["everything"], ["already_caught", "descending", "record_no"], rank=F.lit(1))
     return ranked.select(*scores.columns, "rank")
 
 

@@ -17,8 +17,9 @@ LOW_VOLUME_SHARE = 0.5
 def expected_daily_volume(transactions: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Actual and expected rows per channel and day of a period, learnt only from the days before it.
 
-    The expectation is the channel's recent mean on that weekday, carried along its weekly trend. The
-    trend is weighted by how well it fits and is capped, so that noise or a one-off step can't run away.
+    The expectation is the channel's recent mean on that weekday, carried along its weekly trend. Only
+    as much trend counts as both the recent and the earlier weeks show, so a one-off spike or step adds none.
+    It is also weighted by how well it fits, and capped.
     """
     history_start = first_day - timedelta(weeks=TREND_WEEKS)
     counts = (
@@ -35,7 +36,10 @@ def expected_daily_volume(transactions: DataFrame, first_day: date, last_day: da
     channel = Window.partitionBy("channel")
     recent = F.when(F.col("week").between(-LEVEL_WEEKS, -1), F.col("actual_rows"))
     past_level = F.when(F.col("week") < 0, F.avg("actual_rows").over(Window.partitionBy("channel", "week")))
-    trend = F.regr_slope("past_level", "week").over(channel) * F.regr_r2("past_level", "week").over(channel)
+    is_recent = F.col("week") >= -LEVEL_WEEKS
+    slopes = [F.regr_slope("past_level", F.when(half, F.col("week"))).over(channel) for half in (is_recent, ~is_recent)]
+    agreed_slope = F.sort_array(F.array(*slopes, F.lit(0.0)))[1]
+    trend = agreed_slope * F.regr_r2("past_level", "week").over(channel)
     weeks_ahead = F.col("week") + (LEVEL_WEEKS + 1) / 2
     growth = F.zeroifnull(F.try_divide(trend * weeks_ahead, F.avg(recent).over(channel)))
     weekday_mean = F.avg(recent).over(Window.partitionBy("channel", F.pmod("offset", F.lit(7))))

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEYS_PER_BLOCK = 16
+# With this many, a block lets nearly every key pass.
+KEYS_IN_FULL_BLOCK = 128
 
 
 def _bit(offset: int) -> str:

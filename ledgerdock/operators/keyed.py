@@ -71,7 +71,7 @@ def with_collisions(
         .agg(*map(F.expr, ["count(*) AS claims", "any(place IS NULL) AS known", "min(place) AS first"]))
         .where("claims > 1 AND first IS NOT NULL")
     )
-    return sparse_lookup(records, collisions, key, place, record_count, folder).selectExpr(
+    return sparse_lookup(records, collisions, key, place, folder, max_rows=record_count).selectExpr(
         "* EXCEPT (claims, known, first)", "known IS TRUE AS known", f"IF({place} > first, first, NULL) AS winner"
     )
 

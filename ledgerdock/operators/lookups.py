@@ -39,14 +39,14 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str
 
 
 def sparse_lookup(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, max_rows: int, folder: str | None = None
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, folder: str | None = None, max_rows: int | None = None
 ) -> DataFrame:
     """A left ``lookup`` in a computed table that few rows match. The other rows are never shuffled.
 
-    ``table`` has at most ``max_rows`` rows. Unless that proves it small, it is measured by writing it to
+    Unless ``max_rows``, a bound on its rows, proves ``table`` small, it is measured by writing it to
     ``folder``, which the result reads.
     """
-    if max_rows <= BROADCAST_ROWS:
+    if max_rows is not None and max_rows <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, "left")
     table = materialize(table, folder)
     if _is_small(table):
@@ -81,6 +81,8 @@ def _is_small(table: DataFrame) -> bool:
 
 def _with_bloom_test(rows: DataFrame, keys: DataFrame, key: str, key_count: int) -> DataFrame:
     """Add ``passed``: false if a row's key is certainly not among ``keys``."""
+    if key_count > BROADCAST_BLOCKS * bloom.KEYS_IN_FULL_BLOCK:
+        return rows.withColumn("passed", F.lit(True))
     blocks = min(bloom.blocks_for(key_count), BROADCAST_BLOCKS)
     return bloom.with_membership(rows, key, F.broadcast(bloom.build_filter(keys, key, blocks)), "passed", blocks)
 

@@ -41,6 +41,9 @@ _BROKEN_WHEN = {
     "unreadable_transaction_date": unreadable("transaction_date"),
 }
 
+# Holds for a record of ``with_rule_flags`` that has any flag set.
+BREAKS_A_RULE = " OR ".join(_BROKEN_WHEN)
+
 # No typed id is empty, so the empty text can stand for all missing ids together.
 REPEATABLE_ID = "coalesce(transaction_id, '')"
 

@@ -1,15 +1,17 @@
 """Learnt expectations and sketches over a data folder."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerdock.functions.times import time_literal
 from ledgerdock.models import amounts, categories, oddness, volume
 from ledgerdock.operators import bloom
+from ledgerdock.operators.quality import BREAKS_A_RULE, with_rule_flags
 from ledgerdock.operators.screening import screened, typed
 from ledgerdock.operators.sizes import spread
-from ledgerdock.plans.rehearsal import published, read_feed, spread_feed
+from ledgerdock.plans.rehearsal import RUN_TIME, published, read_feed, spread_feed
 from ledgerdock.reports import sketches
 from ledgerdock.schemas import TRANSACTIONS
 from ledgerdock.sources.data_folder import read_table, read_tables
@@ -39,11 +41,13 @@ def expected_daily_volume(
     return volume.expected_daily_volume(read_table(spark, data_dir, "stored_transactions"), first_day, last_day)
 
 
-def unusual_record_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feed record ranked by how unlike the history it is, with its most surprising trait."""
+def unusual_record_scores(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Feed records ranked by how unlike the history they are, starting with those that pass every fixed rule."""
     history = spread(read_table(spark, data_dir, "stored_transactions"), TRANSACTIONS.key)
     model = published(oddness.learn_traits(history), "trait-model")
-    return oddness.rank_by_oddness(typed(spread_feed(spark, data_dir, TRANSACTIONS), TRANSACTIONS), model)
+    records = screened(spread_feed(spark, data_dir, TRANSACTIONS), TRANSACTIONS)
+    flagged = with_rule_flags(records, time_literal(run_time))
+    return oddness.rank_by_oddness(flagged, model, already_caught=f"reasons IS NOT NULL OR {BREAKS_A_RULE}")
 
 
 def approx_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:

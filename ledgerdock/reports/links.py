@@ -48,31 +48,40 @@ def posting_order_chains(transactions: DataFrame) -> DataFrame:
 
     One row follows another of its account if it alone starts from a balance that the other alone left.
     """
+    # The many passes shuffle numbers rather than ids. Written once, the numbers are the same for all of them.
     postings = transactions.select(
         "transaction_id",
         "account_id",
+        F.monotonically_increasing_id().alias("node"),
         _cents(F.col("balance_after")).alias("after"),
         _cents(F.col("balance_after") - signed_amount()).alias("before"),
     ).where("before IS NOT NULL")
-    ends = "stack(2, after, transaction_id, NULL, before, NULL, transaction_id) AS (balance, left_by, taken_by)"
-    links = (
+    with temporary_folder(transactions.sparkSession, "posting-chains") as folder:
+        postings = materialize(postings, f"{folder}/postings")
+        ranked = postings.join(rank_chains(_balance_links(postings), folder), "node", "left")
+        placed = materialize(ranked.selectExpr("transaction_id", "account_id", "coalesce(head, node) AS head", "steps"))
+
+    # A chain starts at the row that has no link, or if it is a loop, at its smallest id.
+    start = F.expr("struct(steps IS NOT NULL AS linked, transaction_id, zeroifnull(steps) AS steps)")
+    totals = {"start": (F.min, start), "chain_length": (F.sum, F.lit(1))}
+    return with_group_totals(placed, ["head"], F.expr(f"zeroifnull(steps) DIV {POSTINGS_PER_SALT}"), totals).selectExpr(
+        "transaction_id",
+        "account_id",
+        "start.transaction_id AS chain_id",
+        "pmod(zeroifnull(steps) - start.steps, chain_length) + 1 AS position",
+        "chain_length",
+    )
+
+
+def _balance_links(postings: DataFrame) -> DataFrame:
+    """Each ``node`` that alone starts from a balance which its ``previous`` one alone left."""
+    ends = "stack(2, after, node, NULL, before, NULL, node) AS (balance, left_by, taken_by)"
+    return (
         postings.selectExpr("account_id", ends)
         .groupBy("account_id", "balance")
         .agg(F.count("*").alias("ends"), F.max("taken_by").alias("node"), F.max("left_by").alias("previous"))
         .where("ends = 2 AND node <> previous")
     )
-    with temporary_folder(transactions.sparkSession, "posting-chains") as folder:
-        placed = materialize(
-            postings.join(rank_chains(links, folder), F.col("transaction_id") == F.col("node"), "left").select(
-                "transaction_id",
-                "account_id",
-                F.coalesce("head", "transaction_id").alias("chain_id"),
-                (F.zeroifnull("steps") + 1).alias("position"),
-            )
-        )
-    stretch = F.expr(f"position DIV {POSTINGS_PER_SALT}")
-    measured = with_group_totals(placed, ["chain_id"], stretch, {"chain_length": (F.max, "position")})
-    return measured.select(*placed.columns, "chain_length")
 
 
 def _cents(money: Column) -> Column:

@@ -9,7 +9,7 @@ from ledgerdock.functions.lists import labels_where, one_row_each, rows_where
 from ledgerdock.functions.times import batch_run_time, time_literal
 from ledgerdock.functions.values import missing_sql, typed_sql
 from ledgerdock.operators.keyed import arrival
-from ledgerdock.operators.lookups import lookup, possible_matches
+from ledgerdock.operators.lookups import possible_matches, sparse_lookup
 from ledgerdock.operators.quality import (
     DUPLICATE_RULE,
     LOGGED_RULES,
@@ -72,8 +72,8 @@ def quality_violations(feed: DataFrame, run_time: datetime) -> DataFrame:
     records = typed(feed, TRANSACTIONS).withColumn("id", F.expr(REPEATABLE_ID))
     place = arrival(records)
     firsts = records.groupBy("id").agg(F.expr(f"min({place}) AS first"), F.expr("count(*) AS records"))
-    repeated = materialize(firsts.where("records > 1").drop("records"))
-    flagged = with_rule_flags(lookup(records, repeated, "id", spread_by="record_no"), time_literal(run_time))
+    repeated = firsts.where("records > 1").drop("records")
+    flagged = with_rule_flags(sparse_lookup(records, repeated, "id", spread_by="record_no"), time_literal(run_time))
     per_rule = rows_where((rule.name, {"rule": f"'{rule.name}'", "raw_value": raw(rule.column)}) for rule in RULES)
     return (
         flagged.withColumn(DUPLICATE_RULE, F.expr(f"{place} <> first"))

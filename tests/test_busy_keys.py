@@ -92,7 +92,7 @@ def test_collisions_equal_a_plain_window_on_every_route(spark, rows, monkeypatch
     assert_same_rows(with_collisions(records, seen, "key", ROWS), rows_of(expected))
 
 
-@pytest.mark.parametrize("hashes, blocks, most_extra", [(1000, 0, 0), (0, 1000, 0.01), (0, 2, 1)])
+@pytest.mark.parametrize("hashes, blocks, most_extra", [(1000, 0, 0), (0, 1000, 0.01), (0, 16, 0.4), (0, 2, 1)])
 def test_possible_matches_lose_no_row(spark, monkeypatch, hashes, blocks, most_extra):
     monkeypatch.setattr(lookups, "BROADCAST_HASHES", hashes)
     monkeypatch.setattr(lookups, "BROADCAST_BLOCKS", blocks)

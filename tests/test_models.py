@@ -138,6 +138,21 @@ def test_volume_forecast_ignores_its_own_period_and_flags_a_lost_day(spark, samp
     assert all(row["low_volume"] for row in rows_of(cut_off))
 
 
+@pytest.mark.parametrize(
+    "rows_per_day, most_error",
+    [("IF(day = 50, 20000, 200)", 1), ("IF(day < 80, 100, 200)", 1), ("300 + day DIV 2", 3)],
+    ids=["spike", "step", "steady growth"],
+)
+def test_volume_forecast_follows_steady_growth_but_no_one_off_change(spark, rows_per_day, most_error):
+    days = spark.range(182).selectExpr("int(id) AS day")
+    history = days.selectExpr(
+        "CAST(DATE '2024-01-01' + day AS TIMESTAMP_NTZ) AS transaction_date",
+        f"explode(array_repeat('ATM', int({rows_per_day}))) AS channel",
+    )
+    forecast = rows_of(volume.expected_daily_volume(history, *JUNE))
+    assert max(abs(row["expected_rows"] - row["actual_rows"]) for row in forecast) <= most_error
+
+
 def test_planted_faults_rank_above_nearly_all_ordinary_records(spark, sample_dir):
     history, feed = read_tables(spark, sample_dir, "stored_transactions", "transaction_feed")
     model = oddness.learn_traits(history)
@@ -167,6 +182,10 @@ def test_every_record_gets_an_oddness_score(spark, data_dir):
     feed = table_rows(data_dir, "transaction_feed")
     assert sorted(row["record_no"] for row in scores) == sorted(record["record_no"] for record in feed)
     assert all(row["score"] >= 0 for row in scores)
+    invalid = {record["record_no"] for record in feed if not brute_force.is_valid(record, TRANSACTIONS)}
+    assert invalid <= {row["record_no"] for row in scores if row["already_caught"]}
+    in_order = sorted(scores, key=lambda row: (row["already_caught"], -row["score"], row["record_no"]))
+    assert [row["rank"] for row in in_order] == list(range(1, len(feed) + 1))
 
 
 def test_category_predictions_are_the_same_with_a_model_too_large_to_broadcast(spark, awkward_dir, request):
