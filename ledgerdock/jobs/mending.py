@@ -10,7 +10,7 @@ from ledgerdock.functions.values import missing_sql
 from ledgerdock.jobs.audit import audited
 from ledgerdock.operators.keyed import first_unseen
 from ledgerdock.operators.lookups import lookup
-from ledgerdock.operators.screening import TOO_MANY_FIELDS, valid_records
+from ledgerdock.operators.screening import IS_MALFORMED, valid_records
 from ledgerdock.schemas import TRANSACTIONS
 from ledgerdock.sources.storage import materialize, temporary_folder
 from ledgerdock.sources.warehouse import Warehouse
@@ -59,7 +59,7 @@ def load_mended(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     spark, table, quarantine = warehouse.spark, warehouse.transactions, warehouse.quarantine(TRANSACTIONS)
     with audited(warehouse.ingest_runs, run_time, MENDING_JOB) as entry, temporary_folder(spark, "mended") as folder:
         base, refused = table.latest(), quarantine.latest()
-        aligned = quarantine.read(refused).where(F.col("reasons") != TOO_MANY_FIELDS)
+        aligned = quarantine.read(refused).where(f"NOT {IS_MALFORMED}")
         records = materialize(mended(aligned, warehouse.accounts.read()), folder)
         recovered = first_unseen(valid_records(records, TRANSACTIONS), table.read(base), TRANSACTIONS.key, refused.rows)
         version = table.append(recovered.withColumn("loaded_at", time_literal(run_time)), base=base)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerdock.functions.times import EPOCH, seconds_between, time_literal
 from ledgerdock.jobs.staging import Batch
 from ledgerdock.operators.incremental import KEY, stranded_records, with_outcomes
-from ledgerdock.operators.lookups import possible_matches
+from ledgerdock.operators.lookups import likely_matches
 from ledgerdock.sources.storage import materialize, temporary_folder
 from ledgerdock.sources.table import Table, Version
 
@@ -103,7 +103,7 @@ def ids_for_backlog(backlog: Batch, table: Table) -> Iterator[StoredIds]:
     """Search the history for a whole backlog's ids once, so that each day only adds what was loaded since."""
     start = table.latest()
     with temporary_folder(table.spark, "recurring-ids") as folder:
-        recurring = possible_matches(table.read(start).select(KEY), backlog.valid, KEY, backlog.rows_valid)
+        recurring = likely_matches(table.read(start).select(KEY), backlog.valid, KEY, backlog.rows_valid)
         recurring = materialize(recurring, folder)
         yield lambda version: recurring.union(table.read_parts(version.added_since(start)).selectExpr(KEY))
 

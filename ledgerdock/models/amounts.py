@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerdock.codes import AMOUNT_FLOOR
 from ledgerdock.functions.banking import is_below_floor
+from ledgerdock.operators.sizes import for_sketching
 
 MIN_AMOUNTS = 30
 QUANTILES = 250
@@ -23,7 +24,8 @@ def fit_amount_profiles(transactions: DataFrame) -> DataFrame:
     """
     levels = F.expr(f"array({', '.join(f'{(rank + 0.5) / QUANTILES}D' for rank in range(QUANTILES))})")
     sketched = (
-        transactions.where(F.isnotnull("merchant_category") & ~is_below_floor())
+        for_sketching(transactions)
+        .where(F.isnotnull("merchant_category") & ~is_below_floor())
         .groupBy("merchant_category")
         .agg(
             F.count("*").alias("amounts"),

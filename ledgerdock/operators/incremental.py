@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerdock.functions.times import EPOCH, time_literal
 from ledgerdock.operators.keyed import first_unseen, with_collisions
-from ledgerdock.operators.screening import TOO_MANY_FIELDS
+from ledgerdock.operators.screening import IS_MALFORMED
 from ledgerdock.sources.storage import materialize
 
 KEY = "transaction_id"
@@ -25,7 +25,7 @@ def with_outcomes(
     the load. The result may read from ``folder``.
     """
     refusal = (
-        F.when(F.col("reasons") == TOO_MANY_FIELDS, "malformed")
+        F.when(F.expr(IS_MALFORMED), "malformed")
         .when(F.isnotnull("reasons"), "rejected")
         .when(F.col("transaction_date") <= mark, "below_mark")
     )

@@ -69,6 +69,14 @@ def possible_matches(rows: DataFrame, keys: DataFrame, key: str, key_count: int)
     return _with_bloom_test(rows, keys, key, key_count).where("passed").drop("passed")
 
 
+def likely_matches(rows: DataFrame, keys: DataFrame, key: str, key_count: int) -> DataFrame:
+    """``possible_matches`` for a result that is kept: an exact join removes what an overfull filter lets through."""
+    passed = possible_matches(rows, keys, key, key_count)
+    if bloom.blocks_for(key_count) <= BROADCAST_BLOCKS:
+        return passed
+    return passed.join(keys.select(key).distinct(), key, "left_semi")
+
+
 def recurring_keys(table: DataFrame, records: DataFrame, key: str, record_count: int) -> DataFrame:
     """The key column of ``table``, cut down to its ``possible_matches`` in ``records`` unless it is small anyway."""
     stored = table.select(key)

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame
 from ledgerdock.functions.values import cast_sql, missing_sql, typed_sql
 from ledgerdock.schemas import TEXT, Entity, Field
 
-TOO_MANY_FIELDS = "record:too_many_fields"
+# Flags by which a CSV reader marks a record as malformed, so that its values can't be trusted to be in their columns.
+MALFORMATIONS = ("too_many_fields", "unclosed_quote")
+# Holds for a screened record that was refused for one of them.
+IS_MALFORMED = "reasons LIKE 'record:%'"
 
 
 class Constraint(NamedTuple):
@@ -45,17 +48,15 @@ def screened(records: DataFrame, entity: Entity) -> DataFrame:
     labels = ", ".join(f"IF({check.broken}, '{check.column}:{check.fault}', NULL)" for check in constraints(entity))
     judged = _with_values(records, entity, _typed, *_raw_copies(entity), f"concat_ws(',', {labels}) AS reasons")
     reasons = "nullif(reasons, '')"
-    if "too_many_fields" in records.columns:
-        reasons = f"IF(too_many_fields, '{TOO_MANY_FIELDS}', {reasons})"
-    return judged.selectExpr("* EXCEPT (reasons)", f"{reasons} AS reasons").drop("too_many_fields")
+    for flag in _malformations(records):
+        reasons = f"IF({flag}, 'record:{flag}', {reasons})"
+    return judged.selectExpr("* EXCEPT (reasons)", f"{reasons} AS reasons").drop(*MALFORMATIONS)
 
 
 def valid_records(records: DataFrame, entity: Entity) -> DataFrame:
     """The records that fit their table, typed. Cheaper than ``screened`` where reasons aren't wanted."""
-    faults = [check.broken for check in constraints(entity)]
-    if "too_many_fields" in records.columns:
-        faults.append("too_many_fields")
-    passed = records.where(" AND ".join(f"NOT ({fault})" for fault in faults)).drop("too_many_fields")
+    faults = [*(check.broken for check in constraints(entity)), *_malformations(records)]
+    passed = records.where(" AND ".join(f"NOT ({fault})" for fault in faults)).drop(*MALFORMATIONS)
     return _with_values(passed, entity, _already_checked)
 
 
@@ -74,6 +75,10 @@ def unreadable(column: str) -> str:
     return f"({column} IS NULL AND NOT {missing_sql(raw(column))})"
 
 
+def _malformations(records: DataFrame) -> list[str]:
+    return [flag for flag in MALFORMATIONS if flag in records.columns]
+
+
 def _with_values(records: DataFrame, entity: Entity, value_of: Callable[[Field], str], *extras: str) -> DataFrame:
     values = {field.name: f"{value_of(field)} AS {field.name}" for field in entity.source_fields}
     return records.selectExpr(*(values.get(name, name) for name in records.columns), *extras)

@@ -25,6 +25,11 @@ def sample_of(rows: DataFrame, wanted: int) -> list[Row]:
     return rows.sample(wanted / max(rows.count(), wanted), seed=0).collect()
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Read a scan in no more tasks than a shuffle has, since each sends whole sketches to the task that merges them."""
+    return rows.coalesce(max(shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def spread(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
     """Divide a scan that would leave most cores idle among all of them, by a unique ``key``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerdock.jobs.landed import load_folder
-from ledgerdock.operators.screening import typed
+from ledgerdock.operators.screening import MALFORMATIONS, typed
 from ledgerdock.plans.rehearsal import RUN_TIME, new_warehouse, published
 from ledgerdock.reports import files
 from ledgerdock.schemas import ACCOUNTS, SOURCE_ENTITIES, TRANSACTIONS, Entity
@@ -54,6 +54,7 @@ def _unpacked(spark: SparkSession, data_dir: str, entity: Entity) -> str:
 
 def _typed_records(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     records = read_csv(spark, _unpacked(spark, data_dir, entity), entity)
-    published(records.where("too_many_fields"), f"malformed-{entity.name}")
+    is_malformed = F.expr(" OR ".join(MALFORMATIONS))
+    published(records.where(is_malformed), f"malformed-{entity.name}")
     place = [file_id_of("source_file").alias("file_id"), F.col("record_no").alias("record_index")]
-    return typed(records.where("NOT too_many_fields"), entity).select(*place, *entity.source_columns)
+    return typed(records.where(~is_malformed), entity).select(*place, *entity.source_columns)

@@ -1,4 +1,7 @@
-"""Transactions joined with their account, branch and category profile."""
+"""Transactions joined with their account, branch and category profile.
+
+The account master may be too large to broadcast, so it is joined last, when the rows are at their narrowest.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +16,10 @@ def enriched_transactions(
     transactions: DataFrame, accounts: DataFrame, branches: DataFrame, profiles: DataFrame
 ) -> DataFrame:
     """Every transaction with its holder, home state, signed amount and category checks."""
-    return _with_lookups(transactions, accounts, branches, profiles).select(
+    checked = _with_branch_and_profile(transactions, branches, profiles).withColumns(
+        {"signed_amount": signed_amount(), "out_of_state": F.col("merchant_state") != F.col("branch_state")}
+    )
+    return _with_holder(checked, accounts).select(
         "transaction_id",
         "account_id",
         "transaction_date",
@@ -21,11 +27,11 @@ def enriched_transactions(
         "customer_id",
         "account_type",
         "branch_state",
-        signed_amount().alias("signed_amount"),
+        "signed_amount",
         F.col("avg_amount").alias("expected_mean"),
         "channel_allowed",
         "merchant_listed",
-        (F.col("merchant_state") != F.col("branch_state")).alias("out_of_state"),
+        "out_of_state",
     )
 
 
@@ -33,17 +39,18 @@ def conformance_scorecard(
     transactions: DataFrame, accounts: DataFrame, branches: DataFrame, profiles: DataFrame
 ) -> DataFrame:
     """Per month and home state, how many transactions break each rule and how many break none."""
-    faults = {
-        "unknown_account": F.isnull("customer_id"),
+    own_faults = {
         "wrong_type": F.col("transaction_type") != expected_type(),
         "wrong_channel": ~F.col("channel_allowed"),
         "wrong_merchant": ~F.col("merchant_listed"),
         "wrong_description": description_problem().isNotNull(),
         "below_floor": is_below_floor(),
     }
+    faults = ["unknown_account", *own_faults]
+    checked = _with_branch_and_profile(transactions, branches, profiles).withColumns(own_faults)
     return (
-        _with_lookups(transactions, accounts, branches, profiles)
-        .withColumns(faults)
+        _with_holder(checked, accounts)
+        .withColumn("unknown_account", F.isnull("customer_id"))
         .groupBy(month_of("transaction_date").alias("month"), "branch_state")
         .agg(
             F.count("*").alias("transactions"),
@@ -54,9 +61,13 @@ def conformance_scorecard(
     )
 
 
-def _with_lookups(transactions: DataFrame, accounts: DataFrame, branches: DataFrame, profiles: DataFrame) -> DataFrame:
+def _with_holder(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     holders = accounts.select("account_id", "customer_id", "account_type")
-    for table, key in ((holders, "account_id"), (branches, "bsb"), (profiles, "merchant_category")):
+    return lookup(transactions, holders, "account_id", spread_by="transaction_id")
+
+
+def _with_branch_and_profile(transactions: DataFrame, branches: DataFrame, profiles: DataFrame) -> DataFrame:
+    for table, key in ((branches, "bsb"), (profiles, "merchant_category")):
         transactions = lookup(transactions, table, key, spread_by="transaction_id")
     return transactions.withColumns(
         {

@@ -7,6 +7,7 @@ from ledgerdock.functions.banking import signed_amount
 from ledgerdock.operators.chains import rank_chains
 from ledgerdock.operators.components import component_roots
 from ledgerdock.operators.keyed import with_group_totals
+from ledgerdock.operators.lookups import lookup
 from ledgerdock.operators.screening import valid_records
 from ledgerdock.schemas import ACCOUNTS
 from ledgerdock.sources.storage import materialize, temporary_folder
@@ -33,12 +34,9 @@ def linked_account_groups(accounts: DataFrame, feed: DataFrame) -> DataFrame:
             .where("customer_id > low")
             .selectExpr("customer_id AS high", "low")
         )
-        members = materialize(
-            holdings.groupBy("account_id")
-            .agg(F.min("customer_id").alias("node"))
-            .join(component_roots(edges, folder), "node", "left")
-            .select("account_id", F.coalesce("root", "node").alias("root"))
-        )
+        holders = holdings.groupBy("account_id").agg(F.min("customer_id").alias("node"))
+        rooted = lookup(holders, component_roots(edges, folder), "node", spread_by="account_id")
+        members = materialize(rooted.select("account_id", F.coalesce("root", "node").alias("root")))
     totals = {"group_id": (F.min, "account_id"), "group_size": (F.sum, F.lit(1))}
     return with_group_totals(members, ["root"], F.col("account_id"), totals).drop("root")
 

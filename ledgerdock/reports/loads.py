@@ -10,7 +10,7 @@ from ledgerdock.functions.changes import changed_values
 from ledgerdock.functions.times import day_of, seconds_between, time_literal
 from ledgerdock.operators.incremental import KEY, high_water_mark, with_outcomes
 from ledgerdock.operators.keyed import arrival_columns, first_per_key, first_unseen, last_per_key, struct_of
-from ledgerdock.operators.lookups import possible_matches, sparse_lookup
+from ledgerdock.operators.lookups import likely_matches, possible_matches, sparse_lookup
 from ledgerdock.operators.ordered import with_running_totals
 from ledgerdock.operators.screening import screened, valid_records
 from ledgerdock.schemas import TRANSACTIONS
@@ -52,7 +52,7 @@ def unresolved_rejections(feed: DataFrame, transactions: DataFrame) -> DataFrame
 def resent_transaction_changes(feed: DataFrame, transactions: DataFrame) -> DataFrame:
     """Corrections that the load ignores: each value in which a valid record differs from its stored row."""
     details = [field for field in TRANSACTIONS.source_fields if field.name != KEY]
-    resent = possible_matches(transactions, feed, KEY, feed.count())
+    resent = likely_matches(transactions, feed, KEY, feed.count())
     stored = resent.selectExpr(KEY, f"{struct_of([field.name for field in details])} AS stored")
     pairs = valid_records(sparse_lookup(feed, stored, KEY, "record_no").where("stored IS NOT NULL"), TRANSACTIONS)
     changes = pairs.alias("feed").select("record_no", KEY, changed_values(details, "stored", "feed"))

@@ -9,6 +9,7 @@ from ledgerdock.functions.banking import is_below_floor, money_total
 from ledgerdock.functions.lists import is_listed
 from ledgerdock.operators.lookups import lookup
 from ledgerdock.operators.similar_text import near_matches
+from ledgerdock.sources.storage import materialize
 
 CATEGORY = "merchant_category"
 
@@ -61,7 +62,7 @@ def merchant_conformance(transactions: DataFrame, profiles: DataFrame) -> DataFr
 def nearest_listed_merchant(transactions: DataFrame, profiles: DataFrame, max_distance: int = 2) -> DataFrame:
     """For each unlisted merchant name, the closest listed one within a few edits, ignoring case and padding."""
     listed = _listed_merchants(profiles)
-    unlisted = (
+    unlisted = materialize(
         transactions.where("merchant_name IS NOT NULL")
         .groupBy("merchant_name")
         .agg(F.count("*").alias("transactions"))

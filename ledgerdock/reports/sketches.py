@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerdock.functions.lists import one_row_each
 from ledgerdock.functions.times import day_of
 from ledgerdock.operators.screening import typed
+from ledgerdock.operators.sizes import for_sketching
 from ledgerdock.schemas import MONEY, TRANSACTIONS
 
 # HyperLogLog sizes as powers of two. Their standard errors are 0.15% and 0.6%.
@@ -24,7 +25,7 @@ HOT_KEY_SHARE = 0.0075
 def approx_duplicate_ids(feed: DataFrame) -> DataFrame:
     """Estimated distinct and repeated transaction ids, per delivery and over all deliveries so far."""
     per_batch = (
-        typed(feed, TRANSACTIONS)
+        typed(for_sketching(feed), TRANSACTIONS)
         .groupBy("batch_date")
         .agg(F.count("transaction_id").alias("rows"), F.hll_sketch_agg("transaction_id", ID_SKETCH_BITS).alias("ids"))
     )
@@ -48,7 +49,8 @@ def approx_duplicate_ids(feed: DataFrame) -> DataFrame:
 def approx_amount_quantiles(transactions: DataFrame) -> DataFrame:
     """Estimated amount percentiles per category. Each is an amount that really occurs."""
     cents = (F.col("amount") * 100).cast("bigint")
-    sketched = transactions.groupBy("merchant_category").agg(
+    categories = for_sketching(transactions).groupBy("merchant_category")
+    sketched = categories.agg(
         F.count("*").alias("transactions"),
         F.percentile_approx(cents, [percent / 100 for percent in PERCENTILES], QUANTILE_ACCURACY).alias("quantiles"),
     )
@@ -93,7 +95,7 @@ def approx_hot_keys(feed: DataFrame) -> DataFrame:
         for name in HOT_KEY_COLUMNS
     )
     return (
-        typed(feed, TRANSACTIONS)
+        typed(for_sketching(feed), TRANSACTIONS)
         .select(per_column)
         .select("column_name", F.inline("frequent").alias("value", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= F.col("total_rows") * HOT_KEY_SHARE)

@@ -20,9 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerdock.functions.csv_text import ends_in_quotes
+from ledgerdock.operators.keyed import with_group_totals
 from ledgerdock.operators.lookups import lookup
+from ledgerdock.operators.sizes import MEGABYTE
 from ledgerdock.sources.storage import materialize
 
+# Only a quote that is never closed makes a record longer than this. It could swallow the rest of its file.
+MAX_RECORD_BYTES = 64 * MEGABYTE
+
 # A block is named by its offset, padded to this width so that names sort, and then its file.
 _OFFSET_DIGITS = 20
 _IS_BLANK = r"text IN ('', '\r')"
@@ -37,7 +42,7 @@ def records_of_lines(lines: DataFrame, folder: str) -> DataFrame:
 
     ``lines`` must come straight from a text scan that breaks at line feeds. A second scan might cut other
     blocks, so they are written below ``folder``, which the result reads. Only the records that span several
-    lines need a shuffle.
+    lines need a shuffle. One that is too long to be joined comes line by line, marked ``unclosed_quote``.
     """
     traced = materialize(_trace_lines(lines), f"{folder}/lines")
     blocks = materialize(_settle_blocks(traced), f"{folder}/blocks")
@@ -46,14 +51,20 @@ def records_of_lines(lines: DataFrame, folder: str) -> DataFrame:
         "begun_earlier + IF(starts_quoted, begun_inside, begun_outside) - 1 AS record_no",
         "IF(starts_quoted, fragment_inside, fragment_outside) AS is_fragment",
     )
-    whole = placed.where(f"NOT is_fragment AND NOT {_IS_BLANK}").select("source_file", "record_no", "text")
-    joined = (
-        placed.where("is_fragment")
-        .groupBy("source_file", "record_no")
+    joined = materialize(_join_fragments(placed.where("is_fragment")), f"{folder}/joined")
+    whole = placed.where(f"NOT is_fragment AND NOT {_IS_BLANK}").withColumn("unclosed_quote", F.lit(False))
+    record = r"IF(endswith(text, '\r'), left(text, length(text) - 1), text) AS record"
+    return whole.select(joined.columns).union(joined).selectExpr("* EXCEPT (text)", record)
+
+
+def _join_fragments(fragments: DataFrame) -> DataFrame:
+    record, size = ["source_file", "record_no"], {"record_bytes": (F.sum, F.octet_length("text") + 1)}
+    return (
+        with_group_totals(fragments, record, F.col("block"), size)
+        .groupBy(*record, F.expr(f"IF(record_bytes > {MAX_RECORD_BYTES}, line, NULL) AS lone_line"))
         .agg(F.expr(r"listagg(text, '\n') WITHIN GROUP (ORDER BY block, line) AS text"))
+        .selectExpr(*record, "text", "lone_line IS NOT NULL AS unclosed_quote")
     )
-    record = r"IF(endswith(text, '\r'), left(text, length(text) - 1), text) AS record"
-    return whole.union(joined).selectExpr("source_file", "record_no", record)
 
 
 def _trace_lines(lines: DataFrame) -> DataFrame:

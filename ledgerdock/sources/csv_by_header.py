@@ -19,17 +19,20 @@ def read_by_header(spark: SparkSession, location: str, entity: Entity, scratch:
 
     ``record_no`` is a data record's place in its ``source_file``, from 1. Short records are filled with
     nulls; long ones are marked ``too_many_fields``. A column that the header lacks takes its declared
-    default. Small files take one scan and no shuffle; large ones pass through the folder ``scratch``.
+    default. Small files take one scan and no shuffle. Large ones pass through the folder ``scratch``, and
+    their lines may be marked ``unclosed_quote``.
     """
     is_small = f"_metadata.file_size <= {WHOLE_FILE_BYTES}"
     contents = spark.read.text(location, wholetext=True, recursiveFileLookup=True).where(is_small)
     lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True).where(f"NOT {is_small}")
     records = _of_small_files(contents, entity)
     if not lines.isEmpty():
-        records = records.unionByName(_of_large_files(lines, entity, scratch or scratch_folder(spark, "lines")))
+        of_large_files = _of_large_files(lines, entity, scratch or scratch_folder(spark, "lines"))
+        records = records.unionByName(of_large_files)
     return records.withColumn("fields", split_fields(F.col("record"))).selectExpr(
         *map(_value_of, entity.source_fields),
-        "size(fields) > width AS too_many_fields",
+        "size(fields) > zeroifnull(width) AS too_many_fields",
+        "unclosed_quote",
         "source_file",
         "bigint(record_no) AS record_no",
     )
@@ -43,14 +46,16 @@ def _of_small_files(contents: DataFrame, entity: Entity) -> DataFrame:
         _with_places(files, F.get("records", 0), entity)
         .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (record_no, record)")
         .where("record_no > 0")
+        .withColumn("unclosed_quote", F.lit(False))
     )
 
 
 def _of_large_files(lines: DataFrame, entity: Entity, folder: str) -> DataFrame:
     records = records_of_lines(lines, folder)
-    headers = _with_places(records.where("record_no = 0"), F.col("record"), entity).drop("record_no", "record")
-    headers = materialize(headers, f"{folder}/headers")
-    return lookup(records.where("record_no > 0"), headers, "source_file", spread_by="record_no", how="inner")
+    is_header = F.expr("record_no = 0 AND NOT unclosed_quote")
+    headers = _with_places(records.where(is_header).select("source_file", "record"), F.col("record"), entity)
+    headers = materialize(headers.drop("record"), f"{folder}/headers")
+    return lookup(records.where(~is_header), headers, "source_file", spread_by="record_no, record")
 
 
 def _with_places(files: DataFrame, header: Column, entity: Entity) -> DataFrame:

@@ -13,6 +13,8 @@ class StreamJob(ABC):
 
     After a crash Spark delivers the last micro-batch again. It then has the same name, which the tables
     remember, so each of its effects happens exactly once.
+
+    Unless a job says otherwise, its records must carry their ``record_no`` and ``batch_date``.
     """
 
     table: Table

@@ -28,7 +28,7 @@ def both_sources(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 class DailyIngest(StreamJob):
-    """The daily job over ``both_sources``: one run and one audit entry for each delivery."""
+    """The daily job over ``both_sources``, numbered or not: one run and one audit entry for each delivery."""
 
     def __init__(self, warehouse: Warehouse, cap_mark: bool = False):
         self.warehouse = warehouse

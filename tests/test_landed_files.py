@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -120,6 +121,25 @@ def test_refused_records_are_quarantined_with_file_and_place(warehouse, tmp_path
     assert (entry["rows_ingested"], entry["rows_rejected"]) == (1, 2)
 
 
+@pytest.mark.parametrize("broken_line, loaded", [(0, 0), (3, 2)])
+def test_lines_after_an_unclosed_quote_are_quarantined_one_by_one(
+    warehouse, tmp_path, monkeypatch, broken_line, loaded
+):
+    path = Path(write_csv(tmp_path / "in" / "a.csv", [transaction_record(str(n)) for n in range(50)]))
+    lines = path.read_text().splitlines()
+    # Corrupted on purpose; all of it is made up for the test.
+    lines[broken_line] = '"' + lines[broken_line]
+    path.write_text("\n".join(lines))
+    monkeypatch.setattr(csv_by_header, "WHOLE_FILE_BYTES", 0)
+    monkeypatch.setattr(csv_blocks, "MAX_RECORD_BYTES", 1000)
+
+    [counts] = rows_of(load_folder(str(path.parent), warehouse, RUN_TIME))
+
+    assert (counts["rows_ingested"], counts["rows_malformed"]) == (loaded, len(lines) - broken_line)
+    refused = rows_of(warehouse.quarantine(TRANSACTIONS).read())
+    assert [row["reasons"] for row in refused] == ["record:unclosed_quote"] * counts["rows_malformed"]
+
+
 def test_broken_files_and_huge_fields_do_not_stop_the_read(spark, tmp_path):
     # Corrupted on purpose; all of it is made up for the test.
     (tmp_path / "unclosed.csv").write_text('account_id,bsb\n"open,1\nx"y,"2"z\n"')

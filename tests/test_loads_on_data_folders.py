@@ -92,6 +92,11 @@ def test_daily_runs_build_on_each_other(spark, data_dir, cap_mark):
         assert_same_rows(ingest.daily_runs_in_order(spark, data_dir), days)
 
 
+def test_daily_runs_on_the_route_for_large_data(spark, awkward_dir, as_if_large):
+    days = list(brute_force.daily_loads(awkward_dir, brute_force.stored_by_id(awkward_dir), cap_mark=True))
+    assert_same_rows(ingest.daily_runs_capped_mark(spark, awkward_dir), days)
+
+
 def test_stream_inserts_what_the_daily_runs_do(spark, data_dir):
     table = brute_force.stored_by_id(data_dir)
     stored = set(table)

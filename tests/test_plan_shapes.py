@@ -9,6 +9,7 @@ from ledgerdock.functions.times import EPOCH, time_literal
 from ledgerdock.jobs.staging import staged
 from ledgerdock.operators.incremental import with_outcomes
 from ledgerdock.plans import activity, balances, conformance, quality
+from ledgerdock.reports.enrichment import conformance_scorecard
 from ledgerdock.schemas import TRANSACTIONS
 from ledgerdock.sources.data_folder import read_tables
 
@@ -49,6 +50,13 @@ def test_scorecard_shuffles_only_its_partial_totals(spark, sample_dir, steps_of)
     assert "account_id" not in shuffle
 
 
+def test_scorecard_shuffles_no_text_to_meet_a_large_master(spark, sample_dir, steps_of):
+    stored, *lookups = read_tables(spark, sample_dir, "stored_transactions", "branch_codes", "category_profiles")
+    master = spark.range(10**8).selectExpr("string(id) AS account_id", "hex(id) AS customer_id", "'' AS account_type")
+    shuffles = "".join(steps_of(conformance_scorecard(stored, master, *lookups), "Exchange"))
+    assert "salt#" in shuffles and not re.search(r"\b(transaction_id|description|merchant_name|merchants)#", shuffles)
+
+
 def test_running_balance_shuffles_the_transactions_once_by_account_and_slice(spark, sample_dir, steps_of):
     shuffles = steps_of(balances.running_balance(spark, sample_dir), "Exchange")
     [of_rows] = (shuffle for shuffle in shuffles if "transaction_id" in shuffle)
