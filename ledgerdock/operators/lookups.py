@@ -78,9 +78,11 @@ def likely_matches(rows: DataFrame, keys: DataFrame, key: str, key_count: int) -
 
 
 def recurring_keys(table: DataFrame, records: DataFrame, key: str, record_count: int) -> DataFrame:
-    """The key column of ``table``, cut down to its ``possible_matches`` in ``records`` unless it is small anyway."""
+    """The key column of ``table``, cut down to its ``possible_matches`` in ``records`` unless it is tiny anyway."""
     stored = table.select(key)
-    return stored if _is_small(stored) else possible_matches(stored, records, key, record_count)
+    # Ids hardly compress, so they take a far larger share of a table's bytes than Spark estimates.
+    is_tiny = estimated_bytes(stored) <= BROADCAST_BYTES / 16
+    return stored if is_tiny else possible_matches(stored, records, key, record_count)
 
 
 def _is_small(table: DataFrame) -> bool:
