@@ -57,13 +57,13 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def create_file(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Create a file that appears whole or not at all. Raises FileExistsError if the name is taken."""
     draft = f"{folder}/_{uuid.uuid4().hex}"
     fs, path = _locate(spark, draft)
     stream = fs.create(path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, f"{folder}/{name}")

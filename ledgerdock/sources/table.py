@@ -194,7 +194,7 @@ class Table:
             "parts": [asdict(part) | {"path": part.path.removeprefix(f"{self.location}/")} for part in version.parts],
         }
         text = json.dumps(listing, default=datetime.isoformat)
-        storage.create_text(self.spark, f"{self.location}/versions", f"{version.number}.json", text)
+        storage.create_file(self.spark, f"{self.location}/versions", f"{version.number}.json", text.encode())
         return version
 
     def _part_from(self, name: str | None, path: str, rows: int, peak: str | int | None) -> Part:
