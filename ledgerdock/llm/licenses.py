@@ -145,5 +145,5 @@ def _unique_places(words: Sequence[str], start: int, stop: int) -> dict[str, int
 def _scan_all(texts: pa.Array, templates: Sequence[Template], min_coverage: float) -> pa.Array:
     cues = "|".join(sorted({re.escape(template.key_words[0]) for template in templates}))
     has_cue = pc.match_substring_regex(texts, cues, ignore_case=True).to_pylist()
-    notices = [find_notices(text.as_py(), templates, min_coverage) if cued else [] for text, cued in zip(texts, has_cue)]
-    return pa.array(notices, pa.list_(_NOTICE))
+    found = [find_notices(text.as_py(), templates, min_coverage) if cued else [] for text, cued in zip(texts, has_cue)]
+    return pa.array(found, pa.list_(_NOTICE))

@@ -27,9 +27,12 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of three or more lines that occur earlier, and where those were."""
+    """Each document's text without the runs of three or more lines that occur earlier, and how many went."""
     return remove_repeated_lines(_documents(spark, data_dir), min_lines=3).select(
-        "doc_id", F.col("kept_text").alias("text"), _covered("removed_runs").alias("n_lines_removed"), "removed_runs"
+        "doc_id",
+        F.col("kept_text").alias("text"),
+        _covered("removed_runs").alias("n_lines_removed"),
+        F.expr("bigint(size(removed_runs)) AS n_runs"),
     )
 
 
