@@ -11,15 +11,18 @@ BYTE_ORDER_MARK = "\ufeff"
 
 # A field is any number of quoted runs, then plain text up to a comma or a line end. Possessive
 # quantifiers keep the match linear and its stack flat, however long the field is.
-_FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+(?:\r(?!\n|\z)[^,\r\n]*+)*+'
+_RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
 
 # Any number of complete fields, then one with a quote that is never closed.
 _LEFT_OPEN = r'^(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"'
 
 
 def split_records(content: Column) -> Column:
-    """A file's records as an array of text, header first, without byte order mark and empty lines."""
+    """A file's records as an array of text, header first, without byte order mark and empty lines.
+
+    A quote that the rest of the file never closes is plain text, so its record ends with its line.
+    """
     text = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 

@@ -7,6 +7,9 @@ blocks' summaries, one row each, then settle which was right. Columns that end i
 
 A line, or a whole block, keeps the quoting state, flips it, or settles it whatever it was. So the state
 after any of them is that of the last settling one, or else the entry state, turned by the flips since.
+
+If a file ends inside quotes, its last quote was never closed. That quote's record then ends with its line,
+and each later line is a record, just as ``split_records`` has it for a file that is read whole.
 """
 
 from collections.abc import Iterator
@@ -20,20 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerdock.functions.csv_text import ends_in_quotes
-from ledgerdock.operators.keyed import with_group_totals
 from ledgerdock.operators.lookups import lookup
-from ledgerdock.operators.sizes import MEGABYTE
 from ledgerdock.sources.storage import materialize
 
-# Only a quote that is never closed makes a record longer than this. It could swallow the rest of its file.
-MAX_RECORD_BYTES = 64 * MEGABYTE
-
 # A block is named by its offset, padded to this width so that names sort, and then its file.
 _OFFSET_DIGITS = 20
 _IS_BLANK = r"text IN ('', '\r')"
 _TRACED_SCHEMA = (
     "block string, line bigint, text string, may_end_block boolean, fragment_outside boolean, fragment_inside boolean, "
-    "quoted_outside boolean, quoted_inside boolean, begun_outside bigint, begun_inside bigint"
+    "quoted_outside boolean, quoted_inside boolean, begun_outside bigint, begun_inside bigint, "
+    "filled bigint, last_quote bigint"
 )
 
 
@@ -42,34 +41,28 @@ def records_of_lines(lines: DataFrame, folder: str) -> DataFrame:
 
     ``lines`` must come straight from a text scan that breaks at line feeds. A second scan might cut other
     blocks, so they are written below ``folder``, which the result reads. Only the records that span several
-    lines need a shuffle. One that is too long to be joined comes line by line, marked ``unclosed_quote``.
+    lines need a shuffle.
     """
     traced = materialize(_trace_lines(lines), f"{folder}/lines")
     blocks = materialize(_settle_blocks(traced), f"{folder}/blocks")
+    lines_since = "filled_earlier + filled - unclosed_at"
+    is_past_unclosed = f"({lines_since} + int({_IS_BLANK}) > 0) IS TRUE"
     placed = lookup(traced, blocks, "block", spread_by="line", how="inner").selectExpr(
         "*",
-        "begun_earlier + IF(starts_quoted, begun_inside, begun_outside) - 1 AS record_no",
-        "IF(starts_quoted, fragment_inside, fragment_outside) AS is_fragment",
+        f"begun_earlier + IF(starts_quoted, begun_inside, begun_outside) + greatest({lines_since}, 0) - 1 AS record_no",
+        f"IF(starts_quoted, fragment_inside, fragment_outside) AND NOT {is_past_unclosed} AS is_fragment",
     )
-    joined = materialize(_join_fragments(placed.where("is_fragment")), f"{folder}/joined")
-    whole = placed.where(f"NOT is_fragment AND NOT {_IS_BLANK}").withColumn("unclosed_quote", F.lit(False))
+    in_order = F.expr(r"listagg(text, '\n') WITHIN GROUP (ORDER BY block, line) AS text")
+    joined = placed.where("is_fragment").groupBy("source_file", "record_no").agg(in_order)
+    whole = placed.where(f"NOT is_fragment AND NOT {_IS_BLANK}").select(joined.columns)
     record = r"IF(endswith(text, '\r'), left(text, length(text) - 1), text) AS record"
-    return whole.select(joined.columns).union(joined).selectExpr("* EXCEPT (text)", record)
-
-
-def _join_fragments(fragments: DataFrame) -> DataFrame:
-    record, size = ["source_file", "record_no"], {"record_bytes": (F.sum, F.octet_length("text") + 1)}
-    return (
-        with_group_totals(fragments, record, F.col("block"), size)
-        .groupBy(*record, F.expr(f"IF(record_bytes > {MAX_RECORD_BYTES}, line, NULL) AS lone_line"))
-        .agg(F.expr(r"listagg(text, '\n') WITHIN GROUP (ORDER BY block, line) AS text"))
-        .selectExpr(*record, "text", "lone_line IS NOT NULL AS unclosed_quote")
-    )
+    return whole.union(materialize(joined, f"{folder}/joined")).selectExpr("* EXCEPT (text)", record)
 
 
 def _trace_lines(lines: DataFrame) -> DataFrame:
     """Whether each line is a ``fragment`` of a record and ends ``quoted``, and the records ``begun`` in its block.
 
+    ``filled`` numbers a block's lines that aren't blank, and ``last_quote`` is that of the latest with a quote.
     A task meets its lines in order, so this needs neither the shuffle nor the sort that a window would.
     """
     schema = StructType.fromDDL(_TRACED_SCHEMA)
@@ -81,6 +74,7 @@ def _trace_lines(lines: DataFrame) -> DataFrame:
                 run = batch[start:end]
                 if run["block"][0] != block:
                     block, quoted, begun_before = run["block"][0], np.array([[False], [True]]), 0
+                    filled = last_quote = [0]
                 outside, inside, blank = (np.asarray(run[name]) for name in ("from_outside", "from_inside", "blank"))
                 place = np.arange(len(run))
                 flipped = np.logical_xor.accumulate(outside & ~inside)
@@ -89,7 +83,9 @@ def _trace_lines(lines: DataFrame) -> DataFrame:
                 before = np.hstack([quoted, after[:, :-1]])
                 begun = begun_before + np.cumsum(~before & ~blank, axis=1)
                 quoted, begun_before = after[:, -1:], begun[:, -1:]
-                found = [place == place[-1], *(before | after), *after, *begun]
+                filled = filled[-1] + np.cumsum(~blank)
+                last_quote = np.maximum.accumulate(np.where(run["has_quote"], filled, last_quote[-1]))
+                found = [place == place[-1], *(before | after), *after, *begun, filled, last_quote]
                 yield pa.record_batch([run["block"], run["line"], run["text"], *found], names=schema.names)
 
     text = F.col("value")
@@ -100,23 +96,33 @@ def _trace_lines(lines: DataFrame) -> DataFrame:
         ends_in_quotes(text, starts_in_quotes=False).alias("from_outside"),
         ends_in_quotes(text, starts_in_quotes=True).alias("from_inside"),
         F.expr(f"{_IS_BLANK} AS blank"),
+        text.contains('"').alias("has_quote"),
     ).mapInArrow(trace, schema)
 
 
 def _settle_blocks(traced: DataFrame) -> DataFrame:
-    """Each block's ``source_file``, whether it really ``starts_quoted``, and the records ``begun_earlier``."""
+    """Each block's ``source_file``, whether it really ``starts_quoted``, and what is counted before it.
+
+    In a file that ends inside quotes, ``unclosed_at`` is the number of the filled line that has its last quote.
+    """
     in_file = Window.partitionBy("source_file").orderBy("block")
     so_far, earlier = (in_file.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
     flips = F.expr("count_if(quoted_outside AND NOT quoted_inside)").over(so_far)
     settled = F.expr("last(IF(quoted_outside = quoted_inside, quoted_outside <> flipped, NULL), true)").over(so_far)
     begun_earlier = F.expr("sum(IF(starts_quoted, begun_inside, begun_outside))").over(earlier)
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_quote = F.expr("max(filled_earlier + nullif(last_quote, 0))").over(whole_file)
+    summary = "struct(quoted_outside, quoted_inside, begun_outside, begun_inside, filled, last_quote)"
     return (
         traced.where("may_end_block")
         .groupBy("block")
-        .agg(F.expr("max_by(struct(quoted_outside, quoted_inside, begun_outside, begun_inside), line) AS last_line"))
+        .agg(F.expr(f"max_by({summary}, line) AS last_line"))
         .selectExpr("block", f"substr(block, {_OFFSET_DIGITS + 1}) AS source_file", "last_line.*")
         .withColumn("flipped", flips % 2 == 1)
         .withColumn("ends_quoted", F.coalesce(settled, F.lit(False)) != F.col("flipped"))
         .withColumn("starts_quoted", F.lag("ends_quoted", default=False).over(in_file))
-        .select("block", "source_file", "starts_quoted", F.zeroifnull(begun_earlier).alias("begun_earlier"))
+        .withColumn("begun_earlier", F.zeroifnull(begun_earlier))
+        .withColumn("filled_earlier", F.zeroifnull(F.sum("filled").over(earlier)))
+        .withColumn("unclosed_at", F.when(F.last("ends_quoted").over(whole_file), last_quote))
+        .select("block", "source_file", "starts_quoted", "begun_earlier", "filled_earlier", "unclosed_at")
     )

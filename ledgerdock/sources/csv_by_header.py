@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerdock.functions.csv_text import split_fields, split_records
+from ledgerdock.functions.csv_text import ends_in_quotes, split_fields, split_records
 from ledgerdock.operators.lookups import lookup
 from ledgerdock.operators.sizes import MEGABYTE
 from ledgerdock.schemas import Entity, Field
@@ -14,53 +14,55 @@ from ledgerdock.sources.storage import materialize, scratch_folder
 WHOLE_FILE_BYTES = 32 * MEGABYTE
 
 
-def read_by_header(spark: SparkSession, location: str, entity: Entity, scratch: str | None = None) -> DataFrame:
-    """The raw records of every file at or below ``location``, matched to the entity's columns by name.
+def read_by_header(
+    spark: SparkSession, location: str | list[str], entity: Entity, scratch: str | None = None, numbered: bool = False
+) -> DataFrame:
+    """The raw records of every file at or below one or more locations, matched to the entity's columns by name.
 
-    ``record_no`` is a data record's place in its ``source_file``, from 1. Short records are filled with
-    nulls; long ones are marked ``too_many_fields``. A column that the header lacks takes its declared
-    default. Small files take one scan and no shuffle. Large ones pass through the folder ``scratch``, and
-    their lines may be marked ``unclosed_quote``.
+    ``record_no`` is a data record's place in its ``source_file``, from 1, unless the files are ``numbered`` and
+    state it themselves. Short records are filled with nulls; long ones are marked ``too_many_fields``. A record
+    with a quote that its file never closes ends with its line and is marked ``unclosed_quote``. A column that
+    the header lacks takes its declared default.
+
+    Small files take one scan and no shuffle, and large ones pass through the folder ``scratch``, with the same result.
     """
+    names = [*entity.source_columns, "record_no"]
     is_small = f"_metadata.file_size <= {WHOLE_FILE_BYTES}"
     contents = spark.read.text(location, wholetext=True, recursiveFileLookup=True).where(is_small)
     lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True).where(f"NOT {is_small}")
-    records = _of_small_files(contents, entity)
+    records = _of_small_files(contents, names)
     if not lines.isEmpty():
-        of_large_files = _of_large_files(lines, entity, scratch or scratch_folder(spark, "lines"))
-        records = records.unionByName(of_large_files)
-    return records.withColumn("fields", split_fields(F.col("record"))).selectExpr(
-        *map(_value_of, entity.source_fields),
-        "size(fields) > zeroifnull(width) AS too_many_fields",
-        "unclosed_quote",
+        records = records.unionByName(_of_large_files(lines, names, scratch or scratch_folder(spark, "lines")))
+    return records.withColumn("fields", split_fields(F.col("record"))).select(
+        *(F.expr(_value_of(field)) for field in entity.source_fields),
+        F.expr("size(fields) > width AS too_many_fields"),
+        ends_in_quotes(F.col("record"), starts_in_quotes=False).alias("unclosed_quote"),
         "source_file",
-        "bigint(record_no) AS record_no",
+        F.expr("get(fields, record_no_place)" if numbered else "record_no").try_cast("bigint").alias("record_no"),
     )
 
 
-def _of_small_files(contents: DataFrame, entity: Entity) -> DataFrame:
+def _of_small_files(contents: DataFrame, names: list[str]) -> DataFrame:
     files = contents.select(
         F.col("_metadata.file_path").alias("source_file"), split_records(F.col("value")).alias("records")
     )
     return (
-        _with_places(files, F.get("records", 0), entity)
+        _with_places(files, F.get("records", 0), names)
         .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (record_no, record)")
         .where("record_no > 0")
-        .withColumn("unclosed_quote", F.lit(False))
     )
 
 
-def _of_large_files(lines: DataFrame, entity: Entity, folder: str) -> DataFrame:
+def _of_large_files(lines: DataFrame, names: list[str], folder: str) -> DataFrame:
     records = records_of_lines(lines, folder)
-    is_header = F.expr("record_no = 0 AND NOT unclosed_quote")
-    headers = _with_places(records.where(is_header).select("source_file", "record"), F.col("record"), entity)
+    headers = _with_places(records.where("record_no = 0").select("source_file", "record"), F.col("record"), names)
     headers = materialize(headers.drop("record"), f"{folder}/headers")
-    return lookup(records.where(~is_header), headers, "source_file", spread_by="record_no, record")
+    return lookup(records.where("record_no > 0"), headers, "source_file", spread_by="record_no")
 
 
-def _with_places(files: DataFrame, header: Column, entity: Entity) -> DataFrame:
+def _with_places(files: DataFrame, header: Column, names: list[str]) -> DataFrame:
     """Add the header's ``width`` and each column's place in it, from 0; -1 for a column that it lacks."""
-    places = (f"int(array_position(header, '{name}')) - 1 AS {name}_place" for name in entity.source_columns)
+    places = (f"int(array_position(header, '{name}')) - 1 AS {name}_place" for name in names)
     named = files.withColumn("header", split_fields(header))
     return named.selectExpr(*files.columns, "size(header) AS width", *places)
 

@@ -42,7 +42,10 @@ def configure(spark):
 
     yield configure
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
@@ -57,6 +60,8 @@ def as_if_large(configure, monkeypatch):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of the sample data")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -121,23 +121,48 @@ def test_refused_records_are_quarantined_with_file_and_place(warehouse, tmp_path
     assert (entry["rows_ingested"], entry["rows_rejected"]) == (1, 2)
 
 
-@pytest.mark.parametrize("broken_line, loaded", [(0, 0), (3, 2)])
-def test_lines_after_an_unclosed_quote_are_quarantined_one_by_one(
-    warehouse, tmp_path, monkeypatch, broken_line, loaded
-):
+@pytest.fixture(params=["whole", "in blocks"])
+def route(request, configure, monkeypatch):
+    """Read files as small ones are read, and then as large ones are."""
+    if request.param == "in blocks":
+        monkeypatch.setattr(csv_by_header, "WHOLE_FILE_BYTES", 0)
+        configure({"spark.sql.files.maxPartitionBytes": 1500})
+
+
+@pytest.mark.parametrize("broken_line, counts", [(0, (0, 0, 50)), (3, (49, 1, 0)), (50, (49, 1, 0))])
+def test_unclosed_quote_costs_only_its_own_line_at_any_file_size(warehouse, tmp_path, route, broken_line, counts):
     path = Path(write_csv(tmp_path / "in" / "a.csv", [transaction_record(str(n)) for n in range(50)]))
     lines = path.read_text().splitlines()
-    # Corrupted on purpose; all of it is made up for the test.
+    # Corrupted on purpose; all of it is made up for the test. In the header, the quote hides the id column.
     lines[broken_line] = '"' + lines[broken_line]
     path.write_text("\n".join(lines))
+
+    [found] = rows_of(load_folder(str(path.parent), warehouse, RUN_TIME))
+
+    assert [found[f"rows_{name}"] for name in ("read", "ingested", "malformed", "rejected")] == [50, *counts]
+    unclosed = warehouse.quarantine(TRANSACTIONS).read().where("reasons = 'record:unclosed_quote'")
+    assert [row.record_no for row in unclosed.collect()] == [broken_line] * counts[1]
+
+
+def test_any_broken_quoting_reads_the_same_whole_and_in_blocks(spark, tmp_path, configure, monkeypatch):
+    # Corrupted on purpose; all of it is made up for the test.
+    rng = random.Random(2)
+    for number in range(150):
+        parts = rng.choices(['"', '""', ",", "\n", "\r\n", "\r", "ab"], [2, 1, 4, 6, 2, 1, 8], k=rng.randint(1, 50))
+        (tmp_path / f"{number}.csv").write_bytes(("account_id,bsb\n" * (number % 9 > 0) + "".join(parts)).encode())
+    whole = rows_of(read_by_header(spark, str(tmp_path), ACCOUNTS))
     monkeypatch.setattr(csv_by_header, "WHOLE_FILE_BYTES", 0)
-    monkeypatch.setattr(csv_blocks, "MAX_RECORD_BYTES", 1000)
+    configure({"spark.sql.files.maxPartitionBytes": 24, "spark.sql.files.maxPartitionNum": 8})
+
+    assert_same_rows(read_by_header(spark, str(tmp_path), ACCOUNTS), whole)
+    assert any(row["unclosed_quote"] for row in whole)
 
-    [counts] = rows_of(load_folder(str(path.parent), warehouse, RUN_TIME))
 
-    assert (counts["rows_ingested"], counts["rows_malformed"]) == (loaded, len(lines) - broken_line)
-    refused = rows_of(warehouse.quarantine(TRANSACTIONS).read())
-    assert [row["reasons"] for row in refused] == ["record:unclosed_quote"] * counts["rows_malformed"]
+def test_very_long_quoted_field_is_one_record_at_any_file_size(spark, tmp_path, route):
+    long_text = 'a "b",\r\n' * 10_000
+    path = write_csv(tmp_path / "a.csv", [{"account_id": long_text}, {"account_id": "next"}])
+    records = read_by_header(spark, path, ACCOUNTS).select("record_no", "account_id", "unclosed_quote")
+    assert sorted(map(tuple, records.collect())) == [(1, long_text, False), (2, "next", False)]
 
 
 def test_broken_files_and_huge_fields_do_not_stop_the_read(spark, tmp_path):
