@@ -5,17 +5,14 @@ trait's surprise is minus the logarithm of the share of the history whose value
 The score is the root of the summed squares, so one unheard-of value outweighs many uncommon ones.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.banking import amount_band, description_problem
-from ledgerdock.functions.lists import nested_literal
+from ledgerdock.operators.lookups import lookup
 from ledgerdock.operators.ordered import with_running_totals
 from ledgerdock.sources.storage import materialize
 
-# Values rarer than one row in this many are pooled, which bounds the model to twice as many rows per trait.
-RESOLUTION = 10_000
-
 # Each trait's value, and the context within which its frequency is judged.
 _ANYWHERE = "NULL"
 TRAITS = {
@@ -38,52 +35,41 @@ TRAITS = {
 
 
 def learn_traits(transactions: DataFrame) -> DataFrame:
-    """The model: per ``trait`` and ``context``, the ``surprise`` of each common ``value`` and of any other."""
-    total = transactions.agg(F.count("*")).scalar()
+    """The model: per ``trait`` and ``context``, the ``surprise`` of each ``value`` seen and, under null, any other."""
+    counts = materialize(_one_row_per_trait(transactions).groupBy("trait", "context", "value").count())
+    rarity = F.struct("trait", "context", "count").alias("rarity")
+    # The windows see one row for each distinct count, and n rows have fewer than sqrt(2n) of those.
     context = Window.partitionBy("trait", "context")
-    at_least_as_rare = context.orderBy(F.isnotnull("value"), "seen")
-
-    def surprise(rows: Column) -> Column:
-        return F.log((F.col("context_rows") + 1) / (F.zeroifnull(rows) + 1))
-
-    return (
-        _with_traits(transactions)
-        .select(F.inline("traits"))
-        .groupBy("trait", "context", "value")
-        .count()
-        .groupBy("trait", "context", F.when(F.col("count") * RESOLUTION >= total, F.col("value")).alias("value"))
-        .agg(F.sum("count").alias("seen"))
-        .withColumn("context_rows", F.sum("seen").over(context))
-        .where(F.col("context_rows") * RESOLUTION >= total)
-        .select(
-            "trait",
-            "context",
-            "value",
-            surprise(F.sum("seen").over(at_least_as_rare)).alias("surprise"),
-            surprise(F.sum(F.when(F.isnull("value"), F.col("seen"))).over(context)).alias("other_surprise"),
-        )
+    all_rows, rows_as_rare = (F.sum("rows").over(window) + 1 for window in (context, context.orderBy("count")))
+    levels = materialize(
+        counts.groupBy("trait", "context", "count")
+        .agg(F.sum("count").alias("rows"))
+        .select(rarity, F.log(all_rows / rows_as_rare).alias("surprise"), F.log(all_rows).alias("unseen"))
     )
+    seen = lookup(counts.select(rarity, "value"), levels, "rarity", spread_by="value")
+    unseen = levels.selectExpr("rarity.trait", "rarity.context", "string(NULL) AS value", "unseen AS surprise")
+    return seen.select("rarity.trait", "rarity.context", "value", "surprise").union(unseen.distinct())
 
 
 def rank_by_oddness(records: DataFrame, model: DataFrame, already_caught: str = "false") -> DataFrame:
     """Typed feed records with their ``score``, their most surprising trait and their ``rank``, oddest first.
 
-    Records that meet the condition ``already_caught`` rank last, so that known faults don't hide new ones.
-    The model is bounded, so it travels with the plan as a constant and records are scored where they lie.
+    Records that meet the condition ``already_caught`` rank last, so that known faults don't hide new ones. In a
+    context that the history lacks nothing is surprising but the context itself, which is a trait of its own.
     """
-    identity = ["record_no", "batch_date", "transaction_id"]
-    known = _as_constant(model)
-
-    def rate(trait: Column) -> Column:
-        context = known[trait["trait"]][trait["context"]]
-        surprise = F.coalesce(context["common"][trait["value"]], context["other"], F.lit(0.0))
-        return F.struct(surprise.alias("surprise"), trait["trait"].alias("trait"), trait["value"].alias("value"))
-
-    score = "sqrt(aggregate(rated, 0D, (total, trait) -> total + trait.surprise * trait.surprise)) AS score"
+    identity = ["record_no", "batch_date", "transaction_id", "already_caught"]
+    rated = _one_row_per_trait(records.withColumn("already_caught", F.expr(already_caught)), *identity)
+    for name, value in (("seen", F.col("value")), ("unseen", F.lit(None).cast("string"))):
+        known = model.where(F.isnull("value") == (name == "unseen"))
+        known = known.select(F.struct("trait", "context", "value").alias("key"), F.col("surprise").alias(name))
+        keyed = rated.withColumn("key", F.struct("trait", "context", value.alias("value")))
+        rated = lookup(keyed, known, "key", spread_by="record_no").drop("key")
+    surprise = F.coalesce("seen", "unseen", F.lit(0.0))
+    # Summed as integers, which give the same total in any order, so that equal records tie exactly.
+    score = F.sqrt(F.sum((surprise * surprise * 1e12).cast("bigint")) / 1e12)
     scores = materialize(
-        _with_traits(records)
-        .withColumn("rated", F.transform("traits", rate))
-        .selectExpr(*identity, f"{already_caught} AS already_caught", score, "array_max(rated) AS oddest")
+        rated.groupBy(*identity)
+        .agg(score.alias("score"), F.max(F.struct(surprise, "trait", "value")).alias("oddest"))
         .selectExpr("* EXCEPT (oddest)", "oddest.trait AS oddest_trait", "oddest.value AS oddest_value")
     )
     sortable = scores.selectExpr("*", "0 AS everything", "-score AS descending")
@@ -91,19 +77,8 @@ def rank_by_oddness(records: DataFrame, model: DataFrame, already_caught: str =
     return ranked.select(*scores.columns, "rank")
 
 
-def _as_constant(model: DataFrame) -> Column:
-    """By trait and context, the surprise of each ``common`` value and of any ``other``."""
-    known = {trait: {} for trait in TRAITS}
-    # Spark searches a map from its start, so the commonest values go in first.
-    for row in sorted(model.collect(), key=lambda row: row.surprise):
-        context = known[row.trait].setdefault(row.context, {"common": {}, "other": row.other_surprise})
-        if row.value is not None:
-            context["common"][row.value] = row.surprise
-    return nested_literal(known, "map<string, map<string, struct<common: map<string, double>, other: double>>>")
-
-
-def _with_traits(records: DataFrame) -> DataFrame:
-    """Add the array ``traits``: each ``trait`` with its ``context`` and ``value`` as text that is never null."""
+def _one_row_per_trait(records: DataFrame, *kept: str) -> DataFrame:
+    """Beside the ``kept`` columns, each ``trait`` with its ``context`` and ``value`` as text that is never null."""
 
     def text(value: str) -> str:
         return f"coalesce(string({value}), '(none)')"
@@ -113,4 +88,4 @@ def _with_traits(records: DataFrame) -> DataFrame:
         for trait, (value, context) in TRAITS.items()
     )
     derived = {"amount_band": amount_band(), "description_problem": description_problem()}
-    return records.withColumns(derived).withColumn("traits", F.expr(f"array({', '.join(traits)})"))
+    return records.withColumns(derived).selectExpr(*kept, f"inline(array({', '.join(traits)}))")

@@ -177,6 +177,23 @@ def test_planted_faults_rank_above_nearly_all_ordinary_records(spark, sample_dir
     assert sorted(row["oddest_trait"] for row in found) == sorted(faults)
 
 
+def test_in_a_long_history_an_unseen_value_outranks_a_rare_known_one(spark, as_if_large):
+    one = small_frame(spark, [stored_transaction("1")], TRANSACTIONS.schema)
+    history = one.selectExpr("* EXCEPT (bsb)", "explode(sequence(1, 60000)) AS n").selectExpr(
+        "*", "CASE WHEN n = 1 THEN 'once' WHEN n < 5 THEN 'thrice' ELSE 'usual' END AS bsb"
+    )
+    arriving = one.selectExpr(
+        "* EXCEPT (bsb)",
+        "current_date() AS batch_date",
+        "posexplode(array('usual', 'thrice', 'once', 'never')) AS (record_no, bsb)",
+    )
+
+    ranked = rows_of(oddness.rank_by_oddness(arriving, oddness.learn_traits(history)).orderBy("rank"))
+
+    assert [row["record_no"] for row in ranked] == [3, 2, 1, 0]
+    assert [row["score"] for row in ranked] == pytest.approx([math.log(60_001 / rows) for rows in (1, 2, 5, 60_001)])
+
+
 def test_every_record_gets_an_oddness_score(spark, data_dir):
     scores = rows_of(estimates.unusual_record_scores(spark, data_dir))
     feed = table_rows(data_dir, "transaction_feed")
