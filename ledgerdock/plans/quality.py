@@ -27,7 +27,7 @@ def quality_issues_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_issue_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery's violations of each rule against the worst that the audit log has on record."""
+    """Each delivery's violations of each rule against what the recent runs in the audit log rarely exceed."""
     return quality.issue_spikes(*read_tables(spark, data_dir, "transaction_feed", "ingest_runs"))
 
 

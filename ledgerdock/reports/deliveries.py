@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerdock.functions.banking import money_total, signed_amount
 from ledgerdock.functions.values import missing_sql
+from ledgerdock.operators.keyed import first_per_key
 from ledgerdock.operators.screening import valid_records
 from ledgerdock.schemas import ACCOUNTS, TRANSACTIONS
 
@@ -33,7 +34,7 @@ def late_arriving_accounts(transaction_feed: DataFrame, account_feed: DataFrame,
     tables lose its ``orphaned_records``.
     """
     return (
-        _account_days(transaction_feed, account_feed, accounts)
+        _account_days(valid_records(transaction_feed, TRANSACTIONS), account_feed, accounts)
         .where("NOT stored AND (arrived_on IS NULL OR batch_date < arrived_on)")
         .groupBy("account_id", "arrived_on")
         .agg(F.min("batch_date").alias("first_used_on"), F.sum("records").alias("orphaned_records"))
@@ -45,10 +46,13 @@ def late_arriving_accounts(transaction_feed: DataFrame, account_feed: DataFrame,
 def stale_account_balances(transaction_feed: DataFrame, account_feed: DataFrame, accounts: DataFrame) -> DataFrame:
     """Accounts of the master that have had transactions delivered since the source last sent their balance.
 
-    ``refreshed_on`` is null for a stored account that the feed never names. A record that was sent twice counts twice.
+    ``refreshed_on`` is null for a stored account that the feed never names. A transaction counts once, as its first
+    valid record has it, since sending it again moves no money.
     """
+    needed = ["transaction_id", "batch_date", "record_no", "account_id", "amount", "transaction_type"]
+    firsts = first_per_key(valid_records(transaction_feed, TRANSACTIONS).select(needed), TRANSACTIONS.key)
     return (
-        _account_days(transaction_feed, account_feed, accounts)
+        _account_days(firsts, account_feed, accounts)
         .where("coalesce(batch_date > refreshed_on, stored)")
         .groupBy("account_id", "refreshed_on")
         .agg(
@@ -59,13 +63,13 @@ def stale_account_balances(transaction_feed: DataFrame, account_feed: DataFrame,
     )
 
 
-def _account_days(transaction_feed: DataFrame, account_feed: DataFrame, accounts: DataFrame) -> DataFrame:
+def _account_days(valid: DataFrame, account_feed: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per account and day of delivery, its valid transaction ``records`` and what they ``moved``.
 
     Each row also says whether the account is ``stored``, and on which days its own first and last valid
     records came: ``arrived_on`` and ``refreshed_on``.
     """
-    used = valid_records(transaction_feed, TRANSACTIONS).withColumn("moved", signed_amount())
+    used = valid.withColumn("moved", signed_amount())
     delivered = valid_records(account_feed, ACCOUNTS).selectExpr("account_id", "batch_date", "batch_date AS came_on")
     # The window sees one row per day of delivery, and a dayless one from the master, however busy the account.
     account = Window.partitionBy("account_id")

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.lists import labels_where, one_row_each, rows_where
@@ -42,11 +42,12 @@ def quality_issues_by_batch(feed: DataFrame) -> DataFrame:
     return summarize_issues(typed(feed, TRANSACTIONS), batch_run_time(), ["batch_date"])
 
 
-def issue_spikes(feed: DataFrame, ingest_runs: DataFrame) -> DataFrame:
-    """Each delivery's violations of each rule, beside the worst count that an earlier run logged for it.
+def issue_spikes(feed: DataFrame, ingest_runs: DataFrame, recent_runs: int = 30, percentile: float = 0.9) -> DataFrame:
+    """Each delivery's violations of each rule, beside the ``usual_high``: a percentile of the last runs before it.
 
-    Every run warns about something, so a status alone doesn't tell a bad delivery from a usual one.
-    The counts are read back from the log's issue lines; hand-written lines are passed over.
+    Every run warns about something, so a status alone doesn't tell a bad delivery from a usual one. The counts
+    are read back from the log's issue lines, where a rule without a line had none. One outlier among the runs
+    doesn't silence a rule.
     """
     counts = count_violations(typed(feed, TRANSACTIONS), batch_run_time(), ["batch_date"])
     delivered = one_row_each({"rule": f"'{rule.name}'", "violations": rule.name} for rule in LOGGED_RULES)
@@ -57,13 +58,16 @@ def issue_spikes(feed: DataFrame, ingest_runs: DataFrame) -> DataFrame:
     )
     # Both sides have been reduced to one row per day or run, so a rule's window is small.
     timeline = counts.select(F.col("batch_date").alias("day"), "total_rows", delivered)
-    earlier_days = "OVER (PARTITION BY rule ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    runs = ingest_runs.select(F.col("run_date").alias("day"), "run_id", logged).fillna({"logged": 0})
+    in_order = Window.partitionBy("rule").orderBy("day", "run_id")
+    recent = f"OVER (PARTITION BY rule ORDER BY runs_before RANGE BETWEEN {recent_runs} PRECEDING AND 1 PRECEDING)"
     return (
-        timeline.unionByName(ingest_runs.select(F.col("run_date").alias("day"), logged), allowMissingColumns=True)
-        .withColumn("worst_logged", F.expr(f"zeroifnull(max(logged) {earlier_days})"))
+        timeline.unionByName(runs, allowMissingColumns=True)
+        .withColumn("runs_before", F.count("run_id").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("usual_high", F.expr(f"round(zeroifnull(percentile(logged, {percentile}) {recent}), 2)"))
         .where("violations IS NOT NULL")
-        .selectExpr("day AS batch_date", "rule", "violations", "total_rows", "worst_logged")
-        .withColumn("is_spike", F.expr("violations > worst_logged"))
+        .selectExpr("day AS batch_date", "rule", "violations", "total_rows", "usual_high")
+        .withColumn("is_spike", F.expr("violations > usual_high"))
     )
 
 
