@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from ledgerdock.jobs.landed import load_folder
 from ledgerdock.operators.screening import MALFORMATIONS, typed
-from ledgerdock.plans.rehearsal import RUN_TIME, new_warehouse, published
+from ledgerdock.plans.rehearsal import RUN_TIME, new_warehouse
 from ledgerdock.reports import files
 from ledgerdock.schemas import ACCOUNTS, SOURCE_ENTITIES, TRANSACTIONS, Entity
 from ledgerdock.sources.csv_files import read_csv
 from ledgerdock.sources.data_folder import read_table
 from ledgerdock.sources.gate import measure_sources
 from ledgerdock.sources.recordings import file_id_of, unpack_files
-from ledgerdock.sources.storage import scratch_folder
+from ledgerdock.sources.storage import materialize, scratch_folder, temporary_folder
 
 
 def check_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +53,14 @@ def _unpacked(spark: SparkSession, data_dir: str, entity: Entity) -> str:
 
 
 def _typed_records(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    records = read_csv(spark, _unpacked(spark, data_dir, entity), entity)
-    is_malformed = F.expr(" OR ".join(MALFORMATIONS))
-    published(records.where(is_malformed), f"malformed-{entity.name}")
-    place = [file_id_of("source_file").alias("file_id"), F.col("record_no").alias("record_index")]
-    return typed(records.where(~is_malformed), entity).select(*place, *entity.source_columns)
+    """Parse the files once, into a folder whose part ``malformed=true`` holds the records that are set aside."""
+    with temporary_folder(spark, f"landed-{entity.name}") as folder:
+        unpack_files(read_table(spark, data_dir, "landed_files"), entity, f"{folder}/files")
+        records = read_csv(spark, f"{folder}/files", entity, scratch=f"{folder}/scan").select(
+            file_id_of("source_file").alias("file_id"),
+            F.col("record_no").alias("record_index"),
+            *entity.source_columns,
+            F.expr(" OR ".join(MALFORMATIONS)).alias("malformed"),
+        )
+        sound = materialize(records, by=["malformed"]).where("NOT malformed").drop("malformed")
+    return typed(sound, entity).select(sound.columns)

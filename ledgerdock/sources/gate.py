@@ -1,7 +1,9 @@
 """Confirming that sources have arrived before a run starts."""
 
 from collections.abc import Mapping
+from decimal import ROUND_HALF_UP, Decimal
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,33 +14,50 @@ from ledgerdock.sources.frames import small_frame
 BYTES_PER_MB = 1_000_000
 
 
+class SourceSize(NamedTuple):
+    """How many files a source has, empty ones included, and their bytes."""
+
+    files: int
+    total_bytes: int
+
+    @property
+    def megabytes(self) -> Decimal:
+        return (Decimal(self.total_bytes) / BYTES_PER_MB).quantize(Decimal("0.1"), ROUND_HALF_UP)
+
+
 def require_sources(spark: SparkSession, *locations: str) -> None:
     """Raise FileNotFoundError naming each location that holds no file. An empty file counts as one."""
-    absent = [location for location in locations if not _listing(spark, location).inputFiles()]
+    absent = [location for location in locations if not storage.has_file(spark, location)]
     if absent:
         raise FileNotFoundError(f"No source files at {', '.join(absent)}")
 
 
+def source_size(spark: SparkSession, location: str) -> SourceSize:
+    """The size of an existing source, from Spark's listing of its files. No job runs and no path leaves the JVM."""
+    index = _listing(spark, location)._jdf.queryExecution().analyzed().relation().location()
+    return SourceSize(len(index.inputFiles()), index.sizeInBytes())
+
+
 def measure_sources(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
     """For each named source, whether it has files, how many, and their size. No content is read."""
-    return reduce(DataFrame.union, (_measure(name, _listing(spark, location)) for name, location in locations.items()))
+    return reduce(DataFrame.union, (_measure(spark, name, location) for name, location in locations.items()))
 
 
 def _listing(spark: SparkSession, location: str) -> DataFrame:
-    if not storage.exists(spark, location):
-        return small_frame(spark, [], "length bigint")
-    return spark.read.load(location, format="binaryFile", recursiveFileLookup=True).select("length")
+    return spark.read.load(location, format="binaryFile", recursiveFileLookup=True)
 
 
-def _measure(name: str, listing: DataFrame) -> DataFrame:
-    # Spark lists empty files but gives them no row.
-    files = F.lit(len(listing.inputFiles())).cast("bigint")
-    total_bytes = F.coalesce(F.sum("length"), F.lit(0))
+def _measure(spark: SparkSession, name: str, location: str) -> DataFrame:
+    if storage.exists(spark, location):
+        size, listing = source_size(spark, location), _listing(spark, location)
+    else:
+        size, listing = SourceSize(0, 0), small_frame(spark, [], "length bigint")
     return listing.agg(
         F.lit(name).alias("entity"),
-        (files > 0).alias("found"),
-        files.alias("files"),
-        (files - F.count_if(F.col("length") > 0)).alias("empty_files"),
-        total_bytes.alias("total_bytes"),
-        (total_bytes.cast("decimal(20,0)") / BYTES_PER_MB).cast("decimal(18,1)").alias("size_mb"),
+        F.lit(size.files > 0).alias("found"),
+        F.lit(size.files).cast("bigint").alias("files"),
+        # Spark lists empty files but gives them no row.
+        (size.files - F.count_if(F.col("length") > 0)).alias("empty_files"),
+        F.lit(size.total_bytes).cast("bigint").alias("total_bytes"),
+        F.lit(size.megabytes).cast("decimal(18,1)").alias("size_mb"),
     )

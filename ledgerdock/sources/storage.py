@@ -13,6 +13,10 @@ def _locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def _is_visible(name: str) -> bool:
+    return not name.startswith(("_", "."))
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     fs, path = _locate(spark, location)
@@ -29,7 +33,21 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's visible entries, none if there is no such folder."""
     fs, path = _locate(spark, folder)
     names = [entry.getPath().getName() for entry in fs.listStatus(path)] if fs.exists(path) else []
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(filter(_is_visible, names))
+
+
+def has_file(spark: SparkSession, location: str) -> bool:
+    """Whether there is a visible file at or below the location. The search ends at the first one."""
+    fs, path = _locate(spark, location)
+
+    def holds_file(entry) -> bool:
+        children = fs.listStatusIterator(entry.getPath()) if entry.isDirectory() else None
+        while children and children.hasNext():
+            if _is_visible((child := children.next()).getPath().getName()) and holds_file(child):
+                return True
+        return children is None
+
+    return fs.exists(path) and holds_file(fs.getFileStatus(path))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
