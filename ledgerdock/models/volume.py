@@ -1,12 +1,12 @@
 """Forecasting each channel's daily transaction count, to spot days on which data is missing."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerdock.codes import CODE_LISTS
-from ledgerdock.functions.times import day_of
+from ledgerdock.functions.times import day_of, time_literal
 
 LEVEL_WEEKS = 8
 TREND_WEEKS = 16
@@ -14,6 +14,11 @@ MAX_GROWTH = 0.1
 LOW_VOLUME_SHARE = 0.5
 
 
+def period_needed(first_day: date, last_day: date) -> tuple[datetime, datetime]:
+    """The earliest and latest time of a transaction that ``expected_daily_volume`` looks at."""
+    return datetime.combine(first_day - timedelta(weeks=TREND_WEEKS), time.min), datetime.combine(last_day, time.max)
+
+
 def expected_daily_volume(transactions: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Actual and expected rows per channel and day of a period, learnt only from the days before it.
 
@@ -21,9 +26,8 @@ def expected_daily_volume(transactions: DataFrame, first_day: date, last_day: da
     as much trend counts as both the recent and the earlier weeks show, so a one-off spike or step adds none.
     It is also weighted by how well it fits, and capped.
     """
-    history_start = first_day - timedelta(weeks=TREND_WEEKS)
     counts = (
-        transactions.where(day_of("transaction_date").between(history_start, last_day))
+        transactions.where(F.col("transaction_date").between(*map(time_literal, period_needed(first_day, last_day))))
         .groupBy("channel", F.datediff(day_of("transaction_date"), F.lit(first_day)).alias("offset"))
         .agg(F.count("*").alias("actual_rows"))
     )

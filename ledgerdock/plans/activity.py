@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.plans.rehearsal import RUN_TIME
 from ledgerdock.reports import activity, mix, profiles
-from ledgerdock.sources.data_folder import read_table, read_tables
+from ledgerdock.sources.data_folder import read_tables, read_transactions_around
 
 
 def transactions_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def branch_state_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_window(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The transactions of the six-month look-back window, with each one's day and offset in it."""
-    return activity.history_window(read_table(spark, data_dir, "stored_transactions"), run_time)
+    return activity.history_window(read_transactions_around(spark, data_dir, *activity.look_back(run_time)), run_time)
 
 
 def category_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from ledgerdock.operators.sizes import spread
 from ledgerdock.plans.rehearsal import RUN_TIME, published, read_feed, spread_feed
 from ledgerdock.reports import sketches
 from ledgerdock.schemas import TRANSACTIONS
-from ledgerdock.sources.data_folder import read_table, read_tables
+from ledgerdock.sources.data_folder import read_table, read_tables, read_transactions_around
 
 
 def fit_amount_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,8 @@ def expected_daily_volume(
     spark: SparkSession, data_dir: str, first_day: date = date(2024, 6, 1), last_day: date = date(2024, 6, 30)
 ) -> DataFrame:
     """Actual against expected transactions per channel and day, flagging days that look incomplete."""
-    return volume.expected_daily_volume(read_table(spark, data_dir, "stored_transactions"), first_day, last_day)
+    transactions = read_transactions_around(spark, data_dir, *volume.period_needed(first_day, last_day))
+    return volume.expected_daily_volume(transactions, first_day, last_day)
 
 
 def unusual_record_scores(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

@@ -49,12 +49,17 @@ def branch_usage(accounts: DataFrame, transactions: DataFrame, branches: DataFra
     )
 
 
-def history_window(transactions: DataFrame, run_time: datetime, months: int = 6) -> DataFrame:
-    """The transactions of the 30-day ``months`` up to the midnight that starts the run's day."""
+def look_back(run_time: datetime, months: int = 6) -> tuple[datetime, datetime]:
+    """The start and end of the 30-day ``months`` up to the midnight that starts the run's day."""
     end = datetime.combine(run_time.date(), time.min)
-    start = time_literal(end - timedelta(days=DAYS_PER_MONTH * months))
+    return end - timedelta(days=DAYS_PER_MONTH * months), end
+
+
+def history_window(transactions: DataFrame, run_time: datetime, months: int = 6) -> DataFrame:
+    """The transactions of the ``look_back`` period, both ends included."""
+    start, end = map(time_literal, look_back(run_time, months))
     moment = F.col("transaction_date")
-    return transactions.where(moment.between(start, time_literal(end))).select(
+    return transactions.where(moment.between(start, end)).select(
         "transaction_id",
         "account_id",
         "amount",

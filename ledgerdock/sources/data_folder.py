@@ -3,6 +3,8 @@
 A warehouse is a data folder too. Its published tables take the place of the stored ones.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -49,6 +51,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_transactions_around(spark: SparkSession, data_dir: str, start: datetime, end: datetime) -> DataFrame:
+    """At least the stored transactions of a period. Of a warehouse, only the parts that overlap it are opened."""
+    published = _published_table(spark, data_dir, "stored_transactions")
+    return published.read_around(start, end) if published else read_table(spark, data_dir, "stored_transactions")
+
+
 def start_from(table: Table, data_dir: str, name: str) -> None:
     """Give a new ``table`` the rows of one of the folder's stored tables, without copying them."""
     published = _published_table(table.spark, data_dir, name)

@@ -7,9 +7,10 @@ are listed by relative path, so it can be copied or mounted elsewhere.
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
+from functools import reduce
 from typing import Self
 from urllib.parse import urlsplit
 
@@ -29,6 +30,11 @@ class Part:
     path: str
     rows: int
     peak: datetime | int | None = None
+    low: datetime | int | None = None
+
+    def overlaps(self, start: datetime | int, end: datetime | int) -> bool:
+        """Whether some row's value of the table's peak column may lie from ``start`` to ``end``, both included."""
+        return self.peak is not None and self.peak >= start and (self.low is None or self.low <= end)
 
 
 @dataclass(frozen=True)
@@ -58,8 +64,8 @@ class Table:
     """A published table with one writer at a time.
 
     A change names the ``base`` version that it was computed from, and fails with FileExistsError if
-    somebody has published since. Each part records the greatest value of ``peak_column``, a time or a
-    whole number, so that finding the table's greatest takes no scan.
+    somebody has published since. Each part records the greatest and least value of ``peak_column``, a time
+    or a whole number, so that finding the table's greatest takes no scan and a range opens only its own parts.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType, peak_column: str | None = None):
@@ -67,6 +73,7 @@ class Table:
         self.location = location
         self.schema = schema
         self.peak_column = peak_column
+        self._last_seen = Version(-1, ())
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> Self:
@@ -79,8 +86,11 @@ class Table:
 
     def latest(self) -> Version:
         """The version that readers see now."""
-        number = _latest_number(self.spark, self.location)
-        return self.version(number) if number >= 0 else Version(number, ())
+        version = self._last_seen
+        number = _latest_number(self.spark, self.location, version.number)
+        if number > version.number:
+            version = self._last_seen = self.version(number)
+        return version
 
     def version(self, number: int) -> Version:
         """A version by its number, which counts up from 0."""
@@ -89,7 +99,7 @@ class Table:
 
     def history(self, last: int | None = None) -> list[Version]:
         """All versions, or the ``last`` few, oldest first."""
-        count = _latest_number(self.spark, self.location) + 1
+        count = self.latest().number + 1
         return [self.version(number) for number in range(count)[-(last or count) :]]
 
     def unused_folders(self, keep: int) -> list[str]:
@@ -109,6 +119,15 @@ class Table:
         """The rows of just these parts, published or not."""
         return self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
 
+    def read_around(self, start: datetime | int, end: datetime | int) -> DataFrame:
+        """The rows of the parts that overlap a range. Parquet's own statistics skip nothing for zone-free times."""
+        return self.read_parts(part for part in self.latest().parts if part.overlaps(start, end))
+
+    def read_numbered(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows of these parts, each with the index of its ``part`` among them."""
+        scans = [self.read_parts([part]).withColumn("part", F.lit(index)) for index, part in enumerate(parts)]
+        return reduce(DataFrame.union, scans or [self.read_parts([]).withColumn("part", F.lit(0))])
+
     def as_sql(self) -> str:
         """A SELECT statement for the rows of the latest version, for readers that don't have this library."""
         typed_nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
@@ -172,14 +191,24 @@ class Table:
         return []
 
     def write_parts(self, rows: DataFrame, by: str) -> list[Part]:
-        """Write one unpublished part, named ``by=value``, for each value of the plain text column ``by``."""
-        folder = storage.NewFolder(self.spark, f"{self.location}/data", "rows").path
-        storage.write_parquet(rows.selectExpr(*self._columns(), by), folder, [by])
-        written = self.spark.read.schema(StructType([*self.schema, StructField(by, TEXT)])).parquet(folder)
-        return [
-            Part(f"{by}={value}", f"{folder}/{by}={value}", *figures)
+        """Write one unpublished part, named ``by=value``, for each value of the column ``by`` as plain text."""
+        folder = storage.NewFolder(self.spark, f"{self.location}/data", "rows")
+        storage.write_parquet(rows.selectExpr(*self._columns(), by), folder.path, [by])
+        written = self.spark.read.schema(StructType([*self.schema, StructField(by, TEXT)])).parquet(folder.path)
+        parts = [
+            Part(f"{by}={value}", f"{folder.path}/{by}={value}", *figures)
             for value, *figures in sorted(written.groupBy(by).agg(*self._figures()).collect())
         ]
+        if not parts:
+            folder.discard()
+        return parts
+
+    def rewrite(self, base: Version, touched: Sequence[Part], change: Callable[[DataFrame], DataFrame]) -> list[Part]:
+        """The parts of ``base``, ready to publish, with the ``touched`` ones changed but in their places and names."""
+        written = self.write_parts(change(self.read_numbered(touched)), "part") if touched else []
+        successors = {touched[int(part.name.removeprefix("part="))]: part for part in written}
+        emptied = set(touched) - successors.keys()
+        return [replace(successors.get(part, part), name=part.name) for part in base.parts if part not in emptied]
 
     def extend(self, base: Version, written: list[Part]) -> Version:
         """Publish ``base`` with the ``written`` parts added, if there are any."""
@@ -195,18 +224,20 @@ class Table:
         }
         text = json.dumps(listing, default=datetime.isoformat)
         storage.create_file(self.spark, f"{self.location}/versions", f"{version.number}.json", text.encode())
+        self._last_seen = version
         return version
 
-    def _part_from(self, name: str | None, path: str, rows: int, peak: str | int | None) -> Part:
+    def _part_from(self, name: str | None, path: str, rows: int, **bounds: str | int | None) -> Part:
         location = path if urlsplit(path).scheme else f"{self.location}/{path}"
-        return Part(name, location, rows, datetime.fromisoformat(peak) if isinstance(peak, str) else peak)
+        times = {end: datetime.fromisoformat(value) for end, value in bounds.items() if isinstance(value, str)}
+        return Part(name, location, rows, **bounds | times)
 
     def _columns(self) -> list[str]:
         return [f"`{name}`" for name in self.schema.names]
 
     def _figures(self) -> list[Column]:
-        peak = [F.expr(f"max({self.peak_column}) AS peak")] if self.peak_column else []
-        return [F.expr("count(*) AS rows"), *peak]
+        bounds = [f"max({self.peak_column}) AS peak", f"min({self.peak_column}) AS low"] if self.peak_column else []
+        return [F.expr(figure) for figure in ("count(*) AS rows", *bounds)]
 
 
 def publish_table(rows: DataFrame, location: str) -> DataFrame:
@@ -215,9 +246,15 @@ def publish_table(rows: DataFrame, location: str) -> DataFrame:
     return table.read(table.replace(rows))
 
 
-def _latest_number(spark: SparkSession, location: str) -> int:
-    names = storage.names_in(spark, f"{location}/versions")
-    return max((int(name.removesuffix(".json")) for name in names), default=-1)
+def _latest_number(spark: SparkSession, location: str, known: int = -1) -> int:
+    """Versions have no gaps, so a few probes beyond a ``known`` one find the last without listing them all."""
+    step = 1
+    while step:
+        if storage.exists(spark, f"{location}/versions/{known + step}.json"):
+            known, step = known + step, 2 * step
+        else:
+            step //= 2
+    return known
 
 
 def _read_listing(spark: SparkSession, location: str, number: int) -> dict:
