@@ -13,8 +13,9 @@ from ledgerdock.jobs.compaction import compact
 from ledgerdock.jobs.daily import RETRIES, RETRY_DELAY, Source, run_backfill, run_daily_ingest, run_with_retries
 from ledgerdock.jobs.export import export_transactions
 from ledgerdock.jobs.landed import load_folder
-from ledgerdock.jobs.mending import load_mended
+from ledgerdock.jobs.mending import DATE_ORDERS, load_mended
 from ledgerdock.jobs.repair import repair_history
+from ledgerdock.jobs.rewind import rewind_and_reload
 from ledgerdock.jobs.settlement import settle_pending
 from ledgerdock.operators.screening import valid_records
 from ledgerdock.plans.registry import all_queries
@@ -25,8 +26,7 @@ from ledgerdock.sources.csv_files import Layout, read_csv
 from ledgerdock.sources.gate import measure_sources, require_sources
 from ledgerdock.sources.table import Table
 from ledgerdock.sources.warehouse import Warehouse
-from ledgerdock.streaming.arrivals import csv_arrivals
-from ledgerdock.streaming.loads import DailyIngest, both_sources
+from ledgerdock.streaming.loads import DailyIngest
 
 logger = logging.getLogger(__name__)
 
@@ -59,11 +59,8 @@ def _ingest(options: Namespace) -> None:
 
 def _stream(options: Namespace) -> None:
     """Run the daily job on every delivery that has reached the two inboxes since the last time."""
-    warehouse, layout = _warehouse(options), Layout.NUMBERED if options.numbered else Layout.DECLARED
-    transactions = csv_arrivals(warehouse.spark, options.transactions, TRANSACTIONS, layout)
-    accounts = csv_arrivals(warehouse.spark, options.accounts, ACCOUNTS, layout)
-    job = DailyIngest(warehouse, options.cap_mark)
-    job.catch_up(both_sources(transactions, accounts), f"{warehouse.location}/progress/daily_ingest")
+    warehouse, inboxes = _warehouse(options), {TRANSACTIONS: options.transactions, ACCOUNTS: options.accounts}
+    DailyIngest(warehouse, inboxes, options.numbered, options.cap_mark).run(f"{warehouse.location}/progress/deliveries")
 
 
 def _landed(options: Namespace) -> None:
@@ -78,7 +75,13 @@ def _backfill(options: Namespace) -> None:
 
 def _mend(options: Namespace) -> None:
     """Load the quarantined transactions whose faults have an unambiguous cure."""
-    load_mended(_warehouse(options), options.run_time)
+    load_mended(_warehouse(options), options.run_time, options.date_order)
+
+
+def _rewind(options: Namespace) -> None:
+    """Withdraw the transactions from a chosen time on, and load them again from a source."""
+    source = Source(options.transactions, options.layout)
+    rewind_and_reload(source, _warehouse(options), options.to, options.run_time).groupBy("outcome").count().show()
 
 
 def _settle(options: Namespace) -> None:
@@ -162,10 +165,12 @@ def _parser() -> argparse.ArgumentParser:
         "--transactions": {"required": True, "help": "CSV file or folder of transaction records"},
         "--accounts": {"required": True, "help": "CSV file or folder of account records"},
         "--layout": {"type": Layout, "choices": list(Layout), "default": Layout.ANY, "help": "what the files promise"},
-        "--numbered": {"action": "store_true", "help": "the files begin with record_no and batch_date"},
+        "--numbered": {"action": "store_true", "help": "the files have a column record_no that orders their records"},
         "--run-time": {"type": datetime.fromisoformat, "default": datetime.now(), "help": "default: now"},
         "--cap-mark": {"action": "store_true", "help": "keep future dates from raising the mark"},
         "--strict": {"action": "store_true", "help": "fail if an account is named twice"},
+        "--date-order": {"choices": list(DATE_ORDERS), "help": "how to read 03/07/2024; default: not at all"},
+        "--to": {"required": True, "type": datetime.fromisoformat, "help": "the earliest time to withdraw"},
         "--retries": {"type": int, "default": RETRIES},
         "--retry-delay": {"type": float, "default": RETRY_DELAY.total_seconds(), "metavar": "SECONDS"},
         "--table": {"required": True, "choices": [TRANSACTIONS.name, ACCOUNTS.name, INGEST_RUNS.name]},
@@ -193,7 +198,8 @@ def _parser() -> argparse.ArgumentParser:
     add("stream", _stream, "--target", *sources, "--numbered", "--cap-mark")
     add("landed", _landed, "--target", "--transactions", "--run-time")
     add("backfill", _backfill, "--target", "--transactions", "--layout", "--run-time")
-    add("mend", _mend, "--target", "--run-time")
+    add("mend", _mend, "--target", "--run-time", "--date-order")
+    add("rewind", _rewind, "--target", "--transactions", "--layout", "--to", "--run-time")
     add("settle", _settle, "--target", "--transactions", "--layout")
     add("adopt", _adopt, "--target", "--table", "--path")
     add("versions", _versions, "--target", "--table", "--last")

@@ -42,6 +42,8 @@ def upsert_accounts(
     if strict:
         _refuse_repeats(batch.valid)
     base = master.latest()
+    if not batch.rows_valid:
+        return AccountLoad(0, 0, master.publish(base, base.parts))
     actions = Observation()
     merged = upsert(master.read(base), batch.valid.withColumn("loaded_at", loaded_at), refreshed).observe(
         actions, F.expr("count_if(action = 'insert') AS inserted"), F.expr("count_if(action = 'update') AS updated")

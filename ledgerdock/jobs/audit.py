@@ -1,10 +1,14 @@
-"""The audit log: one entry for every run, failed ones included."""
+"""The audit log: one entry for every run, failed ones included.
+
+A run is known by its job and start time, and gives that name to the parts that it publishes. So a repeated run
+finds its entry, and the count of an entry is read from what the table really holds.
+"""
 
 import logging
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -12,7 +16,8 @@ from pyspark.sql import functions as F
 from ledgerdock.codes import FAILED, SUCCESS, SUCCESS_WITH_WARNINGS
 from ledgerdock.functions.times import time_literal
 from ledgerdock.sources.frames import small_frame
-from ledgerdock.sources.table import Table
+from ledgerdock.sources.table import Part, Table
+from ledgerdock.sources.warehouse import Warehouse
 
 DAILY_JOB = "daily_ingest"
 
@@ -24,7 +29,10 @@ logger = logging.getLogger(__name__)
 
 @dataclass
 class RunEntry:
-    """A run's audit entry, filled in as the run proceeds. ``run_id`` is set when it is logged."""
+    """A run's audit entry, filled in as the run proceeds. ``run_id`` is set when it is logged.
+
+    ``deliveries`` are names, without spaces, for what the run has taken in. The log remembers them with the entry.
+    """
 
     run_date: date
     started_at: datetime
@@ -35,6 +43,11 @@ class RunEntry:
     quality_issues: str | None = None
     error: str | None = None
     run_id: int | None = None
+    deliveries: list[str] = field(default_factory=list)
+
+    @property
+    def name(self) -> str:
+        return f"{self.dag_id}@{self.started_at.isoformat()}"
 
     @property
     def status(self) -> str:
@@ -43,13 +56,25 @@ class RunEntry:
         return SUCCESS_WITH_WARNINGS if self.quality_issues else SUCCESS
 
 
-def log_run(log: Table, entry: RunEntry, name: str | None = None) -> None:
-    """Append an entry under the next run id."""
+def log_run(log: Table, entry: RunEntry) -> None:
+    """Log each failure under the next run id, and each completed run once.
+
+    A repeat leaves the run's first entry as it is, unless it took in something more. Then that entry is amended.
+    """
     base = log.latest()
-    entry.run_id = (base.peak or 0) + 1
+    earlier = [part for part in base.parts if not entry.error and _labels(part)[:1] == [entry.name]]
+    entry.run_id = earlier[0].peak if earlier else (base.peak or 0) + 1
+    if earlier:
+        logged = log.read_parts(earlier).first()
+        if entry.rows_ingested <= logged.rows_ingested and not entry.deliveries:
+            return
+        entry.rows_ingested = max(entry.rows_ingested, logged.rows_ingested)
+        entry.quality_issues = entry.quality_issues or logged.quality_issues
     lines = [entry.quality_issues, entry.error and FAILURE_PREFIX + entry.error]
     row = asdict(entry) | {"status": entry.status, "quality_issues": "\n".join(filter(None, lines)) or None}
-    log.append(small_frame(log.spark, [row], log.schema), name, base)
+    labels = [] if entry.error else [*(_labels(earlier[0]) if earlier else [entry.name]), *entry.deliveries]
+    written = log.write_part(small_frame(log.spark, [row], log.schema), " ".join(labels) or None)
+    log.publish(base, [part for part in base.parts if part not in earlier] + written)
     level = {SUCCESS: logging.INFO, SUCCESS_WITH_WARNINGS: logging.WARNING, FAILED: logging.ERROR}[entry.status]
     logger.log(level, "Run %(run_id)d of %(dag_id)s: %(status)s, %(rows_ingested)d rows ingested", row)
     if row["quality_issues"]:
@@ -67,25 +92,43 @@ def log_run_once(log: Table, entry: RunEntry) -> None:
         log_run(log, entry)
 
 
+def logged_deliveries(log: Table) -> set[str]:
+    """The deliveries that completed runs have taken in."""
+    return {label for part in log.latest().parts for label in _labels(part)[1:]}
+
+
+def rows_published_by(entry: RunEntry, warehouse: Warehouse) -> int:
+    """The transactions that a run answers for: its own, and those of its day's attempts that failed just before it."""
+    completed = (label for part in warehouse.ingest_runs.latest().parts for label in _labels(part)[:1])
+    since = max([f"{entry.dag_id}@{entry.run_date}", *(name for name in completed if name < entry.name)])
+    return sum(part.rows for part in warehouse.transactions.latest().parts if since < (part.name or "") <= entry.name)
+
+
 @contextmanager
-def timed(run_time: datetime, job: str = DAILY_JOB) -> Iterator[RunEntry]:
-    """An entry that starts at ``run_time`` and completes as much later as the block takes."""
+def attempted(log: Table, run_time: datetime, job: str = DAILY_JOB) -> Iterator[RunEntry]:
+    """An entry that starts at ``run_time`` and lasts as long as the block. An error is logged with it, then raised."""
     entry = RunEntry(run_time.date(), run_time, dag_id=job)
     began = time.monotonic()
     try:
         yield entry
+    except BaseException as error:
+        entry.error = f"{type(error).__name__}: {error}".splitlines()[0]
+        raise
     finally:
         entry.completed_at = run_time + timedelta(seconds=time.monotonic() - began)
+        if entry.error:
+            log_run(log, entry)
 
 
 @contextmanager
-def audited(log: Table, run_time: datetime, job: str = DAILY_JOB) -> Iterator[RunEntry]:
-    """Log the block as one run when it ends. An error is logged as a failure, then raised."""
-    try:
-        with timed(run_time, job) as entry:
-            yield entry
-    except BaseException as error:
-        entry.error = f"{type(error).__name__}: {error}".splitlines()[0]
-        raise
-    finally:
-        log_run(log, entry)
+def audited(warehouse: Warehouse, run_time: datetime, job: str = DAILY_JOB) -> Iterator[RunEntry]:
+    """Log the block as one run, failed or not. It must publish its transactions under the entry's ``name``."""
+    with attempted(warehouse.ingest_runs, run_time, job) as entry:
+        yield entry
+    entry.rows_ingested = rows_published_by(entry, warehouse)
+    log_run(warehouse.ingest_runs, entry)
+
+
+def _labels(part: Part) -> list[str]:
+    """For the part that holds a completed run's entry, the names of that run and of its deliveries."""
+    return (part.name or "").split()

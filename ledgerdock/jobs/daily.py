@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from ledgerdock.functions.times import batch_run_time, run_time_on, time_literal
 from ledgerdock.jobs.accounts import AccountLoad, upsert_accounts
 from ledgerdock.jobs.audit import RunEntry, audited
+from ledgerdock.jobs.report import RunReport, file_report
 from ledgerdock.jobs.staging import Backlog, Batch, delivered_on, quarantine, stage
 from ledgerdock.jobs.transactions import TransactionLoad, append_transactions, backfill, ids_for_backlog
 from ledgerdock.operators.quality import issue_text, summarize_issues
 from ledgerdock.schemas import ACCOUNTS, TRANSACTIONS, Entity
 from ledgerdock.session import concurrently
 from ledgerdock.sources.csv_files import Layout, read_csv
-from ledgerdock.sources.gate import require_sources
+from ledgerdock.sources.gate import require_sources, source_size
 from ledgerdock.sources.storage import temporary_folder
 from ledgerdock.sources.warehouse import Warehouse
 
@@ -39,11 +40,12 @@ class Source:
 
 @dataclass(frozen=True)
 class DailyRun:
-    """What a completed run logged and what it did to the two tables."""
+    """What a completed run logged, what it did to the two tables, and its report."""
 
     entry: RunEntry
     accounts: AccountLoad
     transactions: TransactionLoad
+    report: RunReport
 
 
 def run_daily_ingest(
@@ -54,14 +56,16 @@ def run_daily_ingest(
     cap_mark: bool = False,
     strict_accounts: bool = False,
 ) -> DailyRun:
-    """Load both sources into the warehouse and log the run.
+    """Load both sources into the warehouse, and log and report the run.
 
     A missing source fails the run before anything loads; quality issues only warn. Each table is
-    published all or nothing, accounts first, and running again after any failure is safe.
+    published all or nothing, accounts first, and running again after any failure is safe. Repeating a
+    completed run leaves its first audit entry and report.
     """
     spark, now = warehouse.spark, time_literal(run_time)
-    with audited(warehouse.ingest_runs, run_time) as entry, temporary_folder(spark, "staging") as folder:
+    with audited(warehouse, run_time) as entry, temporary_folder(spark, "staging") as folder:
         require_sources(spark, transactions.location, accounts.location)
+        sizes = [source_size(spark, source.location) for source in (accounts, transactions)]
         transaction_batch, account_batch = concurrently(
             spark,
             lambda: receive(transactions, TRANSACTIONS, warehouse, run_time.date(), folder),
@@ -73,9 +77,10 @@ def run_daily_ingest(
             lambda: issue_text(transaction_batch.records, now),
             lambda: upsert_accounts(account_batch, warehouse.accounts, now, strict_accounts),
         )
-        transaction_load = append_transactions(transaction_batch, warehouse.transactions, run_time, cap_mark)
-        entry.rows_ingested = transaction_load.rows_ingested
-    return DailyRun(entry, account_load, transaction_load)
+        load = append_transactions(transaction_batch, warehouse.transactions, run_time, cap_mark, entry.name)
+        report = RunReport.of(entry, account_load, load, *sizes)
+        file_report(report, entry.name, warehouse)
+    return DailyRun(entry, account_load, load, report)
 
 
 def receive(source: Source, entity: Entity, warehouse: Warehouse, day: date, folder: str) -> Batch:
@@ -107,12 +112,11 @@ def run_with_retries(
 def run_backfill(source: Source, warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Recover a source's late transactions as an audited run of its own, and return them."""
     spark = warehouse.spark
-    with audited(warehouse.ingest_runs, run_time, BACKFILL_JOB) as entry, temporary_folder(spark, "staging") as folder:
+    with audited(warehouse, run_time, BACKFILL_JOB) as entry, temporary_folder(spark, "staging") as folder:
         require_sources(spark, source.location)
         batch = receive(source, TRANSACTIONS, warehouse, run_time.date(), folder)
-        recovered = backfill(batch.valid, warehouse.transactions, run_time)
-        entry.rows_ingested, entry.rows_rejected = recovered.count(), batch.rows_rejected
-    return recovered
+        entry.rows_rejected = batch.rows_rejected
+        return backfill(batch.valid, warehouse.transactions, run_time, entry.name)
 
 
 def run_backlog(backlog: Backlog, warehouse: Warehouse, cap_mark: bool = False) -> dict[date, TransactionLoad]:
@@ -120,10 +124,9 @@ def run_backlog(backlog: Backlog, warehouse: Warehouse, cap_mark: bool = False)
     table, issues, loads = warehouse.transactions, issues_by_day(backlog), {}
     with ids_for_backlog(backlog.whole, table) as stored_ids:
         for day, batch in backlog.days.items():
-            with audited(warehouse.ingest_runs, run_time_on(day)) as entry:
+            with audited(warehouse, run_time_on(day)) as entry:
                 entry.quality_issues, entry.rows_rejected = issues[day], batch.rows_rejected
-                loads[day] = append_transactions(batch, table, entry.started_at, cap_mark, stored_ids=stored_ids)
-                entry.rows_ingested = loads[day].rows_ingested
+                loads[day] = append_transactions(batch, table, entry.started_at, cap_mark, entry.name, stored_ids)
     return loads
 
 

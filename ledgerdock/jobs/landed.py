@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerdock.functions.times import time_literal
 from ledgerdock.jobs.audit import audited
 from ledgerdock.jobs.daily import Source, receive
-from ledgerdock.jobs.transactions import append_transactions, published_mark
+from ledgerdock.jobs.transactions import ids_for_backlog, published_mark, write_inserted
 from ledgerdock.operators.incremental import with_outcomes
 from ledgerdock.operators.quality import issue_text
 from ledgerdock.schemas import TRANSACTIONS
@@ -35,17 +35,19 @@ def load_folder(folder: str, warehouse: Warehouse, run_time: datetime) -> DataFr
     are also kept in the derived table ``file_outcomes``.
     """
     spark, table = warehouse.spark, warehouse.transactions
-    with audited(warehouse.ingest_runs, run_time, LANDED_JOB) as entry, temporary_folder(spark, "staging") as staging:
+    with audited(warehouse, run_time, LANDED_JOB) as entry, temporary_folder(spark, "staging") as staging:
         batch = receive(Source(folder), TRANSACTIONS, warehouse, run_time.date(), staging)
         entry.rows_rejected, before = batch.rows_rejected, table.latest()
         mark = time_literal(published_mark(table, before))
-        outcomes = with_outcomes(batch.records, batch.rows_valid, table.read(before), mark, f"{staging}/collisions")
-        entry.quality_issues, per_file = concurrently(
-            spark,
-            lambda: issue_text(batch.records, time_literal(run_time)),
-            lambda: materialize(_count_per_file(outcomes), f"{staging}/outcomes"),
-        )
-        entry.rows_ingested = append_transactions(batch, table, run_time).rows_ingested
+        with ids_for_backlog(batch, table) as stored_ids:
+            outcomes = with_outcomes(batch.records, batch.rows_valid, stored_ids(before), mark, f"{staging}/collisions")
+            entry.quality_issues, per_file, (written, _) = concurrently(
+                spark,
+                lambda: issue_text(batch.records, time_literal(run_time)),
+                lambda: materialize(_count_per_file(outcomes), f"{staging}/outcomes"),
+                lambda: write_inserted(outcomes, batch.rows_valid, table, run_time, entry.name),
+            )
+        table.extend(before, written)
         report, name = warehouse.derived("file_outcomes", per_file.schema), f"{run_time} {folder}"
         return report.read_parts(report.replace_part(per_file, name).named(name))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerdock.functions.times import time_literal
 from ledgerdock.functions.values import missing_sql
 from ledgerdock.jobs.audit import audited
+from ledgerdock.jobs.transactions import write_by_period
 from ledgerdock.operators.keyed import first_unseen
 from ledgerdock.operators.lookups import lookup
 from ledgerdock.operators.screening import IS_MALFORMED, valid_records
@@ -28,40 +29,45 @@ _MONEY_CURES = (
 CURES = {
     "transaction_id": ((r"\{([0-9a-f-]{36})\}", "$1"),),
     "bsb": ((r"([0-9]{3}) - ([0-9]{3})", "$1-$2"),),
-    "account_number": ((r"([0-9]{9,10})\.0", "$1"),),
-    "transaction_date": ((r"([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})", "$3-$2-$1 $4:00"),),
+    "account_number": ((r"([0-9]{10})\.0", "$1"), (r"([0-9]{9})\.0", "0$1")),
     "amount": _MONEY_CURES,
     "merchant_state": ((r"([A-Z])\.([A-Z])\.([A-Z])\.", "$1$2$3"), (r"([A-Z]{3}) +", "$1")),
     "balance_after": _MONEY_CURES,
 }
 
+# A date such as 03/07/2024 has two readings, so the caller says which one its source means.
+_SLASHED_DATE = r"([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})"
+DATE_ORDERS = {"day-first": "$3-$2-$1 $4:00", "month-first": "$3-$1-$2 $4:00"}
+
 # What a record may leave out because the account master knows it.
 FROM_MASTER = ("bsb", "account_number")
 
 
-def mended(refused: DataFrame, accounts: DataFrame) -> DataFrame:
+def mended(refused: DataFrame, accounts: DataFrame, date_order: str | None = None) -> DataFrame:
     """Raw records with foreign notations rewritten, and missing account details taken from the master."""
     master = accounts.select("account_id", F.struct(*FROM_MASTER).alias("master"))
     records = lookup(refused, master, "account_id", spread_by="record_no")
     values = {name: f"IF({missing_sql(name)}, master.{name}, {name})" for name in FROM_MASTER}
-    for name, cures in CURES.items():
+    date_cures = ((_SLASHED_DATE, DATE_ORDERS[date_order]),) if date_order else ()
+    for name, cures in (CURES | {"transaction_date": date_cures}).items():
         for pattern, replacement in cures:
             values[name] = rf"regexp_replace({values.get(name, name)}, r'^{pattern}\z', '{replacement}')"
     return records.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in refused.columns))
 
 
-def load_mended(warehouse: Warehouse, run_time: datetime) -> DataFrame:
+def load_mended(warehouse: Warehouse, run_time: datetime, date_order: str | None = None) -> DataFrame:
     """Append the quarantined transactions that are valid once mended, as an audited run, and return them.
 
     They go in by id alone, since the mark has usually passed them by. A stored id is left as it is, so
-    running again adds nothing. The quarantine keeps the records as they were delivered.
+    running again adds nothing. The quarantine keeps the records as they were delivered. Dates with slashes are
+    read only if one of the ``DATE_ORDERS`` is named.
     """
     spark, table, quarantine = warehouse.spark, warehouse.transactions, warehouse.quarantine(TRANSACTIONS)
-    with audited(warehouse.ingest_runs, run_time, MENDING_JOB) as entry, temporary_folder(spark, "mended") as folder:
+    with audited(warehouse, run_time, MENDING_JOB) as entry, temporary_folder(spark, "mended") as folder:
         base, refused = table.latest(), quarantine.latest()
         aligned = quarantine.read(refused).where(f"NOT {IS_MALFORMED}")
-        records = materialize(mended(aligned, warehouse.accounts.read()), folder)
+        records = materialize(mended(aligned, warehouse.accounts.read(), date_order), folder)
         recovered = first_unseen(valid_records(records, TRANSACTIONS), table.read(base), TRANSACTIONS.key, refused.rows)
-        version = table.append(recovered.withColumn("loaded_at", time_literal(run_time)), base=base)
-        entry.rows_ingested = version.rows - base.rows
-    return table.read_parts(version.added_since(base))
+        written = write_by_period(recovered.withColumn("loaded_at", time_literal(run_time)), table, entry.name)
+        table.extend(base, written)
+    return table.read_parts(written)

@@ -27,8 +27,9 @@ def repaired(transactions: DataFrame) -> DataFrame:
 
 
 def repair_history(table: Table) -> DataFrame:
-    """Publish the whole table repaired, and return the rows that changed."""
+    """Publish the table with its damaged parts repaired, and return the rows that changed."""
     base = table.latest()
-    rows = repaired(table.read(base))
-    table.replace(rows, base=base)
-    return rows.where("changed_columns IS NOT NULL").select("transaction_id", *_DAMAGE, "changed_columns")
+    changed = repaired(table.read_numbered(base.parts)).where("changed_columns IS NOT NULL")
+    if damaged := [base.parts[index] for (index,) in changed.select("part").distinct().collect()]:
+        table.publish(base, table.rewrite(base, damaged, repaired))
+    return changed.select("transaction_id", *_DAMAGE, "changed_columns")

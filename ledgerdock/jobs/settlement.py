@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerdock.operators.incremental import KEY
 from ledgerdock.operators.keyed import arrival_columns, last_per_key
 from ledgerdock.operators.lookups import sparse_lookup
-from ledgerdock.sources.storage import temporary_folder
+from ledgerdock.sources.storage import materialize, temporary_folder
 from ledgerdock.sources.warehouse import Warehouse
 
 OUTCOMES = ("SETTLED", "DECLINED")
@@ -15,25 +15,29 @@ OUTCOMES = ("SETTLED", "DECLINED")
 def settle_pending(valid: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Give each stored PENDING transaction the last outcome that ``valid`` records report for its id.
 
-    Only the status changes. Returns the changes, which are also kept in the derived table ``settlements``.
-    Pending transactions are recent, so the parts that end before the oldest change aren't rewritten.
+    Only the status changes, and only the parts that hold a changed id are rewritten. Returns the changes. They are
+    published first to the derived table ``settlements``, under a name made from their content, so that a retry
+    after a crash neither loses them nor logs them twice.
     """
     table = warehouse.transactions
     base = table.latest()
     reported = valid.where(F.col("status").isin(*OUTCOMES)).select(KEY, "status", *arrival_columns(valid))
-    pending = table.read(base).where("status = 'PENDING'").select(KEY, "account_id", "transaction_date", "amount")
-    settled = pending.join(last_per_key(reported, KEY), KEY).select(*pending.columns, "status", "record_no")
-
-    log = warehouse.derived("settlements", settled.schema)
-    log_base, written = log.latest(), log.write_part(settled)
-    changes = log.read_parts(written)
-    if written:
-        [(oldest,)] = changes.agg(F.min("transaction_date")).collect()
-        touched = [part for part in base.parts if part.rows and part.peak >= oldest]
-        with temporary_folder(table.spark, "outcomes") as folder:
-            outcomes = changes.selectExpr(KEY, "status AS outcome")
-            rows = sparse_lookup(table.read_parts(touched), outcomes, KEY, KEY, folder, max_rows=written[0].rows)
-            rewritten = table.write_part(rows.withColumn("status", F.coalesce("outcome", "status")))
-        table.publish(base, [part for part in base.parts if part not in touched] + rewritten)
-        log.extend(log_base, written)
+    details = [KEY, "account_id", "transaction_date", "amount"]
+    pending = table.read_numbered(base.parts).where("status = 'PENDING'").select(*details, "part")
+    settled = pending.join(last_per_key(reported, KEY), KEY).select(*details, "status", "record_no", "part")
+    log = warehouse.derived("settlements", settled.drop("part").schema)
+
+    with temporary_folder(table.spark, "settled") as folder:
+        settled = materialize(settled, f"{folder}/changes")
+        digest = F.sum(F.xxhash64(KEY, "status").cast("decimal(28)"))
+        count, digest, parts = settled.agg(F.count("*"), digest, F.collect_set("part")).first()
+        changes = log.append_once(settled, f"{count} {digest}")
+
+        def with_outcomes(rows: DataFrame) -> DataFrame:
+            outcomes = settled.selectExpr(KEY, "status AS outcome")
+            rows = sparse_lookup(rows, outcomes, KEY, KEY, f"{folder}/outcomes", max_rows=count)
+            return rows.withColumn("status", F.coalesce("outcome", "status"))
+
+        if count:
+            table.publish(base, table.rewrite(base, [base.parts[index] for index in parts], with_outcomes))
     return changes

@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -17,12 +18,16 @@ from ledgerdock.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Batch:
-    """Staged records of one source, and the ``newest`` date of its valid ones if they are transactions."""
+    """Staged records of one source, and the ``newest`` date of its valid ones if they are transactions.
+
+    ``rejects_digest`` is the same for batches whose rejected records have the same texts.
+    """
 
     entity: Entity
     records: DataFrame
     rows_read: int
     rows_rejected: int
+    rejects_digest: Decimal
     newest: datetime | None = None
 
     @property
@@ -73,13 +78,14 @@ def staged(records: DataFrame, entity: Entity) -> Iterator[Batch]:
 
 @contextmanager
 def staged_by_day(records: DataFrame, entity: Entity) -> Iterator[Backlog]:
-    """Like ``staged``, for loading day by day: each day's batch reads only that day's files."""
+    """``stage_by_day`` into a folder that lasts as long as the block."""
     with temporary_folder(records.sparkSession, f"staged-{entity.name}") as folder:
-        yield backlog_of(materialize(for_staging(records, entity), folder, by=["batch_date"]), entity)
+        yield stage_by_day(records, entity, folder)
 
 
-def backlog_of(written: DataFrame, entity: Entity) -> Backlog:
-    """Count rows made by ``for_staging`` per day of delivery."""
+def stage_by_day(records: DataFrame, entity: Entity, location: str) -> Backlog:
+    """Like ``stage``, for loading day by day: each day's batch reads only that day's files."""
+    written = materialize(for_staging(records, entity), location, by=["batch_date"])
     per_day = sorted(written.groupBy("batch_date").agg(*_figures(entity)).collect())
     days = {day: Batch(entity, written.where(f"batch_date = DATE '{day}'"), *figures) for day, *figures in per_day}
     whole = Batch(
@@ -87,6 +93,7 @@ def backlog_of(written: DataFrame, entity: Entity) -> Backlog:
         written,
         rows_read=sum(batch.rows_read for batch in days.values()),
         rows_rejected=sum(batch.rows_rejected for batch in days.values()),
+        rejects_digest=sum(batch.rejects_digest for batch in days.values()),
         newest=max((batch.newest for batch in days.values() if batch.newest), default=None),
     )
     return Backlog(whole, days)
@@ -100,11 +107,29 @@ def delivered_on(day: date, records: DataFrame) -> DataFrame:
 
 
 def quarantine(batch: Batch, warehouse: Warehouse, delivery: str) -> None:
-    """Publish a batch's rejected records. A second attempt at a ``delivery`` replaces the first one's."""
-    table = warehouse.quarantine(batch.entity)
-    if batch.rows_rejected or table.latest().named(delivery):
+    """Publish a batch's rejected records, unless an earlier attempt at the ``delivery`` brought the very same.
+
+    Other records under the same name, as from a second file at one path on one day, are added beside the first.
+    """
+    if batch.rows_rejected:
         # The few rejected records lie scattered over all of the batch's files.
-        table.replace_part(batch.rejected.hint("rebalance", "record_no"), delivery)
+        rejected = batch.rejected.hint("rebalance", "record_no")
+        warehouse.quarantine(batch.entity).append_once(rejected, f"{delivery} {batch.rejects_digest}")
+
+
+def quarantine_by_day(backlog: Backlog, warehouse: Warehouse) -> None:
+    """Publish the rejected records of whole days, in place of any that were published for those days in this way."""
+    table = warehouse.quarantine(backlog.whole.entity)
+    base, names = table.latest(), {f"day={day}" for day in backlog.days}
+    others = [part for part in base.parts if part.name not in names]
+    if backlog.whole.rows_rejected or len(others) < len(base.parts):
+        rejected = backlog.whole.rejected.withColumn("day", F.col("batch_date")).hint("rebalance", "day")
+        table.publish(base, others + table.write_parts(rejected, "day"))
+
+
+def quarantined_on(day: date, entity: Entity, warehouse: Warehouse) -> int:
+    """How many records ``quarantine_by_day`` has published for a day."""
+    return sum(part.rows for part in warehouse.quarantine(entity).latest().named(f"day={day}"))
 
 
 def accept_or_quarantine(records: DataFrame, entity: Entity, warehouse: Warehouse) -> None:
@@ -127,7 +152,9 @@ def _write_batch(rows: DataFrame, entity: Entity, location: str, by: Sequence[st
 
 
 def _figures(entity: Entity) -> list[Column]:
-    figures = ["count(*) AS rows_read", "count(reasons) AS rows_rejected"]
+    text_hash = f"CAST(xxhash64(reasons, {', '.join(map(raw, entity.source_columns))}) AS DECIMAL(28))"
+    digest = f"zeroifnull(sum(IF(reasons IS NULL, NULL, {text_hash}))) AS rejects_digest"
+    figures = ["count(*) AS rows_read", "count(reasons) AS rows_rejected", digest]
     if entity.peak_column:
         figures.append(f"max(IF(reasons IS NULL, {entity.peak_column}, NULL)) AS newest")
     return [F.expr(figure) for figure in figures]

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
@@ -14,7 +14,7 @@ from ledgerdock.jobs.staging import Batch
 from ledgerdock.operators.incremental import KEY, stranded_records, with_outcomes
 from ledgerdock.operators.lookups import likely_matches
 from ledgerdock.sources.storage import materialize, temporary_folder
-from ledgerdock.sources.table import Table, Version
+from ledgerdock.sources.table import Part, Table, Version
 
 logger = logging.getLogger(__name__)
 
@@ -31,6 +31,11 @@ _OUTCOMES = (
     "count_if(outcome = 'inserted' AND transaction_date > loaded_at) AS future_ingested",
 )
 
+# A load writes a part for each month, so that readers can skip by date. Future dates would stretch a part over all
+# times to come, so they lie apart: those that will come true within a year, and those that hardly ever will.
+_PERIOD = """CASE WHEN transaction_date <= loaded_at THEN string(trunc(date(transaction_date), 'month'))
+                  WHEN transaction_date <= loaded_at + INTERVAL 1 YEAR THEN 'future' ELSE 'far_future' END"""
+
 
 @dataclass(frozen=True)
 class TransactionLoad:
@@ -53,12 +58,13 @@ class TransactionLoad:
 def published_mark(table: Table, version: Version, cap: datetime | None = None) -> datetime:
     """A version's latest transaction date, leaving out any after ``cap``; the epoch if there is none.
 
-    Each part's newest date is published with it, so only parts that reach past the cap are scanned.
+    Each part's oldest and newest date are published with it, so only parts that the cap cuts through are scanned.
     """
-    past_cap = [part for part in version.parts if cap and part.rows and part.peak > cap]
-    dates = [part.peak for part in version.parts if part not in past_cap]
-    if past_cap:
-        in_time = table.read_parts(past_cap).where(F.col("transaction_date") <= time_literal(cap))
+    cap = cap or datetime.max
+    begun = [part for part in version.parts if part.overlaps(datetime.min, cap)]
+    dates = [part.peak for part in begun if part.peak <= cap]
+    if cut := [part for part in begun if part.peak > cap]:
+        in_time = table.read_parts(cut).where(F.col("transaction_date") <= time_literal(cap))
         dates.append(in_time.agg(F.max("transaction_date")).first()[0])
     return max(filter(None, dates), default=EPOCH)
 
@@ -74,28 +80,56 @@ def append_transactions(
     """Publish the first valid record of each new id among those dated after the high-water mark.
 
     A future-dated record loads and then holds the mark above every ordinary record. With ``cap_mark``
-    it counts for the mark only once its time has come.
+    it counts for the mark only once its time has come. The new parts are given the ``name`` of their run.
     """
     base = table.latest()
+    written, load = prepare_load(batch, table, base, run_time, cap_mark, name, stored_ids)
+    table.extend(base, written)
+    logger.info("Inserted %d transactions after the mark %s", load.rows_ingested, load.mark)
+    return load
+
+
+def prepare_load(
+    batch: Batch,
+    table: Table,
+    base: Version,
+    run_time: datetime,
+    cap_mark: bool = False,
+    name: str | None = None,
+    stored_ids: StoredIds | None = None,
+) -> tuple[list[Part], TransactionLoad]:
+    """Write, but don't publish, what ``append_transactions`` would add to ``base``."""
     mark = published_mark(table, base, run_time if cap_mark else None)
-    written, outcomes = [], {}
+    written, counts = [], {}
     if batch.newest and batch.newest > mark:
         candidates = batch.records.where(F.col("transaction_date") > time_literal(mark)).where("reasons IS NULL")
         stored = (stored_ids or table.read)(base)
         with temporary_folder(table.spark, "collisions") as folder:
-            # Observed in the stage that writes, where Spark counts a task once however often it is retried.
-            observed = Observation()
-            inserted = (
-                with_outcomes(candidates, batch.rows_valid, stored, time_literal(mark), folder)
-                .withColumn("loaded_at", time_literal(run_time))
-                .coalesce(batch.rows_valid // MIN_RECORDS_PER_TASK + 1)
-                .observe(observed, *map(F.expr, _OUTCOMES))
-                .where("outcome = 'inserted'")
-            )
-            written, outcomes = table.write_part(inserted, name), observed.get
-    version = table.extend(base, written)
-    logger.info("Inserted %d transactions after the mark %s", version.rows - base.rows, mark)
-    return TransactionLoad(mark, batch.rows_read, batch.rows_rejected, version.rows, **outcomes)
+            outcomes = with_outcomes(candidates, batch.rows_valid, stored, time_literal(mark), folder)
+            written, counts = write_inserted(outcomes, batch.rows_valid, table, run_time, name)
+    rows_after = base.rows + sum(part.rows for part in written)
+    return written, TransactionLoad(mark, batch.rows_read, batch.rows_rejected, rows_after, **counts)
+
+
+def write_inserted(
+    outcomes: DataFrame, record_count: int, table: Table, run_time: datetime, name: str | None
+) -> tuple[list[Part], dict[str, int]]:
+    """Write the records that ``with_outcomes`` calls inserted as unpublished parts, and count the outcomes."""
+    # Observed in the stage that writes, where Spark counts a task once however often it is retried.
+    observed = Observation()
+    inserted = (
+        outcomes.withColumn("loaded_at", time_literal(run_time))
+        .coalesce(record_count // MIN_RECORDS_PER_TASK + 1)
+        .observe(observed, *map(F.expr, _OUTCOMES))
+        .where("outcome = 'inserted'")
+    )
+    return write_by_period(inserted, table, name), observed.get
+
+
+def write_by_period(rows: DataFrame, table: Table, name: str | None) -> list[Part]:
+    """Write transactions as unpublished parts of one name that each cover a month, or future dates."""
+    written = table.write_parts(rows.withColumn("period", F.expr(_PERIOD)), "period")
+    return [replace(part, name=name) for part in written]
 
 
 @contextmanager
@@ -108,7 +142,7 @@ def ids_for_backlog(backlog: Batch, table: Table) -> Iterator[StoredIds]:
         yield lambda version: recurring.union(table.read_parts(version.added_since(start)).selectExpr(KEY))
 
 
-def backfill(valid: DataFrame, table: Table, run_time: datetime) -> DataFrame:
+def backfill(valid: DataFrame, table: Table, run_time: datetime, name: str | None = None) -> DataFrame:
     """Append the ``valid`` records that the mark would keep out for good, and return just those rows.
 
     ``seconds_behind`` says how far each lies before the mark, which doesn't rise.
@@ -117,6 +151,6 @@ def backfill(valid: DataFrame, table: Table, run_time: datetime) -> DataFrame:
     mark = time_literal(published_mark(table, base))
     with temporary_folder(table.spark, "late") as folder:
         recovered = stranded_records(valid, table.read(base), mark, folder)
-        version = table.append(recovered.withColumn("loaded_at", time_literal(run_time)), base=base)
-    added = table.read_parts(version.added_since(base))
-    return added.withColumn("seconds_behind", seconds_between(F.col("transaction_date"), mark))
+        written = write_by_period(recovered.withColumn("loaded_at", time_literal(run_time)), table, name)
+    table.extend(base, written)
+    return table.read_parts(written).withColumn("seconds_behind", seconds_between(F.col("transaction_date"), mark))

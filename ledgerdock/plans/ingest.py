@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerdock.functions.banking import money_total
 from ledgerdock.functions.times import time_literal
+from ledgerdock.jobs import rewind
 from ledgerdock.jobs.audit import RunEntry, log_run_once
 from ledgerdock.jobs.daily import DailyRun, run_backlog, run_daily_ingest
 from ledgerdock.jobs.mending import load_mended
@@ -79,13 +80,23 @@ def backfill_late_transactions(spark: SparkSession, data_dir: str, run_time: dat
     return backfill(valid_records(read_feed(spark, data_dir, TRANSACTIONS), TRANSACTIONS), table, run_time)
 
 
-def mend_quarantined_transactions(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def rewind_and_reload(
+    spark: SparkSession, data_dir: str, rewind_to: datetime = datetime(2024, 6, 20), run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Withdraw the transactions from a time on and load the feed again; return what that did to each id."""
+    with csv_sources(spark, data_dir, TRANSACTIONS) as [source]:
+        return rewind.rewind_and_reload(source, new_warehouse(spark, data_dir, TRANSACTIONS), rewind_to, run_time)
+
+
+def mend_quarantined_transactions(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, date_order: str = "day-first"
+) -> DataFrame:
     """Load the feed, then mend and load what it left in quarantine; return the rows recovered that way."""
     warehouse = new_warehouse(spark, data_dir, TRANSACTIONS, ACCOUNTS)
     with staged(spread_feed(spark, data_dir, TRANSACTIONS), TRANSACTIONS) as batch:
         quarantine(batch, warehouse, "feed")
         append_transactions(batch, warehouse.transactions, run_time)
-    return load_mended(warehouse, run_time)
+    return load_mended(warehouse, run_time, date_order)
 
 
 def settle_pending_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

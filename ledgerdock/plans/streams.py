@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.plans.rehearsal import new_warehouse, read_feed
 from ledgerdock.schemas import ACCOUNTS, SOURCE_ENTITIES, TRANSACTIONS, Entity
-from ledgerdock.sources.csv_files import Layout
-from ledgerdock.streaming.arrivals import csv_arrivals, feed_arrivals
+from ledgerdock.streaming.arrivals import feed_arrivals
 from ledgerdock.streaming.job import StreamJob
 from ledgerdock.streaming.late_records import LateRecords
-from ledgerdock.streaming.loads import AccountUpsert, DailyIngest, NewTransactions, both_sources
+from ledgerdock.streaming.loads import AccountUpsert, DailyIngest, NewTransactions
 from ledgerdock.streaming.replay import replay
 from ledgerdock.streaming.totals import AccountPositions, DailyTotals, QualityCounts
 
@@ -23,8 +22,7 @@ def stream_ingest(spark: SparkSession, data_dir: str, instalments: int = 2) -> D
     before = warehouse.transactions.latest()
     feeds = {entity: read_feed(spark, data_dir, entity) for entity in SOURCE_ENTITIES}
     for inboxes in replay(spark, feeds, instalments, as_csv=True):
-        streams = (csv_arrivals(spark, inbox, entity, Layout.NUMBERED) for entity, inbox in inboxes.items())
-        DailyIngest(warehouse).catch_up(both_sources(*streams), f"{warehouse.location}/progress")
+        DailyIngest(warehouse, inboxes, numbered=True).run(f"{warehouse.location}/progress")
     return warehouse.transactions.read_parts(warehouse.transactions.latest().added_since(before))
 
 

@@ -1,22 +1,37 @@
-"""Streams of raw records from an inbox, where each delivery appears as a folder ``delivery=yyyy-MM-dd``.
+"""Streams of files or raw records from an inbox, where each delivery appears as a folder ``delivery=yyyy-MM-dd``.
 
 Deliveries must appear whole and in date order. After an outage one micro-batch holds several of them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ledgerdock.schemas import Entity
-from ledgerdock.sources.csv_files import Layout, scan_csv
+from ledgerdock.sources.csv_by_header import read_by_header
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
-_DELIVERY_DAY = "date(substring_index(substring_index(source_file, '/delivery=', -1), '/', 1))"
+def file_arrivals(spark: SparkSession, inboxes: Mapping[Entity, str]) -> DataFrame:
+    """The ``entity`` and ``batch_date`` of each file that reaches one of the inboxes. No content is read."""
+    streams = (
+        _reader(spark)
+        .load(inbox, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
+        .select(F.lit(entity.name).alias("entity"), _day_in("path").alias("batch_date"))
+        for entity, inbox in inboxes.items()
+    )
+    return reduce(DataFrame.union, streams)
 
 
-def csv_arrivals(spark: SparkSession, inbox: str, entity: Entity, layout: Layout = Layout.DECLARED) -> DataFrame:
-    """The records of header CSV files as they arrive. A header other than the layout's stops the stream."""
-    records = scan_csv(_reader(spark), inbox, entity, layout)
-    return records if layout == Layout.NUMBERED else records.withColumn("batch_date", F.expr(_DELIVERY_DAY))
+def read_deliveries(spark: SparkSession, folders: list[str], entity: Entity, numbered: bool, scratch: str) -> DataFrame:
+    """The raw records of the header CSV files in some deliveries' folders. A huge file is divided among tasks."""
+    records = read_by_header(spark, folders, entity, scratch, numbered).withColumn("batch_date", _day_in("source_file"))
+    # Numbered records arrive in the order of their numbers, whichever files they are in.
+    return records.drop("source_file") if numbered else records
 
 
 def feed_arrivals(spark: SparkSession, inbox: str, entity: Entity) -> DataFrame:
@@ -24,6 +39,10 @@ def feed_arrivals(spark: SparkSession, inbox: str, entity: Entity) -> DataFrame:
     return _reader(spark).schema(entity.feed_schema).parquet(inbox, recursiveFileLookup=True)
 
 
+def _day_in(path: str) -> Column:
+    return F.expr(f"date(substring_index(substring_index({path}, '/delivery=', -1), '/', 1))")
+
+
 def _reader(spark: SparkSession) -> DataStreamReader:
     # By default Spark passes over a file that was last modified a week before the newest one.
     return spark.readStream.option("maxFileAge", "36500d")

@@ -1,77 +1,100 @@
 """Streams that load the warehouse."""
 
+from collections.abc import Mapping
+from contextlib import ExitStack
+from datetime import date
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerdock.functions.times import batch_run_time, run_time_on
 from ledgerdock.jobs.accounts import upsert_accounts
-from ledgerdock.jobs.audit import RunEntry, log_run, timed
+from ledgerdock.jobs.audit import RunEntry, attempted, audited, logged_deliveries
 from ledgerdock.jobs.daily import issues_by_day
-from ledgerdock.jobs.staging import Backlog, Batch, backlog_of, for_staging, quarantine, staged
+from ledgerdock.jobs.staging import Backlog, Batch, quarantine, quarantine_by_day, quarantined_on, stage_by_day, staged
 from ledgerdock.jobs.transactions import StoredIds, append_transactions, ids_for_backlog
 from ledgerdock.operators.keyed import with_collisions
-from ledgerdock.schemas import ACCOUNTS, TRANSACTIONS, Entity
+from ledgerdock.schemas import ACCOUNTS, SOURCE_ENTITIES, TRANSACTIONS, Entity
 from ledgerdock.session import concurrently
-from ledgerdock.sources.csv_files import numbered
-from ledgerdock.sources.storage import materialize, temporary_folder
+from ledgerdock.sources.gate import source_size
+from ledgerdock.sources.storage import temporary_folder
 from ledgerdock.sources.warehouse import Warehouse
+from ledgerdock.streaming.arrivals import file_arrivals, read_deliveries
 from ledgerdock.streaming.job import StreamJob
 
 
-def both_sources(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The two CSV streams screened and made one, so that a micro-batch holds all of a day's records."""
-
-    def labelled(records: DataFrame, entity: Entity) -> DataFrame:
-        return for_staging(records, entity).withColumn("entity", F.lit(entity.name))
+class Delivery(NamedTuple):
+    """One source's folder for one day. Its ``name`` includes its size, so a folder that has grown is read again."""
 
-    return labelled(transactions, TRANSACTIONS).unionByName(labelled(accounts, ACCOUNTS), allowMissingColumns=True)
+    entity: Entity
+    day: date
+    folder: str
+    name: str
 
 
 class DailyIngest(StreamJob):
-    """The daily job over ``both_sources``, numbered or not: one run and one audit entry for each delivery."""
+    """The daily job over the CSV deliveries of two inboxes: one run and one completed audit entry for each day.
+
+    The stream only says which folders have new files. The audit log, not the stream's progress, remembers which
+    deliveries are in, so a replay adds nothing, and a day's second source amends the entry of its first. A failure
+    is logged and then raised. ``numbered`` files state each record's ``record_no``.
+    """
 
-    def __init__(self, warehouse: Warehouse, cap_mark: bool = False):
+    def __init__(
+        self, warehouse: Warehouse, inboxes: Mapping[Entity, str], numbered: bool = False, cap_mark: bool = False
+    ):
         self.warehouse = warehouse
         self.table = warehouse.transactions
+        self.inboxes = inboxes
+        self.numbered = numbered
         self.cap_mark = cap_mark
 
-    def apply(self, rows: DataFrame, name: str) -> None:
-        spark = rows.sparkSession
-        with temporary_folder(spark, "arrivals") as folder:
-            written = materialize(numbered(rows), folder, by=["entity", "batch_date"])
-            accounts, transactions = concurrently(
-                spark,
-                lambda: self._receive(written, ACCOUNTS, name),
-                lambda: self._receive(written, TRANSACTIONS, name),
-            )
-            self._run_days(accounts, transactions, name)
-
-    def _receive(self, written: DataFrame, entity: Entity, name: str) -> Backlog:
-        backlog = backlog_of(written.where(F.col("entity") == entity.name), entity)
-        quarantine(backlog.whole, self.warehouse, name)
-        return backlog
+    def run(self, progress: str) -> None:
+        """Take in everything that has reached the inboxes, then stop."""
+        self.catch_up(file_arrivals(self.warehouse.spark, self.inboxes), progress)
 
-    def _run_days(self, accounts: Backlog, transactions: Backlog, name: str) -> None:
-        log, issues = self.warehouse.ingest_runs, issues_by_day(transactions)
-        with ids_for_backlog(transactions.whole, self.table) as stored_ids:
-            for day in sorted(accounts.days.keys() | transactions.days.keys()):
-                delivery = f"{name}/{day}"
-                if log.latest().named(delivery):
-                    continue
-                with timed(run_time_on(day)) as entry:
+    def apply(self, rows: DataFrame, name: str) -> None:
+        spark, log = self.warehouse.spark, self.warehouse.ingest_runs
+        arrived = concurrently(spark, *(partial(self._delivery, *row) for row in rows.distinct().collect()))
+        taken_in = logged_deliveries(log)
+        waiting = [delivery for delivery in arrived if delivery.name not in taken_in]
+        days = sorted({delivery.day for delivery in waiting})
+        if not days:
+            return
+        with temporary_folder(spark, "arrivals") as folder, ExitStack() as stack:
+            # All days are read together. If that fails, it is the first that couldn't run.
+            with attempted(log, run_time_on(days[0])):
+                receipts = (partial(self._receive, waiting, entity, folder) for entity in (ACCOUNTS, TRANSACTIONS))
+                accounts, transactions = concurrently(spark, *receipts)
+                issues = issues_by_day(transactions)
+                stored_ids = stack.enter_context(ids_for_backlog(transactions.whole, self.table))
+            for day in days:
+                with audited(self.warehouse, run_time_on(day)) as entry:
                     entry.quality_issues = issues.get(day)
-                    if day in accounts.days:
-                        upsert_accounts(accounts.days[day], self.warehouse.accounts, batch_run_time())
-                        entry.rows_rejected += accounts.days[day].rows_rejected
-                    if day in transactions.days:
-                        self._append_once(transactions.days[day], stored_ids, entry, delivery)
-                log_run(log, entry, delivery)
-
-    def _append_once(self, batch: Batch, stored_ids: StoredIds, entry: RunEntry, delivery: str) -> None:
-        if not self.table.latest().named(delivery):
-            append_transactions(batch, self.table, entry.started_at, self.cap_mark, delivery, stored_ids)
-        entry.rows_ingested = sum(part.rows for part in self.table.latest().named(delivery))
-        entry.rows_rejected += batch.rows_rejected
+                    if batch := accounts.days.get(day):
+                        upsert_accounts(batch, self.warehouse.accounts, batch_run_time())
+                    if batch := transactions.days.get(day):
+                        self.load_transactions(batch, entry, stored_ids)
+                    entry.rows_rejected = sum(quarantined_on(day, entity, self.warehouse) for entity in SOURCE_ENTITIES)
+                    entry.deliveries = [delivery.name for delivery in waiting if delivery.day == day]
+
+    def load_transactions(self, batch: Batch, entry: RunEntry, stored_ids: StoredIds) -> None:
+        """Publish one day's new transactions, all or nothing."""
+        append_transactions(batch, self.table, entry.started_at, self.cap_mark, entry.name, stored_ids)
+
+    def _delivery(self, entity_name: str, day: date) -> Delivery:
+        [entity] = (entity for entity in self.inboxes if entity.name == entity_name)
+        folder = f"{self.inboxes[entity]}/delivery={day}"
+        size = source_size(self.warehouse.spark, folder)
+        return Delivery(entity, day, folder, f"{entity_name}/{day}/{size.files}/{size.total_bytes}")
+
+    def _receive(self, waiting: list[Delivery], entity: Entity, folder: str) -> Backlog:
+        own = [delivery.folder for delivery in waiting if delivery.entity == entity]
+        records = read_deliveries(self.warehouse.spark, own, entity, self.numbered, f"{folder}/{entity.name}-scan")
+        backlog = stage_by_day(records, entity, f"{folder}/{entity.name}")
+        quarantine_by_day(backlog, self.warehouse)
+        return backlog
 
 
 class AccountUpsert(StreamJob):

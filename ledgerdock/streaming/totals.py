@@ -131,7 +131,7 @@ def _as_counts(rows: DataFrame, counts: list[str]) -> DataFrame:
 
 
 def _accumulate(table: Table, changes: DataFrame, key: str, merged: list[Column], name: str) -> None:
-    """Fold a micro-batch's rows into a table of running figures, unless it is the last one folded in."""
+    """Fold a micro-batch's rows into a table of running figures, unless it has none or was the last one in."""
     base = table.latest()
-    if not base.named(name):
+    if not base.named(name) and not changes.isEmpty():
         table.replace(table.read(base).unionByName(changes).groupBy(key).agg(*merged), name, base)

@@ -1,10 +1,15 @@
-"""Mending quarantined records and settling pending transactions."""
+"""Mending quarantined records, and settling, repairing and rewinding stored transactions."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
+import pytest
+
+from ledgerdock.jobs.compaction import compact
 from ledgerdock.jobs.daily import Source, run_daily_ingest
 from ledgerdock.jobs.mending import load_mended
+from ledgerdock.jobs.repair import repair_history
+from ledgerdock.jobs.rewind import rewind_and_reload
 from ledgerdock.jobs.settlement import settle_pending
 from ledgerdock.operators.screening import valid_records
 from ledgerdock.plans import ingest
@@ -30,6 +35,7 @@ CURABLE = [
     ("bsb", "001 - 002", "001-002"),
     ("bsb", "N/A", "009-009"),
     ("account_number", "0012345679.0", "0012345679"),
+    ("account_number", "123456789.0", "0123456789"),
     ("account_number", None, "0000000009"),
     ("transaction_date", "03/07/2024 12:50", "2024-07-03 12:50:00"),
     ("amount", "$1,204.50", "1204.50"),
@@ -55,11 +61,13 @@ def test_mending_recovers_what_was_meant_and_guesses_nothing(warehouse, tmp_path
     master = [account_record("ACC0000001", bsb="009-009", account_number="0000000009")]
     run_daily_ingest(Source(transactions), Source(write_csv(tmp_path / "a.csv", master)), warehouse, RUN_TIME)
 
-    recovered = load_mended(warehouse, RUN_TIME)
+    without_dates = load_mended(warehouse, RUN_TIME)
+    recovered = without_dates.union(load_mended(warehouse, RUN_TIME, "day-first"))
 
     meant = [record | {column: text} for record, (column, _, text) in zip(curable, CURABLE)]
     assert_same_rows(recovered, [brute_force.typed(record, TRANSACTIONS) | {"loaded_at": RUN_TIME} for record in meant])
-    assert load_mended(warehouse, RUN_TIME).isEmpty()
+    assert without_dates.count() == len(CURABLE) - 1
+    assert load_mended(warehouse, RUN_TIME + timedelta(hours=1), "day-first").isEmpty()
     assert warehouse.transactions.read().where("transaction_id = 'resent'").first().amount == Decimal(2)
     assert [e["rows_ingested"] for e in rows_of(warehouse.ingest_runs.read().orderBy("run_id"))] == [1, len(CURABLE), 0]
 
@@ -92,3 +100,57 @@ def test_settling_changes_only_statuses_and_leaves_older_parts_alone(spark, ware
     settled = table.latest()
     assert old_part in settled.parts
     assert settle_pending(valid, warehouse).isEmpty() and table.latest() == settled
+
+
+def three_months(warehouse, **february) -> tuple:
+    """Compact one transaction, named after its month, into each of three monthly parts."""
+    rows = [stored_transaction(str(n), datetime(2024, n, 9), **(february if n == 2 else {})) for n in (1, 2, 3)]
+    warehouse.transactions.append(small_frame(warehouse.spark, rows, TRANSACTIONS.schema))
+    return compact(warehouse.transactions)[0].parts
+
+
+def assert_only_february_was_rewritten(warehouse, before: tuple) -> None:
+    after = warehouse.transactions.latest().parts
+    assert [part.name for part in after] == [part.name for part in before]
+    assert [old == new for old, new in zip(before, after)] == [True, False, True]
+
+
+def fail(*_):
+    raise OSError("storage went away")
+
+
+def test_settling_keeps_monthly_parts_and_logs_once_through_a_crash(spark, warehouse, monkeypatch):
+    before = three_months(warehouse, status="PENDING")
+    feed = small_frame(spark, as_feed([transaction_record("2")]), TRANSACTIONS.feed_schema)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(warehouse.transactions, "publish", fail)
+        settle_pending(valid_records(feed, TRANSACTIONS), warehouse)
+
+    changes = settle_pending(valid_records(feed, TRANSACTIONS), warehouse)
+
+    assert changes.count() == warehouse.derived("settlements", changes.schema).read().count() == 1
+    assert warehouse.transactions.read().where("status = 'SETTLED'").count() == 3
+    assert_only_february_was_rewritten(warehouse, before)
+
+
+def test_repairing_keeps_monthly_parts(warehouse):
+    before = three_months(warehouse, account_number="7")
+    assert [row.account_number for row in repair_history(warehouse.transactions).collect()] == ["0000000007"]
+    assert_only_february_was_rewritten(warehouse, before)
+
+
+def test_rewind_withdraws_and_reloads_together_or_not_at_all(warehouse, tmp_path, monkeypatch):
+    table, [january, *_] = warehouse.transactions, three_months(warehouse)
+    records = [transaction_record("2", "2024-02-09", amount="99"), transaction_record("4", "2024-01-20")]
+    source = Source(write_csv(tmp_path / "t.csv", [*records, transaction_record("1", "2024-05-01")]))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(table, "publish", fail)
+        rewind_and_reload(source, warehouse, datetime(2024, 2, 9), RUN_TIME)
+    assert sorted(row.transaction_id for row in table.read().collect()) == ["1", "2", "3"]
+
+    outcomes = rewind_and_reload(source, warehouse, datetime(2024, 2, 9), RUN_TIME)
+
+    assert dict(outcomes.select("transaction_id", "outcome").collect()) == {"2": "changed", "3": "dropped", "4": "new"}
+    assert sorted(row.transaction_id for row in table.read().collect()) == ["1", "2", "4"]
+    assert january in table.latest().parts
+    assert warehouse.derived("withdrawn_transactions", table.schema).read().count() == 2

@@ -1,5 +1,6 @@
 """The daily job on hand-written files, one rule at a time."""
 
+import logging
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -8,6 +9,7 @@ import pytest
 
 from ledgerdock.jobs.accounts import RepeatedAccountError
 from ledgerdock.jobs.daily import Source, run_backfill, run_daily_ingest, run_with_retries
+from ledgerdock.jobs.report import run_reports
 from ledgerdock.jobs.transactions import published_mark
 from ledgerdock.operators.incremental import high_water_mark
 from ledgerdock.schemas import ACCOUNTS, TRANSACTIONS
@@ -132,7 +134,8 @@ def test_strict_run_refuses_a_repeated_account(run, warehouse):
 
 @pytest.mark.parametrize("absent", ["nowhere.csv", "empty-folder"])
 def test_missing_source_is_named_and_logged_before_anything_loads(warehouse, tmp_path, absent):
-    (tmp_path / "empty-folder").mkdir()
+    (tmp_path / "empty-folder" / "deeper").mkdir(parents=True)
+    (tmp_path / "empty-folder" / "_SUCCESS").touch()
     accounts = Source(write_csv(tmp_path / "accounts.csv", [account_record("A")]))
 
     with pytest.raises(FileNotFoundError, match=absent):
@@ -162,6 +165,62 @@ def test_retry_after_a_failed_publish_loads_and_quarantines_once(run, warehouse,
     assert [(e["status"], e["rows_ingested"]) for e in audit_log(warehouse)] == [("FAILED", 0), ("SUCCESS", 1)]
 
 
+def test_repeated_run_leaves_its_first_entry_and_report(run, warehouse):
+    records = [transaction_record("1"), transaction_record("2", amount="?")]
+    run(records)
+    entries, reports = audit_log(warehouse), rows_of(run_reports(warehouse).read())
+
+    assert run(records).entry.run_id == 1
+
+    assert (audit_log(warehouse), rows_of(run_reports(warehouse).read())) == (entries, reports)
+    assert [entry["rows_ingested"] for entry in entries] == [1]
+    run([*records, transaction_record("3", "2024-07-02")])
+    assert [(entry["run_id"], entry["rows_ingested"]) for entry in audit_log(warehouse)] == [(1, 2)]
+
+
+@pytest.mark.parametrize("minutes_later", [0, 5])
+def test_retry_logs_the_rows_of_an_attempt_whose_entry_was_lost(run, warehouse, monkeypatch, minutes_later):
+    def fail(*_):
+        raise OSError("storage went away")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(warehouse.ingest_runs, "publish", fail)
+        run([transaction_record("1")])
+
+    run([transaction_record("1")], at=MONDAY + timedelta(minutes=minutes_later))
+    run([transaction_record("1")], at=MONDAY + timedelta(hours=1))
+
+    assert [entry["rows_ingested"] for entry in audit_log(warehouse)] == [1, 0]
+
+
+def test_later_files_at_one_path_on_one_day_keep_the_earlier_rejects(run, warehouse):
+    for hours, amount in enumerate(["morning?", "1.00", "evening?"]):
+        run([transaction_record("1", amount=amount)], at=MONDAY + timedelta(hours=hours))
+    refused = rows_of(warehouse.quarantine(TRANSACTIONS).read())
+    assert sorted(row["amount"] for row in refused) == ["evening?", "morning?"]
+
+
+def test_run_logs_and_stores_what_became_of_every_record(run, warehouse, caplog):
+    first = run([transaction_record("old", "2024-07-05")]).report
+    new = [transaction_record(str(n), "2024-07-06", description="x" * 100) for n in range(1200)]
+    others = [transaction_record("late"), transaction_record("old", "2024-07-06"), transaction_record("?", amount="?")]
+
+    with caplog.at_level(logging.INFO, "ledgerdock"):
+        second = run([*new, *new[:2], *others], at=TUESDAY).report
+
+    assert first.quality_message == "All quality checks passed. 1 rows."
+    assert [record.message for record in caplog.records if record.name.endswith("report")] == [
+        "Sources: accounts 0.0 MB, transactions 0.3 MB",
+        "Checked 1,205 transaction records against the mark 2024-07-05 00:00:00: 1 rejected, "
+        "1 at or below the mark, 1 already stored, 2 repeated, 1,200 ingested",
+        "Quality issues:\n  - Duplicate transaction_ids: 2",
+        "Upserted 1 accounts.",
+        "Loaded 1,200 transactions.",
+    ]
+    assert rows_of(run_reports(warehouse).read().orderBy("run_date")) == [vars(first), vars(second)]
+    assert run(new, at=TUESDAY + timedelta(days=1)).report.transactions_message.startswith("No new transactions")
+
+
 def test_retries_are_five_minutes_apart_and_the_last_failure_is_raised():
     attempts, waits = [], []
 

@@ -8,12 +8,13 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerdock.plans import streams
 from ledgerdock.schemas import ACCOUNTS, TRANSACTIONS
+from ledgerdock.sources import csv_by_header
 from ledgerdock.sources.frames import small_frame
 from ledgerdock.sources.table import Table
 from ledgerdock.sources.warehouse import Warehouse
-from ledgerdock.streaming.arrivals import csv_arrivals, feed_arrivals
+from ledgerdock.streaming.arrivals import feed_arrivals, read_deliveries
 from ledgerdock.streaming.late_records import LateRecords
-from ledgerdock.streaming.loads import AccountUpsert, DailyIngest, NewTransactions, both_sources
+from ledgerdock.streaming.loads import AccountUpsert, DailyIngest, NewTransactions
 from ledgerdock.streaming.totals import AccountPositions, DailyTotals, QualityCounts
 from tests.rows import account_record, as_feed, assert_same_rows, rows_of, transaction_record, write_csv
 
@@ -40,7 +41,7 @@ def survive_crashes(catch_up, monkeypatch) -> int:
 
     def publish_then_crash(table, base, parts):
         version = publish(table, base, parts)
-        change = (table.location, tuple(part.name for part in version.parts))
+        change = (table.location, tuple(part.name for part in version.parts if part.name))
         if change not in done:
             done.add(change)
             raise OSError("power cut")
@@ -59,6 +60,7 @@ def survive_crashes(catch_up, monkeypatch) -> int:
 @pytest.mark.parametrize(
     "query",
     [
+        streams.stream_ingest,
         streams.stream_account_upsert,
         streams.stream_new_transactions,
         streams.stream_late_records,
@@ -91,23 +93,82 @@ def test_replayed_micro_batch_counts_once(spark, tmp_path, monkeypatch, job):
     assert_same_rows(troubled.quarantine(entity).read(), rows_of(calm.quarantine(entity).read()))
 
 
-def test_daily_stream_logs_each_delivery_once_through_crashes(spark, warehouse, tmp_path, monkeypatch):
-    for entity, days in ((TRANSACTIONS, TRANSACTION_DAYS), (ACCOUNTS, ACCOUNT_DAYS)):
-        for day, records in days.items():
-            write_csv(tmp_path / entity.name / f"delivery={day}" / "records.csv", records)
+COMPLETED_DAYS = [
+    (date(2024, 7, 2), 1, 2, "SUCCESS_WITH_WARNINGS"),
+    (date(2024, 7, 3), 1, 0, "SUCCESS"),
+    (date(2024, 7, 4), 0, 0, "SUCCESS"),
+]
 
-    def catch_up():
-        arrivals = (csv_arrivals(spark, str(tmp_path / entity.name), entity) for entity in (TRANSACTIONS, ACCOUNTS))
-        DailyIngest(warehouse).catch_up(both_sources(*arrivals), str(tmp_path / "progress"))
 
-    assert survive_crashes(catch_up, monkeypatch) >= 8
+@pytest.fixture
+def inboxes(tmp_path) -> dict:
+    for entity in (TRANSACTIONS, ACCOUNTS):
+        (tmp_path / entity.name).mkdir()
+    return {entity: str(tmp_path / entity.name) for entity in (TRANSACTIONS, ACCOUNTS)}
 
-    log = warehouse.ingest_runs.read().orderBy("run_id").select("run_date", "rows_ingested", "rows_rejected", "status")
-    assert list(map(tuple, log.collect())) == [
-        (date(2024, 7, 2), 1, 2, "SUCCESS_WITH_WARNINGS"),
-        (date(2024, 7, 3), 1, 0, "SUCCESS"),
-        (date(2024, 7, 4), 0, 0, "SUCCESS"),
-    ]
+
+def deliver(tmp_path, *entities) -> None:
+    for entity in entities:
+        for day, records in (ACCOUNT_DAYS if entity == ACCOUNTS else TRANSACTION_DAYS).items():
+            write_csv(tmp_path / entity.name / f"delivery={day}" / "records.csv", records, entity.source_columns[::-1])
+
+
+def logged(warehouse, condition: str = "true") -> list[tuple]:
+    log = warehouse.ingest_runs.read().where(condition).orderBy("run_date", "run_id")
+    return list(map(tuple, log.select("run_date", "rows_ingested", "rows_rejected", "status").collect()))
+
+
+def assert_each_delivery_is_in_once(warehouse) -> None:
+    assert logged(warehouse, "status <> 'FAILED'") == COMPLETED_DAYS
     assert sorted(row["transaction_id"] for row in rows_of(warehouse.transactions.read())) == ["1", "2"]
     assert [(row["account_type"], row["balance"]) for row in rows_of(warehouse.accounts.read())] == [("SAVINGS", 2)]
     assert [warehouse.quarantine(entity).read().count() for entity in (TRANSACTIONS, ACCOUNTS)] == [1, 1]
+
+
+def test_daily_stream_logs_each_delivery_once_through_crashes_and_a_replay(warehouse, inboxes, tmp_path, monkeypatch):
+    deliver(tmp_path, TRANSACTIONS, ACCOUNTS)
+
+    assert survive_crashes(lambda: DailyIngest(warehouse, inboxes).run(f"{tmp_path}/progress"), monkeypatch) >= 8
+
+    assert_each_delivery_is_in_once(warehouse)
+    files = set((tmp_path / "warehouse").rglob("*"))
+    DailyIngest(warehouse, inboxes).run(f"{tmp_path}/new-progress")
+    assert set((tmp_path / "warehouse").rglob("*")) == files
+
+
+@pytest.mark.parametrize("order", [(TRANSACTIONS, ACCOUNTS), (ACCOUNTS, TRANSACTIONS)])
+def test_day_whose_sources_come_in_two_micro_batches_has_one_entry(warehouse, inboxes, tmp_path, order):
+    for entity in order:
+        deliver(tmp_path, entity)
+        DailyIngest(warehouse, inboxes).run(f"{tmp_path}/progress")
+    assert_each_delivery_is_in_once(warehouse)
+
+
+def test_failed_delivery_is_logged_and_loaded_by_the_restart(warehouse, inboxes, tmp_path, monkeypatch):
+    deliver(tmp_path, TRANSACTIONS, ACCOUNTS)
+
+    def fail(*_):
+        raise OSError("storage went away")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage went away"):
+        patch.setattr(warehouse.transactions, "publish", fail)
+        DailyIngest(warehouse, inboxes).run(f"{tmp_path}/progress")
+    assert logged(warehouse) == [(date(2024, 7, 2), 0, 0, "FAILED")] and warehouse.transactions.read().isEmpty()
+
+    DailyIngest(warehouse, inboxes).run(f"{tmp_path}/progress")
+
+    assert_each_delivery_is_in_once(warehouse)
+
+
+def test_one_large_delivered_file_is_read_by_several_tasks(spark, tmp_path, configure, monkeypatch):
+    records = [transaction_record(str(n), description="two\nlines" * (n % 9 == 0)) for n in range(1, 400)]
+    write_csv(tmp_path / "delivery=2024-07-02" / "large.csv", records)
+    monkeypatch.setattr(csv_by_header, "WHOLE_FILE_BYTES", 1000)
+    configure({"spark.sql.files.maxPartitionBytes": 10_000})
+
+    read = read_deliveries(spark, [f"{tmp_path}/delivery=2024-07-02"], TRANSACTIONS, False, f"{tmp_path}/scratch")
+
+    found = rows_of(read.selectExpr("record_no", "transaction_id", "batch_date", "spark_partition_id() AS task"))
+    assert len({row.pop("task") for row in found}) > 3
+    expected = [{"record_no": n, "transaction_id": str(n), "batch_date": date(2024, 7, 2)} for n in range(1, 400)]
+    assert_same_rows(found, expected)
