@@ -15,24 +15,21 @@ def export_transactions(transactions: DataFrame, folder: str) -> int:
 
     An empty table gives an empty folder.
     """
-    if transactions.isEmpty():
+    count = transactions.count()
+    if count:
+        columns = [f"{text_sql(field.name, field.data_type)} AS {field.name}" for field in TRANSACTIONS.source_fields]
+        write_ordered_csv(transactions, count, folder, ["transaction_date", "transaction_id"], columns)
+    else:
         storage.make_folder(transactions.sparkSession, folder)
-        return 0
-    columns = [f"{text_sql(field.name, field.data_type)} AS {field.name}" for field in TRANSACTIONS.source_fields]
-    return write_ordered_csv(transactions, folder, ["transaction_date", "transaction_id"], columns)
+    return count
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """An export's records as text, each with its ``position`` from 1 across the files in name order."""
-    # A second scan might number the records differently, as when the cluster has changed size meanwhile.
-    records = storage.materialize(read_csv(spark, folder, TRANSACTIONS, Layout.DECLARED))
-    # The window sees one row per file. The records themselves are never sorted.
+    records = read_csv(spark, folder, TRANSACTIONS, Layout.DECLARED)
+    # The window sees one row per file. The records themselves are never sorted or copied.
     earlier_files = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = (
-        records.groupBy("source_file")
-        .agg(F.count("*").alias("records"), F.min("record_no").alias("first_no"))
-        .select("source_file", (F.zeroifnull(F.sum("records").over(earlier_files)) - F.col("first_no")).alias("shift"))
-    )
-    position = (F.col("record_no") + F.col("shift") + 1).alias("position")
-    placed = lookup(records, storage.materialize(shifts), "source_file", spread_by="record_no")
-    return placed.select(position, *TRANSACTIONS.source_columns)
+    earlier = F.zeroifnull(F.sum("count").over(earlier_files)).alias("earlier")
+    offsets = storage.materialize(records.groupBy("source_file").count().select("source_file", earlier))
+    placed = lookup(records, offsets, "source_file", spread_by="record_no")
+    return placed.selectExpr("earlier + record_no AS position", *TRANSACTIONS.source_columns)

@@ -1,22 +1,22 @@
 """Reading and writing the sources' CSV dialect: a header, commas, and quotes escaped by doubling."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
 
 from ledgerdock.functions.csv_text import count_fields
-from ledgerdock.operators.sizes import shuffle_partitions
 from ledgerdock.schemas import TEXT, Entity, schema_of
 from ledgerdock.sources.csv_by_header import read_by_header
 
 RECORDS_PER_FILE = 1_000_000
 
-# Spark numbers its output files with five digits, so only this many sort by name.
-_MAX_ORDERED_TASKS = 100_000
+# Spark names an output file by five digits for its task and three for its place there. Only so many sort by name.
+_MAX_ORDERED_TASKS, _MAX_ORDERED_FILES_PER_TASK = 100_000, 1_000
+_MIN_RECORDS_PER_TASK = 10_000
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -45,19 +45,14 @@ def read_csv(
     """
     if layout == Layout.ANY:
         return read_by_header(spark, location, entity, scratch)
-    return numbered(scan_csv(spark.read, location, entity, layout))
-
-
-def scan_csv(reader: DataFrameReader | DataStreamReader, location: str, entity: Entity, layout: Layout) -> DataFrame:
-    """Raw records read by Spark's CSV source against the declared schema. Another header fails the read."""
     if layout == Layout.NUMBERED:
         schema, origin = entity.feed_schema, {}
     else:
         schema = schema_of(**dict.fromkeys(entity.source_columns, TEXT))
-        origin = {"source_file": F.col("_metadata.file_path")}
+        origin = {"source_file": F.col("_metadata.file_path"), "record_no": _place_in_file()}
     too_many_fields = F.coalesce(count_fields(F.col("ragged_record")) > len(schema), F.lit(False))
     return (
-        reader.schema(schema.add("ragged_record", TEXT))
+        spark.read.schema(schema.add("ragged_record", TEXT))
         .options(**_DIALECT, multiLine=True, enforceSchema=False, columnNameOfCorruptRecord="ragged_record")
         .option("recursiveFileLookup", True)
         .csv(location)
@@ -66,22 +61,34 @@ def scan_csv(reader: DataFrameReader | DataStreamReader, location: str, entity:
     )
 
 
-def numbered(records: DataFrame) -> DataFrame:
-    """Give records that lack one a ``record_no`` that counts up through each file. No shuffle may come first."""
-    if "record_no" in records.columns:
-        return records
-    return records.withColumn("record_no", F.monotonically_increasing_id())
+def write_csv(rows: DataFrame, folder: str, by: Sequence[str] = (), records_per_file: int | None = None) -> None:
+    """Write a new folder of header CSV files, by default each small enough for one task to read back."""
+    most = records_per_file or RECORDS_PER_FILE
+    rows.write.partitionBy(*by).options(**_DIALECT, emptyValue="", maxRecordsPerFile=most).csv(folder)
+
+
+def write_ordered_csv(rows: DataFrame, count: int, folder: str, order: Sequence[str], columns: Sequence[str]) -> None:
+    """Write SQL ``columns`` of ``count`` rows to files that ascend by ``order`` in name order.
+
+    There is a task for each file's worth of rows, and files are allowed to be so large that even a task with all
+    rows wouldn't run out of names.
+    """
+    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, count // _MIN_RECORDS_PER_TASK)
+    tasks = min(max(count // RECORDS_PER_FILE + 1, busy_cores), _MAX_ORDERED_TASKS)
+    ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).selectExpr(*columns)
+    write_csv(ordered, folder, records_per_file=max(RECORDS_PER_FILE, count // _MAX_ORDERED_FILES_PER_TASK + 1))
 
 
-def write_csv(rows: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
-    """Write a new folder of header CSV files, each small enough for one task to read back."""
-    rows.write.partitionBy(*by).options(**_DIALECT, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
+def _place_in_file() -> Column:
+    """Each record's number from 1 in a scan whose tasks read whole files, which needs neither shuffle nor sort."""
 
+    def count_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_file, last_number = None, 0
+        for files in (batch.to_numpy() for batch in batches):
+            place, is_first = np.arange(len(files)), np.append(files[0] != last_file, files[1:] != files[:-1])
+            numbers = place + 1 - np.maximum.accumulate(np.where(is_first, place, -last_number))
+            last_file, last_number = files[-1], numbers[-1]
+            yield pa.array(numbers)
 
-def write_ordered_csv(rows: DataFrame, folder: str, order: Sequence[str], columns: Sequence[str]) -> int:
-    """Write SQL ``columns`` to files that ascend by ``order`` in name order. Returns the number of records."""
-    limit = [_MAX_ORDERED_TASKS] if shuffle_partitions(rows) > _MAX_ORDERED_TASKS else []
-    written = Observation()
-    counted = rows.repartitionByRange(*limit, *order).observe(written, F.count("*").alias("records"))
-    write_csv(counted.sortWithinPartitions(*order).selectExpr(*columns), folder)
-    return written.get["records"]
+    # No filter may be moved ahead of the counting.
+    return F.arrow_udf(count_up, "bigint").asNondeterministic()(F.xxhash64("_metadata.file_path"))

@@ -69,19 +69,26 @@ def test_first_record_follows_file_names_not_file_sizes(spark, tmp_path, layout)
     assert sorted(row["amount"] for row in rows_of(firsts)) == ["0.0", "0.1", "0.2"]
 
 
-def test_export_is_ordered_across_many_files(spark, sample_dir, tmp_path, configure, monkeypatch):
-    monkeypatch.setattr(csv_files, "RECORDS_PER_FILE", 700)
+@pytest.mark.parametrize("records_per_file, most_tasks, least_files", [(700, 100, 11), (1, 8, 900), (9, 400, 1001)])
+def test_export_is_ordered_across_many_files(
+    spark, sample_dir, tmp_path, configure, monkeypatch, records_per_file, most_tasks, least_files
+):
+    # In the second case each task has rows for more files than Spark can name in order.
+    monkeypatch.setattr(csv_files, "RECORDS_PER_FILE", records_per_file)
+    monkeypatch.setattr(csv_files, "_MAX_ORDERED_TASKS", most_tasks)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 300})
     transactions, folder = read_table(spark, sample_dir, "stored_transactions"), tmp_path / "new" / "export"
     in_order = [row["transaction_id"] for row in rows_of(transactions.orderBy("transaction_date", "transaction_id"))]
 
     assert export_transactions(transactions, str(folder)) == len(in_order)
 
     files = [path.read_text(encoding="utf-8").splitlines(keepends=True) for path in sorted(folder.glob("*.csv"))]
-    assert len(files) > 10
+    assert len(files) >= least_files
     assert [record["transaction_id"] for lines in files for record in csv.DictReader(lines)] == in_order
     read_back = read_export(spark, str(folder))
     # From here on files are dealt to tasks differently, as on a cluster that has lost executors.
-    configure({"spark.sql.files.maxPartitionBytes": 20_000})
+    configure({"spark.sql.files.maxPartitionBytes": 200_000, "spark.sql.files.openCostInBytes": 1})
+    assert sum(path.endswith(".csv") for path in read_back.inputFiles()) == len(files)
     assert {row["position"]: row["transaction_id"] for row in rows_of(read_back)} == dict(enumerate(in_order, 1))
 
 
