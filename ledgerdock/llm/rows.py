@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerdock.operators.lookups import sparse_lookup
 from ledgerdock.operators.ordered import with_running_totals
 from ledgerdock.operators.sizes import shuffle_partitions
 from ledgerdock.sources.storage import materialize, temporary_folder
@@ -38,10 +39,15 @@ def document_key() -> list[Column]:
 
 
 def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add the columns of ``findings``, which is unique by ``DOCUMENT_KEY``. They are null where it has no row."""
+    """Store ``findings``, which is unique by ``DOCUMENT_KEY``, and add its columns, null where it has no row.
+
+    Documents without findings are never shuffled.
+    """
     added = [name for name in findings.columns if name not in DOCUMENT_KEY]
-    keyed = documents.drop(*added).select(F.struct("*").alias("document"), *document_key())
-    return keyed.join(findings, DOCUMENT_KEY, "left").select("document.*", *added)
+    keyed = documents.drop(*added).select(F.struct("*").alias("document"), F.struct(*document_key()).alias("key"))
+    findings = findings.select(F.struct(*DOCUMENT_KEY).alias("key"), *added)
+    # Nothing tells repeated rows apart, so a crowd of them is left to Spark's own splitting of skewed joins.
+    return sparse_lookup(keyed, findings, "key", spread_by="key").select("document.*", *added)
 
 
 def numbered(rows: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
