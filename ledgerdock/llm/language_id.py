@@ -24,7 +24,7 @@ from ledgerdock.llm.arrays import bytes_of, runs, stretches
 from ledgerdock.llm.piece_encoding import DEFAULT_MODEL, ordinary_pieces
 from ledgerdock.llm.rows import hashed_into, parts_for, workspace
 from ledgerdock.llm.words import WordMemo, cut_words
-from ledgerdock.llm.workers import readable_text, ship_library, text_slices, text_udf, vocabulary_file
+from ledgerdock.llm.workers import readable_text, resident, ship_library, text_slices, text_udf, vocabulary_file
 from ledgerdock.sources.storage import materialize
 
 UNDETERMINED = "und"
@@ -94,7 +94,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    predict = text_udf(documents.sparkSession, lambda texts: _scorer(model).predict(texts), "lang string, score double")
+    predict = text_udf(
+        documents.sparkSession, lambda texts: resident(_Scorer, model).predict(texts), "lang string, score double"
+    )
     predicted = documents.withColumn("lang_pred", predict(readable_text()))
     return predicted.withColumns({"score": F.col("lang_pred.score"), "lang_pred": F.col("lang_pred.lang")})
 
@@ -155,11 +157,6 @@ class _Scorer:
         return pa.FixedSizeListArray.from_arrays(np.concatenate(scores).ravel(), len(self._model.languages))
 
 
-@lru_cache(maxsize=1)
-def _scorer(model: LanguageModel) -> _Scorer:
-    return _Scorer(model)
-
-
 def vocabulary_pieces(vocabulary: bytes) -> list[bytes]:
     """The pieces that can occur in a lower-cased word, and the single bytes, which can spell any word."""
     pieces = ordinary_pieces(SentencePieceProcessor(model_proto=vocabulary))

@@ -8,7 +8,6 @@ import heapq
 import os
 import string
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +19,7 @@ from tokenizers import Tokenizer
 from ledgerdock.llm.arrays import binaries, bytes_of, offsets_of, ranges
 from ledgerdock.llm.rows import numbered, parts_for
 from ledgerdock.llm.words import WordMemo, cut_words, ids_by_text
-from ledgerdock.llm.workers import readable_text, ship_library, text_slices, vocabulary_file
+from ledgerdock.llm.workers import readable_text, resident, ship_library, text_slices, vocabulary_file
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
@@ -51,7 +50,7 @@ def token_pieces(
     ship_library(documents.sparkSession)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(content)
+        tokenizer = resident(_WordTokenizer, content)
         for batch in batches:
             for part in text_slices(batch["text"]):
                 ids, offsets = tokenizer.encode(batch["text"][part])
@@ -145,7 +144,10 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, capacity: i
 class _WordTokenizer:
     """Asks a tokenizer for each distinct word once, if it drops white space. Any other is given whole texts."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, content: bytes):
+        # Spark already runs a worker for each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_buffer(content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
@@ -172,10 +174,3 @@ class _WordTokenizer:
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
         return pa.concat_arrays(parts)
-
-
-@lru_cache(maxsize=1)
-def _tokenizer(content: bytes) -> _WordTokenizer:
-    # Spark already runs a worker for each core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _WordTokenizer(Tokenizer.from_buffer(content))

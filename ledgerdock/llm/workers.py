@@ -3,8 +3,10 @@
 import io
 import os
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
+from functools import lru_cache
 from pathlib import Path
+from typing import Any
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -41,6 +43,12 @@ def vocabulary_file(path: str | None, default_name: str) -> bytes:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], default_name)).read_bytes()
 
 
+@lru_cache(maxsize=1)
+def resident(build: Callable[[Any], Any], source: Hashable) -> Any:
+    """``build(source)``, kept between a worker's tasks with all that it has learnt, until something else is built."""
+    return build(source)
+
+
 def readable_text() -> Column:
     """The column ``text`` with null as empty, and U+FFFD for any bytes that aren't UTF-8."""
     return F.make_valid_utf8(F.coalesce("text", F.lit("")))
@@ -48,7 +56,10 @@ def readable_text() -> Column:
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Divide a batch of non-null texts into slices of at most ``TEXT_BYTES``, or of one longer text."""
-    return (slice(first, stop) for first, stop in stretches(bytes_of(texts)[1], TEXT_BYTES))
+    for first, stop in stretches(bytes_of(texts)[1], TEXT_BYTES):
+        yield slice(first, stop)
+    # Arrow would keep what the slices needed, and the worker's next task may need it for NumPy.
+    pa.default_memory_pool().release_unused()
 
 
 def text_udf(spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
