@@ -17,10 +17,9 @@ from xxhash import xxh64_intdigest
 
 from ledgerdock.llm.arrays import smallest_reachable
 from ledgerdock.llm.bk_tree import BKTree
+from ledgerdock.llm.components import linked_roots
 from ledgerdock.llm.rows import DOCUMENT_KEY, document_key, grouped, hashed_into, parts_for, workspace
 from ledgerdock.llm.workers import text_udf
-from ledgerdock.operators.components import component_roots
-from ledgerdock.operators.keyed import with_group_totals
 from ledgerdock.operators.lookups import lookup
 from ledgerdock.sources.storage import materialize
 
@@ -30,6 +29,7 @@ SHARD_SIZE = 4096
 BUCKET_SIZE = 1024
 
 _HASHES_COUNTED_AT_ONCE = 2**15
+_BITS = (*(2**power for power in range(63)), -(2**63))
 
 
 def simhash_groups(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -53,17 +53,14 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 3, max_distance: i
     rows = materialize(documents.select(*document_key(), fingerprint.alias("fingerprint")))
     rank = F.struct(F.isnull("doc_id").alias("is_unnamed"), *DOCUMENT_KEY)
     with workspace(spark, "simhash") as folder:
-        classes = rows.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("copies"))
-        classes = materialize(classes, f"{folder}/classes")
-        roots = component_roots(fingerprint_links(classes, max_distance, folder), f"{folder}/components")
-        rooted = classes.join(roots, F.col("fingerprint") == F.col("node"), "left").selectExpr(
-            "fingerprint", "first", "copies", "coalesce(root, fingerprint) AS root"
-        )
-        totals = {"leader": (F.min, "first"), "members": (F.sum, "copies")}
-        leaders = with_group_totals(rooted, ["root"], F.col("fingerprint"), totals, having=F.col("members") > 1)
-        leaders = materialize(leaders.select("fingerprint", "leader"))
+        distinct = materialize(rows.select("fingerprint").distinct(), f"{folder}/distinct")
+        roots = linked_roots(fingerprint_links(distinct, max_distance, folder), f"{folder}/components")
+        rooted = lookup(rows, materialize(roots.toDF("fingerprint", "root")), "fingerprint", "doc_id, text_hash")
+        rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+        groups = rooted.groupBy("root").agg(F.min(rank).alias("leader"), F.count("*").alias("members"))
+        leaders = materialize(groups.where("members > 1").drop("members"))
     leader = F.coalesce("leader", rank)
-    return lookup(rows, leaders, "fingerprint", "doc_id, text_hash").select(
+    return lookup(rooted, leaders, "root", "doc_id, text_hash").select(
         *DOCUMENT_KEY, "fingerprint", leader["doc_id"].alias("component_id"), (leader == rank).alias("kept")
     )
 
@@ -100,7 +97,7 @@ def fingerprint_links(distinct: DataFrame, radius: int, folder: str) -> DataFram
     """
     members = _bucket_members(distinct, radius, folder)
     shards = parts_for(members.count(), SHARD_SIZE)
-    members = members.select(hashed_into(shards, "mask", "bits").alias("shard"), "fingerprint")
+    members = members.select(hashed_into(shards, "bucket").alias("shard"), "fingerprint")
     trees = grouped(members, shards, "shard").applyInArrow(_plant, "shard bigint, nodes binary, edges binary")
     probes = grouped(members, shards, "shard").agg(F.collect_set("fingerprint").alias("probes"))
     searches = lookup(probes, materialize(trees, f"{folder}/trees"), "shard", "shard")
@@ -108,31 +105,30 @@ def fingerprint_links(distinct: DataFrame, radius: int, folder: str) -> DataFram
 
 
 def _bucket_members(distinct: DataFrame, radius: int, folder: str) -> DataFrame:
-    """The members of the buckets that have from 2 to ``BUCKET_SIZE``, which agree on the ``bits`` under a ``mask``."""
+    """The members of each ``bucket`` that has from 2 to ``BUCKET_SIZE``. They agree on the bits under its mask."""
     crowded, settled = distinct.selectExpr("fingerprint", "0L AS mask"), []
     for depth in count():
         divided = crowded.select("fingerprint", F.explode(_finer_masks(radius)).alias("mask"))
-        divided = divided.withColumn("bits", F.expr("fingerprint & mask")).distinct()
-        totals = {"size": (F.sum, F.lit(1))}
-        sized = with_group_totals(divided, ["mask", "bits"], F.col("fingerprint"), totals, having=F.col("size") > 1)
+        divided = divided.withColumn("bucket", F.expr("struct(mask, fingerprint & mask AS bits)"))
+        sizes = divided.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+        sized = lookup(divided, materialize(sizes, f"{folder}/sizes-{depth}"), "bucket", "fingerprint", how="inner")
         sized = materialize(sized, f"{folder}/buckets-{depth}")
         settled.append(sized.where(F.col("size") <= BUCKET_SIZE))
         crowded = sized.where(F.col("size") > BUCKET_SIZE)
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled)
+        # Two lines of division can arrive at the same mask.
+        crowded = crowded.distinct()
 
 
 def _finer_masks(radius: int) -> Column:
     """``radius + 1`` masks that each add their own share of the bits that ``mask`` leaves free."""
-
-    def refine(masks: pa.Array) -> pa.Array:
-        encoded, finer = masks.dictionary_encode(), []
-        for mask in encoded.dictionary.to_pylist():
-            free = [bit for bit in (*(2**power for power in range(63)), -(2**63)) if not mask & bit]
-            finer.append([mask + sum(free[share :: radius + 1]) for share in range(radius + 1)])
-        return pa.array(finer, pa.list_(pa.int64())).take(encoded.indices)
-
-    return F.arrow_udf(refine, "array<bigint>").asNondeterministic()("mask")
+    free = f"filter(array{_BITS}, bit -> (mask & bit) = 0)"
+    own = f"filter({free}, (bit, place) -> place % {radius + 1} = share)"
+    finer = f"transform(sequence(0, {radius}), share -> aggregate({own}, mask, (so_far, bit) -> so_far | bit))"
+    # Every fingerprint starts from the empty mask, so that case is worked out beforehand.
+    first = ", ".join(f"{sum(_BITS[share :: radius + 1])}L" for share in range(radius + 1))
+    return F.expr(f"IF(mask = 0, array({first}), {finer})")
 
 
 def _plant(shard: pa.Table) -> pa.Table:

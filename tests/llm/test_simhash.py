@@ -9,7 +9,7 @@ import xxhash
 
 from ledgerdock.llm import queries, simhash
 from ledgerdock.llm.bk_tree import BKTree
-from ledgerdock.operators.components import component_roots
+from ledgerdock.llm.components import linked_roots
 from tests.llm.brute_force import components
 from tests.llm.samples import ODD_TEXTS, data_folder, document_table, documents, prose
 from tests.rows import assert_same_rows, rows_of, table_rows
@@ -62,8 +62,11 @@ def test_tree_finds_exactly_the_fingerprints_within_the_radius(radius):
     assert set(zip(probes[probe].tolist(), tree.values[node].tolist())) == near
 
 
-@pytest.mark.parametrize("radius", [2, 3])
-def test_crowded_buckets_are_divided_without_losing_a_link(spark, tmp_path, monkeypatch, as_if_large, radius):
+@pytest.mark.parametrize("radius, is_large", [(2, True), (3, False)])
+def test_crowded_buckets_are_divided_without_losing_a_link(spark, tmp_path, monkeypatch, request, radius, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+        monkeypatch.setattr("ledgerdock.llm.components.EDGES_PER_TASK", 0)
     monkeypatch.setattr(simhash, "BUCKET_SIZE", 16)
     monkeypatch.setattr(simhash, "SHARD_SIZE", 16)
     values = clustered_fingerprints(7)
@@ -72,7 +75,7 @@ def test_crowded_buckets_are_divided_without_losing_a_link(spark, tmp_path, monk
     edges = simhash.fingerprint_links(distinct, radius, str(tmp_path))
 
     expected = groups_within({value: value for value in values}, radius)
-    roots = dict(component_roots(edges, f"{tmp_path}/roots").collect())
+    roots = dict(linked_roots(edges, f"{tmp_path}/roots").collect())
     assert roots == {value: root for value, root in expected.items() if root != value}
     assert (tmp_path / "buckets-1").exists()
 
