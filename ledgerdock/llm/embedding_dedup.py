@@ -18,18 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.llm.arrays import lists, matrix_of, runs, scramble, smallest_reachable
+from ledgerdock.llm.components import linked_roots
 from ledgerdock.llm.rows import grouped, hashed_into, parts_for, usable_vectors, workspace
 from ledgerdock.llm.workers import ship_library
-from ledgerdock.operators.components import component_roots
-from ledgerdock.operators.lookups import lookup, sparse_lookup
+from ledgerdock.operators.lookups import lookup
 from ledgerdock.sources.storage import materialize
 
 # How many unrelated vectors a vector should meet in a table. Comparing them costs about as much as shuffling it.
 STRANGERS_PER_BUCKET = 256
 BLOCK_SIZE = 1024
 # The components that one call of a task holds.
-BUNDLE_COMPONENTS = 2**21
+BUNDLE_COMPONENTS = 2**19
 
+_COMPONENTS_OF_OVERHEAD = 8
 _FINDINGS = pa.schema({"vec_id": pa.int64(), "links": pa.int64(), "root": pa.int64()})
 
 
@@ -99,7 +100,7 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.9, recall: flo
         family = HashFamily.tuned(distinct.count(), min_cosine, recall, seed)
         findings = materialize(_search(distinct, family, min_cosine, f"{folder}/crowded"), f"{folder}/findings")
         edges = findings.where("root < vec_id").selectExpr("vec_id AS high", "root AS low")
-        roots = component_roots(edges, f"{folder}/components").withColumnRenamed("node", "first_id")
+        roots = linked_roots(edges, f"{folder}/components").withColumnRenamed("node", "first_id")
         links = findings.groupBy(F.col("vec_id").alias("first_id")).agg(F.sum("links").alias("links"))
         linked = (
             distinct.join(links, "first_id", "left")
@@ -116,16 +117,19 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.9, recall: flo
 def _search(distinct: DataFrame, family: HashFamily, min_cosine: float, folder: str) -> DataFrame:
     """Rows ``vec_id``, ``links``, ``root``: the vectors that a bundle of tiles linked it with, and their smallest."""
     keys = F.arrow_udf(lambda vectors: _keys_of(vectors, family), "array<bigint>").asNondeterministic()
-    members = distinct.select("first_id", "copies", "embedding", F.posexplode(keys("embedding")).alias("table", "key"))
-    crowded = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks")).where("blocks > 1")
-    blocks = F.coalesce("blocks", F.lit(1))
-    bundles = parts_for(distinct.agg(F.sum(F.size("embedding") + 8) * family.tables).first()[0], BUNDLE_COMPONENTS)
+    vectors = distinct.select("first_id", "copies", "embedding", F.size("embedding").alias("width"))
+    members = vectors.select("*", F.posexplode(keys("embedding")).alias("table", "key"))
+    load = F.sum(F.col("width") + _COMPONENTS_OF_OVERHEAD).alias("load")
+    buckets = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks"), load)
+    crowded, blocks = materialize(buckets.where("blocks > 1"), folder), F.coalesce("blocks", F.lit(1))
+    loads = vectors.agg(load * family.tables).union(crowded.selectExpr("load * (blocks - 1)")).toDF("load")
+    bundles = parts_for(loads.agg(F.sum("load")).first()[0], BUNDLE_COMPONENTS)
     tiled = (
-        sparse_lookup(members, crowded, "key", "first_id", folder)
+        lookup(members, crowded, "key", "first_id")
         .withColumn("block", hashed_into(blocks, "first_id"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("tile", F.xxhash64("key", F.least("block", "partner"), F.greatest("block", "partner")))
-        .selectExpr(*members.columns[:4], "tile", "tinyint(sign(block - partner)) AS side", "size(embedding) AS width")
+        .selectExpr(*vectors.columns, "table", "tile", "tinyint(sign(block - partner)) AS side")
         .withColumn("bundle", hashed_into(bundles, "tile"))
     )
     return grouped(tiled, bundles, "bundle", "width").applyInArrow(
