@@ -46,8 +46,8 @@ def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
     added = [name for name in findings.columns if name not in DOCUMENT_KEY]
     keyed = documents.drop(*added).select(F.struct("*").alias("document"), F.struct(*document_key()).alias("key"))
     findings = findings.select(F.struct(*DOCUMENT_KEY).alias("key"), *added)
-    # Nothing tells repeated rows apart, so a crowd of them is left to Spark's own splitting of skewed joins.
-    return sparse_lookup(keyed, findings, "key", spread_by="key").select("document.*", *added)
+    # Nothing but their places tells repeated rows apart.
+    return sparse_lookup(keyed, findings, "key", spread_by="spark_partition_id()").select("document.*", *added)
 
 
 def numbered(rows: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
