@@ -1,15 +1,16 @@
 """Dividing a corpus so that equal strings meet, without shuffling a copy of the text for every string.
 
-A *window* is a string of the length sought. Its *anchor* is the smallest hash among its substrings of half that
-length, so equal windows have equal anchors and about a quarter of a window's length in a row share one. Texts are
-dealt into batches. Each batch announces its distinct anchors, once however often it holds them, and an anchor that
-recurs is given a *home*: the region of text where it was announced first. Neighbouring anchors of a copied passage
-get the same home, so the passage stays in one piece. A window whose anchor is unique can't be a repeat.
+A *window* is a string of the length sought. Its *anchor* is the smallest hash among its *grams*, its substrings of
+some shorter length, so equal windows have equal anchors and several windows in a row share one. Texts are dealt
+into batches. Each batch announces its distinct anchors, once however often it holds them, and an anchor that recurs
+is given a *home*: the region of text where it was announced first. Neighbouring anchors of a copied passage get the
+same home, so the passage stays in one piece. A window whose anchor is unique can't be a repeat.
 
 Hashes only decide where text is compared. A collision costs a little work and never changes a result.
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,38 +18,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.llm.arrays import bytes_of, items_of, lists, ranges, runs, scramble, stretches
-from ledgerdock.llm.rows import DOCUMENT_KEY, document_key, grouped, hashed_into, parts_for
+from ledgerdock.llm.rows import DOCUMENT_KEY, grouped, hashed_into, parts_for
 
 ANCHORS_PER_BATCH = 600_000
 # Longer texts are dealt out in overlapping pieces.
 PIECE_BYTES = 2**16
 REGION_BYTES = 2**11
 
+_BYTES_HASHED_AT_ONCE = 2**15
 _ANNOUNCEMENTS = "bucket bigint, batch bigint, first bigint, marks array<int>, regions array<smallint>"
 _ANSWERS = "batch bigint, anchors array<int>, homes array<bigint>"
 _PASSAGES = "doc_id bigint, text_hash bigint, start bigint, bytes binary, home bigint"
 
 
-def shared_passages(documents: DataFrame, length: int) -> DataFrame:
-    """The passages that may share ``length`` bytes with another document: key, ``start``, ``bytes`` and ``home``.
+def shared_passages(texts: DataFrame, length: int, gram: int) -> DataFrame:
+    """The passages of texts that may share ``length`` bytes with another document, each with its ``home``.
 
-    All occurrences of a window that is in two documents lie in passages with the same home.
+    Texts and passages are a document key and the ``bytes`` from some ``start`` of that document. All occurrences
+    of a window that is in two documents lie in passages with the same home. Longer grams let fewer other windows
+    through, but take more anchors.
     """
-    texts = documents.select(*document_key(), F.col("text").cast("binary").alias("bytes")).where(
-        f"doc_id IS NOT NULL AND length(bytes) >= {length}"
-    )
-    batches = parts_for(texts.agg(F.sum(F.length("bytes"))).first()[0], ANCHORS_PER_BATCH * (length // 4 + 1))
+    texts = texts.where(F.length("bytes") >= length)
+    places = texts.groupBy("doc_id", "start").agg(F.sum(F.length("bytes")).alias("size"), F.count("*").alias("rows"))
+    size, has_repeats = places.agg(F.sum("size"), F.max("rows") > 1).first()
+    if has_repeats:
+        # All copies of a row would meet in one batch. This shuffles the texts once more, so only where it is needed.
+        texts = texts.dropDuplicates([*DOCUMENT_KEY, "start"])
+    batches = parts_for(size, ANCHORS_PER_BATCH * (length - gram + 2) // 2)
     pieces = (
-        texts.withColumn("start", F.explode(F.expr(f"sequence(0, length(bytes) - {length}, {PIECE_BYTES})")))
-        .withColumn("bytes", F.expr(f"substring(bytes, start + 1, {PIECE_BYTES + length - 1})"))
+        texts.withColumn("shift", F.explode(F.expr(f"sequence(0, length(bytes) - {length}, {PIECE_BYTES})")))
+        .withColumn("bytes", F.expr(f"substring(bytes, shift + 1, {PIECE_BYTES + length - 1})"))
+        .selectExpr(*DOCUMENT_KEY, "start + shift AS start", "bytes")
         .withColumn("batch", hashed_into(batches, *DOCUMENT_KEY, "start"))
     )
 
     def announce(batch: pa.Table) -> pa.Table:
-        return _announce(_Batch.of(batch, length), batches)
+        return _announce(_Batch.of(batch, length, gram), batches)
 
     def cut(batch: pa.Table, answers: pa.Table) -> pa.Table:
-        return _cut_passages(_Batch.of(batch, length), answers, length)
+        return _cut_passages(_Batch.of(batch, length, gram), answers, length)
 
     announcements = grouped(pieces, batches, "batch").applyInArrow(announce, _ANNOUNCEMENTS)
     answers = grouped(announcements, batches, "bucket").applyInArrow(_choose_homes, _ANSWERS)
@@ -74,11 +82,12 @@ class _Batch:
     sizes: np.ndarray
 
     @classmethod
-    def of(cls, pieces: pa.Table, length: int) -> "_Batch":
+    def of(cls, pieces: pa.Table, length: int, gram: int) -> Self:
         # Regions are places in the batch, and must be the same in every attempt at a task.
         pieces = pieces.sort_by([(name, "ascending") for name in (*DOCUMENT_KEY, "start")])
         data, offsets = bytes_of(pieces["bytes"])
-        found = [_segments(data, offsets[low : high + 1], length) for low, high in stretches(offsets, PIECE_BYTES // 2)]
+        in_cache = stretches(offsets, _BYTES_HASHED_AT_ONCE)
+        found = [_segments(data, offsets[low : high + 1], length, gram) for low, high in in_cache]
         first, stop, anchors = map(np.concatenate, zip(*found))
         piece = np.repeat(np.arange(len(pieces)), np.diff(np.searchsorted(first, offsets)))
         by_anchor = anchors.argsort()
@@ -92,10 +101,10 @@ class _Batch:
         return (np.minimum.reduceat(self.first[self.by_anchor], self.starts) // REGION_BYTES).astype(np.int16)
 
 
-def _segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _segments(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
     """The segments of the pieces between those offsets, each with its first window, its stop and its anchor."""
     base, ends = offsets[0], offsets[1:] - offsets[0]
-    anchors = _window_anchors(data[base : offsets[-1]], length)
+    anchors = _window_anchors(data[base : offsets[-1]], length, gram)
     is_bound = np.ones(len(anchors) + 1, bool)
     np.not_equal(anchors[1:], anchors[:-1], out=is_bound[1:-1])
     is_bound[ends] = is_bound[ends - length + 1] = True
@@ -105,9 +114,8 @@ def _segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     return first[fits] + base, stop[fits] + base, scramble(anchors[first[fits]])
 
 
-def _window_anchors(data: np.ndarray, length: int) -> np.ndarray:
+def _window_anchors(data: np.ndarray, length: int, gram: int) -> np.ndarray:
     """The anchor of the window at every byte, as if zeros followed the data."""
-    gram = (length + 1) // 2
     width = length - gram + 1
     count = len(data) + width - 1
     padded = np.concatenate((data, np.zeros(length + 8, np.uint8)))

@@ -1,17 +1,22 @@
 """Removing every long string that an earlier document already holds, found with suffix arrays.
 
 Passages that may hold the same strings are brought together in blocks (see ``shared_passages``). In a block's
-suffix array equal windows are neighbours, so one pass tells each window the first document that has it. A home
-that is too crowded for one block is sorted in parts, and the parts' first occurrences are merged afterwards.
+suffix array equal windows are neighbours, so one pass tells each window the first document that has it.
+
+A home that is too crowded for one block is sorted in parts. The windows that come first in their own part are then
+*unsettled*: they are brought together and sorted a second time, now as their own anchors. Should even those be
+crowded, an aggregation merges the parts' first occurrences.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.llm.arrays import bytes_of, offsets_of, ranges, runs, whole
-from ledgerdock.llm.rows import DOCUMENT_KEY, grouped, hashed_into, parts_for, with_findings, workspace
+from ledgerdock.llm.rows import DOCUMENT_KEY, document_key, grouped, hashed_into, parts_for, with_findings, workspace
 from ledgerdock.llm.shared_passages import shared_passages
 from ledgerdock.llm.suffix_sorting import suffix_array
 from ledgerdock.llm.workers import ship_library
@@ -23,7 +28,7 @@ BLOCK_BYTES = 2 * 2**20
 PART_BYTES = 2**19
 
 _WINDOWS_COMPARED_AT_ONCE = 2**14
-_VERDICTS = "doc_id bigint, text_hash bigint, start bigint, stop bigint, unsettled binary"
+_VERDICTS = "doc_id bigint, text_hash bigint, start bigint, stop bigint, bytes binary"
 _SPAN = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
 _CUT = pa.struct([("spans", pa.list_(_SPAN)), ("bytes", pa.binary()), ("text", pa.string())])
 
@@ -41,7 +46,9 @@ def remove_repeated_strings(documents: DataFrame, length: int = 50) -> DataFrame
     """
     if length < 1:
         raise ValueError("length must be positive")
-    found = with_findings(documents, repeated_spans(documents, length))
+    ship_library(documents.sparkSession)
+    with workspace(documents.sparkSession, "passages") as folder:
+        found = with_findings(documents, _repeated_spans(documents, length, folder))
     cut = F.arrow_udf(_cut, "spans array<struct<start: bigint, stop: bigint>>, bytes binary, text string")
     affected = F.expr("IF(removed_spans IS NULL, NULL, binary(text))")
     return found.withColumn("removed_spans", cut.asNondeterministic()(affected, "removed_spans")).withColumns(
@@ -53,17 +60,22 @@ def remove_repeated_strings(documents: DataFrame, length: int = 50) -> DataFrame
     )
 
 
-def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
+def _repeated_spans(documents: DataFrame, length: int, folder: str) -> DataFrame:
     """By document key, ``removed_spans``: ascending byte ranges of repeated windows, which may overlap."""
-    spark = documents.sparkSession
-    ship_library(spark)
-    with workspace(spark, "passages") as folder:
-        passages = materialize(shared_passages(documents, length), f"{folder}/passages")
-        verdicts = materialize(_judge_in_blocks(passages, length, f"{folder}/crowded"), f"{folder}/verdicts")
-        spans = verdicts.where("unsettled IS NULL").drop("unsettled")
-        spans = spans.unionByName(_merge_parts(verdicts.where("unsettled IS NOT NULL"), length, f"{folder}/merged"))
-        by_document = F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("removed_spans")
-        return materialize(spans.groupBy(*DOCUMENT_KEY).agg(by_document))
+    texts = documents.where("doc_id IS NOT NULL").select(*document_key(), F.col("text").cast("binary").alias("bytes"))
+    unsettled, found = texts.withColumn("start", F.lit(0)), []
+    for step, gram in (("first", (length + 1) // 2), ("second", length)):
+        passages = materialize(shared_passages(unsettled, length, gram), f"{folder}/{step}/passages")
+        verdicts = _judge_in_blocks(passages, length, f"{folder}/{step}/crowded")
+        verdicts = materialize(verdicts, f"{folder}/{step}/verdicts")
+        found.append(verdicts.where("bytes IS NULL").drop("bytes"))
+        unsettled = verdicts.where("bytes IS NOT NULL")
+        if unsettled.isEmpty():
+            break
+    else:
+        found.append(_merge_parts(unsettled, length, f"{folder}/merged"))
+    in_order = F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("removed_spans")
+    return reduce(DataFrame.unionByName, found).groupBy(*DOCUMENT_KEY).agg(in_order)
 
 
 def _judge_in_blocks(passages: DataFrame, length: int, folder: str) -> DataFrame:
@@ -82,7 +94,7 @@ def _judge_in_blocks(passages: DataFrame, length: int, folder: str) -> DataFrame
 
 
 def _judge(block: pa.Table, length: int) -> pa.Table:
-    """The runs of repeated windows in a block; and, with their text, the other runs of passages sorted in parts."""
+    """The runs of repeated windows in a block; and, with their bytes, the runs of unsettled ones."""
     documents, passages = block["doc_id"].to_numpy(), whole(block["bytes"]).dictionary_encode()
     (data, offsets), distinct = bytes_of(passages.dictionary), passages.indices.to_numpy()
     owners = np.full(len(offsets) - 1, np.iinfo(np.int64).max)
@@ -104,7 +116,7 @@ def _judge(block: pa.Table, length: int) -> pa.Table:
             **{name: block[name].take(passage) for name in DOCUMENT_KEY},
             "start": start,
             "stop": start + sizes,
-            "unsettled": pa.array([None if done else text[at : at + size] for done, at, size in places], pa.binary()),
+            "bytes": pa.array([None if done else text[at : at + size] for done, at, size in places], pa.binary()),
         }
     )
 
@@ -128,8 +140,8 @@ def _first_documents(data: np.ndarray, offsets: np.ndarray, owners: np.ndarray,
 
 def _merge_parts(unsettled: DataFrame, length: int, folder: str) -> DataFrame:
     """The windows that came first in their own part of a crowded home, but not in all of its parts."""
-    windows = unsettled.selectExpr("*", f"explode(sequence(0, length(unsettled) - {length})) AS shift").selectExpr(
-        *DOCUMENT_KEY, "start + shift AS start", f"substring(unsettled, shift + 1, {length}) AS content"
+    windows = unsettled.selectExpr("*", f"explode(sequence(0, length(bytes) - {length})) AS shift").selectExpr(
+        *DOCUMENT_KEY, "start + shift AS start", f"substring(bytes, shift + 1, {length}) AS content"
     )
     firsts = windows.groupBy("content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     return (
