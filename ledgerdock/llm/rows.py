@@ -14,6 +14,7 @@ from ledgerdock.sources.storage import materialize, temporary_folder
 # What tells documents apart, even if an id is repeated with different texts.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 
+_TASKS_PER_CORE = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -74,7 +75,7 @@ def hashed_into(parts: int | Column, *columns: str | Column) -> Column:
 
 def grouped(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
     """Group rows for Python work that is heavy for its bytes, which adaptive execution would merge into few tasks."""
-    most = max(shuffle_partitions(rows), 8 * rows.sparkSession.sparkContext.defaultParallelism)
+    most = max(shuffle_partitions(rows), _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(min(2 * groups - 1, most), *keys).groupBy(*keys)
 
 
