@@ -6,7 +6,6 @@ one before, and backs out of dead ends, marking them so that no position is trie
 """
 
 import codecs
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -18,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 
 from ledgerdock.llm.arrays import bytes_of, lists, offsets_of, stretches
 from ledgerdock.llm.words import WordMemo, cut_words, ids_by_text
-from ledgerdock.llm.workers import TEXT_BYTES, readable_text, ship_library, text_udf, vocabulary_file
+from ledgerdock.llm.workers import TEXT_BYTES, readable_text, resident, ship_library, text_udf, vocabulary_file
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # How SentencePiece writes a space.
@@ -36,7 +35,7 @@ def encode_pieces(documents: DataFrame, model_path: str | None = None) -> DataFr
     pass through, and time is linear in the length of a text.
     """
     model = _checked_model(model_path)
-    encode = text_udf(documents.sparkSession, lambda texts: _encoder(model).encode(texts), "array<int>")
+    encode = text_udf(documents.sparkSession, lambda texts: resident(_Codec, model).encode(texts), "array<int>")
     return documents.withColumn("ids", encode(readable_text()))
 
 
@@ -48,10 +47,22 @@ def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFram
     """
     model = _checked_model(model_path)
     ship_library(encoded.sparkSession)
-    decode = F.arrow_udf(lambda ids: _decoder(model).decode(ids), "string").asNondeterministic()
+    decode = F.arrow_udf(lambda ids: resident(_Codec, model).decode(ids), "string").asNondeterministic()
     return encoded.withColumn("decoded", decode("ids"))
 
 
+def encode_and_decode(documents: DataFrame, model_path: str | None = None) -> DataFrame:
+    """``encode_pieces`` and then ``decode_pieces``, which shows what a model would see, in one worker for each task."""
+    model = _checked_model(model_path)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = resident(_Codec, model).encode(texts)
+        return pa.StructArray.from_arrays([ids, resident(_Codec, model).decode(ids)], ["ids", "decoded"])
+
+    both = text_udf(documents.sparkSession, there_and_back, "ids array<int>, decoded string")(readable_text())
+    return documents.withColumn("ids", both).withColumns({"decoded": F.col("ids.decoded"), "ids": F.col("ids.ids")})
+
+
 def ordinary_pieces(model: SentencePieceProcessor) -> dict[str, int]:
     """The ids of the pieces that stand for their own text, with spaces written as spaces."""
     is_special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
@@ -192,14 +203,10 @@ class Decoder:
         return pa.array(texts, pa.string())
 
 
-@lru_cache(maxsize=1)
-def _encoder(model: bytes) -> BacktrackingEncoder:
-    return BacktrackingEncoder(SentencePieceProcessor(model_proto=model))
-
-
-@lru_cache(maxsize=1)
-def _decoder(model: bytes) -> Decoder:
-    return Decoder(SentencePieceProcessor(model_proto=model))
+class _Codec:
+    def __init__(self, model: bytes):
+        vocabulary = SentencePieceProcessor(model_proto=model)
+        self.encode, self.decode = BacktrackingEncoder(vocabulary).encode, Decoder(vocabulary).decode
 
 
 def _checked_model(path: str | None) -> bytes:
@@ -207,6 +214,6 @@ def _checked_model(path: str | None) -> bytes:
     model = vocabulary_file(path, DEFAULT_MODEL)
     probe = " Unbelievably  ﬁne\tＡ é thereinafter 12345\n\U000e0041 "
     library = SentencePieceProcessor(model_proto=model)
-    if _encoder(model).encode(pa.array([probe])).to_pylist() != [library.encode(probe)]:
+    if resident(_Codec, model).encode(pa.array([probe])).to_pylist() != [library.encode(probe)]:
         raise ValueError("Only merge-type models with byte fallback and without normalisation are supported")
     return model

@@ -11,7 +11,7 @@ from ledgerdock.llm.language_id import fit_languages, identify_languages
 from ledgerdock.llm.licenses import scan_licenses
 from ledgerdock.llm.line_dedup import remove_repeated_lines
 from ledgerdock.llm.packing import pack, token_pieces
-from ledgerdock.llm.piece_encoding import decode_pieces, encode_pieces
+from ledgerdock.llm.piece_encoding import encode_and_decode
 from ledgerdock.llm.sharding import assign_shards
 from ledgerdock.llm.simhash import simhash_groups
 from ledgerdock.llm.substring_dedup import remove_repeated_strings
@@ -49,7 +49,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of those ids and of the text decoded from them."""
-    return decode_pieces(encode_pieces(_documents(spark, data_dir)).select("doc_id", "ids")).selectExpr(
+    return encode_and_decode(_documents(spark, data_dir)).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",

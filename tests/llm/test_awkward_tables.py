@@ -8,7 +8,7 @@ from ledgerdock.llm.language_id import fit_languages, identify_languages
 from ledgerdock.llm.licenses import scan_licenses
 from ledgerdock.llm.line_dedup import remove_repeated_lines
 from ledgerdock.llm.packing import pack, token_pieces
-from ledgerdock.llm.piece_encoding import decode_pieces, encode_pieces
+from ledgerdock.llm.piece_encoding import decode_pieces, encode_and_decode, encode_pieces
 from ledgerdock.llm.sharding import assign_shards
 from ledgerdock.llm.simhash import drop_near_duplicates
 from ledgerdock.llm.substring_dedup import remove_repeated_strings
@@ -28,6 +28,7 @@ KEEPING_COLUMNS = {
     "lines": remove_repeated_lines,
     "shards": lambda rows: assign_shards(rows, 3),
     "pieces": lambda rows: decode_pieces(encode_pieces(rows)),
+    "round trip": encode_and_decode,
     "licenses": scan_licenses,
     "packing": lambda rows: pack(rows.withColumns({"start": F.lit(0), "length": F.col("doc_id") + 1}), 8),
     "languages": lambda rows: identify_languages(rows, fit_languages(rows, passes=1)),
