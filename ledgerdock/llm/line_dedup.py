@@ -31,7 +31,8 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame
         raise ValueError("min_lines must be positive")
     with workspace(documents.sparkSession, "fingerprints") as folder:
         fingerprints = materialize(winnow(documents.where("doc_id IS NOT NULL"), min_lines), folder)
-        found = with_findings(documents, _maximal_runs(_later_windows(_recurring(fingerprints), min_lines)))
+        runs = _maximal_runs(_later_windows(_recurring(fingerprints), min_lines))
+        found = with_findings(documents, runs, are_rare=True)
     kept_text = F.when(F.isnull("removed_runs"), F.col("text")).otherwise(_let(_lines(), _outside_runs))
     return found.withColumns({"kept_text": kept_text, "removed_runs": F.coalesce("removed_runs", F.array())})
 

@@ -39,14 +39,16 @@ def document_key() -> list[Column]:
     return [F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
-def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
+def with_findings(documents: DataFrame, findings: DataFrame, are_rare: bool) -> DataFrame:
     """Store ``findings``, which is unique by ``DOCUMENT_KEY``, and add its columns, null where it has no row.
 
-    Documents without findings are never shuffled.
+    If findings ``are_rare``, the documents without any are never shuffled.
     """
     added = [name for name in findings.columns if name not in DOCUMENT_KEY]
     keyed = documents.drop(*added).select(F.struct("*").alias("document"), F.struct(*document_key()).alias("key"))
     findings = findings.select(F.struct(*DOCUMENT_KEY).alias("key"), *added)
+    if not are_rare:
+        return keyed.join(materialize(findings), "key", "left").select("document.*", *added)
     # Nothing but their places tells repeated rows apart.
     return sparse_lookup(keyed, findings, "key", spread_by="spark_partition_id()").select("document.*", *added)
 

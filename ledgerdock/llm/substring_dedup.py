@@ -48,7 +48,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = 50) -> DataFrame
         raise ValueError("length must be positive")
     ship_library(documents.sparkSession)
     with workspace(documents.sparkSession, "passages") as folder:
-        found = with_findings(documents, _repeated_spans(documents, length, folder))
+        found = with_findings(documents, _repeated_spans(documents, length, folder), are_rare=False)
     cut = F.arrow_udf(_cut, "spans array<struct<start: bigint, stop: bigint>>, bytes binary, text string")
     affected = F.expr("IF(removed_spans IS NULL, NULL, binary(text))")
     return found.withColumn("removed_spans", cut.asNondeterministic()(affected, "removed_spans")).withColumns(
