@@ -17,6 +17,7 @@ class Template(NamedTuple):
 
 # From the least to the most restrictive.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "noncommercial", "proprietary")
+RESERVATION = "All-Rights-Reserved"
 
 # The licenses' own standard headers and grant clauses, and the short statements commonly used in their place.
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -37,15 +38,28 @@ compliance with the License."""
 _GPL_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
 {name} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any
 later version."""
+_GFDL_HEADER = """Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free
+Documentation License, Version {version} or any later version published by the Free Software Foundation"""
+_OLD_MPL_HEADER = """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License");
+you may not use this file except in compliance with the License."""
+_EPL_HEADER = """This program and the accompanying materials are made available under the terms of the Eclipse Public
+License 2.0"""
+_ARTISTIC_PREAMBLE = """The intent of this document is to state the conditions under which a Package may be copied, such
+that the Copyright Holder maintains some semblance of artistic control over the development of the package"""
+_ZLIB_GRANT = """Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions"""
+_BOOST_HEADER = "Distributed under the Boost Software License, Version 1.0."
 _MPL_HEADER = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
 
-def _gnu(license: str, version: str, variant: str = "") -> list[Template]:
+def _gnu(license: str, version: str, published: str, variant: str = "") -> list[Template]:
+    """The short statement, the header and the title of the full text. The name alone is only a mention."""
     name, key_words = f"{variant} General Public License", ("gnu", version, *variant.lower().split())
     return [
-        Template(license, "copyleft", key_words, f"licensed under the GNU {name}, version {version}"),
+        Template(license, "copyleft", (*key_words, "under"), f"licensed under the GNU {name}, version {version}"),
         Template(license, "copyleft", key_words, _GPL_HEADER.format(name=name, version=version)),
+        Template(license, "copyleft", (*key_words, published[-4:]), f"GNU {name} Version {version}, {published}"),
     ]
 
 
@@ -57,7 +71,11 @@ def _creative_commons(category: str, code: str, name: str) -> list[Template]:
     ]
 
 
-TEMPLATES = (
+def _spdx_tag(license: str, category: str) -> Template:
+    return Template(license, category, ("spdx", *license.lower().split("-")), f"SPDX-License-Identifier: {license}")
+
+
+_WORDINGS = (
     Template("MIT", "permissive", ("license", "mit"), "Released under the MIT License"),
     Template("MIT", "permissive", ("permission", "charge"), _MIT_GRANT),
     Template("ISC", "permissive", ("permission", "fee"), _ISC_GRANT),
@@ -65,11 +83,20 @@ TEMPLATES = (
     Template("BSD-3-Clause", "permissive", ("redistribution", "endorse"), f"{_BSD_GRANT} {_BSD_THIRD_CLAUSE}"),
     Template("Apache-2.0", "permissive", ("apache", "2.0"), "Licensed under the Apache License, Version 2.0"),
     Template("Apache-2.0", "permissive", ("apache", "2.0"), _APACHE_HEADER),
-    *_gnu("GPL-2.0", "2"),
-    *_gnu("GPL-3.0", "3"),
-    *_gnu("LGPL-2.1", "2.1", "Lesser"),
-    *_gnu("LGPL-3.0", "3", "Lesser"),
-    *_gnu("AGPL-3.0", "3", "Affero"),
+    Template("Artistic-1.0", "permissive", ("artistic", "package"), _ARTISTIC_PREAMBLE),
+    Template("BSL-1.0", "permissive", ("boost", "license", "1.0"), _BOOST_HEADER),
+    Template("Zlib", "permissive", ("permission", "anyone", "including", "freely"), _ZLIB_GRANT),
+    *_gnu("GPL-1.0", "1", "February 1989"),
+    *_gnu("GPL-2.0", "2", "June 1991"),
+    *_gnu("GPL-3.0", "3", "29 June 2007"),
+    *_gnu("LGPL-2.0", "2", "June 1991", "Library"),
+    *_gnu("LGPL-2.1", "2.1", "February 1999", "Lesser"),
+    *_gnu("LGPL-3.0", "3", "29 June 2007", "Lesser"),
+    *_gnu("AGPL-3.0", "3", "19 November 2007", "Affero"),
+    Template("GFDL-1.2", "copyleft", ("gnu", "documentation", "1.2"), _GFDL_HEADER.format(version="1.2")),
+    Template("GFDL-1.3", "copyleft", ("gnu", "documentation", "1.3"), _GFDL_HEADER.format(version="1.3")),
+    Template("EPL-2.0", "copyleft", ("eclipse", "2.0"), _EPL_HEADER),
+    Template("MPL-1.1", "copyleft", ("mozilla", "1.1"), _OLD_MPL_HEADER),
     Template("MPL-2.0", "copyleft", ("mozilla", "2.0"), _MPL_HEADER),
     *_creative_commons("permissive", "BY", "Attribution"),
     *_creative_commons("copyleft", "BY-SA", "Attribution-ShareAlike"),
@@ -79,5 +106,9 @@ TEMPLATES = (
     *_creative_commons("proprietary", "BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     Template("CC0-1.0", "public_domain", ("cc0",), "CC0 1.0"),
     Template("Unlicense", "public_domain", ("unencumbered",), _UNLICENSE),
-    Template("All-Rights-Reserved", "proprietary", ("reserved", "rights", "all"), "All rights reserved"),
+)
+TEMPLATES = (
+    *_WORDINGS,
+    *dict.fromkeys(_spdx_tag(wording.license, wording.category) for wording in _WORDINGS),
+    Template(RESERVATION, "proprietary", ("reserved", "rights", "all"), "All rights reserved"),
 )

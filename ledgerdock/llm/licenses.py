@@ -18,9 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerdock.llm.license_templates import CATEGORIES, TEMPLATES, Template
+from ledgerdock.llm.license_templates import CATEGORIES, RESERVATION, TEMPLATES, Template
 from ledgerdock.llm.workers import readable_text, text_udf
 
+# The most characters between a license's notice and the "All rights reserved" of its own copyright line.
+COPYRIGHT_LINE_REACH = 1000
+
 # Letters and digits, with a version number such as 2.0 as one word.
 _WORD = re.compile(r"[^\W_]+(?:(?<=\d)\.\d+)*")
 
@@ -38,6 +41,7 @@ class Notice(NamedTuple):
 
 _NOTICES = "array<struct<license: string, category: string, coverage: double, words: int, start: int, stop: int>>"
 _NOTICE = pa.struct(zip(Notice._fields, [pa.string(), pa.string(), pa.float64(), pa.int32(), pa.int32(), pa.int32()]))
+_SCAN = pa.struct({"found": pa.list_(_NOTICE), "strictest": pa.int32()})
 
 
 def scan_licenses(
@@ -47,7 +51,7 @@ def scan_licenses(
 
     A notice aligns all key words and at least ``min_coverage`` of a template's words, and those make up over half
     of the words that it spans. Case and punctuation don't count. Of overlapping notices the one with the most words
-    stays, and of equally strict ones the first speaks for the document.
+    stays. See ``strictest_place`` for which of them speaks for the document.
 
     A text that is null, empty or without a notice has none, a null license and category, and coverage 0. Rows are
     scanned one by one, so repeated rows and an empty table pass through.
@@ -56,11 +60,12 @@ def scan_licenses(
     for template in templates:
         if template.category not in CATEGORIES or not set() < set(template.key_words) <= set(words_of(template.text)):
             raise ValueError(f"A template of {template.license} needs a known category and key words from its text")
-    scan = text_udf(documents.sparkSession, lambda texts: _scan_all(texts, templates, min_coverage), _NOTICES)
-    strictness = F.transform("notices.category", lambda name: F.array_position(F.lit(list(CATEGORIES)), name))
-    strictest = F.get("notices", (F.array_position(strictness, F.array_max(strictness)) - 1).cast("int"))
+    returns = f"found {_NOTICES}, strictest int"
+    scan = text_udf(documents.sparkSession, lambda texts: _scan_all(texts, templates, min_coverage), returns)
+    strictest = F.get("notices.found", "notices.strictest")
     return documents.withColumn("notices", scan(readable_text())).withColumns(
         {
+            "notices": F.col("notices.found"),
             "license": strictest["license"],
             "category": strictest["category"],
             "coverage": F.coalesce(strictest["coverage"], F.lit(0.0)),
@@ -117,6 +122,22 @@ def find_notices(text: str, templates: Sequence[Template], min_coverage: float)
     return chosen
 
 
+def strictest_place(notices: Sequence[Notice]) -> int | None:
+    """Which of a text's notices is the first of the strictest category, or None without any.
+
+    Open licenses often come with a copyright line that ends in "All rights reserved". So those words don't count
+    within ``COPYRIGHT_LINE_REACH`` of a neighbouring license's notice.
+    """
+    in_copyright_lines = {
+        place if notice.license == RESERVATION else place + 1
+        for place, (notice, following) in enumerate(pairwise(notices))
+        if (notice.license == RESERVATION) != (following.license == RESERVATION)
+        and following.start - notice.stop <= COPYRIGHT_LINE_REACH
+    }
+    counting = (place for place in range(len(notices)) if place not in in_copyright_lines)
+    return max(counting, key=lambda place: CATEGORIES.index(notices[place].category), default=None)
+
+
 @lru_cache(maxsize=1024)
 def words_of(template_text: str) -> tuple[str, ...]:
     """The words of a template as they are compared."""
@@ -146,4 +167,4 @@ def _scan_all(texts: pa.Array, templates: Sequence[Template], min_coverage: floa
     cues = "|".join(sorted({re.escape(template.key_words[0]) for template in templates}))
     has_cue = pc.match_substring_regex(texts, cues, ignore_case=True).to_pylist()
     found = [find_notices(text.as_py(), templates, min_coverage) if cued else [] for text, cued in zip(texts, has_cue)]
-    return pa.array(found, pa.list_(_NOTICE))
+    return pa.array([(notices, strictest_place(notices)) for notices in found], _SCAN)

@@ -7,7 +7,7 @@ import pytest
 
 from ledgerdock.llm import queries
 from ledgerdock.llm.license_templates import TEMPLATES, Template
-from ledgerdock.llm.licenses import find_notices, longest_increasing, patience_alignment, scan_licenses
+from ledgerdock.llm.licenses import find_notices, longest_increasing, patience_alignment, scan_licenses, strictest_place
 from tests.llm.samples import ODD_TEXTS, documents, prose
 from tests.rows import assert_same_rows, rows_of, table_rows
 
@@ -71,6 +71,8 @@ def test_changed_words_lower_the_coverage():
         "License MIT the under released",
         "All of them had rights to the seats that were reserved.",
         "Wir kommen mit der license.",
+        "This chapter discusses the GNU Lesser General Public License, Version 2.1.",
+        "SPDX-License-Identifier: BSD-4-Clause",
     ],
 )
 def test_lookalikes_are_no_notices(text):
@@ -93,6 +95,36 @@ def test_strictest_notice_speaks_for_the_document_wherever_it_is(spark):
     assert_same_rows(scanned, [found] * 2 + [none] * len(ODD_TEXTS))
 
 
+@pytest.mark.parametrize(
+    "text, license",
+    [
+        ("// SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+        ("# SPDX-License-Identifier: CC-BY-NC-SA-4.0", "CC-BY-NC-SA-4.0"),
+        ("    GNU LESSER GENERAL PUBLIC LICENSE\n       Version 3, 29 June 2007", "LGPL-3.0"),
+        ("It is released under the GNU Library General Public License, version 2.", "LGPL-2.0"),
+    ],
+)
+def test_tags_and_titles_name_their_license(text, license):
+    assert licenses_in(text) == [license]
+
+
+@pytest.mark.parametrize(
+    "text, license",
+    [
+        ("Copyright 2020 Kalo Teron. All rights reserved.\nSPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause"),
+        ("Released under the MIT License.\nCopyright 2020 Kalo Teron. All rights reserved.", "MIT"),
+        ("Released under the MIT License. All rights reserved. Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        (f"All rights reserved. {prose(1, 400)} Released under the MIT License.", "All-Rights-Reserved"),
+        ("All rights reserved. All rights reserved.", "All-Rights-Reserved"),
+    ],
+    ids=["before", "after", "between", "far away", "alone"],
+)
+def test_reserved_rights_of_a_copyright_line_leave_its_license_in_force(text, license):
+    notices = find_notices(text, TEMPLATES, 0.8)
+    assert "All-Rights-Reserved" in licenses_in(text)
+    assert notices[strictest_place(notices)].license == license
+
+
 def test_own_templates_are_used_and_checked(spark):
     rows = documents(spark, [(1, "For EVALUATION use only!")])
     own = Template("Trial", "proprietary", ("evaluation",), "for evaluation use only")
