@@ -4,22 +4,27 @@ The hashes are from Datar et al., "Locality-Sensitive Hashing Scheme Based on p-
 unit vectors, cosine c means distance sqrt(2 - 2c). Each of several tables buckets them by some Gaussian projections,
 each shifted at random and cut into intervals, and the pairs of a bucket are checked by their exact cosine.
 
+Most vectors have no near duplicate, so the tables are first filled with small sketches. A whole vector goes only to
+the buckets where those can't rule out a link, which loses none.
+
 Pairs never leave a task: it reports a count and a local root for each linked vector. A pair counts only in the
 first table where it collides, and a crowded bucket is divided into blocks of which every two meet in one *tile*.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerdock.llm.arrays import lists, matrix_of, runs, scramble, smallest_reachable
+from ledgerdock.llm.arrays import bytes_of, lists, matrix_of, runs, scramble, smallest_reachable
 from ledgerdock.llm.components import linked_roots
 from ledgerdock.llm.rows import grouped, hashed_into, parts_for, usable_vectors, workspace
+from ledgerdock.llm.vector_sketches import may_have_partner, sketches_of
 from ledgerdock.llm.workers import ship_library
 from ledgerdock.operators.lookups import lookup
 from ledgerdock.sources.storage import materialize
@@ -31,6 +36,9 @@ BLOCK_SIZE = 1024
 BUNDLE_COMPONENTS = 2**19
 
 _COMPONENTS_OF_OVERHEAD = 8
+# So many sketches take a task as much memory as one whole vector, which it holds several times over as doubles.
+_SKETCHES_PER_VECTOR = 4
+_SUSPECTS = "key bigint, first_id bigint, width int, table int, blocks bigint"
 _FINDINGS = pa.schema({"vec_id": pa.int64(), "links": pa.int64(), "root": pa.int64()})
 
 
@@ -98,7 +106,9 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.9, recall: flo
         distinct = materialize(distinct, f"{folder}/distinct")
 
         family = HashFamily.tuned(distinct.count(), min_cosine, recall, seed)
-        findings = materialize(_search(distinct, family, min_cosine, f"{folder}/crowded"), f"{folder}/findings")
+        compared = distinct.select("first_id", "copies", "embedding", F.size("embedding").alias("width"))
+        suspects = materialize(_suspects(compared, family, min_cosine, f"{folder}/crowded"), f"{folder}/suspects")
+        findings = materialize(_search(compared, suspects, family, min_cosine), f"{folder}/findings")
         edges = findings.where("root < vec_id").selectExpr("vec_id AS high", "root AS low")
         roots = linked_roots(edges, f"{folder}/components").withColumnRenamed("node", "first_id")
         links = findings.groupBy(F.col("vec_id").alias("first_id")).agg(F.sum("links").alias("links"))
@@ -114,18 +124,30 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.9, recall: flo
         return materialize(groups).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _search(distinct: DataFrame, family: HashFamily, min_cosine: float, folder: str) -> DataFrame:
+def _suspects(vectors: DataFrame, family: HashFamily, min_cosine: float, folder: str) -> DataFrame:
+    """The buckets in which each vector may link: ``first_id``, ``width``, ``table``, ``key``, and ``blocks`` there.
+
+    Only sketches are shuffled. A crowded bucket isn't screened, since that would take it whole into one task.
+    """
+    keys = F.arrow_udf(lambda batch: _keys_of(batch, family), "array<bigint>").asNondeterministic()
+    sketch = F.arrow_udf(_sketches_of, "binary").asNondeterministic()
+    members = vectors.select("first_id", "width", sketch("embedding").alias("sketch"), keys("embedding").alias("keys"))
+    members = members.select("first_id", "width", "sketch", F.posexplode("keys").alias("table", "key"))
+    buckets = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks"))
+    placed = lookup(members, materialize(buckets.where("blocks > 1"), folder), "key", "first_id").fillna({"blocks": 1})
+    bundles = _bundles_for(vectors, F.lit(family.tables / _SKETCHES_PER_VECTOR))
+    placed = placed.withColumn("bundle", hashed_into(bundles, F.expr("IF(blocks > 1, first_id, key)")))
+    return grouped(placed, bundles, "bundle", "width").applyInArrow(
+        lambda bundle: _screen_bundle(bundle, min_cosine), _SUSPECTS
+    )
+
+
+def _search(vectors: DataFrame, suspects: DataFrame, family: HashFamily, min_cosine: float) -> DataFrame:
     """Rows ``vec_id``, ``links``, ``root``: the vectors that a bundle of tiles linked it with, and their smallest."""
-    keys = F.arrow_udf(lambda vectors: _keys_of(vectors, family), "array<bigint>").asNondeterministic()
-    vectors = distinct.select("first_id", "copies", "embedding", F.size("embedding").alias("width"))
-    members = vectors.select("*", F.posexplode(keys("embedding")).alias("table", "key"))
-    load = F.sum(F.col("width") + _COMPONENTS_OF_OVERHEAD).alias("load")
-    buckets = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks"), load)
-    crowded, blocks = materialize(buckets.where("blocks > 1"), folder), F.coalesce("blocks", F.lit(1))
-    loads = vectors.agg(load * family.tables).union(crowded.selectExpr("load * (blocks - 1)")).toDF("load")
-    bundles = parts_for(loads.agg(F.sum("load")).first()[0], BUNDLE_COMPONENTS)
+    blocks = F.col("blocks")
+    bundles = _bundles_for(suspects, blocks)
     tiled = (
-        lookup(members, crowded, "key", "first_id")
+        vectors.join(suspects.drop("width"), "first_id")
         .withColumn("block", hashed_into(blocks, "first_id"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("tile", F.xxhash64("key", F.least("block", "partner"), F.greatest("block", "partner")))
@@ -137,13 +159,41 @@ def _search(distinct: DataFrame, family: HashFamily, min_cosine: float, folder:
     )
 
 
+def _bundles_for(rows: DataFrame, repeats: Column) -> int:
+    """How many bundles it takes to hold so many vectors of each row's ``width``."""
+    load = F.ceil(F.sum((F.col("width") + _COMPONENTS_OF_OVERHEAD) * repeats))
+    return parts_for(rows.agg(load).first()[0], BUNDLE_COMPONENTS)
+
+
 def _keys_of(vectors: pa.Array, family: HashFamily) -> pa.Array:
-    widths, keys = vectors.value_lengths().to_numpy(), np.empty((len(vectors), family.tables), np.int64)
-    for width in np.unique(widths):
-        keys[widths == width] = family.keys(_units(matrix_of(vectors.filter(widths == width))))
+    keys = np.empty((len(vectors), family.tables), np.int64)
+    for places, units in _units_by_width(vectors):
+        keys[places] = family.keys(units)
     return lists(keys.ravel(), np.arange(len(keys) + 1) * family.tables)
 
 
+def _sketches_of(vectors: pa.Array) -> pa.Array:
+    sketches = np.empty(len(vectors), object)
+    for places, units in _units_by_width(vectors):
+        sketches[places] = np.fromiter(map(bytes, sketches_of(units)), object)
+    return pa.array(sketches, pa.binary())
+
+
+def _units_by_width(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    widths = vectors.value_lengths().to_numpy()
+    for width in np.unique(widths):
+        yield widths == width, _units(matrix_of(vectors.filter(widths == width)))
+
+
+def _screen_bundle(bundle: pa.Table, min_cosine: float) -> pa.Table:
+    is_crowded = bundle["blocks"].to_numpy() > 1
+    members = bundle.filter(~is_crowded).sort_by("key")
+    if len(members):
+        sketches = bytes_of(members["sketch"])[0].reshape(len(members), -1)
+        members = members.filter(may_have_partner(sketches, *runs(members["key"].to_numpy()), min_cosine))
+    return pa.concat_tables([bundle.filter(is_crowded), members]).drop_columns(["sketch", "bundle"])
+
+
 def _check_bundle(bundle: pa.Table, family: HashFamily, min_cosine: float) -> pa.Table:
     """Check the tiles of a bundle. In a tile of two blocks the sides are -1 and 1, and in a tile of one 0."""
     bundle = bundle.sort_by([("tile", "ascending"), ("first_id", "ascending")])

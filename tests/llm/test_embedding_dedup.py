@@ -7,6 +7,7 @@ import pytest
 
 from ledgerdock.llm import embedding_dedup, queries
 from ledgerdock.llm.embedding_dedup import HashFamily, embedding_groups
+from ledgerdock.llm.vector_sketches import may_have_partner, sketches_of
 from tests.llm.brute_force import components
 from tests.llm.samples import data_folder, embedding_table, embeddings
 from tests.rows import assert_same_rows, rows_of
@@ -32,6 +33,24 @@ def test_tuning_gives_the_same_recall_at_every_size(table_size):
     assert (keys[7:8] == family.keys(vectors[7:8])).all()
 
 
+@pytest.mark.parametrize("width", [2, 3, 64, 769])
+@pytest.mark.parametrize("cosine", [0.05, 0.9, 0.9999, 1.0])
+def test_sketches_never_rule_out_a_pair_right_at_the_threshold(width, cosine):
+    rng = np.random.default_rng(width)
+    even, spiky = rng.standard_normal((500, width)), rng.standard_cauchy((500, width))
+    vectors = unit(np.concatenate([even, spiky, np.eye(width), np.sign(even)]))
+    pairs = np.stack((vectors, at_cosine(vectors, cosine, rng)), axis=1).reshape(-1, width)
+    assert may_have_partner(sketches_of(pairs), np.arange(0, len(pairs), 2), np.full(len(vectors), 2), cosine).all()
+
+
+def test_sketches_rule_out_strangers_and_partners_in_other_buckets():
+    strangers = unit(np.random.default_rng(4).standard_normal((300, 64)))
+    sketches = sketches_of(np.concatenate([strangers, strangers[:2]]))
+    passed = may_have_partner(sketches, np.array([0, 301]), np.array([301, 1]), 0.9)
+    assert passed.nonzero()[0].tolist() == [0, 300]
+    assert sketches.shape[1] == 33
+
+
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     rng = np.random.default_rng(2)
     above, below = unit(rng.standard_normal((2000, 64))).reshape(2, 1000, 64)
