@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from ledgerdock.functions.times import EPOCH, time_literal
 from ledgerdock.jobs.staging import staged
 from ledgerdock.operators.incremental import with_outcomes
-from ledgerdock.plans import activity, balances, conformance, quality
+from ledgerdock.plans import activity, balances, conformance, files, quality
 from ledgerdock.reports.enrichment import conformance_scorecard
 from ledgerdock.schemas import TRANSACTIONS
+from ledgerdock.sources import storage
 from ledgerdock.sources.data_folder import read_tables
 
 
@@ -24,6 +25,31 @@ def steps_of(capsys):
     return steps_of
 
 
+@pytest.fixture
+def readers_of(monkeypatch):
+    inputs, write_parquet = [], storage.write_parquet
+
+    def recording(rows: DataFrame, *arguments) -> None:
+        inputs.append(rows.inputFiles())
+        write_parquet(rows, *arguments)
+
+    def readers_of(source: str, result: DataFrame) -> int:
+        """How many of the steps stored so far and the result read a file whose path matches ``source``."""
+        return sum(any(re.search(source, path) for path in paths) for paths in [*inputs, result.inputFiles()])
+
+    monkeypatch.setattr(storage, "write_parquet", recording)
+    return readers_of
+
+
+@pytest.mark.parametrize("query", [files.read_transaction_files, files.read_account_files])
+def test_landed_files_are_parsed_by_one_step(spark, sample_dir, readers_of, query):
+    assert readers_of(r"/landed-.*(?<!\.parquet)$", query(spark, sample_dir)) == 1
+
+
+def test_loading_landed_files_reads_the_history_in_one_step(spark, sample_dir, readers_of):
+    assert readers_of("/stored_transactions", files.load_landed_files(spark, sample_dir)) == 1
+
+
 def test_quality_report_scans_only_the_checked_columns_once(spark, sample_dir, steps_of):
     [scan] = steps_of(quality.quality_report(spark, sample_dir), "Scan parquet")
     assert "Output [5]" in scan
