@@ -20,7 +20,7 @@ from ledgerdock.llm.bk_tree import BKTree
 from ledgerdock.llm.components import linked_roots
 from ledgerdock.llm.rows import DOCUMENT_KEY, document_key, grouped, hashed_into, parts_for, workspace
 from ledgerdock.llm.workers import text_udf
-from ledgerdock.operators.lookups import lookup
+from ledgerdock.operators.lookups import lookup, sparse_lookup
 from ledgerdock.sources.storage import materialize
 
 HASH_SEED = 42
@@ -66,11 +66,19 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 3, max_distance: i
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Exactly one row of each of the ``simhash_groups``, with all its columns."""
+    """Exactly one row of each of the ``simhash_groups``, with all its columns.
+
+    Only the documents that go and the rows that are repeated are looked up, so the other texts are never shuffled.
+    """
     groups = simhash_groups(documents, shingle_words, max_distance)
-    kept = groups.where("kept").select(F.struct(*DOCUMENT_KEY).alias("key")).distinct()
+    repeats = groups.groupBy(F.struct(*DOCUMENT_KEY).alias("key"), "kept").count()
+    verdicts = materialize(repeats.where("NOT kept OR count > 1").drop("count"))
     keyed = documents.select(F.struct("*").alias("document"), F.struct(*document_key()).alias("key"))
-    return keyed.dropDuplicates(["key"]).join(kept, "key", "left_semi").select("document.*")
+    judged = sparse_lookup(keyed, verdicts, "key", spread_by="spark_partition_id()")
+    staying = judged.where("kept IS NULL")
+    if not verdicts.where("kept").isEmpty():
+        staying = staying.unionByName(judged.where("kept").dropDuplicates(["key"]))
+    return staying.select("document.*")
 
 
 def simhash(text: bytes, shingle_words: int) -> int:

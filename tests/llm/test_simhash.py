@@ -89,3 +89,18 @@ def test_one_row_of_each_group_stays_despite_repeated_and_missing_ids(spark):
     assert sorted(str(row["component_id"]) for row in groups) == ["5"] * 5 + ["None"] * 2
     kept = [{"doc_id": 5, "text": first}, {"doc_id": 5, "text": second}, {"doc_id": None, "text": third}]
     assert_same_rows(simhash.drop_near_duplicates(rows), kept)
+
+
+def test_dropping_near_duplicates_shuffles_no_text(spark, capsys):
+    rows = documents(spark, [(1, "kalo mi ter"), (2, "Kalo  mi ter"), (3, "sha vu pra")])
+    kept = simhash.drop_near_duplicates(rows)
+    kept.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+
+
+def test_one_row_of_each_group_stays_when_nothing_can_be_broadcast(spark, as_if_large):
+    staying = [(1, "kalo mi ter"), (3, "sha vu pra"), (4, None), (None, "on ding")]
+    rows = [*staying, *[(1, "kalo mi ter"), (2, "Kalo mi ter"), (None, "on ding")] * 20, (5, "")]
+    kept = simhash.drop_near_duplicates(documents(spark, rows).selectExpr("*", "'own' AS kept", "'own' AS key"))
+    assert sorted(map(tuple, kept.collect()), key=str) == [(*row, "own", "own") for row in staying]
