@@ -91,7 +91,11 @@ class Search:
     def _admit(self, active: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Merge the candidates that beat a query's last place, other than the query itself, into its best."""
         k = self.ids.shape[1]
-        row, entry = (scores >= self.scores[active, -1:]).nonzero()
+        is_contender = scores >= self.scores[active, -1:]
+        if is_contender.sum() > 2 * k * len(active):
+            # Only a leaf's own best can stay: k of them, and one more in case the query itself is among them.
+            is_contender &= scores >= np.partition(scores, -k - 1, axis=1)[:, -k - 1, None]
+        row, entry = is_contender.nonzero()
         query, ids, scores = active[row], ids[entry], scores[row, entry]
         beats = ((scores > self.scores[query, -1]) | (ids < self.ids[query, -1])) & (ids != self._query_ids[query])
         changed = np.unique(query[beats])

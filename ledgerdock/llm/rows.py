@@ -75,21 +75,28 @@ def hashed_into(parts: int | Column, *columns: str | Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(parts))
 
 
-def grouped(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
-    """Group rows for Python work that is heavy for its bytes, which adaptive execution would merge into few tasks."""
+def partitioned(rows: DataFrame, groups: int, *keys: str) -> DataFrame:
+    """Deal rows out for Python work that is heavy for its bytes, which adaptive execution would give to few tasks."""
     most = max(shuffle_partitions(rows), _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(min(2 * groups - 1, most), *keys).groupBy(*keys)
+    return rows.repartition(min(2 * groups - 1, most), *keys)
+
+
+def grouped(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
+    """The ``partitioned`` rows, grouped by the same keys."""
+    return partitioned(rows, groups, *keys).groupBy(*keys)
 
 
-def usable_vectors(embeddings: DataFrame) -> DataFrame:
+def usable_vectors(embeddings: DataFrame, *beside: str) -> DataFrame:
     """One row for each non-null ``vec_id``, whose ``embedding`` is null unless all its components are finite.
 
-    Of several such vectors with one id, the first in array order stands for it.
+    Of several such vectors with one id, the first in array order stands for it. The columns ``beside`` must follow
+    from the id, and are kept. Rows that are partitioned by them aren't shuffled again.
     """
     is_finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    finite = F.when(is_finite, F.col("embedding")).alias("finite")
     return (
         embeddings.where("vec_id IS NOT NULL")
-        .select(F.col("vec_id").cast("bigint").alias("vec_id"), F.when(is_finite, F.col("embedding")).alias("finite"))
-        .groupBy("vec_id")
+        .select(*beside, F.col("vec_id").cast("bigint").alias("vec_id"), finite)
+        .groupBy(*beside, "vec_id")
         .agg(F.min("finite").alias("embedding"))
     )

@@ -3,6 +3,10 @@
 Vectors are dealt by id into shards of bounded size, and each shard's tree is stored as a table of pages. Queries go
 in blocks. A task searches a *grove* of several trees for one block, so that the bounds learnt in one tree prune the
 next, and only each grove's k best are shuffled to be merged.
+
+Every block must meet every grove. Shuffled all at once, those copies would grow with queries times vectors. So the
+search goes in *passes* of just enough blocks to give each core a task, and each pass stores its result and frees its
+shuffle files. The disk in use follows the index alone, however many queries there are.
 """
 
 import numpy as np
@@ -12,26 +16,28 @@ from pyspark.sql import functions as F
 
 from ledgerdock.llm.arrays import matrix_of, runs
 from ledgerdock.llm.m_tree import Page, Search, build_pages
-from ledgerdock.llm.rows import grouped, hashed_into, parts_for, usable_vectors
+from ledgerdock.llm.rows import grouped, hashed_into, partitioned, parts_for, usable_vectors, workspace
 from ledgerdock.llm.workers import ship_library
-from ledgerdock.sources.storage import materialize
+from ledgerdock.sources.storage import materialize, scratch_folder, write_parquet
 
-# Sizes in components, of 8 bytes each. A block of queries counts its results too.
+# Sizes in components, of 8 bytes each. Queries count their results too, and those of a batch visit pages together.
 SHARD_COMPONENTS = 2**19
-BLOCK_COMPONENTS = 2**16
+BLOCK_COMPONENTS = 2**21
+BATCH_COMPONENTS = 2**16
 SHARDS_PER_GROVE = 8
 
 _PAGES = """shard bigint, width int, page int, is_leaf boolean, refs array<bigint>, points array<double>,
             radii array<double>, parent_distances array<double>"""
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_MATCHES = "query_id bigint, rank int, vec_id bigint, score double"
 
 
 def build_index(embeddings: DataFrame, location: str | None = None) -> DataFrame:
     """Store the pages of the M-trees of all usable vectors, by default in the shared folder, and return them."""
     ship_library(embeddings.sparkSession)
     shards = parts_for(embeddings.agg(F.sum(F.array_size("embedding") + 1)).first()[0], SHARD_COMPONENTS)
-    dealt = _with_width(embeddings).withColumn("shard", hashed_into(shards, "vec_id"))
-    return materialize(grouped(dealt, shards, "shard", "width").applyInArrow(_build, _PAGES), location)
+    dealt = _dealt(embeddings, shards, "shard")
+    return materialize(dealt.groupBy("shard", "width").applyInArrow(_build, _PAGES), location)
 
 
 def top_matches(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -44,14 +50,35 @@ def top_matches(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """
     if k < 1:
         raise ValueError("k must be positive")
-    ship_library(index.sparkSession)
-    groves = parts_for(index.agg(F.max("shard") + 1).first()[0], SHARDS_PER_GROVE)
-    blocks = parts_for(queries.agg(F.sum(F.array_size("embedding") + k)).first()[0], BLOCK_COMPONENTS)
-    pages = index.selectExpr("*", f"shard % {groves} AS grove", f"explode(sequence(0L, {blocks - 1})) AS block")
-    asked = _with_width(queries).select(
-        "*", F.expr(f"explode(sequence(0L, {groves - 1})) AS grove"), hashed_into(blocks, "vec_id").alias("block")
-    )
-    tiles = [grouped(side, groves * blocks, "grove", "block", "width") for side in (pages, asked)]
+    spark = index.sparkSession
+    ship_library(spark)
+    cores, shards = spark.sparkContext.defaultParallelism, index.agg(F.max("shard") + 1).first()[0] or 1
+    # A small index is divided finely, since a copy of the queries usually costs less than one of the index.
+    groves = parts_for(shards, min(max(shards // cores, 1), SHARDS_PER_GROVE))
+    size = queries.agg(F.sum(F.array_size("embedding") + k)).first()[0]
+    per_pass = min(parts_for(cores, groves), parts_for(size, BATCH_COMPONENTS))
+    blocks = per_pass * parts_for(size, per_pass * BLOCK_COMPONENTS)
+    results = scratch_folder(spark, "matches")
+    with workspace(spark, "queries") as folder:
+        asked = materialize(_dealt(queries, blocks, "block"), folder, by=["block"])
+        for first in range(0, blocks, per_pass):
+            write_parquet(_one_pass(index, groves, asked, range(first, first + per_pass), k), f"{results}/{first}")
+    return spark.read.schema(_MATCHES).parquet(results, recursiveFileLookup=True)
+
+
+def _dealt(embeddings: DataFrame, parts: int, name: str) -> DataFrame:
+    """The usable vectors with their ``width``, dealt by id into the parts of the column ``name`` in one shuffle."""
+    placed = embeddings.select("vec_id", "embedding", hashed_into(parts, F.col("vec_id").cast("bigint")).alias(name))
+    vectors = usable_vectors(partitioned(placed, parts, name), name)
+    return vectors.where("embedding IS NOT NULL").withColumn("width", F.size("embedding"))
+
+
+def _one_pass(index: DataFrame, groves: int, queries: DataFrame, blocks: range, k: int) -> DataFrame:
+    """The ranked matches of the queries of some blocks."""
+    pages = index.selectExpr("*", f"shard % {groves} AS grove", f"explode(sequence({blocks[0]}L, {blocks[-1]})) block")
+    asked = queries.where(F.col("block").between(blocks[0], blocks[-1]))
+    asked = asked.selectExpr("*", f"explode(sequence(0L, {groves - 1})) AS grove")
+    tiles = [grouped(side, groves * len(blocks), "grove", "block", "width") for side in (pages, asked)]
     found = tiles[0].cogroup(tiles[1]).applyInArrow(
         lambda grove, block: _search(grove, block, k), "query_id bigint, vec_id bigint, score double"
     )
@@ -59,10 +86,6 @@ def top_matches(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _with_width(embeddings: DataFrame) -> DataFrame:
-    return usable_vectors(embeddings).where("embedding IS NOT NULL").withColumn("width", F.size("embedding"))
-
-
 def _build(shard: pa.Table) -> pa.Table:
     shard = shard.sort_by("vec_id")
     pages = build_pages(shard["vec_id"].to_numpy(), matrix_of(shard["embedding"]))
@@ -79,11 +102,18 @@ def _build(shard: pa.Table) -> pa.Table:
 def _search(grove: pa.Table, block: pa.Table, k: int) -> pa.Table:
     if not len(grove) or not len(block):
         return _FOUND.empty_table()
-    query_ids, shards = block["vec_id"].to_numpy(), grove["shard"].to_numpy()
-    search = Search(query_ids, matrix_of(block["embedding"]), k)
+    shards = grove["shard"].to_numpy()
     in_order = np.lexsort((grove["page"].to_numpy(), shards))
-    for rows in np.split(in_order, runs(shards[in_order])[0][1:]):
-        search.visit([_page(grove, row) for row in rows.tolist()])
+    trees = [[_page(grove, row) for row in rows.tolist()] for rows in np.split(in_order, runs(shards[in_order])[0][1:])]
+    batches = block.combine_chunks().to_batches(parts_for(BATCH_COMPONENTS, block["width"][0].as_py() + k))
+    return pa.concat_tables(_search_batch(trees, batch, k) for batch in batches)
+
+
+def _search_batch(trees: list[list[Page]], batch: pa.RecordBatch, k: int) -> pa.Table:
+    query_ids = batch["vec_id"].to_numpy()
+    search = Search(query_ids, matrix_of(batch["embedding"]), k)
+    for pages in trees:
+        search.visit(pages)
     filled = search.scores > -np.inf
     return pa.table([query_ids[filled.nonzero()[0]], search.ids[filled], search.scores[filled]], schema=_FOUND)
 

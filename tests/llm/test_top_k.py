@@ -1,6 +1,7 @@
 """M-tree search against scoring every pair."""
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -77,7 +78,8 @@ def test_balls_cover_their_subtrees_and_entries_know_their_parents():
 def test_query_skips_unusable_vectors_and_breaks_ties_by_id(spark, tmp_path, monkeypatch, in_many_tiles):
     if in_many_tiles:
         monkeypatch.setattr(top_k, "SHARD_COMPONENTS", 90)
-        monkeypatch.setattr(top_k, "BLOCK_COMPONENTS", 150)
+        monkeypatch.setattr(top_k, "BLOCK_COMPONENTS", 300)
+        monkeypatch.setattr(top_k, "BATCH_COMPONENTS", 70)
     odd = [None, [1.0, None, 1.0], [math.nan, 1.0, 1.0], [-math.inf, 0.0, 0.0], [], [], [0.5], [-1e-9], [9e3, 0.3, 0]]
     rows = [*enumerate((vectors_like("tied", 510) / 3).tolist(), -100), *zip(range(1000, 2000, 20), odd)]
     data_dir = data_folder(tmp_path, embeddings=embedding_table([*rows, rows[0], (None, [9.0, 9.0, 9.0])]))
@@ -85,6 +87,21 @@ def test_query_skips_unusable_vectors_and_breaks_ties_by_id(spark, tmp_path, mon
     assert_same_rows(queries.best_scoring_vectors(spark, data_dir), expected)
 
 
+def test_many_queries_go_in_passes_that_copy_a_small_index_at_most_once_a_core(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "BLOCK_COMPONENTS", 15)
+    monkeypatch.setattr(top_k, "BATCH_COMPONENTS", 6)
+    one_pass = Mock(wraps=top_k._one_pass)
+    monkeypatch.setattr(top_k, "_one_pass", one_pass)
+    cores = spark.sparkContext.defaultParallelism
+    index = top_k.build_index(embeddings(spark, [(-1, [1.0, 0.0]), (-2, [0.0, 1.0])]))
+    asked = [(key, [float(key), 6.5]) for key in range(12 * cores)]
+
+    found = top_k.top_matches(index, embeddings(spark, asked), k=1)
+
+    assert sorted(map(tuple, found.collect())) == [(key, 1, -1 if key > 6 else -2, max(key, 6.5)) for key, _ in asked]
+    assert [len(call.args[3]) for call in one_pass.call_args_list] == [cores] * 3
+
+
 def test_stored_index_serves_other_queries(spark, tmp_path):
     top_k.build_index(embeddings(spark, [(1, [1.0, 0.0]), (2, [0.0, 2.0])]), str(tmp_path / "index"))
     found = top_k.top_matches(spark.read.parquet(str(tmp_path / "index")), embeddings(spark, [(7, [0.5, 0.5])]), k=5)
