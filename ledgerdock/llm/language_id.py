@@ -1,15 +1,16 @@
 """Language identification with one unigram model for each language over a fixed vocabulary of pieces.
 
 A text's likelihood is the sum, over every way of dividing it into pieces, of the product of their probabilities,
-and the forward algorithm computes it. No piece spans a space, so the sum is a product over words. The
-probabilities are fitted by expectation maximisation; the vocabulary is a public tokenizer's and never changes.
+and the forward algorithm computes it. A text is cut into words before each space and wherever else no piece can
+span, as between Chinese characters, so the sum is a product over words. The probabilities are fitted by expectation
+maximisation; the vocabulary is a public tokenizer's and never changes.
 """
 
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
@@ -23,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 from ledgerdock.llm.arrays import bytes_of, runs, stretches
 from ledgerdock.llm.piece_encoding import DEFAULT_MODEL, ordinary_pieces
 from ledgerdock.llm.rows import hashed_into, parts_for, workspace
-from ledgerdock.llm.words import WordMemo, cut_words
+from ledgerdock.llm.words import WordMemo, cut_words, cuts_between
 from ledgerdock.llm.workers import readable_text, resident, ship_library, text_slices, text_udf, vocabulary_file
 from ledgerdock.sources.storage import materialize
 
@@ -37,7 +38,6 @@ _WORDS_PER_TASK = 20_000
 _LETTER = regex.compile(r"\p{L}")
 # Digits, punctuation and control characters of ASCII read as spaces, and each space begins a word.
 _AS_READ = np.array([b if b > 127 or chr(b) in string.ascii_letters else ord(" ") for b in range(256)], np.uint8)
-_BEFORE_SPACE = np.tile(np.arange(256) == ord(" "), (256, 1))
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ def fit_languages(
     counts = np.zeros((len(_automaton(vocabulary)), len(languages)))
     with workspace(spark, "words") as folder:
         texts = sample.select(language.alias("language"), readable_text().alias("text"))
-        seen = texts.mapInArrow(_count_words, "language int, word binary, uses bigint")
+        seen = texts.mapInArrow(lambda rows: _count_words(rows, vocabulary), "language int, word binary, uses bigint")
         words = materialize(seen.groupBy("language", "word").agg(F.sum("uses").alias("uses")), folder)
         words = words.repartition(parts_for(words.count(), _WORDS_PER_TASK), "word")
         for _ in range(passes):
@@ -125,9 +125,13 @@ class Lattice:
     def _sum_paths(self, source: np.ndarray, target: np.ndarray, depth: np.ndarray, weights: np.ndarray) -> np.ndarray:
         totals = np.zeros((self.boundaries, *weights.shape[1:]))
         order = np.argsort(depth << 32 | target, kind="stable")
-        for edges in np.split(order, runs(depth[order])[0][1:]):
-            starts, _ = runs(target[edges])
-            totals[target[edges[starts]]] = np.logaddexp.reduceat(totals[source[edges]] + weights[edges], starts)
+        source, starts = source[order], runs(target[order])[0]
+        reached, bounds = target[order[starts]], np.append(starts, len(order))
+        # One step sums the edges into all boundaries of one depth.
+        for first, stop in pairwise(np.append(runs(depth[order[starts]])[0], len(starts))):
+            low, high = bounds[first], bounds[stop]
+            paths = totals.take(source[low:high], axis=0) + weights.take(order[low:high], axis=0)
+            totals[reached[first:stop]] = np.logaddexp.reduceat(paths, starts[first:stop] - low)
         return totals
 
 
@@ -138,7 +142,7 @@ class _Scorer:
         self._memo = WordMemo(self._score_words, pa.list_(pa.float32(), len(model.languages)))
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        words, first_words = _words(texts)
+        words, first_words = _words(texts, self._model.vocabulary)
         results, indices = self._memo(words)
         by_word = results.flatten().to_numpy().reshape(len(results), len(self._model.languages))
         text = np.arange(len(texts)).repeat(np.diff(first_words))
@@ -175,10 +179,18 @@ def _automaton(vocabulary: bytes) -> ahocorasick.Automaton:
     return automaton
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+@lru_cache(maxsize=1)
+def _word_cuts(vocabulary: bytes) -> np.ndarray:
+    """Where words end. A space stays with what follows it, unless that is another space."""
+    may_cut = cuts_between(vocabulary_pieces(vocabulary))
+    may_cut[ord(" ")] = np.arange(256) == ord(" ")
+    return may_cut
+
+
+def _words(texts: pa.Array, vocabulary: bytes) -> tuple[pa.Array, np.ndarray]:
     data, offsets = bytes_of(pc.binary_replace_slice(pc.utf8_lower(texts), 0, 0, " "))
-    words, first_words = cut_words(_AS_READ[data], offsets, _BEFORE_SPACE)
-    beyond_space = (pc.binary_length(words).to_numpy() > 1).nonzero()[0]
+    words, first_words = cut_words(_AS_READ[data], offsets, _word_cuts(vocabulary))
+    beyond_space = np.flatnonzero(pc.not_equal(words, b" "))
     return words.take(beyond_space), np.searchsorted(beyond_space, first_words)
 
 
@@ -187,12 +199,12 @@ def _lattices(vocabulary: bytes, words: pa.Array) -> Iterator[tuple[slice, Latti
         yield slice(first, stop), Lattice(_automaton(vocabulary), words[first:stop])
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch], vocabulary: bytes) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["language"].unique():
             texts = batch["text"].filter(pc.equal(batch["language"], language))
             for part in text_slices(texts):
-                words, uses = _words(texts[part])[0].value_counts().flatten()
+                words, uses = _words(texts[part], vocabulary)[0].value_counts().flatten()
                 yield pa.record_batch({"language": pa.repeat(language, len(words)), "word": words, "uses": uses})
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ledgerdock.llm.arrays import bytes_of, lists, offsets_of, stretches
-from ledgerdock.llm.words import WordMemo, cut_words, ids_by_text
+from ledgerdock.llm.words import WordMemo, cut_words, cuts_between, ids_by_text
 from ledgerdock.llm.workers import TEXT_BYTES, readable_text, resident, ship_library, text_udf, vocabulary_file
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -83,16 +83,12 @@ class BacktrackingEncoder:
         pieces = {piece: piece for piece in self._ids if self._merge(piece) == [piece]}
         # Matched against the reversed word, the automaton reports the pieces that start at each position.
         self._automaton = ahocorasick.Automaton()
-        self._may_cut = np.ones((256, 256), bool)
-        self._may_cut[:, 0x80:0xC0] = False
+        self._may_cut = cuts_between(piece.encode() for piece in pieces)
         self._next_shorter = {}
         for piece in pieces:
             self._automaton.add_word(piece[::-1], piece)
             prefixes = (piece[:size] for size in range(len(piece) - 1, 0, -1))
             self._next_shorter[piece] = next((pieces[prefix] for prefix in prefixes if prefix in pieces), None)
-            spelling = piece.encode()
-            for pair in zip(spelling, spelling[1:]):
-                self._may_cut[pair] = False
         self._automaton.make_automaton()
 
     def encode(self, texts: pa.Array) -> pa.Array:

@@ -4,7 +4,7 @@ A tokenizer never joins certain neighbouring bytes, so a text can be cut between
 treated one by one. Most words recur, and looking a word up costs far less than tokenizing or scoring it again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,15 @@ from ledgerdock.llm.arrays import binaries, items_of
 REMEMBERED_WORDS = 1_500_000
 
 
+def cuts_between(pieces: Iterable[bytes]) -> np.ndarray:
+    """The table ``may_cut`` that divides no character, nor any two bytes that one of the pieces holds side by side."""
+    may_cut = np.ones((256, 256), bool)
+    may_cut[:, 0x80:0xC0] = False
+    for pair in {pair for piece in pieces for pair in zip(piece, piece[1:])}:
+        may_cut[pair] = False
+    return may_cut
+
+
 def cut_words(data: np.ndarray, offsets: np.ndarray, may_cut: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Cut texts wherever ``may_cut[byte, next byte]``. Returns all words and the offsets that divide them by text."""
     is_bound = np.empty(len(data) + 1, bool)

@@ -1,6 +1,7 @@
 """The forward algorithm against listing all segmentations, and predictions against held-out labels."""
 
 import math
+import random
 import zlib
 
 import numpy as np
@@ -46,6 +47,21 @@ def test_score_sums_over_every_segmentation(spark, model):
         assert row.score == pytest.approx(joint.max() / joint.sum(), rel=1e-4)
 
 
+@pytest.mark.parametrize("alphabet", ["漢字かな交じり文、。", "ภาษาไทย", "qxzjtheüß"])
+def test_text_without_spaces_is_cut_into_short_words_of_the_same_likelihood(model, alphabet):
+    text = "".join(random.Random(1).choices(alphabet, k=3000))
+    weights = np.frombuffer(model.log_probabilities).reshape(-1, 2)
+
+    def likelihood(words: pa.Array) -> np.ndarray:
+        lattice = language_id.Lattice(language_id._automaton(model.vocabulary), words)
+        return lattice.forward(weights[lattice.piece])[lattice.lasts].sum(axis=0)
+
+    words, _ = language_id._words(pa.array([text]), model.vocabulary)
+
+    assert max(map(len, words.to_pylist())) < 100
+    assert likelihood(words) == pytest.approx(likelihood(pa.array([f" {text}"])), rel=1e-12)
+
+
 def test_fitting_pass_counts_pieces_by_their_expected_use(spark):
     fitted = fit_languages(spark.sql("SELECT 1 AS doc_id, 'then then' AS text, 'aa' AS lang"), passes=1)
 
