@@ -205,6 +205,7 @@ def test_run_logs_and_stores_what_became_of_every_record(run, warehouse, caplog)
     new = [transaction_record(str(n), "2024-07-06", description="x" * 100) for n in range(1200)]
     others = [transaction_record("late"), transaction_record("old", "2024-07-06"), transaction_record("?", amount="?")]
 
+    caplog.clear()
     with caplog.at_level(logging.INFO, "ledgerdock"):
         second = run([*new, *new[:2], *others], at=TUESDAY).report
 
