@@ -13,12 +13,13 @@ from ledgerdock.jobs.accounts import upsert_accounts
 from ledgerdock.jobs.audit import RunEntry, attempted, audited, logged_deliveries
 from ledgerdock.jobs.daily import issues_by_day
 from ledgerdock.jobs.staging import Backlog, Batch, quarantine, quarantine_by_day, quarantined_on, stage_by_day, staged
-from ledgerdock.jobs.transactions import StoredIds, append_transactions, ids_for_backlog
+from ledgerdock.jobs.transactions import StoredIds, ids_for_backlog, prepare_load
 from ledgerdock.operators.keyed import with_collisions
 from ledgerdock.schemas import ACCOUNTS, SOURCE_ENTITIES, TRANSACTIONS, Entity
 from ledgerdock.session import concurrently
 from ledgerdock.sources.gate import source_size
 from ledgerdock.sources.storage import temporary_folder
+from ledgerdock.sources.table import Part, Version
 from ledgerdock.sources.warehouse import Warehouse
 from ledgerdock.streaming.arrivals import file_arrivals, read_deliveries
 from ledgerdock.streaming.job import StreamJob
@@ -72,16 +73,23 @@ class DailyIngest(StreamJob):
             for day in days:
                 with audited(self.warehouse, run_time_on(day)) as entry:
                     entry.quality_issues = issues.get(day)
-                    if batch := accounts.days.get(day):
-                        upsert_accounts(batch, self.warehouse.accounts, batch_run_time())
-                    if batch := transactions.days.get(day):
-                        self.load_transactions(batch, entry, stored_ids)
+                    self._load_day(accounts.days.get(day), transactions.days.get(day), entry, stored_ids)
                     entry.rows_rejected = sum(quarantined_on(day, entity, self.warehouse) for entity in SOURCE_ENTITIES)
                     entry.deliveries = [delivery.name for delivery in waiting if delivery.day == day]
 
-    def load_transactions(self, batch: Batch, entry: RunEntry, stored_ids: StoredIds) -> None:
-        """Publish one day's new transactions, all or nothing."""
-        append_transactions(batch, self.table, entry.started_at, self.cap_mark, entry.name, stored_ids)
+    def write_transactions(self, batch: Batch, base: Version, entry: RunEntry, stored_ids: StoredIds) -> list[Part]:
+        """Write, but don't publish, the transactions that one day adds to ``base``."""
+        return prepare_load(batch, self.table, base, entry.started_at, self.cap_mark, entry.name, stored_ids)[0]
+
+    def _load_day(self, accounts: Batch | None, transactions: Batch | None, entry: RunEntry, ids: StoredIds) -> None:
+        """Write both tables side by side. The transactions are published, all or nothing, once the accounts are."""
+        base = self.table.latest()
+        _, written = concurrently(
+            self.warehouse.spark,
+            lambda: upsert_accounts(accounts, self.warehouse.accounts, batch_run_time()) if accounts else None,
+            lambda: self.write_transactions(transactions, base, entry, ids) if transactions else [],
+        )
+        self.table.extend(base, written)
 
     def _delivery(self, entity_name: str, day: date) -> Delivery:
         [entity] = (entity for entity in self.inboxes if entity.name == entity_name)

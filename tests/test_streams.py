@@ -144,14 +144,15 @@ def test_day_whose_sources_come_in_two_micro_batches_has_one_entry(warehouse, in
     assert_each_delivery_is_in_once(warehouse)
 
 
-def test_failed_delivery_is_logged_and_loaded_by_the_restart(warehouse, inboxes, tmp_path, monkeypatch):
+@pytest.mark.parametrize("failing", ["accounts", "transactions"])
+def test_failed_delivery_is_logged_and_loaded_by_the_restart(warehouse, inboxes, tmp_path, monkeypatch, failing):
     deliver(tmp_path, TRANSACTIONS, ACCOUNTS)
 
     def fail(*_):
         raise OSError("storage went away")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage went away"):
-        patch.setattr(warehouse.transactions, "publish", fail)
+        patch.setattr(getattr(warehouse, failing), "publish", fail)
         DailyIngest(warehouse, inboxes).run(f"{tmp_path}/progress")
     assert logged(warehouse) == [(date(2024, 7, 2), 0, 0, "FAILED")] and warehouse.transactions.read().isEmpty()
 
