@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerdock.llm.language_id import UNDETERMINED, fit_languages, identify_languages
-from ledgerdock.llm.line_dedup import remove_repeated_lines
+from ledgerdock.llm.line_dedup import Boilerplate, remove_repeated_lines
 from ledgerdock.llm.packing import pack, token_pieces
 from ledgerdock.llm.simhash import drop_near_duplicates
 from ledgerdock.llm.substring_dedup import remove_repeated_strings
@@ -33,8 +33,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the runs of three or more lines that occur earlier, and the documents that this leaves blank."""
-    return _shortened(remove_repeated_lines(_wrapped(docs), min_lines=3), "removed_runs")
+    """Delete later copies of boilerplate and of three or more lines, and the documents that this leaves blank."""
+    return _shortened(remove_repeated_lines(_wrapped(docs), min_lines=3, boilerplate=Boilerplate()), "removed_runs")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

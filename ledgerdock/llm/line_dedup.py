@@ -4,35 +4,56 @@ Fingerprints are chosen by winnowing, from Schleimer et al., "Winnowing: Local A
 Fingerprinting" (2003): the smallest line hash of each window. Equal windows choose the same line, so every repeated
 run as long as a window shares a fingerprint with its first occurrence. Only positions whose fingerprint recurs are
 extended, and each extension is compared with the first of its kind, never with all others.
+
+Boilerplate mostly stands alone between other lines, where no such window repeats. A second pass finds it with a
+window of one line, for which every line is its own fingerprint.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerdock.llm.rows import DOCUMENT_KEY, document_key, with_findings, workspace
 from ledgerdock.operators.keyed import with_group_totals
+from ledgerdock.operators.lookups import lookup
 from ledgerdock.sources.storage import materialize
 
 
-def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame:
+@dataclass(frozen=True)
+class Boilerplate:
+    """The lines that don't recur by chance: those of ``min_bytes`` or more, and those in ``min_documents`` or more."""
+
+    min_bytes: int = 50
+    min_documents: int = 20
+
+
+def remove_repeated_lines(
+    documents: DataFrame, min_lines: int = 3, boilerplate: Boilerplate | None = None
+) -> DataFrame:
     """Delete every run of ``min_lines`` or more lines that also starts earlier, by ``doc_id`` and then line.
 
+    With ``boilerplate``, every copy of such a line but the first goes too, wherever it stands. Both rules judge the
+    texts as they were given, so neither hides a repeat from the other.
+
     Adds ``removed_runs``, the maximal deleted runs as ascending line ranges ``[start, stop)`` from 0, and
     ``kept_text``. Lines end at line feeds and are compared by 64-bit hashes, without surrounding spaces, tabs or
     carriage returns. Blank lines neither count nor interrupt a run, and go only from inside one.
 
-    A null text stays null, and a text with fewer lines stays whole. Rows that repeat an id and its text are one
+    A null text stays null, and one with fewer lines loses only boilerplate. Rows that repeat an id and its text are one
     document and get the same result; different texts under one id are ordered by their hashes. A row without an id
     neither loses nor causes anything. Texts may have any length, and an empty table gives an empty result.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be positive")
     with workspace(documents.sparkSession, "fingerprints") as folder:
-        fingerprints = materialize(winnow(documents.where("doc_id IS NOT NULL"), min_lines), folder)
-        runs = _maximal_runs(_later_windows(_recurring(fingerprints), min_lines))
-        found = with_findings(documents, runs, are_rare=True)
+        named = documents.where("doc_id IS NOT NULL")
+        fingerprints = materialize(winnow(named, min_lines), f"{folder}/windows")
+        windows = _later_windows(_recurring(fingerprints), min_lines)
+        if boilerplate:
+            windows = windows.unionByName(_later_boilerplate(named, boilerplate, folder))
+        found = with_findings(documents, _maximal_runs(windows), are_rare=True)
     kept_text = F.when(F.isnull("removed_runs"), F.col("text")).otherwise(_let(_lines(), _outside_runs))
     return found.withColumns({"kept_text": kept_text, "removed_runs": F.coalesce("removed_runs", F.array())})
 
@@ -64,9 +85,8 @@ def winnow(documents: DataFrame, window: int) -> DataFrame:
     def hashed(line: Column, number: Column) -> Column:
         return F.when(line != "", F.struct(F.xxhash64(line).alias("hash"), number.alias("line")))
 
-    trimmed = F.transform(_lines(), lambda line: F.btrim(line, F.lit(" \t\r")))
     return documents.select(*document_key(), "text").select(
-        *DOCUMENT_KEY, F.inline(_let(F.array_compact(F.transform(trimmed, hashed)), select))
+        *DOCUMENT_KEY, F.inline(_let(F.array_compact(F.transform(_trimmed_lines(), hashed)), select))
     )
 
 
@@ -89,10 +109,35 @@ def _later_windows(matches: DataFrame, window: int) -> DataFrame:
     return firsts.where("first < place").select("place.*", "stop")
 
 
+def _later_boilerplate(documents: DataFrame, boilerplate: Boilerplate, folder: str) -> DataFrame:
+    """Each copy of a boilerplate line but the first, as a window of one line. The result reads from ``folder``."""
+    keyed = documents.select(*document_key(), "text")
+    numbered = keyed.select(*DOCUMENT_KEY, F.posexplode(_trimmed_lines()).alias("start", "line"))
+    hashed = numbered.where("line <> ''").select(
+        *DOCUMENT_KEY, "start", F.xxhash64("line").alias("fingerprint"), F.octet_length("line").alias("bytes")
+    )
+    lines = materialize(hashed, f"{folder}/lines")
+    place = F.struct(*DOCUMENT_KEY, "start")
+    totals = (
+        lines.groupBy("fingerprint", *DOCUMENT_KEY)
+        .agg(F.min("start").alias("start"), F.min("bytes").alias("bytes"), F.count("*").alias("uses"))
+        .groupBy("fingerprint")
+        .agg(
+            F.min(place).alias("first"),
+            F.sum("uses").alias("uses"),
+            ((F.min("bytes") >= boilerplate.min_bytes) | (F.count("*") >= boilerplate.min_documents)).alias("counts"),
+        )
+    )
+    firsts = materialize(totals.where("uses > 1 AND counts").select("fingerprint", "first"), f"{folder}/firsts")
+    copies = lookup(lines.drop("bytes"), firsts, "fingerprint", spread_by="doc_id, text_hash, start", how="inner")
+    return copies.where(F.col("first") < place).selectExpr(*DOCUMENT_KEY, "start", "start + 1 AS stop")
+
+
 def _maximal_runs(windows: DataFrame) -> DataFrame:
-    """Chain each document's overlapping or touching windows."""
+    """Chain each document's overlapping or touching windows. One that lies within another reaches as far as that."""
     in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy("start")
-    edges = windows.select(
+    reaches = windows.withColumn("stop", F.max("stop").over(in_order))
+    edges = reaches.select(
         *DOCUMENT_KEY,
         F.when(F.lag("stop", 1, -1).over(in_order) < F.col("start"), F.col("start")).alias("start"),
         F.when(F.lead("start", 1, 2**31 - 1).over(in_order) > F.col("stop"), F.col("stop")).alias("stop"),
@@ -115,6 +160,10 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
+def _trimmed_lines() -> Column:
+    return F.transform(_lines(), lambda line: F.btrim(line, F.lit(" \t\r")))
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Work out ``value`` once. As a column, the optimiser could move it into a lambda that runs for every line."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

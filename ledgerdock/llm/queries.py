@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerdock.llm.embedding_dedup import embedding_groups
 from ledgerdock.llm.language_id import fit_languages, identify_languages
 from ledgerdock.llm.licenses import scan_licenses
-from ledgerdock.llm.line_dedup import remove_repeated_lines
+from ledgerdock.llm.line_dedup import Boilerplate, remove_repeated_lines
 from ledgerdock.llm.packing import pack, token_pieces
 from ledgerdock.llm.piece_encoding import encode_and_decode
 from ledgerdock.llm.sharding import assign_shards
@@ -27,8 +27,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of three or more lines that occur earlier, and how many went."""
-    return remove_repeated_lines(_documents(spark, data_dir), min_lines=3).select(
+    """Each document's text without later copies of boilerplate and of three or more lines, and how many went."""
+    return remove_repeated_lines(_documents(spark, data_dir), min_lines=3, boilerplate=Boilerplate()).select(
         "doc_id",
         F.col("kept_text").alias("text"),
         _covered("removed_runs").alias("n_lines_removed"),

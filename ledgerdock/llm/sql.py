@@ -21,11 +21,13 @@ WITH lines AS (
     SELECT doc_id, unnest(parts) AS content, generate_subscripts(parts, 1) AS line
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
 ),
+filled AS (
+    SELECT doc_id, line, trim(content, ' ' || chr(9) || chr(13)) AS trimmed FROM lines WHERE trimmed <> ''
+),
 triples AS (
     SELECT doc_id, line AS first_line, lead(line, 2) OVER in_order AS last_line,
         [trimmed, lead(trimmed) OVER in_order, lead(trimmed, 2) OVER in_order] AS contents
-    FROM (SELECT *, trim(content, ' ' || chr(9) || chr(13)) AS trimmed FROM lines)
-    WHERE trimmed <> ''
+    FROM filled
     WINDOW in_order AS (PARTITION BY doc_id ORDER BY line)
 ),
 later AS (
@@ -33,7 +35,16 @@ later AS (
     WHERE last_line IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY contents ORDER BY doc_id, first_line) > 1
 ),
-removed AS (SELECT DISTINCT doc_id, unnest(generate_series(first_line, last_line)) AS line, true AS gone FROM later),
+boilerplate AS (
+    SELECT doc_id, line FROM filled
+    QUALIFY row_number() OVER (PARTITION BY trimmed ORDER BY doc_id, line) > 1
+        AND (strlen(trimmed) >= 50 OR count(DISTINCT doc_id) OVER (PARTITION BY trimmed) >= 20)
+),
+removed AS (
+    SELECT doc_id, unnest(generate_series(first_line, last_line)) AS line, true AS gone FROM later
+    UNION
+    SELECT doc_id, line, true FROM boilerplate
+),
 judged AS (
     SELECT *, gone AND lag(gone) OVER (PARTITION BY doc_id ORDER BY line) IS NULL AS starts_run
     FROM lines LEFT JOIN removed USING (doc_id, line)

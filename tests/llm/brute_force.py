@@ -49,3 +49,18 @@ def repeated_lines(rows: list[tuple[int, str | None]], window: int) -> dict[int,
                 marks[doc_id][numbers[0] : numbers[-1] + 1] = [True] * (numbers[-1] + 1 - numbers[0])
             seen.add(run)
     return marks
+
+
+def repeated_boilerplate(
+    rows: list[tuple[int, str | None]], min_bytes: int, min_documents: int
+) -> dict[int, list[bool]]:
+    """For each id, which lines have been seen before and are that long or in that many documents."""
+    lines = {doc_id: [line.strip(" \t\r") for line in (text or "").split("\n")] for doc_id, text in rows}
+
+    def counts(line: str) -> bool:
+        return len(line.encode()) >= min_bytes or sum(line in own for own in lines.values()) >= min_documents
+
+    return {
+        doc_id: [is_repeat and counts(line) for line, is_repeat in zip(lines[doc_id], repeats)]
+        for doc_id, repeats in repeated_lines(rows, 1).items()
+    }

@@ -71,6 +71,13 @@ def test_each_stage_takes_odd_and_repeated_rows_without_labels(spark, tmp_path,
     assert (0 in ids) == (name != "language_id")
 
 
+def test_line_stage_deletes_lone_boilerplate_and_documents_of_nothing_else(spark):
+    footer = prose(20, 15)
+    docs = spark.createDataFrame(corpus({1: f"one\n{footer}", 2: f"two\n{footer}\nthree", 3: footer}))
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert_same_rows(kept, corpus({1: f"one\n{footer}", 2: "two\nthree"}).to_pylist())
+
+
 def test_document_whose_language_is_in_doubt_goes(spark, tmp_path):
     rows = [(1, "kalo kalo", "aa"), (2, "schein schein", "bb"), (3, "both", "aa"), (4, "both", "bb")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")

@@ -4,20 +4,24 @@ import random
 
 import pytest
 
-from ledgerdock.llm.line_dedup import remove_repeated_lines, winnow
-from tests.llm.brute_force import marked_ranges, repeated_lines
-from tests.llm.samples import ODD_TEXTS, documents
+from ledgerdock.llm import queries
+from ledgerdock.llm.line_dedup import Boilerplate, remove_repeated_lines, winnow
+from tests.llm.brute_force import marked_ranges, repeated_boilerplate, repeated_lines
+from tests.llm.samples import ODD_TEXTS, data_folder, document_table, documents
 from tests.rows import assert_same_rows, rows_of
 
 
-def assert_matches_brute_force(spark, rows: list[tuple], window: int) -> None:
+def assert_matches_brute_force(spark, rows: list[tuple], window: int, boilerplate: Boilerplate | None = None) -> None:
     marks, expected = repeated_lines(rows, window), []
+    if boilerplate:
+        alone = repeated_boilerplate(rows, boilerplate.min_bytes, boilerplate.min_documents)
+        marks = {doc_id: list(map(any, zip(own, alone[doc_id]))) for doc_id, own in marks.items()}
     for doc_id, text in rows:
         kept = text and "\n".join(line for line, gone in zip(text.split("\n"), marks[doc_id]) if not gone)
         runs = marked_ranges(marks[doc_id])
         expected.append({"doc_id": doc_id, "text": text, "removed_runs": runs, "kept_text": kept})
     assert any(row["removed_runs"] for row in expected)
-    assert_same_rows(remove_repeated_lines(documents(spark, rows), window), expected)
+    assert_same_rows(remove_repeated_lines(documents(spark, rows), window, boilerplate), expected)
 
 
 def test_later_run_goes_whole_and_shorter_repeats_stay(spark):
@@ -40,9 +44,33 @@ def test_line_in_every_document_hides_no_run_and_long_texts_are_whole(spark, as_
     assert_matches_brute_force(spark, [*rows, (300, long), (301, long.replace("line 29990\n", "changed\n"))], 3)
 
 
+def test_lone_line_goes_if_it_is_long_or_in_many_documents(spark, tmp_path):
+    long, short = "é" * 25, "x" * 49
+    texts = {n: f"own {n}\nfooter\nend {n}" for n in range(19)} | {19: "footer"}
+    texts |= {n: f"rare\nown {n}\nrare" for n in range(20, 39)}
+    texts |= {40: f"{long}\n{short}", 41: f"{short}\n {long}\r"}
+
+    found = rows_of(queries.repeated_line_runs(spark, data_folder(tmp_path, documents=document_table(texts.items()))))
+
+    changed = {n: f"own {n}\nend {n}" for n in range(1, 19)} | {19: "", 41: short}
+    assert {row["doc_id"]: row["text"] for row in found} == texts | changed
+    assert all(row["n_lines_removed"] == row["n_runs"] == (row["doc_id"] in changed) for row in found)
+
+
+@pytest.mark.parametrize("window, is_large", [(3, False), (4, True)])
+def test_boilerplate_within_beside_and_apart_from_runs(spark, request, window, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    rng = random.Random(window)
+    choices = [["often", "often ", f"a{n % 5}", f"b{n % 5}", f"long line {n % 30}", ""] for n in range(80)]
+    texts = ["\n".join(rng.choices(lines, k=rng.randint(0, 25))) for lines in choices]
+    rows = list(enumerate([*texts, *ODD_TEXTS, *ODD_TEXTS], -9))
+    assert_matches_brute_force(spark, rows[::-1] + rows[::2], window, Boilerplate(min_bytes=9, min_documents=17))
+
+
 def test_winnowing_keeps_about_two_lines_in_a_window_and_needs_no_python(spark):
     rows = documents(spark, [(1, "\n".join(map(str, range(4000))))])
     assert winnow(rows, 7).count() == pytest.approx(4000 * 2 / 8, rel=0.1)
-    for step in (winnow(rows, 3), remove_repeated_lines(rows)):
+    for step in (winnow(rows, 3), remove_repeated_lines(rows), remove_repeated_lines(rows, boilerplate=Boilerplate())):
         plan = step._jdf.queryExecution().executedPlan().toString()
         assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
