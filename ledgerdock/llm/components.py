@@ -10,20 +10,29 @@ from ledgerdock.llm.arrays import smallest_reachable
 from ledgerdock.operators.components import component_roots
 from ledgerdock.sources.storage import materialize
 
-# So many edges take a task about a second and 100 MB, which is less than starting the star passes would.
+# A task unites about so many edges at a time, in a second and 100 MB.
 EDGES_PER_TASK = 1_000_000
 
 
 def linked_roots(edges: DataFrame, folder: str) -> DataFrame:
-    """``component_roots``, by union-find in a task if the counted edges fit one. The result reads from ``folder``."""
+    """``component_roots``, after union-find has made stars of each partition's edges. The result reads ``folder``."""
     edges = materialize(edges.select("high", "low"), f"{folder}/found")
-    if edges.count() > EDGES_PER_TASK:
-        return component_roots(edges, folder)
-    return edges.coalesce(1).mapInArrow(_unite, "node bigint, root bigint")
+    return component_roots(edges.mapInArrow(_contract, "high bigint, low bigint"), folder)
 
 
-def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = np.concatenate([np.empty((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)], axis=1)
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, count = [], 0
+    for batch in batches:
+        held.append(np.stack(batch.columns))
+        count += batch.num_rows
+        if count >= EDGES_PER_TASK:
+            yield _unite(np.concatenate(held, axis=1))
+            held, count = [], 0
+    if held:
+        yield _unite(np.concatenate(held, axis=1))
+
+
+def _unite(ends: np.ndarray) -> pa.RecordBatch:
     nodes, numbers = np.unique(ends, return_inverse=True)
     roots = nodes[smallest_reachable(len(nodes), *numbers.reshape(ends.shape))]
-    yield pa.record_batch({"node": nodes[roots < nodes], "root": roots[roots < nodes]})
+    return pa.record_batch({"high": nodes[roots < nodes], "low": roots[roots < nodes]})
