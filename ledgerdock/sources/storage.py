@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,6 +87,20 @@ def create_file(spark: SparkSession, folder: str, name: str, content: bytes) ->
     move(spark, draft, f"{folder}/{name}")
 
 
+def join_files(spark: SparkSession, parts: Sequence[str], destination: str, header: bytes) -> None:
+    """Stream ``parts`` that each begin with ``header`` into a new file, in order, with that header only once."""
+    copy_bytes = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+    fs, path = _locate(spark, destination)
+    with closing(fs.create(path, False)) as joined:
+        joined.write(header)
+        for part in parts:
+            part_fs, part_path = _locate(spark, part)
+            with closing(part_fs.open(part_path)) as stream:
+                if bytes(stream.readNBytes(len(header))) != header:
+                    raise ValueError(f"{part} doesn't begin with the header")
+                copy_bytes(stream, joined, 2**20, False)
+
+
 class NewFolder:
     """A folder name that nobody has used before, and the only kind of path this library ever removes."""
 
