@@ -3,17 +3,20 @@
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.times import day_of, month_of
+from ledgerdock.operators.sizes import MEGABYTE
 from ledgerdock.sources.frames import small_frame
 from ledgerdock.sources.table import Part, Table, Version
 
 ROWS_PER_FILE = 5_000_000
+# One task sorts a file's rows, uncompressed, so this bounds its memory however long the month and wide the rows.
+BYTES_PER_FILE = 256 * MEGABYTE
 
 _MONTHLY = "month="
-_STORAGE_SCHEMA = "month date, rows bigint, parts bigint, files bigint"
+_STORAGE_SCHEMA = "month date, rows bigint, bytes bigint, parts bigint, files bigint"
 
 
 def append_by_load_day(rows: DataFrame, table: Table) -> Version:
@@ -25,22 +28,28 @@ def append_by_load_day(rows: DataFrame, table: Table) -> Version:
 
 
 def storage_by_month(rows: DataFrame) -> DataFrame:
-    """For rows read straight from a table: each month's ``rows`` and the ``parts`` and ``files`` they lie in."""
+    """For rows read straight from a table: each month's ``rows``, ``bytes`` in memory, ``parts`` and ``files``."""
     per_file = rows.groupBy(month_of("transaction_date").alias("month"), F.col("_metadata.file_path").alias("file"))
     return (
-        per_file.count()
+        per_file.agg(F.count("*").alias("rows"), F.sum(_row_bytes(rows)).alias("bytes"))
         .groupBy("month")
         .agg(
-            F.sum("count").alias("rows"),
+            F.sum("rows").alias("rows"),
+            F.sum("bytes").alias("bytes"),
             F.count_distinct(F.regexp_replace("file", "/[^/]*$", "")).alias("parts"),
             F.count("*").alias("files"),
         )
     )
 
 
-def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> tuple[Version, DataFrame]:
+def compact(
+    table: Table, rows_per_file: int = ROWS_PER_FILE, bytes_per_file: int = BYTES_PER_FILE
+) -> tuple[Version, DataFrame]:
     """Merge all appends into monthly parts with the same rows. Months without new rows aren't rewritten.
 
+    A month gets enough files to keep to about ``rows_per_file`` and ``bytes_per_file``, counted before compression,
+    but never more than it had.
+
     Returns the published version, and the ``storage_by_month`` of the rewritten months as they were.
     """
     base = table.latest()
@@ -55,7 +64,8 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> tuple[Version,
     if not appends:
         return base, before
     kept = [part for part in base.parts if _is_monthly(part) and part not in reopened]
-    written = table.write_parts(_one_task_per_file(rows, months, rows_per_file), "month") if months else []
+    files = [_files_for(month, rows_per_file, bytes_per_file) for month in months]
+    written = table.write_parts(_one_task_per_file(rows, months, files), "month") if months else []
     return table.publish(base, kept + written), before
 
 
@@ -67,9 +77,18 @@ def read_month(table: Table, month: date) -> DataFrame:
     return table.read_parts(parts).where(in_month)
 
 
-def _one_task_per_file(rows: DataFrame, months: list[Row], rows_per_file: int) -> DataFrame:
-    """Hash each month over as many tasks as it needs files, but never more than it had, and sort those by date."""
-    files = [min(month.files, -(-month.rows // rows_per_file)) for month in months]
+def _row_bytes(rows: DataFrame) -> Column:
+    """About what a row takes in a sort: a word for each column, its texts padded to words, and the sort's own entry."""
+    texts = (F.coalesce(F.octet_length(name) + 4, F.lit(0)) for name, kind in rows.dtypes if kind == "string")
+    return sum(texts, F.lit(8 * len(rows.columns) + 32).cast("bigint"))
+
+
+def _files_for(month: Row, rows_per_file: int, bytes_per_file: int) -> int:
+    return min(month.files, max(-(-month.rows // rows_per_file), -(-month.bytes // bytes_per_file)))
+
+
+def _one_task_per_file(rows: DataFrame, months: list[Row], files: list[int]) -> DataFrame:
+    """Hash each month over as many tasks as it gets ``files``, and sort those by date."""
     plan = (
         {"month": month.month, "files": count, "first_task": first_task}
         for month, count, first_task in zip(months, files, accumulate(files, initial=0))

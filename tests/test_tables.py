@@ -149,6 +149,18 @@ def test_compaction_keeps_rows_and_mark_and_skips_untouched_months(spark, wareho
     assert dates == sorted(dates)
 
 
+def test_compaction_divides_a_month_by_the_bytes_that_a_task_must_sort(spark, warehouse):
+    table = warehouse.transactions
+    narrow = [stored_transaction(f"n{n}", datetime(2024, 1, 1 + n % 28), description=None) for n in range(200)]
+    wide = [stored_transaction(f"w{n}", datetime(2024, 2, 1 + n % 28), description="x" * 1500) for n in range(200)]
+    table.append(small_frame(spark, narrow + wide, TRANSACTIONS.schema).repartition(6))
+
+    compact(table, bytes_per_file=100_000)
+
+    assert [len(read_month(table, date(2024, month, 1)).inputFiles()) for month in (1, 2)] == [1, 4]
+    assert_same_rows(table.read(), narrow + wide)
+
+
 def test_repair_loses_no_row_and_is_complete(warehouse, awkward_dir):
     warehouse.transactions.adopt(table_path(awkward_dir, "stored_transactions"))
     untouched = ["transaction_id", "account_id", "bsb", "transaction_date", "amount", "balance_after", "loaded_at"]
