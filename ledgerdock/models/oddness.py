@@ -5,10 +5,11 @@ trait's surprise is minus the logarithm of the share of the history whose value
 The score is the root of the summed squares, so one unheard-of value outweighs many uncommon ones.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.banking import amount_band, description_problem
+from ledgerdock.functions.lists import nested_literal
 from ledgerdock.operators.lookups import lookup
 from ledgerdock.operators.ordered import with_running_totals
 from ledgerdock.sources.storage import materialize
@@ -33,6 +34,9 @@ TRAITS = {
     "account_number_shape": ("translate(account_number, '0123456789', repeat('9', 10))", _ANYWHERE),
 }
 
+# Up to this size, some hundreds of values, a trait's share of the model is a constant. A larger one is joined.
+CONSTANT_BYTES = 16 * 1024
+
 
 def learn_traits(transactions: DataFrame) -> DataFrame:
     """The model: per ``trait`` and ``context``, the ``surprise`` of each ``value`` seen and, under null, any other."""
@@ -58,18 +62,10 @@ def rank_by_oddness(records: DataFrame, model: DataFrame, already_caught: str =
     context that the history lacks nothing is surprising but the context itself, which is a trait of its own.
     """
     identity = ["record_no", "batch_date", "transaction_id", "already_caught"]
-    rated = _one_row_per_trait(records.withColumn("already_caught", F.expr(already_caught)), *identity)
-    for name, value in (("seen", F.col("value")), ("unseen", F.lit(None).cast("string"))):
-        known = model.where(F.isnull("value") == (name == "unseen"))
-        known = known.select(F.struct("trait", "context", "value").alias("key"), F.col("surprise").alias(name))
-        keyed = rated.withColumn("key", F.struct("trait", "context", value.alias("value")))
-        rated = lookup(keyed, known, "key", spread_by="record_no").drop("key")
-    surprise = F.coalesce("seen", "unseen", F.lit(0.0))
-    # Summed as integers, which give the same total in any order, so that equal records tie exactly.
-    score = F.sqrt(F.sum((surprise * surprise * 1e12).cast("bigint")) / 1e12)
+    rated = _rate(records.withColumn("already_caught", F.expr(already_caught)), model)
     scores = materialize(
         rated.groupBy(*identity)
-        .agg(score.alias("score"), F.max(F.struct(surprise, "trait", "value")).alias("oddest"))
+        .agg(F.sqrt(F.sum("squares") / 1e12).alias("score"), F.max("oddest").alias("oddest"))
         .selectExpr("* EXCEPT (oddest)", "oddest.trait AS oddest_trait", "oddest.value AS oddest_value")
     )
     sortable = scores.selectExpr("*", "0 AS everything", "-score AS descending")
@@ -77,15 +73,89 @@ def rank_by_oddness(records: DataFrame, model: DataFrame, already_caught: str =
     return ranked.select(*scores.columns, "rank")
 
 
-def _one_row_per_trait(records: DataFrame, *kept: str) -> DataFrame:
-    """Beside the ``kept`` columns, each ``trait`` with its ``context`` and ``value`` as text that is never null."""
+def _rate(records: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the summed ``squares`` of a record's surprises and its ``oddest`` trait. A record stays one row throughout.
+
+    The joined traits come last, so that a join that has to shuffle doesn't carry the columns of the others.
+    """
+    large = _large_traits(model)
+    entries = model.where(~F.col("trait").isin(large)).collect()
+    small = F.filter(_traits(), lambda own: ~own["trait"].isin(large))
+    rated = _with_derived(records).withColumn("rated", _rate_by_constants(small, entries))
+    squares = F.aggregate("rated", F.lit(0).cast("bigint"), lambda so_far, own: so_far + _square(own["surprise"]))
+    rated = rated.withColumns({"squares": squares, "oddest": F.array_max("rated")})
+    for trait in large:
+        squares, oddest = F.col("squares") + _square(F.col("rated.surprise")), F.greatest("oddest", "rated")
+        rated = _rate_by_joins(rated, model, trait).withColumns({"squares": squares, "oddest": oddest})
+    return rated
+
+
+def _large_traits(model: DataFrame) -> list[str]:
+    """The traits that can't be constants: those beyond ``CONSTANT_BYTES``, and those with text that isn't UTF-8."""
+    text = F.concat_ws(" ", "context", "value")
+    fits = (F.sum(F.octet_length(text) + 8) <= CONSTANT_BYTES) & F.every(F.is_valid_utf8(text))
+    fitting = dict(model.groupBy("trait").agg(fits).collect())
+    return [trait for trait in TRAITS if not fitting.get(trait, True)]
+
+
+def _rate_by_constants(traits: Column, entries: list[Row]) -> Column:
+    """The ``surprise``, ``trait`` and ``value`` of each of an array of traits, by these entries of the model."""
+    seen, unseen = {}, {}
+    # Spark searches a map from its start, so the commonest values go first.
+    for entry in sorted(entries, key=lambda entry: entry.surprise):
+        if entry.value is None:
+            unseen.setdefault(entry.trait, {})[entry.context] = entry.surprise
+        else:
+            seen.setdefault(entry.trait, {}).setdefault(entry.context, {})[entry.value] = entry.surprise
+    by_value = nested_literal(seen, "map<string, map<string, map<string, double>>>")
+    by_context = nested_literal(unseen, "map<string, map<string, double>>")
+
+    def rate(own: Column) -> Column:
+        trait, context, value = own["trait"], own["context"], own["value"]
+        return _rating(trait, value, by_value[trait][context][value], by_context[trait][context])
+
+    return F.transform(traits, rate)
+
+
+def _rate_by_joins(records: DataFrame, model: DataFrame, trait: str) -> DataFrame:
+    """Put one trait's ``surprise``, name and ``value`` in the column ``rated``."""
+    value, context = (F.expr(_text(part)) for part in TRAITS[trait])
+    records = records.withColumns({"context": context, "value": value})
+    for name, key in (("unseen", F.struct("context")), ("seen", F.struct("context", "value"))):
+        known = model.where((F.col("trait") == trait) & (F.isnull("value") == (name == "unseen")))
+        # Stored, so that its own size decides whether it is broadcast, and not the whole model's.
+        known = materialize(known.select(key.alias("key"), F.col("surprise").alias(name)))
+        records = lookup(records.withColumn("key", key), known, "key", spread_by="record_no")
+    rating = _rating(F.lit(trait), F.col("value"), F.col("seen"), F.col("unseen"))
+    return records.withColumn("rated", rating).drop("key", "seen", "unseen")
 
-    def text(value: str) -> str:
-        return f"coalesce(string({value}), '(none)')"
 
+def _rating(trait: Column, value: Column, seen: Column, unseen: Column) -> Column:
+    return F.struct(F.coalesce(seen, unseen, F.lit(0.0)).alias("surprise"), trait.alias("trait"), value.alias("value"))
+
+
+def _square(surprise: Column) -> Column:
+    """In integers, which give the same total in any order, so that equal records tie exactly."""
+    return (surprise * surprise * 1e12).cast("bigint")
+
+
+def _one_row_per_trait(records: DataFrame) -> DataFrame:
+    return _with_derived(records).select(F.inline(_traits()))
+
+
+def _with_derived(records: DataFrame) -> DataFrame:
+    return records.withColumns({"amount_band": amount_band(), "description_problem": description_problem()})
+
+
+def _traits() -> Column:
+    """An array of each ``trait`` of a record with its ``context`` and ``value``."""
     traits = (
-        f"struct('{trait}' AS trait, {text(context)} AS context, {text(value)} AS value)"
+        f"struct('{trait}' AS trait, {_text(context)} AS context, {_text(value)} AS value)"
         for trait, (value, context) in TRAITS.items()
     )
-    derived = {"amount_band": amount_band(), "description_problem": description_problem()}
-    return records.withColumns(derived).selectExpr(*kept, f"inline(array({', '.join(traits)}))")
+    return F.expr(f"array({', '.join(traits)})")
+
+
+def _text(value: str) -> str:
+    """SQL for a value as text that is never null."""
+    return f"coalesce(string({value}), '(none)')"

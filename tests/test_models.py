@@ -12,6 +12,7 @@ from ledgerdock.models import amounts, categories, oddness, volume
 from ledgerdock.operators.screening import typed
 from ledgerdock.plans import estimates
 from ledgerdock.schemas import TRANSACTIONS
+from ledgerdock.sources import storage
 from ledgerdock.sources.data_folder import read_table, read_tables
 from ledgerdock.sources.frames import small_frame
 from tests import brute_force
@@ -194,6 +195,40 @@ def test_in_a_long_history_an_unseen_value_outranks_a_rare_known_one(spark, as_i
     assert [row["score"] for row in ranked] == pytest.approx([math.log(60_001 / rows) for rows in (1, 2, 5, 60_001)])
 
 
+def test_scoring_does_not_multiply_records_by_their_traits(spark, monkeypatch, capsys):
+    history = small_frame(spark, [stored_transaction("1"), stored_transaction("2")], TRANSACTIONS.schema)
+    model, write_parquet = storage.materialize(oddness.learn_traits(history)), storage.write_parquet
+    arriving = storage.materialize(history.selectExpr("*", "bigint(transaction_id) AS record_no", "1 AS batch_date"))
+
+    def explaining(rows, *arguments) -> None:
+        rows.explain()
+        write_parquet(rows, *arguments)
+
+    monkeypatch.setattr(storage, "write_parquet", explaining)
+
+    oddness.rank_by_oddness(arriving, model)
+
+    plans = capsys.readouterr().out
+    assert "oddest_trait" in plans and "Generate" not in plans
+
+
+def test_oddness_is_the_same_when_traits_of_many_values_are_joined(spark, monkeypatch, request):
+    def varied(n: int, values: int, categories: int) -> dict:
+        changes = {"merchant_name": f"Shop {n * n % values}", "bsb": f"001-{n**3 % values:03}"}
+        return stored_transaction(str(n), merchant_category=["Fuel", None, "Travel"][n % categories], **changes)
+
+    history = small_frame(spark, [varied(n, 61, 2) for n in range(200)], TRANSACTIONS.schema)
+    arriving = small_frame(spark, [varied(n, 83, 3) for n in range(60)], TRANSACTIONS.schema)
+    arriving = arriving.selectExpr("*", "bigint(transaction_id) AS record_no", "1 AS batch_date")
+    model = storage.materialize(oddness.learn_traits(history))
+    expected = rows_of(oddness.rank_by_oddness(arriving, model))
+    request.getfixturevalue("as_if_large")
+    monkeypatch.setattr(oddness, "CONSTANT_BYTES", 300)
+
+    assert {"merchant_name", "bsb"} <= {row["oddest_trait"] for row in expected}
+    assert_same_rows(oddness.rank_by_oddness(arriving, model), expected)
+
+
 def test_every_record_gets_an_oddness_score(spark, data_dir):
     scores = rows_of(estimates.unusual_record_scores(spark, data_dir))
     feed = table_rows(data_dir, "transaction_feed")
