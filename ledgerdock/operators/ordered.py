@@ -84,11 +84,16 @@ def _nulls_first(place: Row) -> list[tuple]:
 
 
 def _count_cuts_passed(placed: DataFrame, cuts: list[Row]) -> DataFrame:
-    """Add ``slice``: how many cuts lie at or before a row's ``place``, by binary search in a constant array."""
-    constant = nested_literal([cut.asDict() for cut in cuts], ArrayType(placed.schema["place"].dataType))
-    sliced = placed.withColumns({"cuts": constant, "slice": F.lit(0)})
+    """Add ``slice``: how many cuts lie at or before a row's ``place``, by a binary search that finds a bit a step.
+
+    A step holds only the cuts that it can probe, so the plan has each cut once. It names the bits so far only twice,
+    because the optimiser writes out all steps in one expression when it traces a join key.
+    """
+    places = ArrayType(placed.schema["place"].dataType)
+    sliced = placed.withColumn("slice", F.lit(0))
     # One projection per step keeps the search in generated code, which a higher-order function would leave.
     for power in reversed(range(len(cuts).bit_length())):
-        further = f"slice + {2**power}"
-        sliced = sliced.withColumn("slice", F.expr(f"IF(try_element_at(cuts, {further}) <= place, {further}, slice)"))
-    return sliced.drop("cuts")
+        probes = nested_literal([cut.asDict() for cut in cuts[2**power - 1 :: 2 ** (power + 1)]], places)
+        bit = F.when(F.get(probes, F.col("slice")) <= F.col("place"), 1).otherwise(0)
+        sliced = sliced.withColumn("slice", 2 * F.col("slice") + bit)
+    return sliced

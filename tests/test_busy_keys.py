@@ -1,5 +1,8 @@
 """Operators against plain Spark, on made-up rows of which a third share one key."""
 
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,6 +54,17 @@ def test_previous_rows_equal_a_plain_window(rows, as_if_large):
     assert largest_share(actual) < 1 / 3
 
 
+def test_a_plan_holds_each_cut_once_for_the_rows_and_once_for_their_subtotals(spark, capsys):
+    labels = spark.range(ROWS).selectExpr("id", "0 AS key", "format_string('label-%05d', id) AS label")
+
+    ranked = with_running_totals(labels, ["key"], ["label"], rank=F.lit(1))
+
+    ranked.explain("formatted")
+    mentions = Counter(re.findall(r"label-\d{5}", capsys.readouterr().out))
+    assert len(mentions) > 16 and max(mentions.values()) <= 2
+    assert sorted((row["id"], row["rank"]) for row in rows_of(ranked)) == [(n, n + 1) for n in range(ROWS)]
+
+
 def test_group_totals_equal_a_plain_window(rows, as_if_large):
     actual = with_group_totals(rows, ["key"], F.col("id"), {"total": (F.sum, "value")})
 
